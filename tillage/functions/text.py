@@ -26,3 +26,9 @@ def national_digits(mobile: Column | str) -> Column:
 def clean_mobile(mobile: Column | str) -> Column:
     """The ten-digit form of a mobile number; null if it has none or is the placeholder."""
     return F.regexp_substr(national_digits(mobile), F.lit(rf"^(?!{PLACEHOLDER_NUMBER})[0-9]{{10}}\z"))
+
+
+def clean_name(name: Column | str) -> Column:
+    """A name in lower case, without quoted or bracketed asides, punctuation or extra spaces; else null."""
+    plain = F.regexp_replace(F.lower(name), r'"[^"]*+"|\([^()]*+\)', " ")
+    return F.nullif(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]+", " ")), F.lit(""))

@@ -51,6 +51,12 @@ def overlapping_sets(
     return sized.where(F.col("shared") >= either * ratio).select(*_PAIR, "size_a", "size_b", "shared")
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair from ``overlapping_sets`` in both orders."""
+    swapped = pairs.select("set_b", "set_a", "size_b", "size_a", "shared")
+    return pairs.union(swapped)
+
+
 def _meetings(rows: DataFrame) -> DataFrame:
     left, right = (rows.select(F.col("set").alias(name), "item") for name in _PAIR)
     met = lookup_join(left, right, ["item"], "inner", condition=F.col("set_a") < F.col("set_b"))

@@ -15,7 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.operators.sizing import is_small
+from tillage.operators.sizing import is_small, is_stored
 from tillage.sources.files import SharedPath
 
 _scoped_tables: ContextVar[list[SharedPath] | None] = ContextVar("scoped_tables", default=None)
@@ -83,4 +83,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` for repeated use. Small tables are cheaper to compute again than to write."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_small(rows) or is_stored(rows) else materialize(rows)

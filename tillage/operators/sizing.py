@@ -23,6 +23,14 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` is just some columns of a table on disk."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 @dataclass(frozen=True)
 class PieceSample:
     """A sample in which ``stride`` rows stand for one *piece*: a fraction of a task's fair share.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, MOBILE, fact_totals, has_farmer, read_tickets
 from tillage.jobs import job
-from tillage.operators.frames import having, named, single, stack, summed
-from tillage.operators.overlaps import overlapping_sets
+from tillage.operators.frames import having, named, single, summed
+from tillage.operators.overlaps import both_ways, overlapping_sets
 from tillage.operators.scratch import materialize
 from tillage.sources.folder import SourceFolder
 
@@ -33,13 +33,8 @@ def bought_together(tickets: DataFrame, min_baskets: int = 2) -> DataFrame:
     purchases = having(tickets, ACCOUNT, "product_id", "created_at").where(has_farmer())
     basket = F.struct(MOBILE, ACCOUNT, "entry_date").alias("basket")
     contents = materialize(purchases.select("product_id", basket).distinct())
-    pairs = materialize(overlapping_sets(contents, "product_id", "basket", min_shared=min_baskets))
-    directed = stack(
-        pairs.select(f"set_{one}", f"set_{other}", "shared", f"size_{one}", f"size_{other}").toDF(
-            "product_id", "other_product_id", "baskets", "size", "other_size"
-        )
-        for one, other in ("ab", "ba")
-    )
+    pairs = both_ways(overlapping_sets(contents, "product_id", "basket", min_shared=min_baskets))
+    directed = pairs.toDF("product_id", "other_product_id", "size", "other_size", "baskets")
     confidence = F.col("baskets") / F.col("size")
     other_share = F.col("other_size") / single(contents, F.count_distinct("basket"))
     return directed.select(
