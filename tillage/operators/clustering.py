@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,40 +13,46 @@ BITS_PER_KEY = 8
 SAMPLED_ROWS = 2_048
 
 
-def cluster(rows: DataFrame, keys: Sequence[str], then_by: Sequence[str] = ()) -> DataFrame:
+def cluster(
+    rows: DataFrame, keys: Sequence[str], then_by: Sequence[str] = (), sample_from: DataFrame | None = None
+) -> DataFrame:
     """Range-partition and sort the rows by one key, or along a Z-order curve through several.
 
-    ``then_by`` orders the rows of one key, so that a hot key fills several neighbouring files.
-    Adaptive execution merges small ranges, which also compacts small files. With several keys
-    ``rows`` is sampled first and should be a stored table.
+    Adaptive execution merges small ranges, which also compacts small files.
+
+    Args:
+        then_by: orders the rows of one key, so that a hot key fills several neighbouring files.
+        sample_from: a table with the values of the keys that is cheaper to scan than ``rows``.
     """
     placed, order = rows, [*keys, *then_by]
     if len(keys) > 1:
-        cells = _quantile_cells(rows, keys)
-        placed = rows.withColumns(cells).withColumn("_curve", interleave_bits([F.col(name) for name in cells]))
+        cells = [f"_cell_{key}" for key in keys]
+        for cell, cuts in zip(cells, _quantiles(rows if sample_from is None else sample_from, keys)):
+            placed = cuts.number_ranges(placed, cell)
+        placed = placed.withColumn("_curve", interleave_bits(cells))
         order.insert(0, "_curve")
     # The input partition comes last, to part exact copies of one row.
     ranged = placed.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     return ranged.sortWithinPartitions(*order).select(*rows.columns)
 
 
-def interleave_bits(cells: Sequence[Column], bits: int = BITS_PER_KEY) -> Column:
-    """The Z-order value of whole numbers below ``2**bits``; the first is the most significant."""
+def interleave_bits(cells: Sequence[str], bits: int = BITS_PER_KEY) -> Column:
+    """The Z-order value of columns below ``2**bits``; the first is the most significant."""
     spread = [
-        F.shiftleft(F.getbit(cell, F.lit(bit)).cast("bigint"), bit * len(cells) + lane)
+        f"shiftleft(bigint(getbit(`{cell}`, {bit})), {bit * len(cells) + lane})"
         for lane, cell in enumerate(reversed(cells))
         for bit in range(bits)
     ]
-    return reduce(operator.add, spread)
+    return F.expr(" | ".join(spread))
 
 
-def _quantile_cells(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
-    """Each key's quantile, scaled to ``BITS_PER_KEY`` bits. Unlike a hash it keeps text in order."""
+def _quantiles(rows: DataFrame, keys: Sequence[str]) -> list[CutPoints]:
+    """Points that cut each key into ``2**BITS_PER_KEY`` equally full cells. Unlike hashes, cells keep order."""
     sample = rows.select(*keys).sample(min(1.0, SAMPLED_ROWS / max(1, rows.count())), seed=0)
-    sampled = sample.select(*[CutPoints.encode(key).alias(key) for key in keys]).collect()
-    scale = 2**BITS_PER_KEY / (len(sampled) + 1)
-    cells = {}
-    for key in keys:
-        cuts = CutPoints(rows.select(key).schema, [row[key] for row in sampled])
-        cells[f"_cell_{key}"] = F.floor(cuts.range_number() * scale)
-    return cells
+    ascending = [F.sort_array(F.collect_list(F.struct(key, CutPoints.encode(key).alias("point")))) for key in keys]
+    sampled = sample.agg(*[values["point"] for values in ascending]).first()
+    cells = 2**BITS_PER_KEY
+    return [
+        CutPoints(rows.select(key).schema, [points[len(points) * cell // cells] for cell in range(1, cells) if points])
+        for key, points in zip(keys, sampled)
+    ]

@@ -57,7 +57,7 @@ class PieceSample:
 
 @dataclass(frozen=True)
 class CutPoints:
-    """Sampled values of some columns that cut their sort order into ranges."""
+    """Sampled values of some columns, in ascending order, that cut their sort order into ranges."""
 
     schema: StructType
     points: Sequence[str]
@@ -67,14 +67,15 @@ class CutPoints:
         """The form in which points are collected. JSON spares them Python's time zone rules."""
         return F.to_json(F.struct(*names), _LOSSLESS_JSON)
 
-    def range_number(self) -> Column:
-        """How many points sort at or before the current row, found by binary search."""
-        value = F.struct(*self.schema.names)
-        literal = F.lit(f"[{','.join(self.points)}]")
-        points = F.sort_array(F.from_json(literal, ArrayType(self.schema), _LOSSLESS_JSON))
-        steps = [1 << bit for bit in reversed(range(max(1, len(self.points).bit_length())))]
-        return F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda at, step: F.when(F.try_element_at(points, at + step) <= value, at + step).otherwise(at),
-        )
+    def number_ranges(self, rows: DataFrame, name: str, only: Column | None = None) -> DataFrame:
+        """Add a column with the number of points at or before each row; null where ``only`` fails.
+
+        This is a binary search, unrolled into one projection per level so that it compiles to code.
+        """
+        value, number = F.struct(*self.schema.names), F.col(name)
+        rows = rows.withColumn(name, F.lit(0) if only is None else F.when(only, 0))
+        for level in reversed(range(len(self.points).bit_length())):
+            probes = self.points[2**level - 1 :: 2 ** (level + 1)]
+            probes = F.from_json(F.lit(f"[{','.join(probes)}]"), ArrayType(self.schema), _LOSSLESS_JSON)
+            rows = rows.withColumn(name, 2 * number + F.when(F.get(probes, number) <= value, 1).otherwise(0))
+        return rows

@@ -20,7 +20,7 @@ from tillage.operators.joins import equi_join
 from tillage.operators.scratch import materialize
 from tillage.operators.sizing import CutPoints, PieceSample, is_small
 
-_KEY_HASH, _PIECE, _COPY = "_key_hash", "_piece", "_copy"
+_KEY_HASH, _IS_CUT, _PIECE, _COPY = "_key_hash", "_is_cut", "_piece", "_copy"
 
 # Leading order columns that normally tell rows apart, such as a time and an id.
 _CUT_COLUMNS = 2
@@ -132,19 +132,22 @@ def _nearest_known(value: Column, at_edge: Callable, backward: bool) -> Measure:
 
 
 def along_timeline(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], by_key_range: bool = False, **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, computed per ``keys`` in ascending ``order``, nulls first.
 
     Null is a key like any other. Rows that tie in ``order`` must be interchangeable as far as the
     measures go. A large ``rows`` is scanned more than once, so materialize it if it is costly.
+
+    Args:
+        by_key_range: whether to shuffle by ranges of the key and not by its hash. The result is
+            then clustered by key, ready to be written without a second shuffle.
     """
     pieces = None if is_small(rows) else _cut_into_pieces(rows, keys, order)
     if pieces is None:
         frames = _Frames(keys, order)
-        return rows.withColumns(
-            {name: measure.finish(measure.local(frames), F.lit(None)) for name, measure in measures.items()}
-        )
+        spread = rows.repartitionByRange(*keys) if by_key_range else rows
+        return spread.withColumns({name: each.finish(each.local(frames), F.lit(None)) for name, each in measures.items()})
 
     piece_keys = [*keys, _PIECE]
     within, across = _Frames(piece_keys, order), _Frames(keys, [_PIECE])
@@ -157,9 +160,10 @@ def along_timeline(
         results.append(measure.finish(F.col(local), F.col(carry)).alias(name))
 
     # At most two rows per cut point, whose number follows the shuffle partitions and not the data.
-    carried = pieces.where(F.col(_PIECE).isNotNull()).groupBy(*piece_keys).agg(*summaries)
+    carried = pieces.where(_IS_CUT).groupBy(*piece_keys).agg(*summaries)
     carried = F.broadcast(carried.select(*piece_keys, *carries))
-    joined = equi_join(pieces.withColumns(local_values), carried, piece_keys, null_safe=True)
+    spread = pieces.repartitionByRange(*piece_keys) if by_key_range else pieces
+    joined = equi_join(spread.withColumns(local_values), carried, piece_keys, null_safe=True)
     return joined.select(*rows.columns, *results)
 
 
@@ -173,8 +177,8 @@ def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         hot, cuts = _sample_cuts(keyed, [*order, _COPY])
     if not hot:
         return None
-    piece = F.when(F.col(_KEY_HASH).isin(hot), cuts.range_number())
-    return keyed.select(*rows.columns, piece.alias(_PIECE))
+    flagged = keyed.withColumn(_IS_CUT, F.col(_KEY_HASH).isin(hot))
+    return cuts.number_ranges(flagged, _PIECE, only=F.col(_IS_CUT)).select(*rows.columns, _IS_CUT, _PIECE)
 
 
 def _sample_cuts(keyed: DataFrame, order: Sequence[str]) -> tuple[list[int], CutPoints]:
@@ -189,4 +193,5 @@ def _sample_cuts(keyed: DataFrame, order: Sequence[str]) -> tuple[list[int], Cut
         .where(F.col("number") % sample.stride == 0)
         .collect()
     )
+    cuts.sort(key=operator.itemgetter(_KEY_HASH, "number"))
     return sorted({cut[_KEY_HASH] for cut in cuts}), CutPoints(places.schema, [cut.point for cut in cuts])

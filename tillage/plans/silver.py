@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.campaign import ACCOUNT, LEDGER_ORDER, MOBILE, fact_rows, fact_totals, valid_tickets
+from tillage.campaign import ACCOUNT, LEDGER_ORDER, MOBILE, fact_rows, fact_totals, listings, valid_tickets
 from tillage.functions.amounts import inflow, mean_to_cents, outflow, whole_units
 from tillage.functions.times import utc_date
 from tillage.jobs import job
@@ -16,7 +17,6 @@ from tillage.operators.clustering import cluster
 from tillage.operators.frames import labelled, named, stack
 from tillage.operators.joins import lookup_join
 from tillage.operators.parallel import concurrently
-from tillage.operators.scratch import materialize
 from tillage.plans import bronze
 from tillage.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
 from tillage.sources.folder import SourceFolder
@@ -130,11 +130,14 @@ def profile_farmers(located: DataFrame) -> DataFrame:
     return profiles.withColumns({"entry_rank_asc": F.col("total_entries").try_cast(INT), "entry_rank_desc": F.lit(1)})
 
 
-def enrich_ledger(ledger: DataFrame, timeline_keys: tuple[str, ...] = (ACCOUNT,)) -> DataFrame:
+def enrich_ledger(ledger: DataFrame, timeline_keys: Sequence[str] = (ACCOUNT,), clustered: bool = False) -> DataFrame:
     """Give each movement its direction, neighbouring balances, gap in days and running totals.
 
     A timeline spans all products of a retailer unless ``timeline_keys`` says otherwise. Amounts
     are summed exactly and truncated last; those beyond 32 bits become null.
+
+    Args:
+        clustered: whether the result is to come out in ranges of the timeline keys.
     """
     change, balance = F.col("quantity_change"), whole_units(F.col("balance_after"))
     # A total is null from 2**31 on, so capping each term changes nothing but rules out an overflow.
@@ -143,6 +146,7 @@ def enrich_ledger(ledger: DataFrame, timeline_keys: tuple[str, ...] = (ACCOUNT,)
         ledger,
         timeline_keys,
         LEDGER_ORDER,
+        by_key_range=clustered,
         movement_number=timelines.position(),
         prev_balance=timelines.previous(balance),
         next_balance=timelines.following(balance),
@@ -162,32 +166,33 @@ def enrich_ledger(ledger: DataFrame, timeline_keys: tuple[str, ...] = (ACCOUNT,)
     ).drop("prev_date")
 
 
-def clustered(spec: TableSpec, rows: DataFrame) -> DataFrame:
+def cluster_table(spec: TableSpec, rows: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     then_by = [name for name in ("created_at", "id") if name in rows.columns]
-    return cluster(rows, CLUSTER_KEYS[spec], then_by)
+    return cluster(rows, CLUSTER_KEYS[spec], then_by, sample_from)
 
 
 def build_entries(lake: Lake) -> int:
     """Replace ``entries_enriched`` from stored bronze, clustered on the way out."""
-    enriched = enrich_entries(lake.read(bronze.ENTRIES), lake.read(bronze.RETAILERS))
-    return lake.table(ENTRIES).replace(clustered(ENTRIES, materialize(enriched)))
+    retailers = lake.read(bronze.RETAILERS)
+    enriched = enrich_entries(lake.read(bronze.ENTRIES), retailers)
+    return lake.table(ENTRIES).replace(cluster_table(ENTRIES, enriched, listings(retailers, ["state"])))
 
 
 def build_farmers(lake: Lake) -> int:
     """Replace ``farmer_profiles`` from the stored ``entries_enriched``, clustered on the way out."""
-    return lake.table(FARMERS).replace(clustered(FARMERS, profile_farmers(lake.read(ENTRIES))))
+    return lake.table(FARMERS).replace(cluster_table(FARMERS, profile_farmers(lake.read(ENTRIES))))
 
 
 def build_ledger(lake: Lake) -> int:
-    """Replace ``ledger_enriched`` from stored bronze, clustered on the way out."""
-    return lake.table(LEDGER).replace(clustered(LEDGER, enrich_ledger(lake.read(bronze.LEDGER))))
+    """Replace ``ledger_enriched`` from stored bronze. One shuffle serves the window and the clustering."""
+    return lake.table(LEDGER).replace(enrich_ledger(lake.read(bronze.LEDGER), clustered=True))
 
 
 def compact(lake: Lake, spec: TableSpec) -> None:
     """Merge a stored silver table's small files and cluster them. A stop loses no row."""
     table = lake.table(spec)
     table.recover()
-    table.rewrite(table.read(), layout=partial(clustered, spec))
+    table.rewrite(table.read(), layout=partial(cluster_table, spec))
 
 
 @job
