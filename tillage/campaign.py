@@ -18,8 +18,8 @@ from tillage import schemas
 from tillage.functions.amounts import whole_units
 from tillage.functions.text import PLACEHOLDER_NUMBER, equals_ignoring_case, is_filled
 from tillage.functions.times import utc_date
-from tillage.operators.frames import having
-from tillage.operators.joins import lookup_join
+from tillage.operators.frames import not_null
+from tillage.operators.joins import lookup_join, many_to_many_join
 from tillage.operators.ranking import greatest_per_key
 from tillage.settings import Settings
 from tillage.sources.folder import SourceFolder
@@ -54,7 +54,7 @@ def read_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def farmer_links(tickets: DataFrame) -> DataFrame:
     """The distinct pairs of an account and a farmer who bought there."""
-    return having(tickets, ACCOUNT).where(has_farmer()).select(ACCOUNT, MOBILE).distinct()
+    return not_null(tickets, ACCOUNT).where(has_farmer()).select(ACCOUNT, MOBILE).distinct()
 
 
 def own_numbers(retailers: DataFrame) -> DataFrame:
@@ -71,14 +71,14 @@ def effective_zone(settings: Settings) -> Column:
 
 def listings(retailers: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """The account and some attributes of each retailer row that has a state, zones overridden."""
-    located = having(retailers, "buyer_account_id").where(is_filled("state"))
+    located = not_null(retailers, "buyer_account_id").where(is_filled("state"))
     zoned = located.withColumn("zone", effective_zone(Settings.of(retailers.sparkSession)))
     return zoned.select(F.col("buyer_account_id").alias(ACCOUNT), *attributes)
 
 
 def fact_rows(tickets: DataFrame, retailers: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """Pair each ticket with every listing of its account."""
-    return lookup_join(tickets, listings(retailers, attributes), [ACCOUNT])
+    return many_to_many_join(tickets, listings(retailers, attributes), [ACCOUNT])
 
 
 def fact_totals(
@@ -90,15 +90,27 @@ def fact_totals(
     listings multiply the sums and not the rows. Without details, tickets are reduced to one row per
     account before they are shuffled.
     """
-    places = listings(retailers, attributes).groupBy(ACCOUNT, *attributes).agg(F.count("*").alias("listed"))
+    places = listing_counts(retailers, attributes)
     if details:
         sums = tickets.select(ACCOUNT, *details, F.lit(1).alias("entries"), F.col("units").alias("quantity"))
-        placed = lookup_join(sums, places, [ACCOUNT])
-    else:
-        sums = tickets.groupBy(ACCOUNT).agg(F.count("*").alias("entries"), F.sum("units").alias("quantity"))
-        placed = sums.join(places, ACCOUNT, "left")
+        return times_listed(lookup_join(sums, places, [ACCOUNT]))
+    sums = tickets.groupBy(ACCOUNT).agg(F.count("*").alias("entries"), F.sum("units").alias("quantity"))
+    return times_listed(sums.join(places, ACCOUNT, "left"))
+
+
+def listing_counts(retailers: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """How often each account is ``listed`` with the same attributes.
+
+    Without attributes only repeated listings change a sum, so the others are left out.
+    """
+    counts = listings(retailers, attributes).groupBy(ACCOUNT, *attributes).agg(F.count("*").alias("listed"))
+    return counts if attributes else counts.where(F.col("listed") > 1)
+
+
+def times_listed(sums: DataFrame) -> DataFrame:
+    """Turn sums of tickets that were joined to ``listing_counts`` into sums of fact rows."""
     copies = F.coalesce("listed", F.lit(1))
-    return placed.withColumns({name: F.col(name) * copies for name in ("entries", "quantity")}).drop("listed")
+    return sums.withColumns({name: F.col(name) * copies for name in ("entries", "quantity")}).drop("listed")
 
 
 def is_sale() -> Column:

@@ -1,4 +1,4 @@
-"""The command line: ``python -m tillage list | run | refresh | extract``."""
+"""The command line: ``python -m tillage list | run | refresh | extract | export``."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillage.jobs import all_jobs
 from tillage.plans.extract import extract
-from tillage.plans.refresh import refresh
+from tillage.plans.refresh import export_gold, refresh
 from tillage.session import build_session
 from tillage.sources.csv_exports import CsvFolder
-from tillage.sources.database import OperationalDatabases
+from tillage.sources.database import Database, OperationalDatabases
 from tillage.sources.folder import Source, SourceFolder
 from tillage.sources.lake import Lake
 
@@ -47,6 +47,8 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "run":
         extras = {name: value for name, value in (("lake", lake), ("every", options.every)) if value}
         return all_jobs()[options.job](spark, options.source, **extras)
+    if options.command == "export":
+        return export_gold(lake, Database.from_environment("SERVING"))
     return {"refresh": refresh, "extract": extract}[options.command](_source(spark, options), lake)
 
 
@@ -89,4 +91,7 @@ def _parser() -> argparse.ArgumentParser:
         origin.add_argument("--source", metavar="DIR", help="read <table>.parquet from this folder")
         origin.add_argument("--csv", metavar="DIR", help="read <table>.csv from this folder")
         origin.add_argument("--jdbc", action="store_true", help="read the databases named by TILLAGE_*DB_URL")
+
+    export = commands.add_parser("export", parents=[common], help="copy gold to TILLAGE_SERVING_DB_URL")
+    export.add_argument("--lake", metavar="DIR", required=True, help="root folder of the layers")
     return parser

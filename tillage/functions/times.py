@@ -20,8 +20,8 @@ def utc_hour(instant: Column | str) -> Column:
 
 
 def month_label(date: Column | str) -> Column:
-    """A date's month as yyyy-MM."""
-    return F.date_format(date, "yyyy-MM")
+    """A date's month as yyyy-MM, at a fraction of the cost of ``date_format``."""
+    return F.concat(F.lpad(F.year(date), 4, "0"), F.lit("-"), F.lpad(F.month(date), 2, "0"))
 
 
 def utc_month(instant: Column | str) -> Column:

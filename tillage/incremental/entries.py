@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.campaign import valid_tickets
-from tillage.incremental.feeds import pending_changes, tracked
+from tillage.incremental.feeds import by_month, pending_changes, tracked
 from tillage.jobs import job
-from tillage.operators.frames import having, named, single, stack, total
+from tillage.operators.frames import named, not_null, scalar, sum_or_zero, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize, materialize_if_large
 from tillage.plans import bronze, gold, silver
@@ -17,6 +17,7 @@ from tillage.sources.lake import Lake
 from tillage.sources.tables import StoredTable
 
 TRACKED_ENTRIES = tracked(bronze.ENTRIES)
+MONTHLY_FACT = by_month(gold.FACT)
 
 # Fact columns that depend on other rows, and so can go stale in rows that did not change.
 _SHARED_FIGURES = ("campaign_day", "state_rate")
@@ -38,27 +39,27 @@ def refresh_fact(lake: Lake, changes: DataFrame) -> None:
     """
     merge_entries(lake, changes)
     ids = materialize_if_large(changes.select("id").distinct())
-    changed = lookup_join(having(lake.read(TRACKED_ENTRIES), "change_id"), ids, ["id"], "left_semi")
+    changed = lookup_join(not_null(lake.read(TRACKED_ENTRIES), "change_id"), ids, ["id"], "left_semi")
     arrivals = gold.as_facts(silver.locate_entries(changed, lake.read(bronze.RETAILERS)))
     own_columns = [name for name in gold.FACT.schema.names if name not in _SHARED_FIGURES]
-    _swap_facts(lake.table(gold.FACT), ids.toDF("entry_id"), materialize(arrivals.select(*own_columns)))
+    _swap_facts(lake.table(MONTHLY_FACT), ids.toDF("entry_id"), materialize(arrivals.select(*own_columns)))
 
 
 def _swap_facts(table: StoredTable, leaving_ids: DataFrame, arrivals: DataFrame) -> None:
     """Exchange fact rows, and rewrite the months that gain, lose or hold an outdated shared figure."""
-    table.recover()
+    table.ensure_partitioned()
     flagged = lookup_join(table.read(), leaving_ids.withColumn("leaves", F.lit(True)), ["entry_id"])
-    rows, stays = stack([flagged, arrivals]), F.col("leaves").isNull()
+    rows, stays = union_all([flagged, arrivals]), F.col("leaves").isNull()
 
     # One narrow scan yields the new figures as well as those that each month was written with.
     day_one = F.date_sub("entry_date", F.col("campaign_day") - 1).alias("day_one")
     summary = materialize(
         rows.groupBy("year_month", "state", "leaves", F.col("state_rate").alias("old_rate"), day_one).agg(
-            *named(entries=F.count("*"), quantity=total("quantity"), first_date=F.min("entry_date"))
+            *named(entries=F.count("*"), quantity=sum_or_zero("quantity"), first_date=F.min("entry_date"))
         )
     )
     rates = silver.state_statistics(summary.where(stays)).select("state", "state_rate")
-    first_date = single(summary.where(stays), F.min("first_date"))
+    first_date = scalar(summary.where(stays), F.min("first_date"))
     is_stale = ~stays | ~F.col("old_rate").eqNullSafe(F.col("state_rate")) | (F.col("day_one") != first_date)
     months = table.partitions_of(lookup_join(summary, rates, ["state"], null_safe=True).where(is_stale))
 
@@ -92,7 +93,7 @@ def fact_incremental_refresh(spark: SparkSession, source_dir: str, lake: Lake |
         return gold.fact_entries(silver.enrich_entries(entries, retailers), valid_tickets(entries))
 
     bronze.land_missing(source, lake, bronze.ENTRIES, bronze.RETAILERS)
-    lake.table(gold.FACT).create_if_missing(first_facts)
+    lake.table(MONTHLY_FACT).create_if_missing(first_facts)
     refresh_fact(lake, source.read("entry_changes"))
     return lake.read(gold.FACT).select(
         "entry_id", "retailer_id", "entry_date", "campaign_day", "quantity", "state", "zone", "state_rate"

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillage.operators.frames import having
+from tillage.operators.frames import not_null
 from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import greatest_per_key
 from tillage.operators.scratch import materialize, materialize_if_large
@@ -25,6 +25,11 @@ def tracked(spec: TableSpec) -> TableSpec:
     return replace(spec, schema=columns(spec.schema, change_id=LONG))
 
 
+def by_month(spec: TableSpec) -> TableSpec:
+    """The same table partitioned by month, so that an update can leave old months alone."""
+    return replace(spec, partition_by="year_month")
+
+
 def pending_changes(stored: DataFrame, feed: DataFrame, source_rows_are_final: bool) -> DataFrame:
     """The last change of each id, unless ``stored`` already holds that change or a later one.
 
@@ -32,7 +37,7 @@ def pending_changes(stored: DataFrame, feed: DataFrame, source_rows_are_final: b
         source_rows_are_final: whether to skip changes to ids that were loaded from the source.
     """
     latest = materialize_if_large(greatest_per_key(feed, ["id"], ["change_id"]))
-    holders = stored if source_rows_are_final else having(stored, "change_id")
+    holders = stored if source_rows_are_final else not_null(stored, "change_id")
     held = holders.select("id", F.col("change_id").alias("held"))
     met = lookup_join(held, latest.select("id", "change_id"), ["id"], "inner")
     settled = met.where(F.col("held").isNull() | (F.col("held") >= F.col("change_id")))

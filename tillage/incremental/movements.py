@@ -6,16 +6,15 @@ that is sent several times, the last version counts.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, stored_positions
 from tillage.functions.amounts import add_exactly
-from tillage.incremental.feeds import merge_greatest, pending_changes, tracked
+from tillage.functions.times import utc_date
+from tillage.incremental.feeds import by_month, merge_greatest, pending_changes, tracked
 from tillage.jobs import job
-from tillage.operators.frames import having, named, stack, total
+from tillage.operators.frames import named, not_null, sum_or_zero, summed, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize, materialize_counted, materialize_if_large
 from tillage.plans import bronze, silver
@@ -25,9 +24,7 @@ from tillage.sources.lake import Lake
 from tillage.sources.tables import StoredTable, TableSpec
 
 TRACKED_LEDGER = tracked(bronze.LEDGER)
-
-# The rows of silver's ledger_enriched, laid out by month so that updates can leave old months alone.
-MONTHLY_LEDGER = replace(tracked(silver.LEDGER), name="ledger_enriched_monthly", partition_by="year_month")
+MONTHLY_LEDGER = by_month(tracked(silver.LEDGER))
 
 POSTINGS = TableSpec(
     "silver",
@@ -49,15 +46,11 @@ BALANCES = TableSpec(
     ),
 )
 
-# The columns of a stored row that another movement's arrival can change.
-_TIMELINE_COLUMNS = (
-    "movement_number",
-    "prev_balance",
-    "next_balance",
-    "days_since_last_movement",
-    "running_stock_in",
-    "running_stock_out",
-)
+# The columns that count or add up everything before a movement.
+_CUMULATIVE = ("movement_number", "running_stock_in", "running_stock_out")
+
+# Undated movements come first in a timeline.
+_UNDATED_DAY = -(2**31)
 
 
 def add_movements(lake: Lake, changes: DataFrame) -> None:
@@ -65,33 +58,66 @@ def add_movements(lake: Lake, changes: DataFrame) -> None:
     raw, enriched = lake.table(TRACKED_LEDGER), lake.table(MONTHLY_LEDGER)
     raw.recover()
     pending = pending_changes(raw.read(), changes, source_rows_are_final=True)
-    raw.upsert(materialize(bronze.with_metadata(pending)), ["id"])
-    enriched.recover()
-    _catch_up(enriched, raw.read())
+    fed_before = not_null(raw.read(), "change_id").select("id", F.lit(True).alias("is_revision"))
+    pending = materialize(bronze.with_metadata(pending).join(fed_before, "id", "left"))
+    raw.upsert(pending.where("is_revision"), ["id"])
+    raw.append(pending.where(F.col("is_revision").isNull()))
+    enriched.ensure_partitioned()
+    _catch_up(enriched, raw)
 
 
-def _catch_up(enriched: StoredTable, raw: DataFrame) -> None:
-    """Redo the accounts whose fed rows differ between the tables, which also mends an earlier stop.
+def _catch_up(enriched: StoredTable, raw: StoredTable) -> None:
+    """Redo the ends of the timelines whose fed rows differ between the tables, which also mends a stop.
 
-    They are redone from bronze, because the enriched table holds only truncated amounts.
+    The settled start of a timeline is not sorted again; it only contributes its totals. These come
+    from bronze, because the enriched table holds truncated amounts.
     """
-    fed = stack(having(rows, "change_id").select("change_id", ACCOUNT) for rows in (raw, enriched.read()))
-    one_sided = fed.groupBy("change_id", ACCOUNT).count().where(F.col("count") == 1)
-    accounts, account_count = materialize_counted(one_sided.select(ACCOUNT).distinct())
-    if not account_count:
+    fed = union_all(not_null(table.read(), "change_id") for table in (raw, enriched))
+    one_sided = fed.groupBy("change_id", ACCOUNT, "year_month", "created_at").count().where(F.col("count") == 1)
+    disturbances, disturbance_count = materialize_counted(one_sided)
+    if not disturbance_count:
         return
+    days = materialize(_plan_days(raw.read(), disturbances))
+    is_read, is_redone = F.col("is_read"), F.col("is_redone")
+    plan = days.groupBy(ACCOUNT).agg(
+        *named(read_from=F.min(F.when(is_read, F.col("day"))), redo_from=F.min(F.when(is_redone, F.col("day")))),
+        *[sum_or_zero(F.when(~is_read, F.col(name))).alias(f"settled_{name}") for name in _CUMULATIVE],
+    )
+    plan = materialize(plan)
+
+    def since(rows: DataFrame, start: str, how: str) -> DataFrame:
+        return lookup_join(rows, plan, [ACCOUNT], how, null_safe=True, condition=_day() >= F.col(start))
 
-    def by_account(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, accounts, [ACCOUNT], how, null_safe=True)
+    ends = since(raw.read(raw.partitions_of(days.where(is_read))), "read_from", "inner")
+    walked = silver.walk_ledger(materialize_if_large(ends)).where(_day() >= F.col("redo_from"))
+    totals = {name: add_exactly(F.col(name), F.col(f"settled_{name}")) for name in silver.running_terms()}
+    number = F.col("movement_number") + F.col("settled_movement_number")
+    redone = silver.finish_ledger(walked.withColumns({**totals, "movement_number": number}))
+    months = enriched.partitions_of(days.where(is_redone))
+    enriched.rewrite(union_all([since(enriched.read(months), "redo_from", "left_anti"), redone]), months)
 
-    redone = materialize(silver.enrich_ledger(materialize_if_large(by_account(raw, "left_semi"))))
-    # Rows that came out the same cancel in pairs, so a month's checksum is 0 unless it was disturbed.
-    fingerprint = F.xxhash64(F.to_json(F.struct(ACCOUNT, "change_id", *_TIMELINE_COLUMNS)))
-    both = stack([redone, by_account(enriched.read(), "left_semi")])
-    checksums = both.groupBy("year_month").agg(F.bit_xor(fingerprint).alias("checksum"))
-    months = enriched.partitions_of(checksums.where(F.col("checksum") != 0))
-    others = by_account(enriched.read(months), "left_anti")
-    enriched.rewrite(stack([others, redone.where(enriched.is_in(months))]), months)
+
+def _plan_days(ledger: DataFrame, disturbances: DataFrame) -> DataFrame:
+    """The totals of each disturbed account on each of its days, and what is to be done with that day.
+
+    The day before a disturbance is redone too, as its last movement may get another successor. The
+    day before that is only read, to supply a predecessor.
+    """
+    place = [ACCOUNT, "year_month", _day().alias("day")]
+    terms = ledger.select(*place, *named(movement_number=F.lit(1), **silver.running_terms()))
+    marks = disturbances.select(*place, F.lit(1).alias("disturbances"))
+    days = union_all([terms, marks]).groupBy(ACCOUNT, "year_month", "day").agg(*summed(*_CUMULATIVE, "disturbances"))
+
+    def is_disturbed_within(days_ahead: int) -> Column:
+        frame = Window.partitionBy(ACCOUNT).orderBy("day").rowsBetween(Window.unboundedPreceding, days_ahead)
+        return F.max("disturbances").over(frame) > 0
+
+    reach = {"is_redone": 1, "is_read": 2, "is_touched": Window.unboundedFollowing}
+    return days.withColumns({name: is_disturbed_within(ahead) for name, ahead in reach.items()}).where("is_touched")
+
+
+def _day() -> Column:
+    return F.coalesce(F.unix_date(utc_date("created_at")), F.lit(_UNDATED_DAY))
 
 
 def opening_balances(inventory: DataFrame) -> DataFrame:
@@ -117,8 +143,11 @@ def post_movements(lake: Lake, changes: DataFrame, ledger: DataFrame) -> None:
     arrivals = pending_changes(booked, changes.select(*POSTINGS.schema.names), source_rows_are_final=True)
     merge_greatest(postings, arrivals, ["id"], ["change_id"])
 
-    posted = having(postings.read(), "inventory_id").groupBy("inventory_id")
-    posted = posted.agg(*named(movements=F.count("*"), change=total("quantity_change"), moved_at=F.max("created_at")))
+    posted = (
+        not_null(postings.read(), "inventory_id")
+        .groupBy("inventory_id")
+        .agg(*named(movements=F.count("*"), change=sum_or_zero("quantity_change"), moved_at=F.max("created_at")))
+    )
     balances.recover()
     opening = balances.read().where(~F.col("is_new")).select("inventory_id", "old_balance", "old_updated_at", "is_new")
     moved = add_exactly(F.zeroifnull("old_balance"), F.col("change"))
@@ -149,8 +178,12 @@ def ledger_incremental_enrich(spark: SparkSession, source_dir: str, lake: Lake |
         ACCOUNT,
         "created_at",
         F.col("change_id").isNotNull().alias("is_new"),
-        *_TIMELINE_COLUMNS,
-    ).drop("days_since_last_movement")
+        "movement_number",
+        "prev_balance",
+        "next_balance",
+        "running_stock_in",
+        "running_stock_out",
+    )
 
 
 @job

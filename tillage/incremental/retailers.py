@@ -11,7 +11,7 @@ from tillage.incremental.feeds import merge_greatest
 from tillage.jobs import job
 from tillage.operators import timelines
 from tillage.operators.as_of import as_of_join
-from tillage.operators.frames import having, named, stack
+from tillage.operators.frames import named, not_null, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import greatest_per_key
 from tillage.operators.scratch import materialize, materialize_if_large
@@ -64,7 +64,7 @@ def upsert_retailers(lake: Lake, retailers: DataFrame, changes: DataFrame) -> Da
 
 def as_versions(rows: DataFrame) -> DataFrame:
     """The tracked attributes of those retailer or feed rows that have an account and an edit time."""
-    dated = having(rows, "buyer_account_id", "updated_at")
+    dated = not_null(rows, "buyer_account_id", "updated_at")
     return dated.withColumnRenamed("buyer_account_id", "retailer_id").select(*VERSIONS.schema.names)
 
 
@@ -136,5 +136,5 @@ def retailer_history(spark: SparkSession, source_dir: str, lake: Lake | None = N
 def entries_geo_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attribute each valid entry to the status and geography that its retailer had at the time."""
     source = SourceFolder(spark, source_dir)
-    versions = as_versions(stack([source.retailers, source.read("retailer_changes")]))
+    versions = as_versions(union_all([source.retailers, source.read("retailer_changes")]))
     return place_as_of(valid_tickets(source.entries), versions)

@@ -1,4 +1,5 @@
-SELECT coalesce(s.id, m.inventory_id) AS inventory_id, s.stock_balance AS old_balance, coalesce(m.n, 0) AS new_movements,
+SELECT coalesce(s.id, m.inventory_id) AS inventory_id, s.stock_balance AS old_balance,
+       coalesce(m.n, 0) AS new_movements,
        CASE WHEN m.n IS NULL THEN s.stock_balance ELSE coalesce(s.stock_balance, 0) + m.change END AS stock_balance,
        greatest(s.updated_at, m.moved_at) AS updated_at, s.id IS NULL AS is_new
 FROM (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import pkgutil
 from collections.abc import Callable
+from functools import cache
 from importlib import resources
 from typing import TypeVar
 
@@ -21,24 +22,31 @@ def job(function: Job) -> Job:
     return function
 
 
+@cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job in the package, by name."""
     package = importlib.import_module(__package__)
     for module in pkgutil.walk_packages(package.__path__, f"{__package__}."):
-        if not module.name.endswith("__main__"):
-            importlib.import_module(module.name)
+        importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 
+@cache
 def sql_definitions() -> dict[str, str]:
     """DuckDB statements over the source tables, by job name.
 
     Each states a job's result in the most direct way, with no regard for scale. They live in the
-    ``sql`` folder beside the job and may use the views in ``shared_views.sql``.
+    ``sql`` folder beside the job.
     """
-    shared = resources.files(__package__).joinpath("shared_views.sql").read_text(encoding="utf-8")
     definitions = {}
     for name, function in all_jobs().items():
         file = resources.files(function.__module__.rpartition(".")[0]) / "sql" / f"{name}.sql"
         if file.is_file():
-            definitions[name] = f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+            definitions[name] = with_shared_views(file.read_text(encoding="utf-8"))
     return definitions
+
+
+def with_shared_views(statement: str) -> str:
+    """A statement that can use the views in ``shared_views.sql``."""
+    shared = resources.files(__package__).joinpath("shared_views.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{statement}\n)"

@@ -15,7 +15,7 @@ from tillage.campaign import ACCOUNT, MOBILE, has_farmer, has_valid_quantity, is
 from tillage.functions.amounts import outflow
 from tillage.functions.times import utc_hour
 from tillage.jobs import job
-from tillage.operators.frames import having, named, single, summed, total
+from tillage.operators.frames import named, not_null, scalar, sum_or_zero, summed
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize
 from tillage.settings import Settings
@@ -47,9 +47,10 @@ AUDIT_SCORE = 4.0
 def count_signals(entries: DataFrame, ledger: DataFrame, retailers: DataFrame) -> DataFrame:
     """One row per account with entries or movements, counting the rows that show each signal."""
     is_valid = has_valid_quantity(Settings.of(entries.sparkSession))
-    timed = having(entries, ACCOUNT).withColumn("hour", utc_hour("created_at"))
-    hours = timed.groupBy("hour").count().withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))
-    quiet = single(hours.where(F.col("share") < QUIET_HOUR_SHARE), F.collect_list("hour"))
+    timed = not_null(entries, ACCOUNT).withColumn("hour", utc_hour("created_at"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    hours = timed.groupBy("hour").count().withColumn("share", share)
+    quiet = scalar(hours.where(F.col("share") < QUIET_HOUR_SHARE), F.collect_list("hour"))
     mobiles = timed.withColumn("is_quiet", F.array_contains(quiet, F.col("hour"))).groupBy(ACCOUNT, MOBILE)
     mobiles = mobiles.agg(
         *named(
@@ -65,11 +66,11 @@ def count_signals(entries: DataFrame, ledger: DataFrame, retailers: DataFrame) -
         *summed("entries", "invalid_quantity", "quiet_hours", "ticketed"),
         *named(
             no_farmer=F.sum(F.col("entries") - with_farmer),
-            own_number=total(F.when(F.col("is_own"), F.col("entries"))),
+            own_number=sum_or_zero(F.when(F.col("is_own"), F.col("entries"))),
             one_mobile=F.max(with_farmer),
         ),
     )
-    booking = having(ledger, ACCOUNT).groupBy(ACCOUNT)
+    booking = not_null(ledger, ACCOUNT).groupBy(ACCOUNT)
     booking = booking.agg(
         *named(
             movements=F.count("*"),
@@ -86,12 +87,12 @@ def count_signals(entries: DataFrame, ledger: DataFrame, retailers: DataFrame) -
 def score_signals(counts: DataFrame) -> DataFrame:
     """Combine each account's excesses over the usual rates, and name the largest."""
     measured = [
-        F.struct(*named(signal=F.lit(signal), rate=F.try_divide(signal, trials), chance=F.try_divide(F.lit(0.25), trials)))
+        F.struct(*named(signal=F.lit(signal), rate=F.try_divide(signal, trials), trials=F.col(trials)))
         for signal, trials in SIGNALS.items()
     ]
-    # On the arcsine scale the chance variance of a rate is 1 / (4 n), whatever the rate.
     rates = materialize(counts).select(ACCOUNT, "entries", "movements", F.inline(F.array(*measured)))
-    rates = having(rates, "rate").withColumn("angle", F.asin(F.sqrt("rate")))
+    # On the arcsine scale the chance variance of a rate is 1 / (4 n), whatever the rate.
+    rates = not_null(rates, "rate").withColumns({"angle": F.asin(F.sqrt("rate")), "chance": 0.25 / F.col("trials")})
     real_variance = F.greatest(F.var_pop("angle") - F.avg("chance"), F.lit(MIN_SPREAD**2))
     model = rates.groupBy("signal").agg(*named(usual_rate=F.avg("rate"), spread=real_variance))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillage.campaign import read_tickets
 from tillage.jobs import job
 from tillage.operators.calendars import fill_days
-from tillage.operators.frames import having, named, single, total
+from tillage.operators.frames import named, not_null, scalar, sum_or_zero
 from tillage.operators.scratch import materialize
 
 BASELINE_DAYS = 28
@@ -26,9 +26,9 @@ def forecast_demand(tickets: DataFrame, horizon_days: int = 14) -> DataFrame:
     The weekly pattern is learned from entry counts of all products, which bulk orders do not
     distort. The half-life is the one that best forecast the period before, over all products.
     """
-    daily = having(tickets, "product_id", "created_at").groupBy("product_id", "entry_date")
+    daily = not_null(tickets, "product_id", "created_at").groupBy("product_id", "entry_date")
     daily = materialize(daily.agg(*named(entries=F.count("*"), quantity=F.sum("units"))))
-    last_date = single(daily, F.max("entry_date"))
+    last_date = scalar(daily, F.max("entry_date"))
     series = fill_days(daily, "entry_date", ["product_id"], through=last_date).fillna(0, ["entries", "quantity"])
     # Days are counted from the last one that may be learned from, which is day 0.
     series = series.withColumn("day", F.datediff("entry_date", last_date) + horizon_days)
@@ -38,7 +38,7 @@ def forecast_demand(tickets: DataFrame, horizon_days: int = 14) -> DataFrame:
     baseline = F.sum(F.when(day.between(1 - BASELINE_DAYS, 0), F.col("quantity")).otherwise(0)).over(by_product)
     forecast = _forecast(origin=0, half_life=_best_half_life(series, horizon_days))
     rows = series.withColumns({"baseline_quantity": baseline / BASELINE_DAYS, "forecast_quantity": forecast})
-    return having(rows.where(day > 0), "forecast_quantity").select(
+    return not_null(rows.where(day > 0), "forecast_quantity").select(
         "product_id",
         *named(forecast_date=F.col("entry_date"), actual_quantity=F.col("quantity")),
         "baseline_quantity",
@@ -49,22 +49,23 @@ def forecast_demand(tickets: DataFrame, horizon_days: int = 14) -> DataFrame:
 def _weekly_pattern(daily: DataFrame, through: Column) -> Column:
     """How busy a row's weekday is, relative to the mean day."""
     weekday = F.weekday("entry_date")
-    counts = [total(F.when(weekday == number, F.col("entries"))) + WEEKDAY_PRIOR for number in range(7)]
-    mean = total("entries") / 7 + WEEKDAY_PRIOR
-    return F.get(single(daily.where(F.col("entry_date") <= through), F.array(*[n / mean for n in counts])), weekday)
+    counts = [sum_or_zero(F.when(weekday == number, F.col("entries"))) + WEEKDAY_PRIOR for number in range(7)]
+    mean = sum_or_zero("entries") / 7 + WEEKDAY_PRIOR
+    return F.get(scalar(daily.where(F.col("entry_date") <= through), F.array(*[n / mean for n in counts])), weekday)
 
 
 def _forecast(origin: int, half_life: int) -> Column:
     """A row's forecast from its product's days through ``origin``; null if there are none."""
     weight = F.when(F.col("day") <= origin, F.pow(0.5, (origin - F.col("day")) / half_life))
-    sold, expected = (F.sum(weight * F.col(name)).over(Window.partitionBy("product_id")) for name in ("quantity", "season"))
-    return sold / expected * F.col("season")
+    by_product = Window.partitionBy("product_id")
+    level = F.sum(weight * F.col("quantity")).over(by_product) / F.sum(weight * F.col("season")).over(by_product)
+    return level * F.col("season")
 
 
 def _best_half_life(series: DataFrame, horizon_days: int) -> int:
     errors = {f"error_{days}": (_forecast(-horizon_days, days) - F.col("quantity")) ** 2 for days in HALF_LIVES}
     trial = series.withColumns(errors).where(F.col("day").between(1 - horizon_days, 0))
-    return min(zip(trial.agg(*map(total, errors)).first(), HALF_LIVES))[1]
+    return min(zip(trial.agg(*map(sum_or_zero, errors)).first(), HALF_LIVES))[1]
 
 
 @job

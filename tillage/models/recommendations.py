@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillage.campaign import MOBILE, has_farmer, read_tickets
 from tillage.jobs import job
 from tillage.operators import timelines
-from tillage.operators.frames import having, named, single, stack
+from tillage.operators.frames import named, not_null, scalar, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.overlaps import both_ways, overlapping_sets
 from tillage.operators.scratch import materialize
+from tillage.operators.sizing import HotKeys
 
 # Imaginary buyers of nothing else, which temper what a rarely bought product suggests.
 PRIOR_BUYERS = 5
@@ -32,9 +33,9 @@ def suggest_products(purchases: DataFrame, suggestions: int = 3) -> DataFrame:
 
     # Partitioned by farmer first, the votes add up where they are cast instead of being shuffled.
     by_farmer = owned.repartition(MOBILE)
-    offers = stack(
+    offers = union_all(
         [
-            lookup_join(by_farmer, votes, ["product_id"], "inner", sample_from=owned).drop("product_id"),
+            lookup_join(by_farmer, votes, ["product_id"], "inner", hot_keys=HotKeys(owned)).drop("product_id"),
             _popular_offers(owned, suggestions),
             owned.select(MOBILE, *named(offer=F.col("product_id"), is_owned=F.lit(True))),
         ]
@@ -58,8 +59,8 @@ def _popular_offers(owned: DataFrame, suggestions: int) -> DataFrame:
 
 def purchases_before(tickets: DataFrame, held_out_days: int) -> DataFrame:
     """Farmers' dated purchases of known products, without those of the last ``held_out_days`` days."""
-    purchases = having(tickets, "product_id", "created_at").where(has_farmer())
-    return purchases.where(F.col("entry_date") <= single(purchases, F.date_sub(F.max("entry_date"), held_out_days)))
+    purchases = not_null(tickets, "product_id", "created_at").where(has_farmer())
+    return purchases.where(F.col("entry_date") <= scalar(purchases, F.date_sub(F.max("entry_date"), held_out_days)))
 
 
 @job

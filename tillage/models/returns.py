@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.campaign import MOBILE, has_farmer, read_tickets
 from tillage.jobs import job
-from tillage.operators.frames import having, named
+from tillage.operators.frames import named, not_null
 from tillage.operators.scratch import materialize
 
 # The days after which a visit counts half toward a farmer's recent activity.
@@ -32,7 +32,7 @@ def snapshot(visits: DataFrame, cutoff: int, horizon_days: int) -> DataFrame:
         )
     )
     logged = map(F.log1p, ("recency_days", "tenure_days", "active_days", "recent_activity"))
-    return having(farmers, "recency_days").withColumn("inputs", F.array("recency_days", *logged))
+    return not_null(farmers, "recency_days").withColumn("inputs", F.array("recency_days", *logged))
 
 
 def predict_returns(tickets: DataFrame, horizon_days: int = 60, held_out_days: int = 60) -> DataFrame:
@@ -41,8 +41,12 @@ def predict_returns(tickets: DataFrame, horizon_days: int = 60, held_out_days: i
     The model learns from a snapshot one horizon earlier, whose outcomes were all known by then.
     With no days held out it predicts the real future, and ``returned`` is false throughout.
     """
-    dated = having(tickets, "created_at").where(has_farmer())
-    visits = materialize(dated.groupBy(MOBILE, F.unix_date("entry_date").alias("day")).agg(F.count("*").alias("entries")))
+    visits = materialize(
+        not_null(tickets, "created_at")
+        .where(has_farmer())
+        .groupBy(MOBILE, F.unix_date("entry_date").alias("day"))
+        .agg(F.count("*").alias("entries"))
+    )
     first_day, last_day = visits.agg(F.zeroifnull(F.min("day")), F.zeroifnull(F.max("day"))).first()
     cutoff = last_day - held_out_days
     # A young campaign has to learn from a shorter horizon.
@@ -57,7 +61,7 @@ def _learn(examples: DataFrame) -> Column:
     farmers, returners = examples.agg(F.count("*"), F.count_if("returned")).first()
     if returners in (0, farmers):
         return F.lit((returners + 1) / (farmers + 2))
-    training = examples.select(*named(features=array_to_vector(F.col("inputs")), label=F.col("returned").cast("double")))
+    training = examples.select(*named(features=array_to_vector(F.col("inputs")), label=F.col("returned").cast("int")))
     model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(training)
     terms = (float(weight) * F.get("inputs", position) for position, weight in enumerate(model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

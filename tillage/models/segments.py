@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, MOBILE, has_farmer, read_tickets
 from tillage.jobs import job
-from tillage.operators.frames import having, named
+from tillage.operators.frames import named, not_null
 from tillage.operators.parallel import concurrently
-from tillage.operators.scratch import materialize_counted
+from tillage.operators.scratch import materialize
 
 FEATURES = ("entries", "farmers", "active_days", "mean_quantity")
 
 
 def trading_behaviour(tickets: DataFrame) -> DataFrame:
     return (
-        having(tickets, ACCOUNT)
+        not_null(tickets, ACCOUNT)
         .groupBy(ACCOUNT)
         .agg(
             *named(
@@ -40,8 +40,9 @@ def segment_accounts(behaviour: DataFrame, segments: int = 4, starts: int = 3) -
     Features are logged and standardised, so that a chain account does not claim a segment of its
     own. The best of several starts is kept, because one start can end in a poor local optimum.
     """
-    accounts, account_count = materialize_counted(behaviour)
-    if not account_count:
+    accounts = materialize(behaviour)
+    if not any(accounts.agg(*[F.min(name) < F.max(name) for name in FEATURES]).first()):
+        # K-means needs at least two different points.
         return accounts.withColumn("segment", F.lit(0))
     logged = accounts.withColumn("logged", array_to_vector(F.array(*map(F.log1p, FEATURES))))
     points = StandardScaler(inputCol="logged", outputCol="features", withMean=True).fit(logged).transform(logged)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.jobs import job
-from tillage.operators.frames import having
+from tillage.operators.frames import not_null
 from tillage.operators.graphs import follow_to_roots
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize
@@ -19,7 +19,7 @@ def correction_chains(ledger: DataFrame) -> DataFrame:
     A ``reference_id`` that is no ledger id, such as an invoice, ends a chain. If the rows of one id
     name several movements, the smallest counts.
     """
-    mentions = having(ledger, "reference_id").select("id", "reference_id")
+    mentions = not_null(ledger, "reference_id").select("id", "reference_id")
     known = ledger.select(F.col("id").alias("reference_id")).distinct()
     undone = lookup_join(mentions, known, ["reference_id"], "left_semi")
     parents = materialize(undone.groupBy("id").agg(F.min("reference_id").alias("parent_id")))

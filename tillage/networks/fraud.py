@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, MOBILE, farmer_links, own_numbers, read_tickets
 from tillage.jobs import job
-from tillage.operators.frames import labelled, named, stack
+from tillage.operators.frames import labelled, named, union_all
 from tillage.operators.graphs import bipartite_core
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize
+from tillage.operators.sizing import HotKeys
 from tillage.sources.folder import SourceFolder
 
 
@@ -20,12 +21,12 @@ def entry_rings(tickets: DataFrame, min_links: int = 3) -> DataFrame:
     links = materialize(farmer_links(tickets).select(MOBILE, ACCOUNT))
     core = bipartite_core(links, min_links)
 
-    def members(side: str) -> DataFrame:
+    def members(side: str, member_type: str) -> DataFrame:
         inside = core.groupBy(side).agg(F.count("*").alias("core_links"))
         everywhere = links.groupBy(side).agg(F.count("*").alias("all_links"))
-        return inside.join(everywhere, side).withColumnRenamed(side, "member_id")
+        return labelled(inside.join(everywhere, side).withColumnRenamed(side, "member_id"), member_type=member_type)
 
-    return stack([labelled(members(ACCOUNT), member_type="retailer"), labelled(members(MOBILE), member_type="farmer")])
+    return union_all([members(ACCOUNT, "retailer"), members(MOBILE, "farmer")])
 
 
 def spread_risk(tickets: DataFrame, retailers: DataFrame, passes: int = 10, restart: float = 0.15) -> DataFrame:
@@ -45,10 +46,11 @@ def spread_risk(tickets: DataFrame, retailers: DataFrame, passes: int = 10, rest
     scores = materialize(accounts.withColumn("risk_score", seed))
     echoed = (F.col("farmers") - F.zeroifnull("heard")) * F.col("risk_score")
     updated = restart * seed + (1 - restart) * (F.zeroifnull("brought") + echoed) / F.col("farmers")
+    hot_keys = HotKeys(bridges)
     for _ in range(passes):
-        seen = lookup_join(bridges, scores.select(ACCOUNT, "risk_score"), [ACCOUNT], "inner")
+        seen = lookup_join(bridges, scores.select(ACCOUNT, "risk_score"), [ACCOUNT], "inner", hot_keys=hot_keys)
         farmers = seen.groupBy(MOBILE).agg(F.avg("risk_score").alias("farmer_score"))
-        news = lookup_join(bridges, farmers, [MOBILE], "inner").groupBy(ACCOUNT)
+        news = lookup_join(bridges, farmers, [MOBILE], "inner", hot_keys=hot_keys).groupBy(ACCOUNT)
         news = news.agg(*named(brought=F.sum("farmer_score"), heard=F.count("*")))
         rescored = scores.join(news, ACCOUNT, "left").withColumn("risk_score", F.least(updated, F.lit(1.0)))
         scores = materialize(rescored.select(*scores.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillage.campaign import ACCOUNT, MOBILE, farmer_links, has_farmer, listings, read_tickets
 from tillage.functions.text import PLACEHOLDER_NUMBER, is_filled
 from tillage.jobs import job
-from tillage.operators.frames import having, named, stack, summed
+from tillage.operators.frames import named, not_null, summed, union_all
 from tillage.operators.graphs import linked_groups
 from tillage.operators.joins import lookup_join
 from tillage.operators.overlaps import overlapping_sets
@@ -31,18 +31,18 @@ def competing_pairs(tickets: DataFrame, min_shared: int = 2, min_overlap: float
 def trade_areas(tickets: DataFrame) -> DataFrame:
     """Each selling account's area: all accounts that a chain of shared farmers leads to."""
     farmer = F.when(has_farmer(), F.col(MOBILE)).alias(MOBILE)
-    visits = materialize(having(tickets, ACCOUNT).select(ACCOUNT, farmer).distinct())
-    links = having(visits, MOBILE)
+    visits = materialize(not_null(tickets, ACCOUNT).select(ACCOUNT, farmer).distinct())
+    links = not_null(visits, MOBILE)
     # All of a farmer's accounts lie in one area, so the farmer can be counted at any one of them.
     homes = links.groupBy(MOBILE).agg(F.min(ACCOUNT).alias(ACCOUNT)).select(ACCOUNT, F.lit(1).alias("farmers"))
-    accounts = stack([homes, visits.select(ACCOUNT)]).groupBy(ACCOUNT).agg(*summed("farmers"))
+    accounts = union_all([homes, visits.select(ACCOUNT)]).groupBy(ACCOUNT).agg(*summed("farmers"))
     areas = _with_group_totals(accounts, linked_groups(links, ACCOUNT, [MOBILE]), "farmers")
     return areas.toDF(ACCOUNT, "area_id", "area_retailers", "area_farmers")
 
 
 def duplicate_groups(retailers: DataFrame, tickets: DataFrame) -> DataFrame:
     """Each listed account's group: all accounts that a chain of shared details leads to."""
-    listed = having(retailers.withColumnRenamed("buyer_account_id", ACCOUNT), ACCOUNT)
+    listed = not_null(retailers.withColumnRenamed("buyer_account_id", ACCOUNT), ACCOUNT)
     details = listed.unpivot(ACCOUNT, IDENTIFYING_COLUMNS, "kind", "value")
     details = details.where(is_filled("value") & (F.col("value") != PLACEHOLDER_NUMBER))
     sales = tickets.groupBy(ACCOUNT).agg(F.count("*").alias("entries"))
@@ -64,11 +64,11 @@ def infer_states(tickets: DataFrame, retailers: DataFrame) -> DataFrame:
     states = listings(retailers, ["state"]).distinct()
     placed = materialize(lookup_join(farmer_links(tickets), states, [ACCOUNT]))
     voters = placed.where(F.col("state").isNull()).drop("state")
-    ballots = lookup_join(voters, having(placed, "state").select(MOBILE, "state").distinct(), [MOBILE], "inner")
+    ballots = lookup_join(voters, not_null(placed, "state").select(MOBILE, "state").distinct(), [MOBILE], "inner")
     winner = F.min(F.struct((-F.col("count")).alias("against"), "state"))
     polls = ballots.groupBy(ACCOUNT, "state").count().groupBy(ACCOUNT)
     polls = polls.agg(*named(suggested_state=winner["state"], votes=F.max("count"), total_votes=F.sum("count")))
-    sales = having(tickets, ACCOUNT).groupBy(ACCOUNT).agg(F.count("*").alias("entries"))
+    sales = not_null(tickets, ACCOUNT).groupBy(ACCOUNT).agg(F.count("*").alias("entries"))
     return sales.join(states, ACCOUNT, "left_anti").join(polls, ACCOUNT, "left").fillna(0, ["votes", "total_votes"])
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillage.operators.frames import having
+from tillage.operators.frames import not_null
 from tillage.operators.ranking import greatest_per_key
 from tillage.operators.scratch import materialize_if_large
 from tillage.operators.timelines import along_timeline, last_known, next_known
@@ -31,7 +31,7 @@ def as_of_join(
         else_earliest: whether an event before all versions takes the first one.
     """
     payload = [name for name in versions.columns if name not in keys]
-    versions = having(versions, *keys, version_time)
+    versions = not_null(versions, *keys, version_time)
     if else_earliest:
         versions = materialize_if_large(greatest_per_key(versions, [*keys, version_time]))
     # A null turn sorts first, so a version precedes the events of its own instant. The events'

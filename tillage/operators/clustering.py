@@ -26,10 +26,9 @@ def cluster(
     """
     placed, order = rows, [*keys, *then_by]
     if len(keys) > 1:
-        cells = [f"_cell_{key}" for key in keys]
-        for cell, cuts in zip(cells, _quantiles(rows if sample_from is None else sample_from, keys)):
-            placed = cuts.number_ranges(placed, cell)
-        placed = placed.withColumn("_curve", interleave_bits(cells))
+        quantiles = _quantiles(rows if sample_from is None else sample_from, keys)
+        cells = {f"_cell_{key}": cuts.range_number() for key, cuts in zip(keys, quantiles)}
+        placed = rows.withColumns(cells).withColumn("_curve", interleave_bits(list(cells)))
         order.insert(0, "_curve")
     # The input partition comes last, to part exact copies of one row.
     ranged = placed.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")

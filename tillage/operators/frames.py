@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
@@ -19,7 +19,7 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 
 
-def having(rows: DataFrame, *names: str) -> DataFrame:
+def not_null(rows: DataFrame, *names: str) -> DataFrame:
     """The rows in which none of the named columns is null. Unlike ``dropna`` it reaches the scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
@@ -31,14 +31,14 @@ def named(**expressions: Column) -> list[Column]:
 
 def summed(*names: str) -> list[Column]:
     """Aggregates that add up the named columns under the same names; 0 without values."""
-    return [total(name).alias(name) for name in names]
+    return [sum_or_zero(name).alias(name) for name in names]
 
 
-def total(value: Column | str) -> Column:
+def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, without values."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def single(rows: DataFrame, aggregate: Column) -> Column:
+def scalar(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of ``rows``, usable as a value in any other DataFrame."""
     return rows.agg(aggregate).scalar()

@@ -8,9 +8,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillage.operators.frames import named, stack
+from tillage.operators.frames import named, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize, materialize_counted, materialize_if_large
+from tillage.operators.sizing import HotKeys
 
 
 def linked_groups(rows: DataFrame, node: str, via: Sequence[str]) -> DataFrame:
@@ -42,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renamings.append(leaders)
         renamed = graph
         for end in "ab":
-            joined = lookup_join(renamed, leaders.toDF(end, "leader"), [end], "inner", sample_from=graph)
+            joined = lookup_join(renamed, leaders.toDF(end, "leader"), [end], "inner", hot_keys=HotKeys(graph))
             renamed = joined.withColumn(end, F.col("leader")).drop("leader")
         graph, edge_count = materialize_counted(_simple_edges(renamed))
 
@@ -72,12 +73,12 @@ def bipartite_core(links: DataFrame, min_links: int) -> DataFrame:
 
     Weak ends are peeled off, one side after the other, until a pass removes nothing.
     """
-    size = None
+    size, hot_keys = None, HotKeys(links)
     while True:
         peeled = links
         for side in links.columns:
             weak = peeled.groupBy(side).count().where(F.col("count") < min_links).select(side)
-            peeled = lookup_join(peeled, weak, [side], "left_anti", sample_from=links)
+            peeled = lookup_join(peeled, weak, [side], "left_anti", hot_keys=hot_keys)
         links, remaining = materialize_counted(peeled)
         if remaining in (0, size):
             return links
@@ -104,6 +105,6 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
             "parent_id",
             *named(reached=F.col("further"), steps=F.col("steps") + F.col("more_steps"), is_open=F.col("still_open")),
         )
-        walks, open_before = materialize(stack([walks.where(~is_open), advanced])), open_now
+        walks, open_before = materialize(union_all([walks.where(~is_open), advanced])), open_now
     ends = named(root_id=F.when(~is_open, F.col("reached")), depth=F.when(~is_open, F.col("steps").cast("int")))
     return walks.select("id", "parent_id", *ends)

@@ -1,16 +1,15 @@
-"""Equi-joins from a large table, in which one key may hold a large share of the rows."""
+"""Equi-joins between large tables, in which one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillage.operators.scratch import materialize_if_large
-from tillage.operators.sizing import PieceSample, is_small
+from tillage.operators.frames import union_all
+from tillage.operators.scratch import materialize, materialize_if_large
+from tillage.operators.sizing import HotKeys, is_small
 
 _SALT = "_salt"
 _KEEPS_LEFT_ONLY = ("left_semi", "left_anti")
@@ -23,31 +22,51 @@ def lookup_join(
     how: str = "left",
     null_safe: bool = False,
     condition: Column | None = None,
-    sample_from: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup`` without sending a hot key of ``rows`` to a single task.
+    """Join ``rows`` to a ``lookup`` with few rows per key, without sending a hot key to a single task.
 
-    A small lookup is left to Spark to broadcast. Estimates for derived tables run far too high, so
-    one that looks large is first written and measured. If it really is large, the hot keys of
-    ``rows`` are salted, and only their lookup rows are replicated.
+    A lookup within the session's broadcast threshold is broadcast. Estimates for derived tables run
+    far too high, so one that looks large is first written and measured. If it really is large, the
+    hot keys of ``rows`` are salted, and only their lookup rows are replicated.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         null_safe: whether a null key matches a null key.
         condition: a further test that a matching pair must pass.
-        sample_from: a table with the keys of ``rows`` that is cheaper to scan.
+        hot_keys: those of ``rows``, if they are known already or another table is cheaper to sample.
     """
     if how not in ("inner", "left", *_KEEPS_LEFT_ONLY):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     lookup = materialize_if_large(lookup)
-    ways = None if is_small(lookup) else _ways_to_split(rows if sample_from is None else sample_from, keys)
+    if is_small(lookup):
+        return equi_join(rows, F.broadcast(lookup), keys, how, null_safe, condition)
+    ways = (hot_keys or HotKeys(rows)).ways(*keys)
     if ways is None:
         return equi_join(rows, lookup, keys, how, null_safe, condition)
-    salted = rows.withColumn(_SALT, F.pmod(_repeatable_hash(rows), ways))
+    salted = rows.withColumn(_SALT, F.when(ways > 1, F.pmod(_repeatable_hash(rows), ways)).otherwise(0))
     replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return equi_join(salted, replicated, [*keys, _SALT], how, null_safe, condition).drop(_SALT)
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column | None = None
+) -> DataFrame:
+    """A left join in which a key may be hot on either side.
+
+    For the keys that are hot in ``right`` the two sides swap roles, so that those rows are spread too.
+    """
+    right = materialize_if_large(right)
+    ways = None if is_small(right) else HotKeys(right).ways(*keys)
+    if ways is None:
+        return lookup_join(left, right, keys, condition=condition)
+    usual = lookup_join(left.where(ways == 1), right.where(ways == 1), keys, condition=condition)
+    asking = materialize(left.where(ways > 1))
+    swapped = lookup_join(right.where(ways > 1), asking, keys, "inner", condition=condition)
+    answered = swapped.select(*left.columns).distinct()
+    return union_all([usual, swapped, lookup_join(asking, answered, left.columns, "left_anti", null_safe=True)])
+
+
 def equi_join(
     left: DataFrame,
     right: DataFrame,
@@ -68,25 +87,6 @@ def equi_join(
     return joined if how in _KEEPS_LEFT_ONLY else joined.drop(*aliases.values())
 
 
-def _ways_to_split(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """The number of salts for the current row's key, or None if no key is hot.
-
-    Keys are told apart by hash. A collision merely salts a key that did not need it.
-    """
-    key_hash = F.xxhash64(*keys)
-    sample = PieceSample.of(rows.select(key_hash.alias("key_hash")))
-    if sample is None:
-        return None
-    hot = sample.rows.groupBy("key_hash").count().where(F.col("count") > sample.stride)
-    hashes_by_ways = defaultdict(list)
-    for hashed, seen in hot.collect():
-        hashes_by_ways[2 ** math.ceil(math.log2(seen / sample.stride))].append(hashed)
-    if not hashes_by_ways:
-        return None
-    choices = [F.when(key_hash.isin(hashes), ways) for ways, hashes in hashes_by_ways.items()]
-    return F.coalesce(*choices, F.lit(1))
-
-
 def _repeatable_hash(rows: DataFrame) -> Column:
     """A row hash that a retried task reproduces, so that no row is lost or doubled in a shuffle.
 

@@ -11,6 +11,7 @@ from tillage.operators import timelines
 from tillage.operators.frames import named
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize, materialize_counted, materialize_if_large
+from tillage.operators.sizing import HotKeys
 
 # An item in more sets than this is a hub. Any other item yields fewer pairs than this per row.
 HUB_SETS = 32
@@ -46,7 +47,7 @@ def overlapping_sets(
 
     sized = pairs = materialize(pairs.where(F.col("shared") >= min_shared))
     for side in "ab":
-        sized = lookup_join(sized, sizes.toDF(f"set_{side}", f"size_{side}"), [f"set_{side}"], sample_from=pairs)
+        sized = lookup_join(sized, sizes.toDF(f"set_{side}", f"size_{side}"), [f"set_{side}"], hot_keys=HotKeys(pairs))
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return sized.where(F.col("shared") >= either * ratio).select(*_PAIR, "size_a", "size_b", "shared")
 
@@ -65,7 +66,7 @@ def _meetings(rows: DataFrame) -> DataFrame:
 
 def _pairs_around_hubs(rows: DataFrame, hubs: DataFrame, sizes: DataFrame, needed: Column) -> DataFrame:
     on_hubs = lookup_join(rows, hubs.select("item", (-F.col("count")).alias("rarity")), ["item"], "inner")
-    on_hubs = materialize_if_large(lookup_join(on_hubs, sizes, ["set"], sample_from=rows))
+    on_hubs = materialize_if_large(lookup_join(on_hubs, sizes, ["set"], hot_keys=HotKeys(rows)))
     ranked = timelines.along_timeline(on_hubs, ["set"], ["rarity", "item"], place=timelines.position())
     on_hubs = materialize(ranked.select("set", "item", (F.col("place") < needed).alias("is_held")))
     held = on_hubs.where("is_held").select("set", "item")

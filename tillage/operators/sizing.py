@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -67,15 +69,51 @@ class CutPoints:
         """The form in which points are collected. JSON spares them Python's time zone rules."""
         return F.to_json(F.struct(*names), _LOSSLESS_JSON)
 
-    def number_ranges(self, rows: DataFrame, name: str, only: Column | None = None) -> DataFrame:
-        """Add a column with the number of points at or before each row; null where ``only`` fails.
+    def range_number(self) -> Column:
+        """The number of points at or before the current row, found bit by bit in a binary search."""
+        if not self.points:
+            return F.lit(0)
+        bits = [2**level for level in reversed(range(len(self.points).bit_length()))]
+        # Repeating the last point gives every probe something to compare with.
+        padded = [*self.points, *[self.points[-1]] * (sum(bits) - len(self.points))]
+        points = F.from_json(F.lit(f"[null,{','.join(padded)}]"), ArrayType(self.schema), _LOSSLESS_JSON)
 
-        This is a binary search, unrolled into one projection per level so that it compiles to code.
+        def advance(passed: Column, bit: Column) -> Column:
+            probe, is_passed = passed.bitwiseOR(bit), None
+            # Column by column, nulls first. In a lambda, comparing whole structs is several times slower.
+            for name in reversed(self.schema.names):
+                point, value = F.get(points[name], probe), F.col(name)
+                on_its_own = F.coalesce(point <= value, point.isNull())
+                is_tied = point.eqNullSafe(value)
+                is_passed = on_its_own if is_passed is None else F.when(is_tied, is_passed).otherwise(on_its_own)
+            return F.when(is_passed, probe).otherwise(passed)
+
+        return F.least(F.aggregate(F.lit(bits), F.lit(0), advance), F.lit(len(self.points)))
+
+
+class HotKeys:
+    """The keys that hold more than a piece of a table. Each set of key columns is sampled once, on demand."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._found: dict[tuple[str, ...], Column | None] = {}
+
+    def ways(self, *keys: str) -> Column | None:
+        """Into how many pieces the current row's key should be split, or None if no key is hot.
+
+        Keys are told apart by hash. A collision merely splits a key that did not need it.
         """
-        value, number = F.struct(*self.schema.names), F.col(name)
-        rows = rows.withColumn(name, F.lit(0) if only is None else F.when(only, 0))
-        for level in reversed(range(len(self.points).bit_length())):
-            probes = self.points[2**level - 1 :: 2 ** (level + 1)]
-            probes = F.from_json(F.lit(f"[{','.join(probes)}]"), ArrayType(self.schema), _LOSSLESS_JSON)
-            rows = rows.withColumn(name, 2 * number + F.when(F.get(probes, number) <= value, 1).otherwise(0))
-        return rows
+        if keys not in self._found:
+            self._found[keys] = self._sample(F.xxhash64(*keys))
+        return self._found[keys]
+
+    def _sample(self, key_hash: Column) -> Column | None:
+        sample = PieceSample.of(self._rows.select(key_hash.alias("key_hash")))
+        if sample is None:
+            return None
+        hot = sample.rows.groupBy("key_hash").count().where(F.col("count") > sample.stride)
+        hashes_by_ways = defaultdict(list)
+        for hashed, seen in hot.collect():
+            hashes_by_ways[2 ** math.ceil(math.log2(seen / sample.stride))].append(hashed)
+        choices = [F.when(key_hash.isin(hashes), ways) for ways, hashes in hashes_by_ways.items()]
+        return F.coalesce(*choices, F.lit(1)) if choices else None

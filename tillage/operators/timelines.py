@@ -147,7 +147,8 @@ def along_timeline(
     if pieces is None:
         frames = _Frames(keys, order)
         spread = rows.repartitionByRange(*keys) if by_key_range else rows
-        return spread.withColumns({name: each.finish(each.local(frames), F.lit(None)) for name, each in measures.items()})
+        uncut = {name: measure.finish(measure.local(frames), F.lit(None)) for name, measure in measures.items()}
+        return spread.withColumns(uncut)
 
     piece_keys = [*keys, _PIECE]
     within, across = _Frames(piece_keys, order), _Frames(keys, [_PIECE])
@@ -177,8 +178,8 @@ def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         hot, cuts = _sample_cuts(keyed, [*order, _COPY])
     if not hot:
         return None
-    flagged = keyed.withColumn(_IS_CUT, F.col(_KEY_HASH).isin(hot))
-    return cuts.number_ranges(flagged, _PIECE, only=F.col(_IS_CUT)).select(*rows.columns, _IS_CUT, _PIECE)
+    is_cut = F.col(_KEY_HASH).isin(hot)
+    return keyed.select(*rows.columns, is_cut.alias(_IS_CUT), F.when(is_cut, cuts.range_number()).alias(_PIECE))
 
 
 def _sample_cuts(keyed: DataFrame, order: Sequence[str]) -> tuple[list[int], CutPoints]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillage import schemas
 from tillage.functions.times import utc_month
 from tillage.jobs import job
-from tillage.operators.frames import labelled, stack
+from tillage.operators.frames import labelled, union_all
 from tillage.operators.parallel import concurrently
 from tillage.schemas import NUMBER, TEXT, TIME, columns
 from tillage.settings import Settings
@@ -68,7 +68,7 @@ def bronze_ingest(spark: SparkSession, source_dir: str, lake: Lake | None = None
     """Land the four sources unchanged in bronze, and list every stored row's id, amount and metadata."""
     lake = lake or Lake.scratch(spark)
     land(SourceFolder(spark, source_dir), lake)
-    return stack(_landed_rows(lake, spec) for spec in TABLES)
+    return union_all(_landed_rows(lake, spec) for spec in TABLES)
 
 
 def _landed_rows(lake: Lake, spec: TableSpec) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tillage import schemas
 from tillage.functions.fields import empty_fields, null_fields
 from tillage.jobs import job
-from tillage.operators.frames import having, labelled, named, stack
+from tillage.operators.frames import labelled, named, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.parallel import concurrently
 from tillage.operators.scratch import materialize
 from tillage.plans import bronze
 from tillage.schemas import INT, LONG, TEXT, columns
-from tillage.sources.csv_exports import HEADER_RECORD, check_records, split_records, typed_rows
+from tillage.sources.csv_exports import HEADER_RECORD, bad_records, is_bad_record, typed_rows
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
 from tillage.sources.tables import TableSpec
@@ -37,10 +37,10 @@ def load_whole_files(records: DataFrame, lake: Lake) -> DataFrame:
 
     A first pass reaches a verdict per file, so nothing is written that would have to be taken back.
     """
-    counts = named(records=F.count_if(F.col("record_no") != HEADER_RECORD), bad_records=F.count("reason"))
-    verdicts = materialize(check_records(records).groupBy(*_FILE).agg(*counts))
+    counts = named(records=F.count_if(F.col("record_no") != HEADER_RECORD), bad_records=F.count_if(is_bad_record()))
+    verdicts = materialize(records.groupBy(*_FILE).agg(*counts))
     has_failed = F.col("bad_records") > 0
-    accepted = split_records(lookup_join(records, verdicts.where(has_failed).select(*_FILE), _FILE, "left_anti"))
+    accepted = lookup_join(records, verdicts.where(has_failed).select(*_FILE), _FILE, "left_anti")
 
     def load(table: str) -> DataFrame:
         stored = lake.store(LOADED[table], typed_rows(accepted, table, "file_name"))
@@ -48,7 +48,7 @@ def load_whole_files(records: DataFrame, lake: Lake) -> DataFrame:
         gaps = named(null_fields=null_fields(schema), empty_fields=empty_fields(schema))
         return labelled(stored.select("file_name", "created_at", *gaps), source_table=table)
 
-    loaded = stack(concurrently(lake.spark, *[partial(load, table) for table in LOADED]))
+    loaded = union_all(concurrently(lake.spark, *[partial(load, table) for table in LOADED]))
     figures = loaded.groupBy(*_FILE).agg(
         *named(
             rows_loaded=F.count("*"),
@@ -76,20 +76,19 @@ def csv_load(spark: SparkSession, source_dir: str, lake: Lake | None = None) ->
 @job
 def csv_quarantine(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store every CSV record that would fail the load, with its place and the reason."""
-    checked = check_records(SourceFolder(spark, source_dir).read("csv_records"))
-    return (lake or Lake.scratch(spark)).store(BAD_RECORDS, having(checked, "reason"))
+    records = SourceFolder(spark, source_dir).read("csv_records")
+    return (lake or Lake.scratch(spark)).store(BAD_RECORDS, bad_records(records))
 
 
 @job
 def csv_entries_to_bronze(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land the good records of the entry exports in bronze as typed rows, and set the bad ones aside."""
     lake, table = lake or Lake.scratch(spark), bronze.ENTRIES.name
-    records = SourceFolder(spark, source_dir).read("csv_records")
-    checked = check_records(records.where(F.col("source_table") == table))
-    entries = typed_rows(checked.where(F.col("reason").isNull()), table, "record_id")
+    records = SourceFolder(spark, source_dir).read("csv_records").where(F.col("source_table") == table)
+    entries = typed_rows(records.where(~is_bad_record()), table, "record_id")
     landed, _ = concurrently(
         spark,
         lambda: lake.store(CSV_ENTRIES, bronze.with_metadata(entries, source_label="csv")),
-        lambda: lake.store(BAD_ENTRY_RECORDS, having(checked, "reason")),
+        lambda: lake.store(BAD_ENTRY_RECORDS, bad_records(records)),
     )
     return landed.drop("_ingested_at", "_source")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from tillage.campaign import ACCOUNT, MOBILE, fact_rows, read_tickets, valid_tic
 from tillage.functions.times import month_label, utc_date, utc_hour, utc_month
 from tillage.jobs import job
 from tillage.operators.calendars import calendar_between
-from tillage.operators.frames import named, single
+from tillage.operators.frames import named, scalar
+from tillage.operators.joins import many_to_many_join
+from tillage.operators.parallel import concurrently
 from tillage.operators.ranking import with_ranks
+from tillage.operators.scratch import materialize_if_large
 from tillage.plans import silver
 from tillage.schemas import DATE, DOUBLE, FLAG, INT, LONG, TEXT, columns
 from tillage.sources.folder import SourceFolder
@@ -21,7 +26,15 @@ from tillage.sources.tables import TableSpec
 PLACE = ("state", "zone", "sales_region", "district")
 
 _DIMENSION_ATTRIBUTES = (
-    "erp_code", "legal_name", "state", "district", "sub_district", "sales_region", "zone", "mdt_hq", "status",
+    "erp_code",
+    "legal_name",
+    "state",
+    "district",
+    "sub_district",
+    "sales_region",
+    "zone",
+    "mdt_hq",
+    "status",
 )
 
 FACT = TableSpec(
@@ -44,7 +57,6 @@ FACT = TableSpec(
         sales_region=TEXT,
         inventory_ledger_id=TEXT,
     ),
-    partition_by="year_month",
 )
 
 DATES = TableSpec(
@@ -117,7 +129,7 @@ def fact_entries(enriched: DataFrame, tickets: DataFrame | None = None) -> DataF
     Args:
         tickets: the valid entries, if they are cheaper to scan for that date than ``enriched``.
     """
-    first_date = single(enriched if tickets is None else tickets, utc_date(F.min("created_at")))
+    first_date = scalar(enriched if tickets is None else tickets, utc_date(F.min("created_at")))
     return as_facts(enriched).withColumn("campaign_day", campaign_day(first_date)).select(*FACT.schema.names)
 
 
@@ -168,7 +180,7 @@ def retailer_leaderboard(facts: DataFrame, dimension: DataFrame) -> DataFrame:
         )
     )
     names = dimension.select("retailer_id", "legal_name", "retailer_full_name", "erp_code")
-    rows = totals.join(names, "retailer_id", "left")
+    rows = many_to_many_join(materialize_if_large(totals), names, ["retailer_id"])
     return with_ranks(rows, "total_entries", rank_in_zone=["zone"], rank_in_state=["state"], rank_overall=[])
 
 
@@ -186,6 +198,15 @@ def from_source(spec: TableSpec, source: SourceFolder) -> DataFrame:
     return retailer_leaderboard(facts, retailer_dimension(retailers))
 
 
+def build_missing(source: SourceFolder, lake: Lake, *specs: TableSpec) -> None:
+    """Build those of the gold tables that the lake lacks."""
+
+    def build_one(spec: TableSpec) -> None:
+        lake.table(spec).create_if_missing(partial(from_source, spec, source))
+
+    concurrently(lake.spark, *[partial(build_one, spec) for spec in specs])
+
+
 @job
 def gold_fact_entries(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the entry-grain fact table with time parts, campaign day and geography."""

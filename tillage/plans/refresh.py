@@ -6,15 +6,17 @@ that stopped anywhere can simply be started again.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.jobs import job
-from tillage.operators.frames import labelled, named, stack, total
+from tillage.operators.frames import labelled, named, sum_or_zero, union_all
 from tillage.operators.parallel import concurrently
 from tillage.plans import bronze, gold, silver
+from tillage.sources.database import Database
 from tillage.sources.folder import Source, SourceFolder
 from tillage.sources.lake import Lake
 from tillage.sources.tables import TableSpec
@@ -56,8 +58,20 @@ def build_silver_and_gold(lake: Lake) -> None:
 
 def publish_gold(lake: Lake) -> None:
     """Make the stored gold tables queryable as ``<database>.<table>``."""
-    lake.create_database()
-    concurrently(lake.spark, *[partial(lake.publish, spec) for spec in gold.TABLES])
+    lake.publish({spec.name: lake.read(spec) for spec in gold.TABLES})
+
+
+def export_gold(lake: Lake, database: Database) -> DataFrame:
+    """Replace the four gold tables in an outside database, and describe what it was given."""
+    tables = {spec.name: lake.read(spec) for spec in gold.TABLES}
+    for name, rows in tables.items():
+        database.replace_table(name, rows)
+    return describe_tables(tables)
+
+
+def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's number of rows, of columns, and of distinct values in its first column."""
+    return union_all(labelled(_shape(rows), table_name=name) for name, rows in tables.items())
 
 
 def refresh(source: Source, lake: Lake) -> DataFrame:
@@ -66,8 +80,8 @@ def refresh(source: Source, lake: Lake) -> DataFrame:
     build_silver_and_gold(lake)
     publish_gold(lake)
     stored = [(spec.layer, spec, lake.read(spec)) for spec in (*bronze.TABLES, *silver.TABLES, *gold.TABLES)]
-    served = [("serving", spec, lake.published(spec)) for spec in gold.TABLES]
-    return stack(
+    served = [("serving", spec, lake.published(spec.name)) for spec in gold.TABLES]
+    return union_all(
         labelled(rows.agg(F.count("*").alias("row_count")), layer=layer, table_name=spec.name)
         for layer, spec, rows in stored + served
     )
@@ -88,7 +102,7 @@ def silver_gold_build(spark: SparkSession, source_dir: str, lake: Lake | None =
     lake = lake or Lake.scratch(spark)
     bronze.land_missing(SourceFolder(spark, source_dir), lake, bronze.RETAILERS, bronze.ENTRIES, bronze.LEDGER)
     build_silver_and_gold(lake)
-    return stack(_control_figures(lake, spec, column) for spec, column in CONTROL_COLUMNS.items())
+    return union_all(_control_figures(lake, spec, column) for spec, column in CONTROL_COLUMNS.items())
 
 
 @job
@@ -97,18 +111,14 @@ def gold_publish(spark: SparkSession, source_dir: str, lake: Lake | None = None)
 
     A gold table that the lake lacks is first built from the sources.
     """
-    source, lake = SourceFolder(spark, source_dir), lake or Lake.scratch(spark)
-
-    def ensure(spec: TableSpec) -> None:
-        lake.table(spec).create_if_missing(partial(gold.from_source, spec, source))
-
-    concurrently(spark, *[partial(ensure, spec) for spec in gold.TABLES])
+    lake = lake or Lake.scratch(spark)
+    gold.build_missing(SourceFolder(spark, source_dir), lake, *gold.TABLES)
     publish_gold(lake)
-    return stack(labelled(_shape(lake.published(spec)), table_name=spec.name) for spec in gold.TABLES)
+    return describe_tables({spec.name: lake.published(spec.name) for spec in gold.TABLES})
 
 
 def _control_figures(lake: Lake, spec: TableSpec, column: str | None) -> DataFrame:
-    figures = lake.read(spec).agg(*named(row_count=F.count("*"), control_total=total(column or F.lit(0))))
+    figures = lake.read(spec).agg(*named(row_count=F.count("*"), control_total=sum_or_zero(column or F.lit(0))))
     return labelled(figures, layer=spec.layer, table_name=spec.name)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, LEDGER_ORDER, MOBILE, fact_rows, fact_totals, listings, valid_tickets
@@ -14,7 +14,7 @@ from tillage.functions.times import utc_date
 from tillage.jobs import job
 from tillage.operators import timelines
 from tillage.operators.clustering import cluster
-from tillage.operators.frames import labelled, named, stack
+from tillage.operators.frames import labelled, named, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.parallel import concurrently
 from tillage.plans import bronze
@@ -130,19 +130,19 @@ def profile_farmers(located: DataFrame) -> DataFrame:
     return profiles.withColumns({"entry_rank_asc": F.col("total_entries").try_cast(INT), "entry_rank_desc": F.lit(1)})
 
 
-def enrich_ledger(ledger: DataFrame, timeline_keys: Sequence[str] = (ACCOUNT,), clustered: bool = False) -> DataFrame:
-    """Give each movement its direction, neighbouring balances, gap in days and running totals.
-
-    A timeline spans all products of a retailer unless ``timeline_keys`` says otherwise. Amounts
-    are summed exactly and truncated last; those beyond 32 bits become null.
+def running_terms() -> dict[str, Column]:
+    """What a movement adds to each running total.
 
-    Args:
-        clustered: whether the result is to come out in ranges of the timeline keys.
+    A total is null from 2**31 on, so capping each term changes nothing but rules out an overflow.
     """
-    change, balance = F.col("quantity_change"), whole_units(F.col("balance_after"))
-    # A total is null from 2**31 on, so capping each term changes nothing but rules out an overflow.
-    received, issued = (F.least(flow(change), F.lit(_BEYOND_32_BITS)) for flow in (inflow, outflow))
-    walked = timelines.along_timeline(
+    flows = {"running_stock_in": inflow, "running_stock_out": outflow}
+    return {name: F.least(flow(F.col("quantity_change")), F.lit(_BEYOND_32_BITS)) for name, flow in flows.items()}
+
+
+def walk_ledger(ledger: DataFrame, timeline_keys: Sequence[str] = (ACCOUNT,), clustered: bool = False) -> DataFrame:
+    """Number each timeline's movements, and add their neighbours and exact running totals."""
+    balance = whole_units(F.col("balance_after"))
+    return timelines.along_timeline(
         ledger,
         timeline_keys,
         LEDGER_ORDER,
@@ -151,9 +151,13 @@ def enrich_ledger(ledger: DataFrame, timeline_keys: Sequence[str] = (ACCOUNT,),
         prev_balance=timelines.previous(balance),
         next_balance=timelines.following(balance),
         prev_date=timelines.previous(utc_date("created_at")),
-        running_stock_in=timelines.running_amount(received),
-        running_stock_out=timelines.running_amount(issued),
+        **{name: timelines.running_amount(term) for name, term in running_terms().items()},
     )
+
+
+def finish_ledger(walked: DataFrame) -> DataFrame:
+    """Add direction and gap to walked movements, and truncate their amounts; null beyond 32 bits."""
+    change = F.col("quantity_change")
     amounts = ("quantity_change", "balance_after", "running_stock_in", "running_stock_out")
     return walked.withColumns(
         {
@@ -166,6 +170,18 @@ def enrich_ledger(ledger: DataFrame, timeline_keys: Sequence[str] = (ACCOUNT,),
     ).drop("prev_date")
 
 
+def enrich_ledger(ledger: DataFrame, timeline_keys: Sequence[str] = (ACCOUNT,), clustered: bool = False) -> DataFrame:
+    """Give each movement its direction, neighbouring balances, gap in days and running totals.
+
+    Amounts are summed exactly and truncated last, so 10.6 and 5.6 make 16.
+
+    Args:
+        timeline_keys: what a timeline belongs to. By default it spans all products of a retailer.
+        clustered: whether the result is to come out in ranges of the timeline keys.
+    """
+    return finish_ledger(walk_ledger(ledger, timeline_keys, clustered))
+
+
 def cluster_table(spec: TableSpec, rows: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     then_by = [name for name in ("created_at", "id") if name in rows.columns]
     return cluster(rows, CLUSTER_KEYS[spec], then_by, sample_from)
@@ -188,6 +204,11 @@ def build_ledger(lake: Lake) -> int:
     return lake.table(LEDGER).replace(enrich_ledger(lake.read(bronze.LEDGER), clustered=True))
 
 
+def build_if_missing(source: SourceFolder, lake: Lake, spec: TableSpec) -> None:
+    """Build a silver table from the sources, unclustered, unless the lake has it."""
+    lake.table(spec).create_if_missing(partial(_from_source, spec, source))
+
+
 def compact(lake: Lake, spec: TableSpec) -> None:
     """Merge a stored silver table's small files and cluster them. A stop loses no row."""
     table = lake.table(spec)
@@ -222,11 +243,11 @@ def silver_cluster_rewrite(spark: SparkSession, source_dir: str, lake: Lake | No
     source, lake = SourceFolder(spark, source_dir), lake or Lake.scratch(spark)
 
     def rewrite(spec: TableSpec) -> DataFrame:
-        lake.table(spec).create_if_missing(partial(_from_source, spec, source))
+        build_if_missing(source, lake, spec)
         compact(lake, spec)
         return _files_per_key(lake, spec)
 
-    return stack(concurrently(spark, *[partial(rewrite, spec) for spec in TABLES]))
+    return union_all(concurrently(spark, *[partial(rewrite, spec) for spec in TABLES]))
 
 
 def _from_source(spec: TableSpec, source: SourceFolder) -> DataFrame:

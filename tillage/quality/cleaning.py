@@ -11,7 +11,7 @@ from tillage.functions.amounts import whole_units
 from tillage.functions.text import is_filled
 from tillage.functions.times import utc_month
 from tillage.jobs import job
-from tillage.operators.frames import having, labelled, named, stack, summed, total
+from tillage.operators.frames import labelled, named, not_null, sum_or_zero, summed, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.parallel import concurrently
 from tillage.schemas import TEXT, columns
@@ -33,7 +33,7 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
 
 def rejected_retailers(retailers: DataFrame) -> DataFrame:
     reason = F.when(F.col("state").isNull(), "null_state").when(~is_filled("state"), "blank_state")
-    return having(retailers.withColumn("reason", reason), "reason")
+    return not_null(retailers.withColumn("reason", reason), "reason")
 
 
 def zone_mapping(retailers: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -66,11 +66,11 @@ def bronze_to_fact_bridge(entries: DataFrame, retailers: DataFrame) -> DataFrame
             bronze_rows=F.count("*"),
             rejected_rows=F.count_if(~is_valid),
             valid_rows=F.count_if(is_valid),
-            added_rows=total(copies - 1),
-            fact_rows=total(copies),
+            added_rows=sum_or_zero(copies - 1),
+            fact_rows=sum_or_zero(copies),
             no_geo_rows=F.count_if(is_valid & F.col("listed").isNull()),
-            valid_quantity=total("quantity"),
-            fact_quantity=total(whole_units(F.col("quantity")) * copies),
+            valid_quantity=sum_or_zero("quantity"),
+            fact_quantity=sum_or_zero(whole_units(F.col("quantity")) * copies),
         )
     )
 
@@ -84,12 +84,13 @@ def silver_quarantine(spark: SparkSession, source_dir: str, lake: Lake | None =
         lambda: lake.store(REJECTED_ENTRIES, rejected_entries(source.entries)),
         lambda: lake.store(REJECTED_RETAILERS, rejected_retailers(source.retailers)),
     )
-    return stack(
-        [
-            labelled(entries.withColumnRenamed(ACCOUNT, "account_id"), source_table=REJECTED_ENTRIES.name),
-            labelled(retailers.withColumnRenamed("buyer_account_id", "account_id"), source_table=REJECTED_RETAILERS.name),
-        ]
-    ).select("source_table", "id", "account_id", "quantity", "state", "reason")
+    entries = entries.withColumnRenamed(ACCOUNT, "account_id")
+    retailers = retailers.withColumnRenamed("buyer_account_id", "account_id")
+    parts = [
+        labelled(entries, source_table=REJECTED_ENTRIES.name),
+        labelled(retailers, source_table=REJECTED_RETAILERS.name),
+    ]
+    return union_all(parts).select("source_table", "id", "account_id", "quantity", "state", "reason")
 
 
 @job

@@ -11,7 +11,7 @@ from tillage.functions.text import is_filled
 from tillage.functions.times import utc_date
 from tillage.jobs import job
 from tillage.operators.calendars import fill_days
-from tillage.operators.frames import having, labelled, named, stack, total
+from tillage.operators.frames import labelled, named, not_null, sum_or_zero, union_all
 from tillage.sources.folder import Source, SourceFolder
 
 # Columns that ought to be unique, by table.
@@ -41,12 +41,12 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     roll = rows.sparkSession.range(len(rows.columns), numPartitions=1)
     roll = roll.select(*named(position=F.col("id").cast("int"), count=F.lit(0)))
     value, count = F.col("value"), F.col("count")
-    frequencies = stack([cells.groupBy("position", "value").count(), roll])
+    frequencies = union_all([cells.groupBy("position", "value").count(), roll])
     return frequencies.groupBy(F.get(F.lit(rows.columns), F.col("position")).alias("column_name")).agg(
         *named(
             row_count=F.sum(count),
-            null_count=total(F.when(value.isNull(), count)),
-            blank_count=total(F.when(~is_filled(value), count)),
+            null_count=sum_or_zero(F.when(value.isNull(), count)),
+            blank_count=sum_or_zero(F.when(~is_filled(value), count)),
             distinct_count=F.count(value),
             top_count=F.max(F.when(value.isNotNull(), count).otherwise(0)),
         )
@@ -62,7 +62,7 @@ def _as_text(field: StructField) -> Column:
 def repeated_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Values of each key column that occur more than once. One ``distinct_rows`` means plain repeats."""
     variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    values = having(variants.unpivot("copies", keys, "column_name", "key_value"), "key_value")
+    values = not_null(variants.unpivot("copies", keys, "column_name", "key_value"), "key_value")
     counts = named(row_count=F.sum("copies"), distinct_rows=F.count("*"))
     return values.groupBy("column_name", "key_value").agg(*counts).where(F.col("row_count") > 1)
 
@@ -70,13 +70,13 @@ def repeated_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 def dangling_keys(referring: DataFrame, target: DataFrame) -> DataFrame:
     """How many values of the one-column table ``referring`` are null or missing from ``target``."""
     sides = [referring.toDF("key").withColumn("refers", F.lit(1)), target.toDF("key").withColumn("refers", F.lit(0))]
-    keys = stack(sides).groupBy("key").agg(*named(uses=F.sum("refers"), is_known=F.min("refers") == 0))
+    keys = union_all(sides).groupBy("key").agg(*named(uses=F.sum("refers"), is_known=F.min("refers") == 0))
     uses, is_orphan = F.col("uses"), F.col("key").isNotNull() & ~F.col("is_known")
     return keys.agg(
         *named(
-            row_count=total(uses),
-            null_rows=total(F.when(F.col("key").isNull(), uses)),
-            orphan_rows=total(F.when(is_orphan, uses)),
+            row_count=sum_or_zero(uses),
+            null_rows=sum_or_zero(F.when(F.col("key").isNull(), uses)),
+            orphan_rows=sum_or_zero(F.when(is_orphan, uses)),
             orphan_keys=F.count_if(is_orphan),
         )
     )
@@ -84,11 +84,11 @@ def dangling_keys(referring: DataFrame, target: DataFrame) -> DataFrame:
 
 def volume_alerts(source: Source, baseline_days: int = 14, tolerance: float = 2.0) -> DataFrame:
     """Flag days whose row count is off by more than the factor ``tolerance`` from the recent median."""
-    events = stack(
+    events = union_all(
         labelled(source.read(name).select(utc_date("created_at").alias("event_date")), table_name=name)
         for name in EVENT_TABLES
     )
-    days = having(events, "event_date").groupBy("table_name", "event_date").agg(F.count("*").alias("row_count"))
+    days = not_null(events, "event_date").groupBy("table_name", "event_date").agg(F.count("*").alias("row_count"))
     days = fill_days(days, "event_date", ["table_name"]).fillna(0, ["row_count"])
     recent = Window.partitionBy("table_name").orderBy("event_date").rowsBetween(-baseline_days, -1)
     rows, baseline = F.col("row_count"), F.col("baseline")
@@ -101,14 +101,14 @@ def volume_alerts(source: Source, baseline_days: int = 14, tolerance: float = 2.
 def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every column of the four sources for nulls, blanks, distinct values and skew."""
     source = SourceFolder(spark, source_dir)
-    return stack(labelled(profile_columns(source.read(name)), table_name=name) for name in schemas.SOURCES)
+    return union_all(labelled(profile_columns(source.read(name)), table_name=name) for name in schemas.SOURCES)
 
 
 @job
 def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find ids, accounts and ticket numbers that occur more than once, telling repeats from conflicts."""
     source = SourceFolder(spark, source_dir)
-    return stack(
+    return union_all(
         labelled(repeated_keys(source.read(name), keys), table_name=name) for name, keys in CANDIDATE_KEYS.items()
     )
 
@@ -117,7 +117,7 @@ def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure the null and dangling values of the columns by which the four sources refer to each other."""
     source = SourceFolder(spark, source_dir)
-    return stack(
+    return union_all(
         labelled(
             dangling_keys(source.read(table).select(column), source.read(target).select(target_column)),
             table_name=table,

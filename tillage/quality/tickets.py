@@ -10,9 +10,10 @@ from tillage.functions.text import equals_ignoring_case
 from tillage.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, micros_between, utc_date
 from tillage.jobs import job
 from tillage.operators import timelines
-from tillage.operators.frames import having, named
+from tillage.operators.frames import named, not_null
 from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import score_standings
+from tillage.operators.sizing import HotKeys
 from tillage.sources.folder import SourceFolder
 
 NOTIFICATION_STATUSES = ("sent", "failed", "pending")
@@ -28,7 +29,7 @@ def burst_moments(tickets: DataFrame, min_entries: int = 8, minutes: int = 10) -
     made = F.unix_micros("created_at")
     opens = F.struct(*named(at=made, step=F.lit(1)))
     closes = F.struct(*named(at=made + minutes * MICROS_PER_MINUTE + 1, step=F.lit(-1)))
-    steps = having(tickets, "created_at").where(has_farmer()).select(MOBILE, F.inline(F.array(opens, closes)))
+    steps = not_null(tickets, "created_at").where(has_farmer()).select(MOBILE, F.inline(F.array(opens, closes)))
     # At equal times closing steps sort first, so the last opening step sees the whole count.
     counted = timelines.along_timeline(steps, [MOBILE], ["at", "step"], recent=timelines.running_sum(F.col("step")))
     crowded = counted.where((F.col("step") == 1) & (F.col("recent") >= min_entries))
@@ -37,7 +38,7 @@ def burst_moments(tickets: DataFrame, min_entries: int = 8, minutes: int = 10) -
 
 def reused_ticket_numbers(tickets: DataFrame) -> DataFrame:
     """Ticket numbers that are printed on entries with different ids."""
-    numbers = having(tickets, "ticket_number").groupBy("ticket_number")
+    numbers = not_null(tickets, "ticket_number").groupBy("ticket_number")
     return numbers.agg((F.min("id") != F.max("id")).alias("differs")).where("differs").select("ticket_number")
 
 
@@ -50,7 +51,7 @@ def flag_tickets(tickets: DataFrame, retailers: DataFrame) -> DataFrame:
     }
     flagged = tickets.select("id", "ticket_number", MOBILE, ACCOUNT, "created_at")
     for flag, keys in evidence.items():
-        flagged = lookup_join(flagged, keys.withColumn(flag, F.lit(True)), keys.columns, sample_from=tickets)
+        flagged = lookup_join(flagged, keys.withColumn(flag, F.lit(True)), keys.columns, hot_keys=HotKeys(tickets))
     return flagged.where(F.coalesce(*evidence)).fillna(False, list(evidence))
 
 
@@ -66,7 +67,7 @@ def delivery_by_day(entries: DataFrame) -> DataFrame:
         *named(entries=F.count("*"), **known, other=F.count("*") - sum(known.values()), timed=F.count("delay"))
     )
 
-    standings = score_standings(having(rows, "delay"), "delay", ["entry_date"])
+    standings = score_standings(not_null(rows, "delay"), "delay", ["entry_date"])
     covered = 100 * (F.col("total") - F.col("above"))
     percentiles = [
         (F.min(F.when(covered >= percent * F.col("total"), F.col("delay"))) / MICROS_PER_SECOND).alias(name)

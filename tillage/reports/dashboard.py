@@ -14,7 +14,7 @@ from tillage.campaign import ACCOUNT, MOBILE, fact_totals, read_tickets
 from tillage.functions.times import month_number, month_number_label, utc_hour
 from tillage.jobs import job
 from tillage.operators.calendars import fill_days, fill_periods
-from tillage.operators.frames import having, named, stack, summed, total
+from tillage.operators.frames import named, not_null, sum_or_zero, summed, union_all
 from tillage.sources.folder import SourceFolder
 
 KPIS = ("entries", "quantity")
@@ -32,8 +32,8 @@ def headline_figures(totals: DataFrame, tickets: DataFrame) -> DataFrame:
     """One row for the whole campaign. Farmers and dates need no listing, so they come from ``tickets``."""
     sums = totals.agg(
         *named(
-            total_entries=total("entries"),
-            total_quantity=total("quantity"),
+            total_entries=sum_or_zero("entries"),
+            total_quantity=sum_or_zero("quantity"),
             active_retailers=F.count_distinct(ACCOUNT),
         )
     )
@@ -44,7 +44,7 @@ def headline_figures(totals: DataFrame, tickets: DataFrame) -> DataFrame:
             last_entry_date=F.max("entry_date"),
         )
     )
-    halves = stack([sums, reach])
+    halves = union_all([sums, reach])
     return halves.agg(*[F.max(name).alias(name) for name in halves.columns])
 
 
@@ -76,7 +76,7 @@ def geographic_subtotals(totals: DataFrame) -> DataFrame:
 
 
 def monthly_trend(totals: DataFrame) -> DataFrame:
-    months = having(totals, "entry_date").groupBy(month_number("entry_date").alias("month")).agg(*summed(*KPIS))
+    months = not_null(totals, "entry_date").groupBy(month_number("entry_date").alias("month")).agg(*summed(*KPIS))
     values = by_kpi(fill_periods(months, "month").fillna(0, KPIS))
     prior = F.lag("kpi_value").over(Window.partitionBy("kpi").orderBy("month"))
     change = F.col("kpi_value") - prior
@@ -89,7 +89,7 @@ def monthly_trend(totals: DataFrame) -> DataFrame:
 
 
 def daily_trend(totals: DataFrame) -> DataFrame:
-    days = having(totals, "entry_date").groupBy("entry_date").agg(*summed(*KPIS))
+    days = not_null(totals, "entry_date").groupBy("entry_date").agg(*summed(*KPIS))
     calendar = Window.orderBy("entry_date")
     to_date = [F.sum(kpi).over(calendar).alias(f"{kpi}_to_date") for kpi in KPIS]
     filled = fill_days(days, "entry_date").fillna(0, KPIS)
@@ -99,7 +99,7 @@ def daily_trend(totals: DataFrame) -> DataFrame:
 def weekly_rhythm(totals: DataFrame) -> DataFrame:
     """All 168 hours of the week for each zone. ``totals`` needs ``entry_date`` and ``entry_hour``."""
     cell = ["zone", "day_of_week", "entry_hour"]
-    dated = having(totals, "entry_date").withColumn("day_of_week", F.dayofweek("entry_date"))
+    dated = not_null(totals, "entry_date").withColumn("day_of_week", F.dayofweek("entry_date"))
     busy = dated.groupBy(*cell).agg(*summed(*KPIS))
     # A zone's busy hours fit a map of at most 168 entries, from which the full week is read.
     hour_of_week, measures = F.struct(*cell[1:]), F.struct(*KPIS)

@@ -10,7 +10,7 @@ from tillage.campaign import MOBILE, fact_totals, has_farmer, read_tickets
 from tillage.functions.times import month_label
 from tillage.jobs import job
 from tillage.operators.calendars import fill_days
-from tillage.operators.frames import having, named, summed
+from tillage.operators.frames import named, not_null, summed
 from tillage.schemas import LONG, TEXT, columns
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
@@ -35,7 +35,7 @@ def _sketch_of_mobiles(counts: Column) -> Column:
 
 def reach_sketches(totals: DataFrame) -> DataFrame:
     """The entries and a mergeable sketch of the mobiles, per zone and month."""
-    cells = having(totals, "entry_date").groupBy("zone", month_label("entry_date").alias("year_month"))
+    cells = not_null(totals, "entry_date").groupBy("zone", month_label("entry_date").alias("year_month"))
     return cells.agg(*summed("entries"), _sketch_of_mobiles(F.col(MOBILE).isNotNull()))
 
 
@@ -50,7 +50,7 @@ def roll_up_reach(sketches: DataFrame) -> DataFrame:
 
 def rolling_farmers(tickets: DataFrame) -> DataFrame:
     """Active farmers over trailing periods, by merging one sketch per calendar day."""
-    days = having(tickets, "created_at").groupBy("entry_date")
+    days = not_null(tickets, "created_at").groupBy("entry_date")
     days = days.agg(F.count("*").alias("entries"), _sketch_of_mobiles(has_farmer()))
     starts = {"farmers_1d": 0, "farmers_7d": -6, "farmers_30d": -29, "farmers_to_date": Window.unboundedPreceding}
     calendar = Window.orderBy("entry_date")
@@ -77,7 +77,7 @@ def heavy_mobiles(tickets: DataFrame, min_share: float = 0.002) -> DataFrame:
     A frequent-items summary names at most ``2 / min_share`` suspects and misses no heavy mobile.
     A second scan counts just those, so the long tail of mobiles is never shuffled.
     """
-    mobiles = having(tickets, MOBILE).select(MOBILE)
+    mobiles = not_null(tickets, MOBILE).select(MOBILE)
     suspects = mobiles.freqItems([MOBILE], min_share / 2).toDF("items").select(F.explode("items").alias("suspect"))
     counts = mobiles.join(F.broadcast(suspects), F.col(MOBILE) == F.col("suspect"), "left").groupBy("suspect").count()
     shares = counts.select(
@@ -87,7 +87,7 @@ def heavy_mobiles(tickets: DataFrame, min_share: float = 0.002) -> DataFrame:
             total_entries=F.sum("count").over(Window.partitionBy()),
         )
     )
-    return having(shares, MOBILE).where(F.col("estimated_entries") / F.col("total_entries") >= min_share)
+    return not_null(shares, MOBILE).where(F.col("estimated_entries") / F.col("total_entries") >= min_share)
 
 
 @job

@@ -12,7 +12,7 @@ from tillage.functions.times import month_label, month_number, month_number_labe
 from tillage.jobs import job
 from tillage.operators import timelines
 from tillage.operators.calendars import fill_periods
-from tillage.operators.frames import having, named, single
+from tillage.operators.frames import named, not_null, scalar
 from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import score_standings
 from tillage.operators.scratch import materialize, materialize_if_large
@@ -51,7 +51,8 @@ def entry_sequence(facts: DataFrame) -> DataFrame:
 
 def _cohort_activity(tickets: DataFrame) -> DataFrame:
     """The number of ``farmers`` active in each ``month``, by the ``cohort`` month of their first entry."""
-    months = having(tickets, MOBILE, "created_at").select(MOBILE, month_number("entry_date").alias("month")).distinct()
+    dated = not_null(tickets, MOBILE, "entry_date")
+    months = dated.select(MOBILE, month_number("entry_date").alias("month")).distinct()
     cohorts = months.withColumn("cohort", F.min("month").over(Window.partitionBy(MOBILE)))
     return cohorts.groupBy("cohort", "month").agg(F.count("*").alias("farmers"))
 
@@ -90,7 +91,7 @@ def cohort_retention(tickets: DataFrame) -> DataFrame:
 def rfm_scores(tickets: DataFrame) -> DataFrame:
     """Score each farmer by the fifth of farmers who are strictly worse, so equal values score alike."""
     farmers = materialize(
-        having(tickets, "created_at")
+        not_null(tickets, "created_at")
         .where(has_farmer())
         .groupBy(MOBILE)
         .agg(
@@ -106,7 +107,7 @@ def rfm_scores(tickets: DataFrame) -> DataFrame:
     scored = farmers
     for name, measure in measures.items():
         scored = lookup_join(scored, score_standings(farmers, measure).select(measure, level.alias(name)), [measure])
-    recency = F.datediff(single(farmers, F.max("last_date")), "last_date")
+    recency = F.datediff(scalar(farmers, F.max("last_date")), "last_date")
     return scored.select(MOBILE, recency.alias("recency_days"), "active_days", "total_quantity", *measures)
 
 
@@ -114,15 +115,35 @@ def merge_mobiles(tickets: DataFrame) -> DataFrame:
     """One row per cleaned number, with its most frequent name; of equally frequent names the first."""
     name = F.nullif(F.trim("farmer_name"), F.lit("")).alias("name")
     forms = tickets.groupBy(MOBILE, name).agg(*named(entries=F.count("*"), quantity=F.sum("units")))
-    forms = materialize_if_large(having(forms.withColumn("clean_mobile", clean_mobile(MOBILE)), "clean_mobile"))
+    forms = materialize_if_large(not_null(forms.withColumn("clean_mobile", clean_mobile(MOBILE)), "clean_mobile"))
     totals = forms.groupBy("clean_mobile").agg(
         *named(spellings=F.count_distinct(MOBILE), total_entries=F.sum("entries"), total_quantity=F.sum("quantity"))
     )
-    names = having(forms, "name").groupBy("clean_mobile", "name").agg((-F.sum("entries")).alias("rarity"))
+    names = not_null(forms, "name").groupBy("clean_mobile", "name").agg((-F.sum("entries")).alias("rarity"))
     usual = names.groupBy("clean_mobile").agg(F.min(F.struct("rarity", "name"))["name"].alias("usual_name"))
     return totals.join(usual, "clean_mobile", "left")
 
 
+def shop_switches(tickets: DataFrame) -> DataFrame:
+    """How often a farmer's next entry was at another account, per pair of accounts, and how soon."""
+    order = ["created_at", "id", ACCOUNT]
+    entries = not_null(tickets, ACCOUNT, "created_at").where(has_farmer()).select(MOBILE, *order, "entry_date")
+    before = timelines.previous(F.struct(ACCOUNT, "entry_date"))
+    moves = timelines.along_timeline(entries, [MOBILE], order, before=before).select(
+        MOBILE,
+        *named(
+            from_account=F.col("before")[ACCOUNT],
+            to_account=F.col(ACCOUNT),
+            days=F.datediff("entry_date", "before.entry_date"),
+        ),
+    )
+    return (
+        moves.where(F.col("from_account") != F.col("to_account"))
+        .groupBy("from_account", "to_account")
+        .agg(*named(switches=F.count("*"), farmers=F.count_distinct(MOBILE), mean_days_between=F.avg("days")))
+    )
+
+
 def draw_winners(tickets: DataFrame, draw: str = "draw-1", winners: int = 10) -> DataFrame:
     """Each month's winners. A farmer wins at most once a month.
 
@@ -130,7 +151,7 @@ def draw_winners(tickets: DataFrame, draw: str = "draw-1", winners: int = 10) ->
     row adds no chance. The lowest lots win.
     """
     lot = F.sha2(F.concat(F.lit(f"{draw}:"), "id"), 256)
-    lots = having(tickets, "created_at").where(has_farmer())
+    lots = not_null(tickets, "created_at").where(has_farmer())
     lots = lots.select(*named(year_month=month_label("entry_date"), lot=lot, entry_id=F.col("id")), MOBILE)
     held = lots.groupBy("year_month", MOBILE).agg(F.min(F.struct("lot", "entry_id")).alias("held"))
     # Spark applies the rank limit within each task, so only a few lots per task are shuffled.
@@ -172,6 +193,12 @@ def farmer_mobile_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_mobiles(read_tickets(spark, source_dir))
 
 
+@job
+def farmer_shop_switches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show which retailers lose farmers to which, by following each farmer from one entry to the next."""
+    return shop_switches(read_tickets(spark, source_dir))
+
+
 @job
 def prize_draw(spark: SparkSession, source_dir: str) -> DataFrame:
     """Draw ten winners for each month, reproducibly, with every ticket having the same chance."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, MOBILE, fact_totals, has_farmer, read_tickets
 from tillage.jobs import job
-from tillage.operators.frames import having, named, single, summed
+from tillage.operators.frames import named, not_null, scalar, summed
 from tillage.operators.overlaps import both_ways, overlapping_sets
 from tillage.operators.scratch import materialize
 from tillage.sources.folder import SourceFolder
@@ -15,10 +15,11 @@ from tillage.sources.folder import SourceFolder
 
 def state_mix(totals: DataFrame) -> DataFrame:
     """Each product's standing in each state. A ``mix_index`` above 1 beats its share in all states."""
-    cells = materialize(having(totals, "product_id").groupBy("state", "product_id").agg(*summed("entries", "quantity")))
-    in_state = Window.partitionBy("state")
+    sold = not_null(totals, "product_id")
+    cells = materialize(sold.groupBy("state", "product_id").agg(*summed("entries", "quantity")))
+    in_state, of_product = Window.partitionBy("state"), Window.partitionBy("product_id")
     share = F.try_divide("quantity", F.sum("quantity").over(in_state))
-    usual_share = F.try_divide(F.sum("quantity").over(Window.partitionBy("product_id")), single(cells, F.sum("quantity")))
+    usual_share = F.try_divide(F.sum("quantity").over(of_product), scalar(cells, F.sum("quantity")))
     return cells.withColumns(
         {
             "share_of_state": share,
@@ -30,13 +31,13 @@ def state_mix(totals: DataFrame) -> DataFrame:
 
 def bought_together(tickets: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Ordered pairs of products that share baskets: one farmer's purchases at one shop on one day."""
-    purchases = having(tickets, ACCOUNT, "product_id", "created_at").where(has_farmer())
+    purchases = not_null(tickets, ACCOUNT, "product_id", "created_at").where(has_farmer())
     basket = F.struct(MOBILE, ACCOUNT, "entry_date").alias("basket")
     contents = materialize(purchases.select("product_id", basket).distinct())
     pairs = both_ways(overlapping_sets(contents, "product_id", "basket", min_shared=min_baskets))
     directed = pairs.toDF("product_id", "other_product_id", "size", "other_size", "baskets")
     confidence = F.col("baskets") / F.col("size")
-    other_share = F.col("other_size") / single(contents, F.count_distinct("basket"))
+    other_share = F.col("other_size") / scalar(contents, F.count_distinct("basket"))
     return directed.select(
         "product_id", "other_product_id", "baskets", *named(confidence=confidence, lift=confidence / other_share)
     )

@@ -5,58 +5,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillage.campaign import ACCOUNT, MOBILE, fact_totals, has_farmer, listings, read_tickets
+from tillage.campaign import ACCOUNT, MOBILE, fact_totals, has_farmer, listing_counts, read_tickets, times_listed
 from tillage.functions.times import month_number, month_number_label, utc_date, utc_month
 from tillage.jobs import job
-from tillage.operators.frames import having, named, summed
-from tillage.operators.joins import lookup_join
+from tillage.operators.frames import named, not_null, summed
+from tillage.operators.joins import lookup_join, many_to_many_join
 from tillage.operators.ranking import score_standings, with_ranks
 from tillage.operators.scratch import materialize_if_large
-from tillage.plans.gold import PLACE
-from tillage.reports.dashboard import by_kpi
+from tillage.plans.gold import PLACE, retailer_dimension
+from tillage.reports.dashboard import KPIS, by_kpi
 from tillage.sources.folder import SourceFolder
 
 SHORT_PERIOD_DAYS = 7
 LONG_PERIOD_DAYS = 28
 
 
-def profile_retailers(tickets: DataFrame, retailers: DataFrame) -> DataFrame:
-    """One row per retailer row, with the figures of all fact rows of its account."""
-    activity = (
-        having(tickets, ACCOUNT)
+def account_activity(tickets: DataFrame) -> DataFrame:
+    """Each account's entries, quantity, distinct mobiles and days with an entry."""
+    return (
+        not_null(tickets, ACCOUNT)
         .groupBy(ACCOUNT)
         .agg(
             *named(
-                tickets=F.count("*"),
-                units=F.sum("units"),
+                entries=F.count("*"),
+                quantity=F.sum("units"),
                 farmers=F.count_distinct(MOBILE),
                 days=F.count_distinct("entry_date"),
                 last_entry_date=F.max("entry_date"),
             )
         )
     )
-    activity = activity.join(listings(retailers, []).groupBy(ACCOUNT).count(), ACCOUNT, "left")
-    copies = F.coalesce("count", F.lit(1))
-    listed = retailers.select(F.col("buyer_account_id").alias(ACCOUNT), "legal_name", "status")
-    return lookup_join(listed, activity, [ACCOUNT]).select(
-        F.col(ACCOUNT).alias("retailer_id"),
-        "legal_name",
-        "status",
+
+
+def profile_retailers(activity: DataFrame, dimension: DataFrame) -> DataFrame:
+    """One row per row of the retailer dimension, with the activity of its account."""
+    listed = dimension.select("retailer_id", "legal_name", "status")
+    return lookup_join(listed, activity.withColumnRenamed(ACCOUNT, "retailer_id"), ["retailer_id"]).select(
+        *listed.columns,
         *named(
-            total_entries=F.zeroifnull("tickets") * copies,
-            total_quantity=F.zeroifnull("units") * copies,
+            total_entries=F.zeroifnull("entries"),
+            total_quantity=F.zeroifnull("quantity"),
             unique_farmers=F.zeroifnull("farmers"),
             active_days=F.zeroifnull("days"),
-            mean_quantity=F.try_divide("units", "tickets"),
+            mean_quantity=F.try_divide("quantity", "entries"),
         ),
         "last_entry_date",
     )
 
 
-def leading_retailers(tickets: DataFrame, retailers: DataFrame, top: int = 10) -> DataFrame:
-    """The leaderboard rows ranked ``top`` or better overall, in their zone and in their state."""
-    names = retailers.select(F.col("buyer_account_id").alias(ACCOUNT), "legal_name")
-    candidates = by_kpi(fact_totals(tickets, retailers, PLACE).join(names, ACCOUNT, "left"))
+def leading_retailers(board: DataFrame, top: int = 10) -> DataFrame:
+    """The rows ranked ``top`` or better overall, in their zone and in their state, by either measure.
+
+    Args:
+        board: an account, its ``legal_name`` and place, and its ``entries`` and ``quantity`` there.
+    """
+    candidates = by_kpi(board.select(ACCOUNT, "legal_name", *PLACE, *KPIS))
     fields = {"overall": F.lit(None).cast("string"), "zone": F.col("zone"), "state": F.col("state")}
     scopes = F.array(*[F.struct(*named(scope=F.lit(scope), field=field)) for scope, field in fields.items()])
     ranked = with_ranks(candidates.select("*", F.inline(scopes)), "kpi_value", kpi_rank=["kpi", "scope", "field"])
@@ -67,7 +70,7 @@ def leading_retailers(tickets: DataFrame, retailers: DataFrame, top: int = 10) -
 
 def monthly_ranks(tickets: DataFrame) -> DataFrame:
     """Each account's rank by entries in each month, against its rank in the calendar month before."""
-    dated = having(tickets, ACCOUNT, "created_at")
+    dated = not_null(tickets, ACCOUNT, "created_at")
     months = dated.groupBy(month_number("entry_date").alias("month"), ACCOUNT).agg(F.count("*").alias("entries"))
     own_months = Window.partitionBy(ACCOUNT).orderBy("month")
     prior = F.max("month_rank").over(own_months.rangeBetween(-1, -1))
@@ -82,7 +85,7 @@ def monthly_ranks(tickets: DataFrame) -> DataFrame:
 
 def abc_classes(tickets: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
     """Class accounts by the share of all quantity that strictly larger accounts hold."""
-    accounts = having(tickets, ACCOUNT).groupBy(ACCOUNT).agg(F.sum("units").alias("total_quantity"))
+    accounts = not_null(tickets, ACCOUNT).groupBy(ACCOUNT).agg(F.sum("units").alias("total_quantity"))
     accounts = materialize_if_large(accounts)
     standings = score_standings(accounts, "total_quantity", weight=F.col("total_quantity"))
     above = F.try_divide("above", "total")
@@ -105,7 +108,7 @@ def trailing_figures(tickets: DataFrame) -> DataFrame:
     """
     farmer = F.when(has_farmer(), F.col(MOBILE)).alias("farmer")
     visits = (
-        having(tickets, ACCOUNT, "created_at")
+        not_null(tickets, ACCOUNT, "created_at")
         .groupBy(ACCOUNT, farmer, F.unix_date("entry_date").alias("day"))
         .agg(*named(entries=F.count("*"), quantity=F.sum("units")))
     )
@@ -135,7 +138,7 @@ def trailing_figures(tickets: DataFrame) -> DataFrame:
 def activation_funnel(retailers: DataFrame, ledger: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per month of listing, the accounts that then received stock and those that then issued a ticket."""
     listed = (
-        having(retailers, "buyer_account_id", "created_at")
+        not_null(retailers, "buyer_account_id", "created_at")
         .groupBy(F.col("buyer_account_id").alias(ACCOUNT))
         .agg(F.min("created_at").alias("listed_at"))
     )
@@ -162,13 +165,18 @@ def _next_step(accounts: DataFrame, events: DataFrame, after: str, name: str) ->
 @job
 def retailer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every listed retailer, idle ones included: totals, farmers, active days and mean quantity."""
-    return profile_retailers(read_tickets(spark, source_dir), SourceFolder(spark, source_dir).retailers)
+    retailers = SourceFolder(spark, source_dir).retailers
+    activity = account_activity(read_tickets(spark, source_dir)).join(listing_counts(retailers), ACCOUNT, "left")
+    return profile_retailers(times_listed(activity), retailer_dimension(retailers))
 
 
 @job
 def top_retailers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten leading retailers overall, per zone and per state, by either measure, ties kept."""
-    return leading_retailers(read_tickets(spark, source_dir), SourceFolder(spark, source_dir).retailers)
+    retailers = SourceFolder(spark, source_dir).retailers
+    totals = materialize_if_large(fact_totals(read_tickets(spark, source_dir), retailers, PLACE))
+    names = retailers.select(F.col("buyer_account_id").alias(ACCOUNT), "legal_name")
+    return leading_retailers(many_to_many_join(totals, names, [ACCOUNT]))
 
 
 @job

@@ -3,7 +3,8 @@ WITH contents AS (
     FROM (
         SELECT DISTINCT dense_rank() OVER (ORDER BY farmer, retailer_account_id, entry_date) AS basket, product_id
         FROM tickets
-        WHERE farmer IS NOT NULL AND retailer_account_id IS NOT NULL AND product_id IS NOT NULL AND created_at IS NOT NULL
+        WHERE farmer IS NOT NULL AND retailer_account_id IS NOT NULL AND product_id IS NOT NULL
+            AND created_at IS NOT NULL
     )
 )
 SELECT a.product_id, b.product_id AS other_product_id, count(*) AS baskets, baskets / a.holding AS confidence,

@@ -101,3 +101,5 @@ FEEDS = {
 }
 
 CSV_RECORDS = columns(record_id=LONG, file_name=TEXT, source_table=TEXT, record_no=INT, record_text=TEXT)
+
+INPUTS = SOURCES | FEEDS | {"csv_records": CSV_RECORDS}

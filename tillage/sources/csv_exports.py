@@ -4,57 +4,63 @@ Fields are the table's columns by position. A field is wholly in double quotes,
 doubled, or has no quote at all. An unquoted empty field is null and ``""`` is empty text.
 
 Spark's CSV parser repairs broken quoting instead of reporting it, so records that need a verdict
-of their own are split with regular expressions. The expressions never backtrack.
+of their own are held against one regular expression per table. Only those that fail it are taken
+apart to find the fault. Matching takes time linear in the length of a record.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from tillage import schemas
 from tillage.schemas import NUMBER, TEXT, TIME, holds_uuid
 
 HEADER_RECORD = 1
 
-# The accepted spellings of a field and of the three column types other than text.
+# The accepted spellings of any field, of a uuid and of a number.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 _NUMBER = r"[+-]?\d{1,20}(?:\.\d{1,18})?"
-_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?[+-]\d\d(?::\d\d)?"
 
+# The accepted spelling of a time: a day that exists, a time of day, and an offset of up to 18 hours.
+_DAY_OF_ANY_YEAR = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
+_DATE = rf"(?!0000)\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
+_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_OFFSET = r"[+-](?:(?:0\d|1[0-7])(?::[0-5]\d)?|18(?::00)?)"
+_TIME = rf"(?:{_DATE}) {_TIME_OF_DAY}{_OFFSET}"
 
-def split_records(records: DataFrame) -> DataFrame:
-    """Add ``fields``: each record's fields as written, as far as its quoting is sound."""
-    fields = F.regexp_extract_all(F.concat("record_text", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    # As a generator the split runs once. As a plain column it would be copied into later filters.
-    return records.withColumn("fields", F.explode(F.array(fields)))
+
+def is_bad_record() -> Column:
+    """Whether a record other than a header cannot be loaded into its table. Never null."""
+    is_good = _by_table(lambda schema: F.col("record_text").rlike(_whole(",".join(map(_field_pattern, schema)))))
+    return (F.col("record_no") != HEADER_RECORD) & ~F.coalesce(is_good, F.lit(False))
 
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Split the records and add ``reason`` and ``bad_column``, both null for a header or a good record.
+def bad_records(records: DataFrame) -> DataFrame:
+    """The records that cannot be loaded, with a ``reason`` and a ``bad_column``.
 
     The reason is the first that applies of ``malformed`` (unknown table, broken quoting or a wrong
-    field count), ``null_id`` and ``bad_value``. ``bad_column`` is the leftmost column at fault.
+    field count), ``null_id`` and ``bad_value``. The last two name the leftmost column at fault.
     """
-    table, fields = F.col("source_table"), F.col("fields")
-    width = F.coalesce(*[F.when(table == name, len(schema)) for name, schema in schemas.SOURCES.items()])
+    fields = F.col("fields")
+    width = _by_table(lambda schema: F.lit(len(schema)))
     is_whole = F.size(fields).eqNullSafe(width) & (F.array_join(fields, ",") == F.col("record_text"))
-    is_data = F.col("record_no") != HEADER_RECORD
-    fault = F.coalesce(*[F.when(table == name, _leftmost_fault(name)) for name in schemas.SOURCES])
-    reason = F.when(~is_whole, "malformed").when(
-        F.col("bad_column").isNotNull(), F.when(_written(0) == "", "null_id").otherwise("bad_value")
-    )
-    checked = split_records(records).withColumn("bad_column", F.when(is_data & is_whole, fault))
-    return checked.withColumn("reason", F.when(is_data, reason))
-
-
-def typed_rows(split: DataFrame, table: str, *kept: str) -> DataFrame:
-    """The ``kept`` columns and the typed columns of one table's records, which must all be good."""
-    rows = split.where((F.col("source_table") == table) & (F.col("record_no") != HEADER_RECORD))
+    verdict = {
+        "reason": F.when(~is_whole, "malformed").when(_written(0) == "", "null_id").otherwise("bad_value"),
+        "bad_column": F.when(is_whole, _by_table(_leftmost_fault)),
+    }
+    return _split(records.where(is_bad_record())).withColumns(verdict).drop("fields")
+
+
+def typed_rows(records: DataFrame, table: str, *kept: str) -> DataFrame:
+    """The ``kept`` columns and the typed columns of one table's records, of which none may be bad."""
+    rows = _split(records.where((F.col("source_table") == table) & (F.col("record_no") != HEADER_RECORD)))
     values = [_typed(_unquoted(_written(at)), field) for at, field in enumerate(schemas.SOURCES[table])]
     return rows.select(*kept, *values)
 
@@ -88,6 +94,35 @@ class CsvFolder:
         return texts.select(*[_typed(_required(F.col(field.name), field), field) for field in schema])
 
 
+def _by_table(expression: Callable[[StructType], Column]) -> Column:
+    """An expression over the schema of each record's own table; null for an unknown table."""
+    table = F.col("source_table")
+    return F.coalesce(*[F.when(table == name, expression(schema)) for name, schema in schemas.SOURCES.items()])
+
+
+def _whole(pattern: str) -> str:
+    return rf"\A(?:{pattern})\z"
+
+
+def _value_pattern(field: StructField) -> str | None:
+    """How a value of the column is spelled; None if any text will do."""
+    return _UUID if holds_uuid(field.name) else {NUMBER: _NUMBER, TIME: _TIME}.get(field.dataType)
+
+
+def _field_pattern(field: StructField) -> str:
+    """A value with or without quotes. Only the id may not be left out."""
+    value = _value_pattern(field)
+    if value is None:
+        return f"(?:{_FIELD})"
+    return f'(?:{value}|"{value}")' + ("" if field.name == "id" else "?")
+
+
+def _split(records: DataFrame) -> DataFrame:
+    """Add ``fields``: each record's fields as written, as far as its quoting is sound."""
+    fields = F.regexp_extract_all(F.concat("record_text", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return records.withColumn("fields", fields)
+
+
 def _written(position: int) -> Column:
     return F.get("fields", position)
 
@@ -101,31 +136,16 @@ def _typed(text: Column, field: StructField) -> Column:
     return (F.lower(text) if holds_uuid(field.name) else text.try_cast(field.dataType)).alias(field.name)
 
 
-def _is_well_spelled(text: Column, field: StructField) -> Column | None:
-    """Whether a text, quoted or not, spells a value of the column; None if any text does."""
-    pattern = _UUID if holds_uuid(field.name) else {NUMBER: _NUMBER, TIME: _TIME}.get(field.dataType)
-    if pattern is None:
-        return None
-    matches = text.rlike(rf'^"?{pattern}"?\z')
-    if field.dataType != TIME:
-        return matches
-    return matches & F.btrim(text, F.lit('"')).try_cast(TIME).isNotNull()
-
-
-def _leftmost_fault(table: str) -> Column:
-    faults = [F.when(_written(0) == "", "id")]
-    for position, field in enumerate(schemas.SOURCES[table]):
-        written = _written(position)
-        is_good = _is_well_spelled(written, field)
-        if is_good is not None:
-            faults.append(F.when((written != "") & ~is_good, field.name))
+def _leftmost_fault(schema: StructType) -> Column:
+    checked = [(position, field) for position, field in enumerate(schema) if _value_pattern(field)]
+    faults = [F.when(~_written(at).rlike(_whole(_field_pattern(field))), field.name) for at, field in checked]
     return F.coalesce(*faults)
 
 
 def _required(text: Column, field: StructField) -> Column:
     """``text``, or an error if it is no value of the column."""
-    is_good = _is_well_spelled(text, field)
-    if is_good is None:
+    pattern = _value_pattern(field)
+    if pattern is None:
         return text
-    is_good = F.coalesce(is_good & ~text.contains('"'), F.lit(field.name != "id"))
+    is_good = F.coalesce(text.rlike(_whole(pattern)), F.lit(field.name != "id"))
     return F.when(is_good, text).otherwise(F.raise_error(F.format_string(f"bad {field.name}: %s", text)))

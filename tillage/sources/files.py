@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -23,14 +25,24 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The entries of a folder; none if it is missing."""
-        statuses = self._system.listStatus(self._path) if self.exists() else []
+    def names(self, pattern: str = "*") -> list[str]:
+        """The entries of a folder that match a glob pattern; none if the folder is missing."""
+        if not self.exists():
+            return []
+        statuses = self._system.listStatus(self._path, self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
         return sorted(status.getPath().getName() for status in statuses)
 
     def touch(self) -> None:
         self._system.create(self._path).close()
 
+    def write_text(self, text: str) -> None:
+        with closing(self._system.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
     def remove(self) -> None:
         """Delete a file or folder. Only for paths that the caller has just created."""
         self._system.delete(self._path, True)

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillage import schemas
 from tillage.settings import Settings
 
-_SCHEMAS = schemas.SOURCES | schemas.FEEDS | {"csv_records": schemas.CSV_RECORDS}
-
 
 class Source(Protocol):
     """Anything that yields the operational tables by name, with their declared schemas."""
@@ -25,11 +23,11 @@ class SourceFolder:
     path: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(schemas.INPUTS[name]).parquet(f"{self.path}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, in micro-batches of bounded size."""
-        reader = self.spark.readStream.schema(_SCHEMAS[name])
+        reader = self.spark.readStream.schema(schemas.INPUTS[name])
         reader = reader.option("maxBytesPerTrigger", Settings.of(self.spark).stream_batch_bytes)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")

@@ -6,9 +6,11 @@ import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillage.operators.parallel import concurrently
 from tillage.operators.scratch import fresh_folder
 from tillage.sources.tables import StoredTable, TableSpec
 
@@ -52,18 +54,20 @@ class Lake:
         table.replace(rows)
         return table.read()
 
-    def create_database(self) -> None:
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Copy tables to the serving layer and name them in the catalog, replacing any older ones.
+
+        Dashboards read the copies, so they keep working while the lake is being rebuilt.
+        """
         location = self.path("serving").replace("\\", "\\\\").replace("'", "\\'")
         statement = f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'"
         self.spark.sql(statement, args={"name": self.database})
 
-    def publish(self, spec: TableSpec) -> None:
-        """Copy a table to the serving layer and name it in the catalog, replacing any older one.
+        def copy(name: str) -> None:
+            writer = tables[name].write.format("parquet").mode("overwrite")
+            writer.option("path", self.path("serving", name)).saveAsTable(f"{self.database}.{name}")
 
-        Dashboards read the copy, so they keep working while the lake is being rebuilt.
-        """
-        writer = self.read(spec).write.format("parquet").mode("overwrite")
-        writer.option("path", self.path("serving", spec.name)).saveAsTable(f"{self.database}.{spec.name}")
+        concurrently(self.spark, *[partial(copy, name) for name in tables])
 
-    def published(self, spec: TableSpec) -> DataFrame:
-        return self.spark.table(f"{self.database}.{spec.name}")
+    def published(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{name}")

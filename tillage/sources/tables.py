@@ -10,17 +10,18 @@ already running when the table changes has to be repeated.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillage.operators.joins import lookup_join
-from tillage.operators.scratch import counting
+from tillage.operators.scratch import counting, materialize_if_large
 from tillage.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
@@ -28,9 +29,10 @@ log = logging.getLogger(__name__)
 _COMPLETE = "_SUCCESS"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Empty marker files in a stage: it is complete; it was applied by a later run; it covers only some
-# partitions; it leaves the partition named after the prefix without rows.
-_READY, _APPLIED, _PARTIAL, _EMPTIES = "_READY", "_APPLIED", "_PARTIAL", "_EMPTIES."
+# Files in a stage: what its rows are to replace; that they are all there; that a later run applied them.
+_INTENT, _READY, _APPLIED = "_INTENT.json", "_READY", "_APPLIED"
+
+Layout = Callable[[DataFrame], DataFrame]
 
 
 class IncompleteTableError(RuntimeError):
@@ -39,17 +41,19 @@ class IncompleteTableError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
+    """Where a table belongs and what it holds."""
+
     layer: str
     name: str
     schema: StructType
     partition_by: str | None = None
 
 
+@dataclass(frozen=True)
 class StoredTable:
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
-        self.spark = spark
-        self.path = path
-        self.spec = spec
+    spark: SparkSession
+    path: str
+    spec: TableSpec
 
     def exists(self) -> bool:
         return SharedPath(self.spark, f"{self.path}/{_COMPLETE}").exists()
@@ -75,6 +79,12 @@ class StoredTable:
         if not self.exists():
             self.replace(build())
 
+    def ensure_partitioned(self) -> None:
+        """Lay the table out in its partitions, if it was last written without any."""
+        self.recover()
+        if not SharedPath(self.spark, self.path).names(self._partition_folder("*")):
+            self.rewrite(self._in_sized_files(self.read()))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. After a stop some of them may be stored, so the caller must be able to tell which."""
         writer = self._writer(self._in_sized_files(self._conform(rows)))
@@ -84,12 +94,7 @@ class StoredTable:
         """Overwrite the partitions that occur in ``rows``, which must not read this table."""
         self._writer(self._conform(rows), partial=self.exists()).save(self.path)
 
-    def rewrite(
-        self,
-        rows: DataFrame,
-        partitions: Collection | None = None,
-        layout: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Sequence | None = None, layout: Layout | None = None) -> None:
         """Overwrite the table, or just ``partitions``, with rows that may be derived from it.
 
         Args:
@@ -100,15 +105,10 @@ class StoredTable:
             return
         stage = self._stages() / uuid.uuid4().hex
         self._writer(self._conform(rows)).save(str(stage))
-        if partitions is not None:
-            filled = stage.names()
-            for value in partitions:
-                label = _NULL_PARTITION if value is None else value
-                if f"{self.spec.partition_by}={label}" not in filled:
-                    (stage / f"{_EMPTIES}{label}").touch()
-            (stage / _PARTIAL).touch()
+        intent = {"schema": self.spec.schema.jsonValue(), "partition_by": self.spec.partition_by, "only": partitions}
+        (stage / _INTENT).write_text(json.dumps(intent))
         (stage / _READY).touch()
-        self._apply(stage, layout)
+        self._apply(stage, partitions, layout)
         # The marker goes first: a half-removed stage must never look ready.
         (stage / _READY).remove()
         stage.remove()
@@ -129,7 +129,9 @@ class StoredTable:
         dropped = rows.select(*keys)
         if outdated is not None:
             dropped = dropped.unionByName(outdated.select(*keys))
-        dropped = dropped.distinct()
+        if dropped.isEmpty():
+            return
+        dropped = materialize_if_large(dropped.distinct())
 
         column, touched = self.spec.partition_by, None
         if column in keys:
@@ -137,13 +139,11 @@ class StoredTable:
         elif column:
             losing = lookup_join(self.read().select(*keys, column), dropped, keys, "left_semi", null_safe=True)
             touched = self.partitions_of(losing.select(column).union(rows.select(column)))
-        if dropped.isEmpty() if touched is None else not touched:
-            return
         kept = lookup_join(self.read(touched), dropped, keys, "left_anti", null_safe=True)
         self.rewrite(self._in_sized_files(kept.unionByName(self._conform(rows))), touched)
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values in ``rows``: a short list of months, days or buckets."""
+        """The partition values in ``rows``: a short list of months, batches or buckets."""
         return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
 
     def is_in(self, partitions: Collection) -> Column:
@@ -153,10 +153,16 @@ class StoredTable:
         return listed | column.isNull() if None in partitions else listed
 
     def recover(self) -> None:
-        """Finish an update that an earlier run staged but did not complete."""
+        """Finish an update that an earlier run staged but did not complete.
+
+        That run may have known more columns than this one, or another partitioning, so its own
+        description of the table is followed.
+        """
         for stage in self._pending_stages():
             log.warning("finishing the interrupted update in %s, which can then be deleted", stage)
-            self._apply(stage)
+            intent = json.loads((stage / _INTENT).read_text())
+            spec = replace(self.spec, schema=StructType.fromJson(intent["schema"]), partition_by=intent["partition_by"])
+            replace(self, spec=spec)._apply(stage, intent["only"])
             (stage / _APPLIED).touch()
 
     def _stages(self) -> SharedPath:
@@ -167,19 +173,22 @@ class StoredTable:
         stages = [root / name for name in root.names()]
         return [stage for stage in stages if (stage / _READY).exists() and not (stage / _APPLIED).exists()]
 
-    def _apply(self, stage: SharedPath, layout: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        staged, names = self._scan(str(stage)), stage.names()
-        self._writer(layout(staged) if layout else staged, partial=_PARTIAL in names).save(self.path)
-        for name in names:
-            if name.startswith(_EMPTIES):
-                folder = f"{self.path}/{self.spec.partition_by}={name.removeprefix(_EMPTIES)}"
-                staged.drop(self.spec.partition_by).limit(0).write.mode("overwrite").parquet(folder)
+    def _apply(self, stage: SharedPath, partitions: Sequence | None, layout: Layout | None = None) -> None:
+        staged = self._scan(str(stage))
+        self._writer(layout(staged) if layout else staged, partial=partitions is not None).save(self.path)
+        if partitions:
+            # A dynamic overwrite leaves alone the partitions that are to end up without rows.
+            for folder in set(map(self._partition_folder, partitions)) - set(stage.names()):
+                staged.drop(self.spec.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def _partition_folder(self, value: object) -> str:
+        return f"{self.spec.partition_by}={_NULL_PARTITION if value is None else value}"
 
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(path).select(*self.spec.schema.names)
+        return self.spark.read.schema(self.spec.schema).parquet(path).selectExpr(*self.spec.schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        ordered = rows.select(*self.spec.schema.names)
+        ordered = rows.selectExpr(*self.spec.schema.names)
         for found, declared in zip(ordered.schema, self.spec.schema):
             if found.dataType != declared.dataType:
                 raise TypeError(f"{self.spec.name}.{found.name} must be {declared.dataType}, not {found.dataType}")

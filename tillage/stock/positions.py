@@ -11,7 +11,7 @@ from tillage.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_
 from tillage.jobs import job
 from tillage.operators import timelines
 from tillage.operators.as_of import as_of_join
-from tillage.operators.frames import having, named, single
+from tillage.operators.frames import named, not_null, scalar
 from tillage.operators.scratch import materialize_if_large
 from tillage.sources.folder import SourceFolder
 
@@ -24,7 +24,7 @@ def balance_breaks(ledger: DataFrame) -> DataFrame:
     Exact copies of a row sort next to each other, so they are dropped without a further shuffle.
     """
     movement = F.struct(*LEDGER_ORDER)
-    used = having(ledger, "inventory_id", "created_at")
+    used = not_null(ledger, "inventory_id", "created_at")
     paired = timelines.along_timeline(used, _POSITION, LEDGER_ORDER, earlier=timelines.previous(movement))
     previous, balance = F.col("earlier.balance_after"), F.col("balance_after")
     expected = add_exactly(previous, F.zeroifnull("quantity_change"))
@@ -47,7 +47,7 @@ def stockouts(ledger: DataFrame) -> DataFrame:
     The rows of a run, and the one that ends it, all have the same number of in-stock rows before them.
     """
     order = ledger_order_through("balance_after")
-    used = having(ledger, "inventory_id", "balance_after", "created_at").select(*order)
+    used = not_null(ledger, "inventory_id", "balance_after", "created_at").select(*order)
     is_out = F.col("balance_after") <= 0
     in_stock = (~is_out).cast("int")
     counted = timelines.along_timeline(
@@ -81,7 +81,7 @@ def fifo_ageing(ledger: DataFrame) -> DataFrame:
     A receipt sells out with the first issue that reaches its level, which needs a sort but no join.
     """
     order, change = ledger_order_through("quantity_change"), F.col("quantity_change")
-    used = having(ledger, "inventory_id", "created_at")
+    used = not_null(ledger, "inventory_id", "created_at")
     moves = used.where(change != 0).select(*order, (change < 0).alias("is_issue"))
     cumulative = timelines.running_amount(F.abs(change))
     laid_out = timelines.along_timeline(moves, [*_POSITION, "is_issue"], order, level=cumulative)
@@ -96,7 +96,7 @@ def fifo_ageing(ledger: DataFrame) -> DataFrame:
         issued=timelines.last_known(F.when(is_issue, level)),
     )
     unsold = F.least(change, subtract_exactly(level, F.zeroifnull("issued")))
-    aged_until = utc_date(F.coalesce(sold_out_at, single(used, F.max("created_at"))))
+    aged_until = utc_date(F.coalesce(sold_out_at, scalar(used, F.max("created_at"))))
     return matched.where(~is_issue).select(
         "id",
         "inventory_id",
@@ -113,7 +113,7 @@ def fifo_ageing(ledger: DataFrame) -> DataFrame:
 def booked_stock(tickets: DataFrame, ledger: DataFrame) -> DataFrame:
     """The balance that each ticket's retailer had last booked for its product."""
     shelf = [ACCOUNT, "product_id"]
-    balances = having(ledger, "balance_after").select(*ledger_order_through("balance_after"))
+    balances = not_null(ledger, "balance_after").select(*ledger_order_through("balance_after"))
     balances = balances.withColumnsRenamed({"created_at": "balance_at", "id": "ledger_id"})
     events = tickets.select("id", *shelf, "created_at")
     balance = F.col("balance_after")

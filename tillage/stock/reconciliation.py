@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from tillage.campaign import is_sale, ledger_order_through, read_tickets, stored_positions
 from tillage.jobs import job
-from tillage.operators.frames import having, named, stack, total
+from tillage.operators.frames import named, not_null, sum_or_zero, union_all
 from tillage.sources.folder import SourceFolder
 
 
 def reconcile_sales(tickets: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ticket and ledger quantities per movement. One aggregation keeps the sides from multiplying."""
-    claims = having(tickets, "inventory_ledger_id").select(F.col("inventory_ledger_id").alias("ledger_id"), "quantity")
+    claims = not_null(tickets.select(F.col("inventory_ledger_id").alias("ledger_id"), "quantity"), "ledger_id")
     bookings = ledger.select(*named(ledger_id=F.col("id"), sold=-F.zeroifnull("quantity_change"), is_sale=is_sale()))
-    sides = stack([claims, bookings]).groupBy("ledger_id")
+    sides = union_all([claims, bookings]).groupBy("ledger_id")
     sides = sides.agg(
         *named(
             entries=F.count("quantity"),
-            entry_quantity=total("quantity"),
+            entry_quantity=sum_or_zero("quantity"),
             ledger_rows=F.count("sold"),
-            sold_quantity=total("sold"),
+            sold_quantity=sum_or_zero("sold"),
             is_sale=F.bool_or("is_sale"),
         )
     )
@@ -37,7 +37,7 @@ def reconcile_sales(tickets: DataFrame, ledger: DataFrame) -> DataFrame:
 def reconcile_inventory(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each position's stored balance beside the last balance that the ledger booked for it."""
     booking = F.when(F.col("balance_after").isNotNull(), F.struct(*ledger_order_through("balance_after")))
-    booked = having(ledger, "inventory_id").groupBy("inventory_id")
+    booked = not_null(ledger, "inventory_id").groupBy("inventory_id")
     booked = booked.agg(
         *named(
             movements=F.count("*"),

@@ -10,7 +10,7 @@ from tillage.functions.amounts import inflow, outflow, subtract_exactly
 from tillage.functions.times import month_number, month_number_label, utc_date
 from tillage.jobs import job
 from tillage.operators.calendars import fill_days, fill_periods
-from tillage.operators.frames import having, named, single, stack, summed, total
+from tillage.operators.frames import named, not_null, scalar, sum_or_zero, summed, union_all
 from tillage.sources.folder import SourceFolder
 
 SALES_PERIOD_DAYS = 28
@@ -27,7 +27,7 @@ def stock_flows() -> list[Column]:
 
 def movement_summary(ledger: DataFrame, inventory: DataFrame) -> DataFrame:
     """Ledger and inventory totals per account. Both tables go through one aggregation, not a join."""
-    rows = stack(
+    rows = union_all(
         [
             ledger.select(ACCOUNT, F.zeroifnull("quantity_change").alias("quantity_change")),
             inventory.select(ACCOUNT, "stock_balance", F.lit(True).alias("is_position")),
@@ -43,14 +43,16 @@ def movement_summary(ledger: DataFrame, inventory: DataFrame) -> DataFrame:
         ),
     )
     net = subtract_exactly(F.col("stock_in"), F.col("stock_out")).alias("net_movement")
-    return totals.select(ACCOUNT, "movements", "stock_in", "stock_out", net, "adjustments", "positions", "current_stock")
+    return totals.select(
+        ACCOUNT, "movements", "stock_in", "stock_out", net, "adjustments", "positions", "current_stock"
+    )
 
 
 def monthly_statements(ledger: DataFrame) -> DataFrame:
     """Opening, in, out and closing per retailer and product, through the ledger's last month."""
-    used = having(ledger, *_SHELF, "created_at")
+    used = not_null(ledger, *_SHELF, "created_at")
     months = used.groupBy(*_SHELF, month_number(utc_date("created_at")).alias("month")).agg(*stock_flows())
-    last_month = single(used, month_number(utc_date(F.max("created_at"))))
+    last_month = scalar(used, month_number(utc_date(F.max("created_at"))))
     filled = fill_periods(months, "month", _SHELF, through=last_month)
     stock_in, stock_out = F.zeroifnull("stock_in"), F.zeroifnull("stock_out")
     net, own_months = F.sum(subtract_exactly(stock_in, stock_out)), Window.partitionBy(*_SHELF).orderBy("month")
@@ -72,7 +74,7 @@ def daily_stock(ledger: DataFrame) -> DataFrame:
     A position contributes only on the days on which it moves, by how much its closing balance
     changed. Running sums of those changes carry it through the other days.
     """
-    used = having(ledger, "product_id", "inventory_id", "balance_after", "created_at")
+    used = not_null(ledger, "product_id", "inventory_id", "balance_after", "created_at")
     closing = F.max(F.struct(*ledger_order_through("balance_after")))["balance_after"]
     days = used.groupBy("product_id", "inventory_id", utc_date("created_at").alias("stock_date"))
     balance = F.col("balance")
@@ -83,7 +85,7 @@ def daily_stock(ledger: DataFrame) -> DataFrame:
         "closing_stock": subtract_exactly(balance, F.zeroifnull(before)),
     }
     changes = days.agg(closing.alias("balance")).withColumns(steps).groupBy("product_id", "stock_date")
-    last_date = single(used, utc_date(F.max("created_at")))
+    last_date = scalar(used, utc_date(F.max("created_at")))
     filled = fill_days(changes.agg(*summed(*steps)), "stock_date", ["product_id"], through=last_date)
     to_date = Window.partitionBy("product_id").orderBy("stock_date")
     return filled.withColumns({name: F.sum(name).over(to_date) for name in steps})
@@ -91,10 +93,10 @@ def daily_stock(ledger: DataFrame) -> DataFrame:
 
 def cover_days(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
     """How long each retailer's stock of a product lasts at the rate of the ledger's last four weeks."""
-    age = F.datediff(single(ledger, utc_date(F.max("created_at"))), utc_date("created_at"))
+    age = F.datediff(scalar(ledger, utc_date(F.max("created_at"))), utc_date("created_at"))
     sales = ledger.where(is_sale() & (age < SALES_PERIOD_DAYS)).groupBy(*_SHELF)
     sales = sales.agg(F.sum(outflow(F.col("quantity_change"))).alias("sold_28d"))
-    shelves = having(inventory, *_SHELF).groupBy(*_SHELF).agg(total("stock_balance").alias("current_stock"))
+    shelves = not_null(inventory, *_SHELF).groupBy(*_SHELF).agg(sum_or_zero("stock_balance").alias("current_stock"))
 
     stock, sold = F.col("current_stock"), F.zeroifnull("sold_28d")
     cover = SALES_PERIOD_DAYS * F.try_divide(F.greatest(stock, F.lit(0)).cast("double"), sold.cast("double"))

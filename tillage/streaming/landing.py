@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillage import schemas
@@ -52,7 +51,8 @@ def stream_bronze_ingest(
     lake, spec = lake or Lake.scratch(spark), LANDED_ENTRIES
     path = lake.table(spec).path
     landed = bronze.with_metadata(SourceFolder(spark, source_dir).stream("draw_entries"))
-    run_stream(landed.writeStream.format("parquet").partitionBy(spec.partition_by).option("path", path), lake, spec, every)
+    writer = landed.writeStream.format("parquet").partitionBy(spec.partition_by).option("path", path)
+    run_stream(writer, lake, spec, every)
     return spark.read.schema(spec.schema).parquet(path)
 
 

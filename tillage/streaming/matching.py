@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillage.campaign import valid_tickets
 from tillage.functions.times import MICROS_PER_MINUTE, micros_between, shifted, time_slot, utc_date, utc_month
 from tillage.jobs import job
-from tillage.operators.frames import having, named, stack
-from tillage.operators.joins import lookup_join
+from tillage.operators.frames import named, not_null, union_all
+from tillage.operators.joins import lookup_join, many_to_many_join
 from tillage.operators.scratch import materialize
 from tillage.schemas import FLAG, INT, LONG, NUMBER, TEXT, TIME, columns
 from tillage.sources.folder import SourceFolder
@@ -65,7 +65,7 @@ def match_arrivals(entries: DataFrame, movements: DataFrame) -> DataFrame:
         _MOVEMENT, "quantity_change", *named(booked_at=F.col("at"), slot=F.explode(F.array(first_slot, first_slot + 1)))
     )
     is_close = F.abs(micros_between("entry_at", "booked_at")) <= TOLERANCE_MICROS
-    return lookup_join(asked, offered, [_MOVEMENT, "slot"], condition=is_close).withColumns(
+    return many_to_many_join(asked, offered, [_MOVEMENT, "slot"], condition=is_close).withColumns(
         {"is_matched": F.col("booked_at").isNotNull(), "year_month": utc_month("entry_at")}
     )
 
@@ -81,7 +81,8 @@ def revise_matches(log: StoredTable, table: StoredTable, arrivals: DataFrame, ba
     days = {row.day for row in arrivals.select("day").distinct().collect()}
     entry_days = _with_neighbours(days)
     nearby = log.read().where(F.col("day").isin(_with_neighbours(entry_days)))
-    related = materialize(lookup_join(nearby, arrivals.select(_MOVEMENT).distinct(), [_MOVEMENT], "left_semi", null_safe=True))
+    mentioned = arrivals.select(_MOVEMENT).distinct()
+    related = materialize(lookup_join(nearby, mentioned, [_MOVEMENT], "left_semi", null_safe=True))
     entries = related.where(is_entry & F.col("day").isin(entry_days))
     table.upsert(materialize(match_arrivals(entries, related.where(~is_entry))), keys)
 
@@ -100,4 +101,4 @@ def stream_entry_sale_match(
     entries = valid_tickets(source.stream("draw_entries")).select(F.col("id").alias("entry_id"), _MOVEMENT, *times)
     movements = source.stream("retailer_ledger").select(F.col("id").alias(_MOVEMENT), "quantity_change", *times)
     handle = partial(revise_matches, lake.table(ARRIVALS))
-    return maintain(lake, MATCHES, having(stack([entries, movements]), "at"), handle, every).drop("year_month")
+    return maintain(lake, MATCHES, not_null(union_all([entries, movements]), "at"), handle, every).drop("year_month")

@@ -6,6 +6,7 @@ Spark has to keep state, that state therefore lives in RocksDB and not on the he
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -17,8 +18,14 @@ from tillage.operators.scratch import materialize_counted, scratch_scope
 from tillage.sources.lake import Lake
 from tillage.sources.tables import StoredTable, TableSpec
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_STORE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each batch then saves only its changes, and a write need not first look its key up.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = threading.Lock()
 
 BatchHandler = Callable[[StoredTable, DataFrame, int], None]
 
@@ -69,12 +76,13 @@ def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
 
 @contextmanager
 def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB while a query starts, unless the session names a state store itself."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    """Choose RocksDB while a query starts, in all respects in which the session has made no choice."""
+    with _STARTING:
+        unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillage.campaign import ACCOUNT, MOBILE, fact_totals, valid_tickets
 from tillage.functions.times import utc_month
 from tillage.jobs import job
-from tillage.operators.frames import having, named, stack, summed
+from tillage.operators.frames import named, not_null, summed, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import with_ranks
 from tillage.operators.scratch import materialize
@@ -84,7 +84,7 @@ def add_zone_days(retailers: DataFrame, table: StoredTable, tickets: DataFrame,
         return
     rows, save = fact_totals(tickets, retailers, ["zone", "state"], ["entry_date"]), table.replace
     if table.exists():
-        rows, save = stack([rows, table.read()]), table.rewrite
+        rows, save = union_all([rows, table.read()]), table.rewrite
     save(stamped(rows.groupBy("entry_date", "zone", "state").agg(*summed("entries", "quantity")), batch_id))
 
 
@@ -119,7 +119,7 @@ def update_retailer_totals(table: StoredTable, updates: DataFrame, batch_id: int
     rows = _bucketed(updates, "retailer_id").withColumn("unique_farmers", F.col("mobile").isNotNull().cast(LONG))
     if table.exists():
         stored, named_ones = table.read(table.partitions_of(rows)), rows.select("retailer_id").distinct()
-        rows = stack([rows, lookup_join(stored, named_ones, ["retailer_id"], "left_semi", null_safe=True)])
+        rows = union_all([rows, lookup_join(stored, named_ones, ["retailer_id"], "left_semi", null_safe=True)])
     is_latest = F.col("mobile").isNull() & F.col("is_new").isNotNull()
     latest = [
         F.max(F.when(is_latest, F.col(name))).alias(name)
@@ -131,7 +131,7 @@ def update_retailer_totals(table: StoredTable, updates: DataFrame, batch_id: int
 
 def busy_hours(tickets: DataFrame, min_entries: int = 10) -> DataFrame:
     """The hours, starting at every quarter hour, in which a retailer issued ``min_entries`` tickets."""
-    hours = having(tickets, ACCOUNT).groupBy(ACCOUNT, F.window("created_at", "1 hour", "15 minutes"))
+    hours = not_null(tickets, ACCOUNT).groupBy(ACCOUNT, F.window("created_at", "1 hour", "15 minutes"))
     busy = hours.agg(*named(entries=F.count("*"), quantity=F.sum("units"))).where(F.col("entries") >= min_entries)
     start, end = F.col("window.start"), F.col("window.end")
     return busy.select(
@@ -144,7 +144,7 @@ def current_positions(ledger: DataFrame) -> DataFrame:
     newest = F.max(F.when(F.col("balance_after").isNotNull(), F.struct("created_at", "id", "balance_after")))
     balance = newest["balance_after"]
     return (
-        having(ledger, "inventory_id")
+        not_null(ledger, "inventory_id")
         .groupBy("inventory_id")
         .agg(
             F.count("*").alias("movements"),
@@ -160,7 +160,8 @@ def stream_zone_daily_kpis(
 ) -> DataFrame:
     """Keep daily entries and quantity per zone and state current as entries stream in."""
     source = SourceFolder(spark, source_dir)
-    tickets = having(valid_tickets(source.stream("draw_entries")), "created_at").select(ACCOUNT, "entry_date", "units")
+    dated = not_null(source.stream("draw_entries"), "created_at")
+    tickets = valid_tickets(dated).select(ACCOUNT, "entry_date", "units")
     handle = partial(add_zone_days, source.retailers)
     return maintain(lake or Lake.scratch(spark), ZONE_DAYS, tickets, handle, every).drop("batch_id")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillage.campaign import ACCOUNT, MOBILE, has_farmer, valid_tickets
 from tillage.functions.times import MICROS_PER_MINUTE, micros_between, shifted, time_slot, utc_month
 from tillage.jobs import job
-from tillage.operators.frames import having, named, stack, summed
+from tillage.operators.frames import named, not_null, summed, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize
 from tillage.schemas import LONG, TEXT, TIME, columns
@@ -73,7 +73,7 @@ def add_to_visits(table: StoredTable, spans: DataFrame, batch_id: int) -> None:
         recent = table.read().where(F.col("end_month") >= spans.agg(utc_month(since)).first()[0])
         reach, in_reach = spans.groupBy(*_VISITOR).agg(since.alias("since")), F.col("visit_end") >= F.col("since")
         reached = materialize(lookup_join(recent, reach, _VISITOR, "left_semi", condition=in_reach))
-        table.upsert(materialize(as_stored(stack([spans, reached]))), keys, outdated=reached)
+        table.upsert(materialize(as_stored(union_all([spans, reached]))), keys, outdated=reached)
 
 
 @job
@@ -83,6 +83,6 @@ def stream_farmer_visits(
     """Gather streaming entries into shop visits per farmer and retailer; over 30 idle minutes end a visit."""
     tickets = valid_tickets(SourceFolder(spark, source_dir).stream("draw_entries"))
     at = F.col("created_at")
-    spans = having(tickets, ACCOUNT, "created_at").where(has_farmer())
+    spans = not_null(tickets, ACCOUNT, "created_at").where(has_farmer())
     spans = spans.select(*_VISITOR, *named(visit_start=at, visit_end=at, entries=F.lit(1), quantity=F.col("units")))
     return maintain(lake or Lake.scratch(spark), VISITS, spans, add_to_visits, every).drop("batch_id", "end_month")
