@@ -1,4 +1,4 @@
-"""Comparing a job's result with its SQL definition."""
+"""Comparing results with SQL over the same source tables, or with each other."""
 
 from __future__ import annotations
 
@@ -10,31 +10,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillage import schemas
-
-TABLES = (*schemas.SOURCES, *schemas.FEEDS, "csv_records")
+from tillage.jobs import sql_definitions, with_shared_views
 
 # Run times, estimates and file layouts, which SQL over the sources cannot state.
 UNSTATED_COLUMNS = {"_ingested_at", "_silver_processed_at", "unique_retailers", "file_count"}
 
 
-def connect(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each source table."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(source_dir) / f"{name}.parquet"
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-    return connection
+def run_sql(sql: str, source_dir: str | Path) -> pa.Table:
+    """Run a statement in an in-process DuckDB that has a view for each source table."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in schemas.INPUTS:
+            path = Path(source_dir) / f"{name}.parquet"
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        return connection.sql(sql).to_arrow_table()
+
+
+def ask(sql: str, source_dir: str | Path) -> list[tuple]:
+    """The rows of a statement that may use the shared views."""
+    return [tuple(row.values()) for row in run_sql(with_shared_views(sql), source_dir).to_pylist()]
+
+
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns, or all, as tuples in ascending order with nulls first."""
+    columns = columns or rows.columns
+    return [tuple(row.values()) for row in rows.select(*columns).sort(*columns).toArrow().to_pylist()]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, source_dir: str | Path) -> None:
-    with connect(source_dir) as connection:
-        expected = connection.sql(sql).to_arrow_table()
+def assert_as_defined(result: DataFrame, job_name: str, source_dir: str | Path) -> None:
+    """``result`` holds the rows of the job's SQL definition."""
     found = result.toArrow()
     unstated = [name for name in found.column_names if name in UNSTATED_COLUMNS]
     assert all(found[name].null_count == 0 for name in unstated)
-    assert_same_table(found.drop_columns(unstated), expected)
+    assert_same_table(found.drop_columns(unstated), run_sql(sql_definitions()[job_name], source_dir))
 
 
 def assert_same_rows(found: DataFrame, expected: DataFrame) -> None:
@@ -43,8 +52,8 @@ def assert_same_rows(found: DataFrame, expected: DataFrame) -> None:
 
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """The same names, types and multiset of rows. Only doubles may differ, in their last digits."""
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
-    assert found.num_rows == expected.num_rows
+    found_shape, expected_shape = ((each.column_names, each.schema.types, each.num_rows) for each in (found, expected))
+    assert found_shape == expected_shape, (found_shape, expected_shape)
     exact_first = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
     found, expected = found.sort_by(order), expected.sort_by(order)
