@@ -66,6 +66,14 @@ def test_feeds_continue_from_a_full_build_and_equal_the_next_one(spark, awkward_
     assert_same_rows(ledger, silver.enrich_ledger(lake.read(bronze.LEDGER)).select(*ledger.columns))
 
 
+def test_a_revised_movement_leaves_its_old_account_even_after_a_compaction(spark, lake, tmp_path):
+    folder = tmp_path / "source"
+    for change_id, account in enumerate("AB"):
+        write_tables(folder, ledger_changes=[{"change_id": change_id, "id": "m", "retailer_account_id": account}])
+        assert values(ledger_incremental_enrich(spark, str(folder), lake), "retailer_account_id") == [(account,)]
+        silver.compact(lake, silver.LEDGER)
+
+
 def test_only_months_with_a_changed_fact_row_are_rewritten(spark, lake, tmp_path):
     def entry(month, **changed):
         return {"id": f"e{month}", "quantity": 2, "created_at": at(f"2025-0{month}-10"), **changed}
@@ -82,6 +90,10 @@ def test_only_months_with_a_changed_fact_row_are_rewritten(spark, lake, tmp_path
     facts = fact_incremental_refresh(spark, source_dir, lake)
     assert values(facts, "entry_id", "campaign_day", "state_rate") == [("e2", 1, 3.5), ("e3", 29, 3.5)]
 
+    before = {spec: files_by_month(lake, spec) for spec in before}
+    fact_incremental_refresh(spark, source_dir, lake)
+    assert [changed_months(lake, spec, files) for spec, files in before.items()] == [[], []]
+
 
 def test_a_late_movement_leaves_the_settled_months_alone(spark, lake, tmp_path):
     def movement(day, account="A", **others):

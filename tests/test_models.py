@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -78,6 +79,13 @@ def test_forecasts_keep_up_with_the_baseline_on_the_held_out_days(spark, sample_
     assert forecast.sum() >= baseline.sum() / 2
 
 
+def test_a_freak_day_two_months_ago_does_not_lift_the_forecast(spark, tmp_path):
+    sale = {"id": "e", "product_id": "seed", "quantity": 10}
+    entries = [sale | {"created_at": at("2025-01-01") + timedelta(days=day)} for day in [*range(100), *[25] * 2_000]]
+    forecasts = product_demand_forecast(spark, write_tables(tmp_path, draw_entries=entries))
+    assert values(forecasts, "forecast_quantity") == [(pytest.approx(10, rel=0.2),)] * 14
+
+
 def test_forecast_lists_actuals_and_baselines_for_every_known_product(spark, awkward_dir):
     expected = ask(
         """WITH sales AS (

@@ -10,14 +10,15 @@ from tillage.incremental.feeds import by_month, pending_changes, tracked
 from tillage.jobs import job
 from tillage.operators.frames import named, not_null, scalar, sum_or_zero, union_all
 from tillage.operators.joins import lookup_join
-from tillage.operators.scratch import materialize, materialize_if_large
+from tillage.operators.scratch import materialize
+from tillage.operators.sizing import HotKeys
 from tillage.plans import bronze, gold, silver
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
 from tillage.sources.tables import StoredTable
 
 TRACKED_ENTRIES = tracked(bronze.ENTRIES)
-MONTHLY_FACT = by_month(gold.FACT)
+MONTHLY_FACT = by_month(tracked(gold.FACT))
 
 # Fact columns that depend on other rows, and so can go stale in rows that did not change.
 _SHARED_FIGURES = ("campaign_day", "state_rate")
@@ -31,40 +32,42 @@ def merge_entries(lake: Lake, changes: DataFrame) -> None:
     table.upsert(materialize(bronze.with_metadata(pending)), ["id"])
 
 
-def refresh_fact(lake: Lake, changes: DataFrame) -> None:
-    """Merge ``changes`` into bronze, then bring the fact table to what a full rebuild would give.
+def catch_up_fact(lake: Lake) -> None:
+    """Carry the changes that were merged into bronze over to the fact table, as a full rebuild would.
 
-    Only the changed entries are joined to the retailers. Silver and the other gold tables catch up
-    when they are next built from bronze.
+    Only entries whose last change the fact table lacks are joined to the retailers. Silver and the
+    other gold tables catch up when they are next built from bronze.
     """
-    merge_entries(lake, changes)
-    ids = materialize_if_large(changes.select("id").distinct())
-    changed = lookup_join(not_null(lake.read(TRACKED_ENTRIES), "change_id"), ids, ["id"], "left_semi")
+    table = lake.table(MONTHLY_FACT)
+    table.ensure_partitioned()
+    applied = not_null(table.read(), "change_id").select("change_id").distinct()
+    changed = materialize(not_null(lake.read(TRACKED_ENTRIES), "change_id").join(applied, "change_id", "left_anti"))
     arrivals = gold.as_facts(silver.locate_entries(changed, lake.read(bronze.RETAILERS)))
-    own_columns = [name for name in gold.FACT.schema.names if name not in _SHARED_FIGURES]
-    _swap_facts(lake.table(MONTHLY_FACT), ids.toDF("entry_id"), materialize(arrivals.select(*own_columns)))
+    own_columns = [name for name in MONTHLY_FACT.schema.names if name not in _SHARED_FIGURES]
+    _swap_facts(table, changed.select(F.col("id").alias("entry_id")), materialize(arrivals.select(*own_columns)))
 
 
 def _swap_facts(table: StoredTable, leaving_ids: DataFrame, arrivals: DataFrame) -> None:
     """Exchange fact rows, and rewrite the months that gain, lose or hold an outdated shared figure."""
-    table.ensure_partitioned()
-    flagged = lookup_join(table.read(), leaving_ids.withColumn("leaves", F.lit(True)), ["entry_id"])
-    rows, stays = union_all([flagged, arrivals]), F.col("leaves").isNull()
+    stored = table.read().select("entry_id", "year_month", "entry_date", "state", "quantity", *_SHARED_FIGURES)
+    hot_keys = HotKeys(stored)
+    flagged = lookup_join(stored, leaving_ids.withColumn("leaves", F.lit(True)), ["entry_id"], hot_keys=hot_keys)
 
     # One narrow scan yields the new figures as well as those that each month was written with.
-    day_one = F.date_sub("entry_date", F.col("campaign_day") - 1).alias("day_one")
+    written_with = named(old_rate=F.col("state_rate"), day_one=F.date_sub("entry_date", F.col("campaign_day") - 1))
     summary = materialize(
-        rows.groupBy("year_month", "state", "leaves", F.col("state_rate").alias("old_rate"), day_one).agg(
-            *named(entries=F.count("*"), quantity=sum_or_zero("quantity"), first_date=F.min("entry_date"))
-        )
+        union_all([flagged, arrivals])
+        .groupBy("year_month", "state", "leaves", *written_with)
+        .agg(*named(entries=F.count("*"), quantity=sum_or_zero("quantity"), first_date=F.min("entry_date")))
     )
+    stays = F.col("leaves").isNull()
     rates = silver.state_statistics(summary.where(stays)).select("state", "state_rate")
     first_date = scalar(summary.where(stays), F.min("first_date"))
     is_stale = ~stays | ~F.col("old_rate").eqNullSafe(F.col("state_rate")) | (F.col("day_one") != first_date)
     months = table.partitions_of(lookup_join(summary, rates, ["state"], null_safe=True).where(is_stale))
 
-    remaining = rows.where(stays & table.is_in(months)).drop(*_SHARED_FIGURES)
-    restated = lookup_join(remaining, rates, ["state"], null_safe=True)
+    kept = lookup_join(table.read(months), leaving_ids, ["entry_id"], "left_anti", hot_keys=hot_keys)
+    restated = lookup_join(union_all([kept.drop(*_SHARED_FIGURES), arrivals]), rates, ["state"], null_safe=True)
     table.rewrite(restated.withColumn("campaign_day", gold.campaign_day(first_date)), months)
 
 
@@ -93,8 +96,9 @@ def fact_incremental_refresh(spark: SparkSession, source_dir: str, lake: Lake |
         return gold.fact_entries(silver.enrich_entries(entries, retailers), valid_tickets(entries))
 
     bronze.land_missing(source, lake, bronze.ENTRIES, bronze.RETAILERS)
-    lake.table(MONTHLY_FACT).create_if_missing(first_facts)
-    refresh_fact(lake, source.read("entry_changes"))
+    lake.table(by_month(gold.FACT)).create_if_missing(first_facts)
+    merge_entries(lake, source.read("entry_changes"))
+    catch_up_fact(lake)
     return lake.read(gold.FACT).select(
         "entry_id", "retailer_id", "entry_date", "campaign_day", "quantity", "state", "zone", "state_rate"
     )

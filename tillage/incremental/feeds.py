@@ -45,9 +45,14 @@ def pending_changes(stored: DataFrame, feed: DataFrame, source_rows_are_final: b
 
 
 def merge_greatest(table: StoredTable, arrivals: DataFrame, keys: Sequence[str], by: Sequence[str]) -> None:
-    """Let each key of ``arrivals`` keep the greatest of its stored and arriving rows."""
+    """Let each key of ``arrivals`` keep the greatest of its stored and arriving rows.
+
+    A stored row beats its own copy, so a replay writes nothing.
+    """
     table.recover()
-    rivals = arrivals.select(*table.spec.schema.names)
+    rivals = arrivals.select(*table.spec.schema.names, F.lit(False).alias("is_stored"))
     if table.exists():
-        rivals = rivals.union(lookup_join(table.read(), arrivals.select(*keys).distinct(), keys, "left_semi"))
-    table.upsert(materialize(greatest_per_key(rivals, keys, by)), keys)
+        stored = lookup_join(table.read(), arrivals.select(*keys).distinct(), keys, "left_semi")
+        rivals = rivals.unionByName(stored.withColumn("is_stored", F.lit(True)))
+    winners = greatest_per_key(rivals, keys, by)
+    table.upsert(materialize(winners.where(~F.col("is_stored"))), keys)

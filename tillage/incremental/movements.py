@@ -57,12 +57,16 @@ def add_movements(lake: Lake, changes: DataFrame) -> None:
     """Add new movements to the bronze ledger, and repair the enriched timelines that they disturb."""
     raw, enriched = lake.table(TRACKED_LEDGER), lake.table(MONTHLY_LEDGER)
     raw.recover()
+    enriched.ensure_partitioned()
     pending = pending_changes(raw.read(), changes, source_rows_are_final=True)
     fed_before = not_null(raw.read(), "change_id").select("id", F.lit(True).alias("is_revision"))
     pending = materialize(bronze.with_metadata(pending).join(fed_before, "id", "left"))
-    raw.upsert(pending.where("is_revision"), ["id"])
+    revisions = pending.where("is_revision")
+    if not revisions.isEmpty():
+        # A full build or a compaction drops the change ids by which outdated versions are found.
+        _catch_up(enriched, raw)
+        raw.upsert(revisions, ["id"])
     raw.append(pending.where(F.col("is_revision").isNull()))
-    enriched.ensure_partitioned()
     _catch_up(enriched, raw)
 
 

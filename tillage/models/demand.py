@@ -1,4 +1,4 @@
-"""Daily demand per product: an exponentially smoothed level times a weekly pattern."""
+"""Daily demand per product: an exponentially smoothed level times a weekly pattern, plus bulk orders."""
 
 from __future__ import annotations
 
@@ -19,26 +19,22 @@ HALF_LIVES = (10, 14, 21, 28)
 # Imaginary entries on each weekday, which keep the pattern flat while there is little history.
 WEEKDAY_PRIOR = 20
 
+# What a day sells beyond this multiple of the product's median selling day counts as bulk.
+BULK_FACTOR = 5
+
 
 def forecast_demand(tickets: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Forecast the last ``horizon_days`` days from the days before, beside what really happened.
 
-    The weekly pattern is learned from entry counts of all products, which bulk orders do not
-    distort. The half-life is the one that best forecast the period before, over all products.
+    The weekly pattern is learned from the entry counts of all products. The half-life is the one
+    that best forecast the period before. Bulk is kept out of both, or one freak day would linger
+    for months; it is expected to go on at its rate of the last four weeks.
     """
-    daily = not_null(tickets, "product_id", "created_at").groupBy("product_id", "entry_date")
-    daily = materialize(daily.agg(*named(entries=F.count("*"), quantity=F.sum("units"))))
-    last_date = scalar(daily, F.max("entry_date"))
-    series = fill_days(daily, "entry_date", ["product_id"], through=last_date).fillna(0, ["entries", "quantity"])
-    # Days are counted from the last one that may be learned from, which is day 0.
-    series = series.withColumn("day", F.datediff("entry_date", last_date) + horizon_days)
-    series = materialize(series.withColumn("season", _weekly_pattern(daily, F.date_sub(last_date, horizon_days))))
-
-    day, by_product = F.col("day"), Window.partitionBy("product_id")
-    baseline = F.sum(F.when(day.between(1 - BASELINE_DAYS, 0), F.col("quantity")).otherwise(0)).over(by_product)
+    series = _daily_series(tickets, horizon_days)
+    series = series.withColumn("season", _weekly_pattern(series))
     forecast = _forecast(origin=0, half_life=_best_half_life(series, horizon_days))
-    rows = series.withColumns({"baseline_quantity": baseline / BASELINE_DAYS, "forecast_quantity": forecast})
-    return not_null(rows.where(day > 0), "forecast_quantity").select(
+    rows = series.withColumns({"baseline_quantity": _recent_mean(F.col("quantity"), 0), "forecast_quantity": forecast})
+    return not_null(rows.where(F.col("day") > 0), "forecast_quantity").select(
         "product_id",
         *named(forecast_date=F.col("entry_date"), actual_quantity=F.col("quantity")),
         "baseline_quantity",
@@ -46,20 +42,47 @@ def forecast_demand(tickets: DataFrame, horizon_days: int = 14) -> DataFrame:
     )
 
 
-def _weekly_pattern(daily: DataFrame, through: Column) -> Column:
+def _daily_series(tickets: DataFrame, horizon_days: int) -> DataFrame:
+    """One row per product and ``day``, where day 0 is the last that may be learned from."""
+    daily = materialize(
+        not_null(tickets, "product_id", "created_at")
+        .groupBy("product_id", "entry_date")
+        .agg(*named(entries=F.count("*"), quantity=F.sum("units")))
+    )
+    last_date = scalar(daily, F.max("entry_date"))
+    series = fill_days(daily, "entry_date", ["product_id"], through=last_date).fillna(0, ["entries", "quantity"])
+    series = series.withColumn("day", F.datediff("entry_date", last_date) + horizon_days)
+
+    def without_bulk(measure: str) -> Column:
+        on_selling_days = F.when((F.col("day") <= 0) & (F.col(measure) > 0), F.col(measure))
+        return F.least(measure, BULK_FACTOR * _per_product(F.median(on_selling_days)))
+
+    return materialize(series.withColumns({f"regular_{name}": without_bulk(name) for name in ("entries", "quantity")}))
+
+
+def _weekly_pattern(series: DataFrame) -> Column:
     """How busy a row's weekday is, relative to the mean day."""
-    weekday = F.weekday("entry_date")
-    counts = [sum_or_zero(F.when(weekday == number, F.col("entries"))) + WEEKDAY_PRIOR for number in range(7)]
-    mean = sum_or_zero("entries") / 7 + WEEKDAY_PRIOR
-    return F.get(scalar(daily.where(F.col("entry_date") <= through), F.array(*[n / mean for n in counts])), weekday)
+    weekday, entries = F.weekday("entry_date"), F.col("regular_entries")
+    mean = sum_or_zero(entries) / 7 + WEEKDAY_PRIOR
+    factors = [(sum_or_zero(F.when(weekday == number, entries)) + WEEKDAY_PRIOR) / mean for number in range(7)]
+    return F.get(F.lit(list(series.where(F.col("day") <= 0).agg(*factors).first())), weekday)
 
 
 def _forecast(origin: int, half_life: int) -> Column:
     """A row's forecast from its product's days through ``origin``; null if there are none."""
+    regular, season = F.col("regular_quantity"), F.col("season")
     weight = F.when(F.col("day") <= origin, F.pow(0.5, (origin - F.col("day")) / half_life))
-    by_product = Window.partitionBy("product_id")
-    level = F.sum(weight * F.col("quantity")).over(by_product) / F.sum(weight * F.col("season")).over(by_product)
-    return level * F.col("season")
+    level = _per_product(F.sum(weight * regular)) / _per_product(F.sum(weight * season))
+    return level * season + _recent_mean(F.col("quantity") - regular, origin)
+
+
+def _recent_mean(quantity: Column, origin: int) -> Column:
+    is_recent = F.col("day").between(origin + 1 - BASELINE_DAYS, origin)
+    return _per_product(F.sum(F.when(is_recent, quantity).otherwise(0))) / BASELINE_DAYS
+
+
+def _per_product(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy("product_id"))
 
 
 def _best_half_life(series: DataFrame, horizon_days: int) -> int:

@@ -20,7 +20,8 @@ def correction_chains(ledger: DataFrame) -> DataFrame:
     name several movements, the smallest counts.
     """
     mentions = not_null(ledger, "reference_id").select("id", "reference_id")
-    known = ledger.select(F.col("id").alias("reference_id")).distinct()
+    ids = ledger.select(F.col("id").alias("reference_id"))
+    known = lookup_join(ids, mentions.select("reference_id").distinct(), ["reference_id"], "left_semi").distinct()
     undone = lookup_join(mentions, known, ["reference_id"], "left_semi")
     parents = materialize(undone.groupBy("id").agg(F.min("reference_id").alias("parent_id")))
     return follow_to_roots(parents).withColumn("is_looped", F.col("root_id").isNull())

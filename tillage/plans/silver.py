@@ -255,7 +255,8 @@ def _from_source(spec: TableSpec, source: SourceFolder) -> DataFrame:
     if spec is ENTRIES:
         return enrich_entries(bronze.with_metadata(source.entries), source.retailers)
     if spec is FARMERS:
-        return profile_farmers(locate_entries(source.entries, source.retailers))
+        entries = source.entries.select("id", "farmer_name", MOBILE, ACCOUNT, "quantity", "created_at")
+        return profile_farmers(locate_entries(entries, source.retailers))
     return enrich_ledger(bronze.with_metadata(source.ledger))
 
 
