@@ -184,17 +184,16 @@ def test_a_stop_during_compaction_loses_no_row(spark, awkward_dir, lake):
 
 def test_compaction_merges_files_and_lets_every_key_skip_most_of_them(spark, medium_dir, tmp_path):
     session = spark.newSession()
+    session.conf.set("spark.tillage.target_file_bytes", "40000")
     lake = Lake(session, str(tmp_path))
     for spec in silver.TABLES:
         silver.build_if_missing(SourceFolder(session, medium_dir), lake, spec)
-        lake.table(spec).rewrite(lake.read(spec), layout=lambda rows: rows.repartition(40))
-    assert all(row.max_overlap == row.files == 40 for row in silver_layout_audit(session, medium_dir, lake).collect())
+        lake.table(spec).rewrite(lake.read(spec), layout=lambda rows: rows.repartition(60))
+    assert all(row.max_overlap == row.files == 60 for row in silver_layout_audit(session, medium_dir, lake).collect())
 
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert_as_defined(silver.silver_cluster_rewrite(session, medium_dir, lake), "silver_cluster_rewrite", medium_dir)
     for row in silver_layout_audit(session, medium_dir, lake).collect():
-        assert row.files <= 32
+        assert 4 < row.files < 60
         assert row.mean_overlap < (row.files / 2 if row.table_name == silver.ENTRIES.name else 3), row
 
 

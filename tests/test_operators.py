@@ -52,7 +52,7 @@ def sixteen_tasks(spark_at_scale):
 def a_third_on_one_key(spark, exact_copies=False):
     is_hot, number = F.col("id") % 3 == 0, F.col("id")
     time = F.when(is_hot, 0).otherwise(number) if exact_copies else number
-    rows = spark.range(30_000, numPartitions=8)
+    rows = spark.range(30_000, numPartitions=1)
     return materialize(rows.select(F.when(is_hot, -1).otherwise(number).alias("key"), time.alias("time")))
 
 
@@ -139,9 +139,10 @@ def test_many_to_many_join_equals_plain_join(spark_at_scale, condition):
     assert_same_rows(*[join(left, right, ["key"], condition=condition) for join in (many_to_many_join, equi_join)])
 
 
+@pytest.mark.parametrize("exact_copies", [False, True])
 @pytest.mark.parametrize("hot_side", ["left", "right"])
-def test_many_to_many_join_spreads_a_hot_key_of_either_side(sixteen_tasks, hot_side):
-    sides = [a_third_on_one_key(sixteen_tasks), materialize(sixteen_tasks.range(-1, 30_000).toDF("key"))]
+def test_many_to_many_join_spreads_a_hot_key_of_either_side(sixteen_tasks, hot_side, exact_copies):
+    sides = [a_third_on_one_key(sixteen_tasks, exact_copies), materialize(sixteen_tasks.range(-1, 30_000).toDF("key"))]
     joined = many_to_many_join(*(sides if hot_side == "left" else reversed(sides)), ["key"])
     assert largest_share(joined) < 0.15
 

@@ -14,11 +14,9 @@ SAMPLED_ROWS = 2_048
 
 
 def cluster(
-    rows: DataFrame, keys: Sequence[str], then_by: Sequence[str] = (), sample_from: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], files: int, then_by: Sequence[str] = (), sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Range-partition and sort the rows by one key, or along a Z-order curve through several.
-
-    Adaptive execution merges small ranges, which also compacts small files.
+    """Cut the rows into ``files`` equally full, sorted ranges of one key, or of a Z-order curve through several.
 
     Args:
         then_by: orders the rows of one key, so that a hot key fills several neighbouring files.
@@ -31,7 +29,7 @@ def cluster(
         placed = rows.withColumns(cells).withColumn("_curve", interleave_bits(list(cells)))
         order.insert(0, "_curve")
     # The input partition comes last, to part exact copies of one row.
-    ranged = placed.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    ranged = placed.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *order, "_origin")
     return ranged.sortWithinPartitions(*order).select(*rows.columns)
 
 

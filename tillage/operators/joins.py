@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillage.operators.frames import union_all
 from tillage.operators.scratch import materialize, materialize_if_large
-from tillage.operators.sizing import HotKeys, is_small
+from tillage.operators.sizing import HotKeys, is_small, is_stored
 
 _SALT = "_salt"
 _KEEPS_LEFT_ONLY = ("left_semi", "left_anti")
@@ -44,7 +44,7 @@ def lookup_join(
     ways = (hot_keys or HotKeys(rows)).ways(*keys)
     if ways is None:
         return equi_join(rows, lookup, keys, how, null_safe, condition)
-    salted = rows.withColumn(_SALT, F.when(ways > 1, F.pmod(_repeatable_hash(rows), ways)).otherwise(0))
+    salted = rows.withColumn(_SALT, F.when(ways > 1, F.pmod(_repeatable_number(rows), ways)).otherwise(0))
     replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return equi_join(salted, replicated, [*keys, _SALT], how, null_safe, condition).drop(_SALT)
 
@@ -87,11 +87,13 @@ def equi_join(
     return joined if how in _KEEPS_LEFT_ONLY else joined.drop(*aliases.values())
 
 
-def _repeatable_hash(rows: DataFrame) -> Column:
-    """A row hash that a retried task reproduces, so that no row is lost or doubled in a shuffle.
+def _repeatable_number(rows: DataFrame) -> Column:
+    """A number per row that a retried task reproduces, so that no row is lost or doubled in a shuffle.
 
-    Floating-point sums can differ between attempts and are left out. The input partition is
-    mixed in to spread exact copies of one row.
+    Rows that come straight from files always come in the same order. Any others are hashed, leaving
+    out floating-point sums, which can differ between attempts.
     """
+    if is_stored(rows, or_filtered=True):
+        return F.hash(F.monotonically_increasing_id())
     stable = [name for name, data_type in rows.dtypes if "double" not in data_type]
     return F.hash(F.spark_partition_id(), *stable)

@@ -16,23 +16,37 @@ from tillage.settings import Settings
 PIECES_PER_PARTITION = 4
 SAMPLES_PER_PIECE = 20
 
+# A table below its target file size is still written as this many files, unless they would be tiny.
+PARALLEL_FILES = 16
+MIN_FILE_BYTES = 2**19
+
 _LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate: the file size for a stored table, and a generous guess for a derived one."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether ``rows`` is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def is_stored(rows: DataFrame) -> bool:
-    """Whether ``rows`` is just some columns of a table on disk."""
+def is_stored(rows: DataFrame, or_filtered: bool = False) -> bool:
+    """Whether ``rows`` is just columns of a table on disk or, with ``or_filtered``, of some of its rows."""
     plan = rows._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() == "Project":
+    while plan.nodeName() in (("Project", "Filter") if or_filtered else ("Project",)):
         plan = plan.child()
     return plan.nodeName() == "LogicalRelation"
 
 
+def files_for(stored: DataFrame) -> int:
+    """Into how many files to write a table of about the size of ``stored``."""
+    size, target = estimated_bytes(stored), Settings.of(stored.sparkSession).target_file_bytes
+    return max(1, math.ceil(size / target), min(PARALLEL_FILES, size // MIN_FILE_BYTES))
+
+
 @dataclass(frozen=True)
 class PieceSample:
     """A sample in which ``stride`` rows stand for one *piece*: a fraction of a task's fair share.

@@ -132,7 +132,7 @@ def _nearest_known(value: Column, at_edge: Callable, backward: bool) -> Measure:
 
 
 def along_timeline(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], by_key_range: bool = False, **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], key_ranges: int | None = None, **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, computed per ``keys`` in ascending ``order``, nulls first.
 
@@ -140,13 +140,13 @@ def along_timeline(
     measures go. A large ``rows`` is scanned more than once, so materialize it if it is costly.
 
     Args:
-        by_key_range: whether to shuffle by ranges of the key and not by its hash. The result is
+        key_ranges: shuffle into this many ranges of the key, and not by its hash. The result is
             then clustered by key, ready to be written without a second shuffle.
     """
     pieces = None if is_small(rows) else _cut_into_pieces(rows, keys, order)
     if pieces is None:
         frames = _Frames(keys, order)
-        spread = rows.repartitionByRange(*keys) if by_key_range else rows
+        spread = rows.repartitionByRange(key_ranges, *keys) if key_ranges else rows
         uncut = {name: measure.finish(measure.local(frames), F.lit(None)) for name, measure in measures.items()}
         return spread.withColumns(uncut)
 
@@ -163,7 +163,7 @@ def along_timeline(
     # At most two rows per cut point, whose number follows the shuffle partitions and not the data.
     carried = pieces.where(_IS_CUT).groupBy(*piece_keys).agg(*summaries)
     carried = F.broadcast(carried.select(*piece_keys, *carries))
-    spread = pieces.repartitionByRange(*piece_keys) if by_key_range else pieces
+    spread = pieces.repartitionByRange(key_ranges, *piece_keys) if key_ranges else pieces
     joined = equi_join(spread.withColumns(local_values), carried, piece_keys, null_safe=True)
     return joined.select(*rows.columns, *results)
 

@@ -17,6 +17,7 @@ from tillage.operators.clustering import cluster
 from tillage.operators.frames import labelled, named, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.parallel import concurrently
+from tillage.operators.sizing import files_for
 from tillage.plans import bronze
 from tillage.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
 from tillage.sources.folder import SourceFolder
@@ -139,14 +140,14 @@ def running_terms() -> dict[str, Column]:
     return {name: F.least(flow(F.col("quantity_change")), F.lit(_BEYOND_32_BITS)) for name, flow in flows.items()}
 
 
-def walk_ledger(ledger: DataFrame, timeline_keys: Sequence[str] = (ACCOUNT,), clustered: bool = False) -> DataFrame:
+def walk_ledger(ledger: DataFrame, timeline_keys: Sequence[str] = (ACCOUNT,), files: int | None = None) -> DataFrame:
     """Number each timeline's movements, and add their neighbours and exact running totals."""
     balance = whole_units(F.col("balance_after"))
     return timelines.along_timeline(
         ledger,
         timeline_keys,
         LEDGER_ORDER,
-        by_key_range=clustered,
+        key_ranges=files,
         movement_number=timelines.position(),
         prev_balance=timelines.previous(balance),
         next_balance=timelines.following(balance),
@@ -170,38 +171,42 @@ def finish_ledger(walked: DataFrame) -> DataFrame:
     ).drop("prev_date")
 
 
-def enrich_ledger(ledger: DataFrame, timeline_keys: Sequence[str] = (ACCOUNT,), clustered: bool = False) -> DataFrame:
+def enrich_ledger(ledger: DataFrame, timeline_keys: Sequence[str] = (ACCOUNT,), files: int | None = None) -> DataFrame:
     """Give each movement its direction, neighbouring balances, gap in days and running totals.
 
     Amounts are summed exactly and truncated last, so 10.6 and 5.6 make 16.
 
     Args:
         timeline_keys: what a timeline belongs to. By default it spans all products of a retailer.
-        clustered: whether the result is to come out in ranges of the timeline keys.
+        files: if given, the result comes out clustered in this many ranges of the timeline keys.
     """
-    return finish_ledger(walk_ledger(ledger, timeline_keys, clustered))
+    return finish_ledger(walk_ledger(ledger, timeline_keys, files))
 
 
-def cluster_table(spec: TableSpec, rows: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def cluster_table(spec: TableSpec, rows: DataFrame, files: int, sample_from: DataFrame | None = None) -> DataFrame:
+    """Arrange a silver table's rows by its lookup keys, and within a key by time."""
     then_by = [name for name in ("created_at", "id") if name in rows.columns]
-    return cluster(rows, CLUSTER_KEYS[spec], then_by, sample_from)
+    return cluster(rows, CLUSTER_KEYS[spec], files, then_by, sample_from)
 
 
 def build_entries(lake: Lake) -> int:
     """Replace ``entries_enriched`` from stored bronze, clustered on the way out."""
-    retailers = lake.read(bronze.RETAILERS)
-    enriched = enrich_entries(lake.read(bronze.ENTRIES), retailers)
-    return lake.table(ENTRIES).replace(cluster_table(ENTRIES, enriched, listings(retailers, ["state"])))
+    entries, retailers = lake.read(bronze.ENTRIES), lake.read(bronze.RETAILERS)
+    enriched, places = enrich_entries(entries, retailers), listings(retailers, ["state"])
+    return lake.table(ENTRIES).replace(cluster_table(ENTRIES, enriched, files_for(entries), sample_from=places))
 
 
 def build_farmers(lake: Lake) -> int:
     """Replace ``farmer_profiles`` from the stored ``entries_enriched``, clustered on the way out."""
-    return lake.table(FARMERS).replace(cluster_table(FARMERS, profile_farmers(lake.read(ENTRIES))))
+    entries = lake.read(ENTRIES)
+    files = files_for(entries.select(MOBILE, "farmer_name"))
+    return lake.table(FARMERS).replace(cluster_table(FARMERS, profile_farmers(entries), files))
 
 
 def build_ledger(lake: Lake) -> int:
     """Replace ``ledger_enriched`` from stored bronze. One shuffle serves the window and the clustering."""
-    return lake.table(LEDGER).replace(enrich_ledger(lake.read(bronze.LEDGER), clustered=True))
+    ledger = lake.read(bronze.LEDGER)
+    return lake.table(LEDGER).replace(enrich_ledger(ledger, files=files_for(ledger)))
 
 
 def build_if_missing(source: SourceFolder, lake: Lake, spec: TableSpec) -> None:
@@ -213,7 +218,8 @@ def compact(lake: Lake, spec: TableSpec) -> None:
     """Merge a stored silver table's small files and cluster them. A stop loses no row."""
     table = lake.table(spec)
     table.recover()
-    table.rewrite(table.read(), layout=partial(cluster_table, spec))
+    stored = table.read()
+    table.rewrite(stored, layout=partial(cluster_table, spec, files=files_for(stored)))
 
 
 @job

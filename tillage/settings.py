@@ -25,6 +25,7 @@ class Settings:
         zone_overrides: zone to report for a state, matched on the exact state name.
         source_label: the value of the ``_source`` column in bronze.
         min_piece_rows: a key with fewer rows than this is never split across tasks.
+        target_file_bytes: about how large the files of a clustered table get.
         stream_batch_bytes: the most input that a stream takes into one micro-batch.
         key_buckets: partitions of the live tables that have no date to partition by. It must not
             change once such a table exists.
@@ -35,6 +36,7 @@ class Settings:
     zone_overrides: Mapping[str, str] = field(default_factory=ZONE_OVERRIDES.copy)
     source_label: str = "postgres"
     min_piece_rows: int = 10_000
+    target_file_bytes: int = 256 * 2**20
     stream_batch_bytes: int = 256 * 2**30
     key_buckets: int = 8
 
