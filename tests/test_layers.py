@@ -158,7 +158,8 @@ def test_a_refresh_after_a_stop_replaces_every_table(spark_at_scale, campaign_di
 
 
 def test_silver_and_gold_are_built_from_stored_bronze_alone(spark, campaign_dir, built, tmp_path):
-    assert_as_defined(silver_gold_build(spark, str(tmp_path / "no_source"), built), "silver_gold_build", campaign_dir)
+    for job in (silver_gold_build, silver.silver_farmer_profiles, gold.gold_fact_entries):
+        assert_as_defined(job(spark, str(tmp_path / "no_source"), built), job.__name__, campaign_dir)
 
 
 def test_publishing_replaces_an_older_table_of_that_name(spark, campaign_dir, built):
@@ -187,7 +188,7 @@ def test_compaction_merges_files_and_lets_every_key_skip_most_of_them(spark, med
     session.conf.set("spark.tillage.target_file_bytes", "40000")
     lake = Lake(session, str(tmp_path))
     for spec in silver.TABLES:
-        silver.build_if_missing(SourceFolder(session, medium_dir), lake, spec)
+        silver.build_if_missing(spec, bronze.BronzeView.of(session, medium_dir, lake))
         lake.table(spec).rewrite(lake.read(spec), layout=lambda rows: rows.repartition(60))
     assert all(row.max_overlap == row.files == 60 for row in silver_layout_audit(session, medium_dir, lake).collect())
 

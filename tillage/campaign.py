@@ -49,6 +49,7 @@ def valid_tickets(entries: DataFrame) -> DataFrame:
 
 
 def read_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The valid entries of a source folder."""
     return valid_tickets(SourceFolder(spark, source_dir).entries)
 
 
@@ -114,6 +115,7 @@ def times_listed(sums: DataFrame) -> DataFrame:
 
 
 def is_sale() -> Column:
+    """Whether a ledger row books a sale."""
     return equals_ignoring_case("ledger_type", "SALE")
 
 

@@ -11,8 +11,13 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 
+def utc_day_number(instant: Column | str) -> Column:
+    """Days since 1 January 1970, so that neighbouring days differ by one."""
+    return F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int")
+
+
 def utc_date(instant: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(utc_day_number(instant))
 
 
 def utc_hour(instant: Column | str) -> Column:

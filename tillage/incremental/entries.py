@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.campaign import valid_tickets
 from tillage.incremental.feeds import by_month, pending_changes, tracked
 from tillage.jobs import job
 from tillage.operators.frames import named, not_null, scalar, sum_or_zero, union_all
@@ -90,13 +89,8 @@ def fact_incremental_refresh(spark: SparkSession, source_dir: str, lake: Lake |
     Tables that the lake lacks are first built from the sources, as they were before the changes.
     """
     source, lake = SourceFolder(spark, source_dir), lake or Lake.scratch(spark)
-
-    def first_facts() -> DataFrame:
-        entries, retailers = lake.read(bronze.ENTRIES), lake.read(bronze.RETAILERS)
-        return gold.fact_entries(silver.enrich_entries(entries, retailers), valid_tickets(entries))
-
     bronze.land_missing(source, lake, bronze.ENTRIES, bronze.RETAILERS)
-    lake.table(by_month(gold.FACT)).create_if_missing(first_facts)
+    lake.table(by_month(gold.FACT)).create_if_missing(lambda: gold.derive(gold.FACT, bronze.BronzeView(source, lake)))
     merge_entries(lake, source.read("entry_changes"))
     catch_up_fact(lake)
     return lake.read(gold.FACT).select(

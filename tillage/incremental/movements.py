@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, stored_positions
 from tillage.functions.amounts import add_exactly
-from tillage.functions.times import utc_date
+from tillage.functions.times import utc_day_number
 from tillage.incremental.feeds import by_month, merge_greatest, pending_changes, tracked
 from tillage.jobs import job
 from tillage.operators.frames import named, not_null, sum_or_zero, summed, union_all
@@ -121,7 +121,7 @@ def _plan_days(ledger: DataFrame, disturbances: DataFrame) -> DataFrame:
 
 
 def _day() -> Column:
-    return F.coalesce(F.unix_date(utc_date("created_at")), F.lit(_UNDATED_DAY))
+    return F.coalesce(utc_day_number("created_at"), F.lit(_UNDATED_DAY))
 
 
 def opening_balances(inventory: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ FEATURES = ("entries", "farmers", "active_days", "mean_quantity")
 
 
 def trading_behaviour(tickets: DataFrame) -> DataFrame:
+    """The ``FEATURES`` of each account with a valid entry."""
     return (
         not_null(tickets, ACCOUNT)
         .groupBy(ACCOUNT)

@@ -57,8 +57,8 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize_counted(rows: DataFrame, spark: SparkSession | None = None) -> tuple[DataFrame, int]:
-    """Compute ``rows`` once, cut its lineage and count it.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut its lineage.
 
     The copy lasts until the enclosing ``scratch_scope`` or else the application ends.
 
@@ -67,18 +67,19 @@ def materialize_counted(rows: DataFrame, spark: SparkSession | None = None) -> t
     """
     spark = spark or rows.sparkSession
     folder = SharedPath(spark, fresh_folder(spark, "step"))
+    rows.write.parquet(str(folder))
     scope = _scoped_tables.get()
-    observed, observation = counting(rows)
-    observed.write.parquet(str(folder))
     if scope is None:
         folder.remove_on_exit()
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(str(folder)), observation.get["rows"]
+    return spark.read.schema(rows.schema).parquet(str(folder))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    return materialize_counted(rows)[0]
+def materialize_counted(rows: DataFrame, spark: SparkSession | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, counting the rows as they are written."""
+    observed, observation = counting(rows)
+    return materialize(observed, spark), observation.get["rows"]
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:

@@ -146,9 +146,8 @@ def along_timeline(
     pieces = None if is_small(rows) else _cut_into_pieces(rows, keys, order)
     if pieces is None:
         frames = _Frames(keys, order)
-        spread = rows.repartitionByRange(key_ranges, *keys) if key_ranges else rows
         uncut = {name: measure.finish(measure.local(frames), F.lit(None)) for name, measure in measures.items()}
-        return spread.withColumns(uncut)
+        return _shuffled(rows, keys, key_ranges).withColumns(uncut)
 
     piece_keys = [*keys, _PIECE]
     within, across = _Frames(piece_keys, order), _Frames(keys, [_PIECE])
@@ -163,11 +162,18 @@ def along_timeline(
     # At most two rows per cut point, whose number follows the shuffle partitions and not the data.
     carried = pieces.where(_IS_CUT).groupBy(*piece_keys).agg(*summaries)
     carried = F.broadcast(carried.select(*piece_keys, *carries))
-    spread = pieces.repartitionByRange(key_ranges, *piece_keys) if key_ranges else pieces
+    spread = _shuffled(pieces, piece_keys, key_ranges)
     joined = equi_join(spread.withColumns(local_values), carried, piece_keys, null_safe=True)
     return joined.select(*rows.columns, *results)
 
 
+def _shuffled(rows: DataFrame, keys: Sequence[str], key_ranges: int | None) -> DataFrame:
+    """The window's shuffle, made explicit so that the measures' inputs are computed after it and not sent along."""
+    if not keys:
+        return rows
+    return rows.repartitionByRange(key_ranges, *keys) if key_ranges else rows.repartition(*keys)
+
+
 def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Number the pieces of long timelines, leaving null for the others. None if none is long."""
     keyed = rows.withColumn(_KEY_HASH, F.xxhash64(F.lit(0), *keys))

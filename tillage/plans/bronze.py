@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,25 @@ def with_metadata(rows: DataFrame, source_label: str | None = None) -> DataFrame
     )
 
 
+@dataclass(frozen=True)
+class BronzeView:
+    """The bronze tables: the lake's where it has them, else the rows that landing would give.
+
+    It lets a single derived table be built without landing anything first.
+    """
+
+    source: Source
+    lake: Lake
+
+    @classmethod
+    def of(cls, spark: SparkSession, source_dir: str, lake: Lake | None) -> BronzeView:
+        return cls(SourceFolder(spark, source_dir), lake or Lake.scratch(spark))
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        table = self.lake.table(spec)
+        return table.read() if table.exists() else with_metadata(self.source.read(spec.name))
+
+
 def land(source: Source, lake: Lake, *specs: TableSpec) -> dict[TableSpec, int]:
     """Replace the given bronze tables, all four by default, and return their row counts.
 

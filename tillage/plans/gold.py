@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.campaign import ACCOUNT, MOBILE, fact_rows, read_tickets, valid_tickets
+from tillage.campaign import ACCOUNT, MOBILE, fact_rows, valid_tickets
 from tillage.functions.times import month_label, utc_date, utc_hour, utc_month
 from tillage.jobs import job
 from tillage.operators.calendars import calendar_between
@@ -16,9 +16,9 @@ from tillage.operators.joins import many_to_many_join
 from tillage.operators.parallel import concurrently
 from tillage.operators.ranking import with_ranks
 from tillage.operators.scratch import materialize_if_large
-from tillage.plans import silver
+from tillage.plans import bronze, silver
+from tillage.plans.bronze import BronzeView
 from tillage.schemas import DATE, DOUBLE, FLAG, INT, LONG, TEXT, columns
-from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
 from tillage.sources.tables import TableSpec
 
@@ -120,6 +120,7 @@ def as_facts(located: DataFrame) -> DataFrame:
 
 
 def campaign_day(first_date: Column) -> Column:
+    """The number of a row's ``entry_date``, where ``first_date`` is day 1."""
     return F.datediff("entry_date", first_date) + 1
 
 
@@ -184,50 +185,54 @@ def retailer_leaderboard(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     return with_ranks(rows, "total_entries", rank_in_zone=["zone"], rank_in_state=["state"], rank_overall=[])
 
 
-def from_source(spec: TableSpec, source: SourceFolder) -> DataFrame:
-    """A gold table's rows straight from the sources, for jobs that run without stored silver."""
-    tickets, retailers = valid_tickets(source.entries), source.retailers
-    if spec is FACT:
-        return fact_entries(silver.enrich_entries(source.entries, retailers), tickets)
+def derive(spec: TableSpec, raw: BronzeView) -> DataFrame:
+    """A gold table's rows from bronze alone, for jobs that run without stored silver."""
+    if spec is RETAILERS:
+        return retailer_dimension(raw.read(bronze.RETAILERS))
+    entries = raw.read(bronze.ENTRIES)
+    tickets = valid_tickets(entries)
     if spec is DATES:
         return date_dimension(tickets)
-    if spec is RETAILERS:
-        return retailer_dimension(retailers)
+    retailers = raw.read(bronze.RETAILERS)
+    if spec is FACT:
+        return fact_entries(silver.enrich_entries(entries, retailers), tickets)
     facts = fact_rows(tickets.select(ACCOUNT, MOBILE, "entry_date", "units"), retailers, PLACE)
     facts = facts.withColumnsRenamed({ACCOUNT: "retailer_id", "units": "quantity"})
     return retailer_leaderboard(facts, retailer_dimension(retailers))
 
 
-def build_missing(source: SourceFolder, lake: Lake, *specs: TableSpec) -> None:
+def build_missing(raw: BronzeView, *specs: TableSpec) -> None:
     """Build those of the gold tables that the lake lacks."""
 
     def build_one(spec: TableSpec) -> None:
-        lake.table(spec).create_if_missing(partial(from_source, spec, source))
+        raw.lake.table(spec).create_if_missing(partial(derive, spec, raw))
 
-    concurrently(lake.spark, *[partial(build_one, spec) for spec in specs])
+    concurrently(raw.lake.spark, *[partial(build_one, spec) for spec in specs])
 
 
 @job
 def gold_fact_entries(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the entry-grain fact table with time parts, campaign day and geography."""
-    return (lake or Lake.scratch(spark)).store(FACT, from_source(FACT, SourceFolder(spark, source_dir)))
+    return _rebuild(FACT, BronzeView.of(spark, source_dir, lake))
 
 
 @job
 def gold_dim_date(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the gap-free campaign calendar."""
-    return (lake or Lake.scratch(spark)).store(DATES, date_dimension(read_tickets(spark, source_dir)))
+    return _rebuild(DATES, BronzeView.of(spark, source_dir, lake))
 
 
 @job
 def gold_dim_retailer(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the retailer dimension: every raw retailer row, with the owner's full name."""
-    retailers = SourceFolder(spark, source_dir).retailers
-    return (lake or Lake.scratch(spark)).store(RETAILERS, retailer_dimension(retailers))
+    return _rebuild(RETAILERS, BronzeView.of(spark, source_dir, lake))
 
 
 @job
 def gold_retailer_leaderboard(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store each retailer's totals with its ranks in zone, in state and overall."""
-    rows = from_source(LEADERBOARD, SourceFolder(spark, source_dir))
-    return (lake or Lake.scratch(spark)).store(LEADERBOARD, rows)
+    return _rebuild(LEADERBOARD, BronzeView.of(spark, source_dir, lake))
+
+
+def _rebuild(spec: TableSpec, raw: BronzeView) -> DataFrame:
+    return raw.lake.store(spec, derive(spec, raw))

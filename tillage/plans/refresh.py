@@ -109,12 +109,12 @@ def silver_gold_build(spark: SparkSession, source_dir: str, lake: Lake | None =
 def gold_publish(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the stored gold tables under SQL names, and describe what those names now return.
 
-    A gold table that the lake lacks is first built from the sources.
+    A gold table that the lake lacks is built first.
     """
-    lake = lake or Lake.scratch(spark)
-    gold.build_missing(SourceFolder(spark, source_dir), lake, *gold.TABLES)
-    publish_gold(lake)
-    return describe_tables({spec.name: lake.published(spec.name) for spec in gold.TABLES})
+    raw = bronze.BronzeView.of(spark, source_dir, lake)
+    gold.build_missing(raw, *gold.TABLES)
+    publish_gold(raw.lake)
+    return describe_tables({spec.name: raw.lake.published(spec.name) for spec in gold.TABLES})
 
 
 def _control_figures(lake: Lake, spec: TableSpec, column: str | None) -> DataFrame:

@@ -19,8 +19,8 @@ from tillage.operators.joins import lookup_join
 from tillage.operators.parallel import concurrently
 from tillage.operators.sizing import files_for
 from tillage.plans import bronze
+from tillage.plans.bronze import BronzeView
 from tillage.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
-from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
 from tillage.sources.tables import TableSpec
 
@@ -209,9 +209,18 @@ def build_ledger(lake: Lake) -> int:
     return lake.table(LEDGER).replace(enrich_ledger(ledger, files=files_for(ledger)))
 
 
-def build_if_missing(source: SourceFolder, lake: Lake, spec: TableSpec) -> None:
-    """Build a silver table from the sources, unclustered, unless the lake has it."""
-    lake.table(spec).create_if_missing(partial(_from_source, spec, source))
+def derive(spec: TableSpec, raw: BronzeView) -> DataFrame:
+    """A silver table's rows from bronze alone, unclustered."""
+    if spec is LEDGER:
+        return enrich_ledger(raw.read(bronze.LEDGER))
+    entries, retailers = raw.read(bronze.ENTRIES), raw.read(bronze.RETAILERS)
+    if spec is FARMERS:
+        return profile_farmers(locate_entries(entries, retailers))
+    return enrich_entries(entries, retailers)
+
+
+def build_if_missing(spec: TableSpec, raw: BronzeView) -> None:
+    raw.lake.table(spec).create_if_missing(partial(derive, spec, raw))
 
 
 def compact(lake: Lake, spec: TableSpec) -> None:
@@ -225,45 +234,39 @@ def compact(lake: Lake, spec: TableSpec) -> None:
 @job
 def silver_entries_enriched(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the valid entries with their retailer's geography and their state's totals."""
-    return (lake or Lake.scratch(spark)).store(ENTRIES, _from_source(ENTRIES, SourceFolder(spark, source_dir)))
+    return _rebuild(ENTRIES, BronzeView.of(spark, source_dir, lake))
 
 
 @job
 def silver_farmer_profiles(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store one profile per mobile: totals, first and last entry, and about how many retailers it used."""
-    return (lake or Lake.scratch(spark)).store(FARMERS, _from_source(FARMERS, SourceFolder(spark, source_dir)))
+    return _rebuild(FARMERS, BronzeView.of(spark, source_dir, lake))
 
 
 @job
 def silver_ledger_enriched(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store every stock movement with its direction, neighbouring balances and running totals."""
-    return (lake or Lake.scratch(spark)).store(LEDGER, _from_source(LEDGER, SourceFolder(spark, source_dir)))
+    return _rebuild(LEDGER, BronzeView.of(spark, source_dir, lake))
 
 
 @job
 def silver_cluster_rewrite(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Compact and cluster the silver tables, and show how many files each lookup key now touches.
 
-    A table that the lake lacks is first built from the sources.
+    A table that the lake lacks is built first.
     """
-    source, lake = SourceFolder(spark, source_dir), lake or Lake.scratch(spark)
+    raw = BronzeView.of(spark, source_dir, lake)
 
     def rewrite(spec: TableSpec) -> DataFrame:
-        build_if_missing(source, lake, spec)
-        compact(lake, spec)
-        return _files_per_key(lake, spec)
+        build_if_missing(spec, raw)
+        compact(raw.lake, spec)
+        return _files_per_key(raw.lake, spec)
 
     return union_all(concurrently(spark, *[partial(rewrite, spec) for spec in TABLES]))
 
 
-def _from_source(spec: TableSpec, source: SourceFolder) -> DataFrame:
-    """A silver table's rows straight from the sources, for jobs that run without stored bronze."""
-    if spec is ENTRIES:
-        return enrich_entries(bronze.with_metadata(source.entries), source.retailers)
-    if spec is FARMERS:
-        entries = source.entries.select("id", "farmer_name", MOBILE, ACCOUNT, "quantity", "created_at")
-        return profile_farmers(locate_entries(entries, source.retailers))
-    return enrich_ledger(bronze.with_metadata(source.ledger))
+def _rebuild(spec: TableSpec, raw: BronzeView) -> DataFrame:
+    return raw.lake.store(spec, derive(spec, raw))
 
 
 def _files_per_key(lake: Lake, spec: TableSpec) -> DataFrame:

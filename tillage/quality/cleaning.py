@@ -25,6 +25,7 @@ REJECTED_RETAILERS = TableSpec("quarantine", "retailers", columns(schemas.RETAIL
 
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
+    """The entries without a valid quantity, with the ``reason``."""
     settings, quantity = Settings.of(entries.sparkSession), F.col("quantity")
     reason = F.when(quantity.isNull(), "null_quantity").when(quantity <= settings.min_quantity, "not_positive")
     rejected = entries.where(quantity.isNull() | ~has_valid_quantity(settings))
@@ -32,6 +33,7 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
 
 
 def rejected_retailers(retailers: DataFrame) -> DataFrame:
+    """The retailer rows that give their entries no geography, with the ``reason``."""
     reason = F.when(F.col("state").isNull(), "null_state").when(~is_filled("state"), "blank_state")
     return not_null(retailers.withColumn("reason", reason), "reason")
 

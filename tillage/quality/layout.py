@@ -14,7 +14,7 @@ from tillage.operators.frames import labelled, named, not_null, union_all
 from tillage.operators.parallel import concurrently
 from tillage.operators.scratch import materialize
 from tillage.plans import silver
-from tillage.sources.folder import SourceFolder
+from tillage.plans.bronze import BronzeView
 from tillage.sources.lake import Lake
 
 _LOOKUP = ["table_name", "key_column"]
@@ -59,13 +59,13 @@ def lookup_costs(ranges: DataFrame) -> DataFrame:
 def silver_layout_audit(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Measure the silver tables' file sizes, and how many files a lookup by each key has to open.
 
-    A table that the lake lacks is first built from the sources.
+    A table that the lake lacks is built first.
     """
-    source, lake = SourceFolder(spark, source_dir), lake or Lake.scratch(spark)
-    concurrently(spark, *[partial(silver.build_if_missing, source, lake, spec) for spec in silver.TABLES])
+    raw = BronzeView.of(spark, source_dir, lake)
+    concurrently(spark, *[partial(silver.build_if_missing, spec, raw) for spec in silver.TABLES])
     return lookup_costs(
         union_all(
-            labelled(file_ranges(lake.read(spec), keys), table_name=spec.name)
+            labelled(file_ranges(raw.lake.read(spec), keys), table_name=spec.name)
             for spec, keys in silver.CLUSTER_KEYS.items()
         )
     )

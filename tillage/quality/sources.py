@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillage import schemas
+from tillage.functions.fields import fingerprint
 from tillage.functions.text import is_filled
 from tillage.functions.times import utc_date
 from tillage.jobs import job
@@ -61,7 +62,7 @@ def _as_text(field: StructField) -> Column:
 
 def repeated_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Values of each key column that occur more than once. One ``distinct_rows`` means plain repeats."""
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    variants = rows.groupBy(*keys, *fingerprint(rows.columns)).agg(F.count("*").alias("copies"))
     values = not_null(variants.unpivot("copies", keys, "column_name", "key_value"), "key_value")
     counts = named(row_count=F.sum("copies"), distinct_rows=F.count("*"))
     return values.groupBy("column_name", "key_value").agg(*counts).where(F.col("row_count") > 1)

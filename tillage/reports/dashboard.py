@@ -49,12 +49,14 @@ def headline_figures(totals: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 def compare_zones(totals: DataFrame) -> DataFrame:
+    """Each zone's value, its active retailers and its share of all zones. Null is one zone."""
     zones = totals.groupBy("zone").agg(*summed(*KPIS), F.count_distinct(ACCOUNT).alias("active_retailers"))
     share = _share_of("kpi_value", "kpi")
     return by_kpi(zones).select("kpi", "zone", "kpi_value", "active_retailers", share.alias("share"))
 
 
 def compare_states(totals: DataFrame) -> DataFrame:
+    """Each state's value, share and rank within its zone. A state listed in two zones appears in both."""
     states = by_kpi(totals.groupBy("zone", "state").agg(*summed(*KPIS)))
     rank = F.rank().over(Window.partitionBy("kpi", "zone").orderBy(F.desc("kpi_value")))
     standing = named(share_of_zone=_share_of("kpi_value", "kpi", "zone"), rank_in_zone=rank)
@@ -76,6 +78,7 @@ def geographic_subtotals(totals: DataFrame) -> DataFrame:
 
 
 def monthly_trend(totals: DataFrame) -> DataFrame:
+    """Each month against the one before, without gaps. The percentage is null after an empty month."""
     months = not_null(totals, "entry_date").groupBy(month_number("entry_date").alias("month")).agg(*summed(*KPIS))
     values = by_kpi(fill_periods(months, "month").fillna(0, KPIS))
     prior = F.lag("kpi_value").over(Window.partitionBy("kpi").orderBy("month"))
@@ -89,6 +92,7 @@ def monthly_trend(totals: DataFrame) -> DataFrame:
 
 
 def daily_trend(totals: DataFrame) -> DataFrame:
+    """Both measures and their running totals for every day from the first entry to the last."""
     days = not_null(totals, "entry_date").groupBy("entry_date").agg(*summed(*KPIS))
     calendar = Window.orderBy("entry_date")
     to_date = [F.sum(kpi).over(calendar).alias(f"{kpi}_to_date") for kpi in KPIS]

@@ -62,6 +62,7 @@ def rolling_farmers(tickets: DataFrame) -> DataFrame:
 
 
 def quantity_quantiles(tickets: DataFrame) -> DataFrame:
+    """Each product's exact extremes and estimated quantiles of the untruncated quantity."""
     quantities = tickets.select("product_id", F.col("quantity").cast("double"))
     estimates = F.percentile_approx("quantity", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return quantities.groupBy("product_id").agg(

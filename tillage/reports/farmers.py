@@ -72,6 +72,7 @@ def participation(tickets: DataFrame) -> DataFrame:
 
 
 def cohort_retention(tickets: DataFrame) -> DataFrame:
+    """The share of each month's new farmers that is active in each later month, through the last."""
     activity = _cohort_activity(tickets.where(has_farmer()))
     last_month = F.max("month").over(Window.partitionBy())
     filled = fill_periods(activity, "month", ["cohort"], through=last_month)

@@ -61,12 +61,12 @@ def dashboard_reports(lake: Lake) -> dict[str, DataFrame]:
 def dashboard_refresh(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Compute all dashboard reports from the stored lake, publish them under SQL names and count their rows.
 
-    A table that the lake lacks is first built from the sources.
+    A table that the lake lacks is built first.
     """
     source, lake = SourceFolder(spark, source_dir), lake or Lake.scratch(spark)
     concurrently(
         spark,
-        partial(gold.build_missing, source, lake, gold.FACT, gold.RETAILERS, gold.LEADERBOARD),
+        partial(gold.build_missing, bronze.BronzeView(source, lake), gold.FACT, gold.RETAILERS, gold.LEADERBOARD),
         partial(bronze.land_missing, source, lake, bronze.LEDGER, bronze.INVENTORY),
     )
     reports = dashboard_reports(lake)

@@ -19,6 +19,8 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class SourceFolder:
+    """The source tables, change feeds and CSV records under one path on any file system that Spark reads."""
+
     spark: SparkSession
     path: str
 

@@ -51,11 +51,14 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class StoredTable:
+    """The folder of one table. Every write checks the rows against the declared schema."""
+
     spark: SparkSession
     path: str
     spec: TableSpec
 
     def exists(self) -> bool:
+        """Whether a write of the whole table has finished."""
         return SharedPath(self.spark, f"{self.path}/{_COMPLETE}").exists()
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
@@ -75,6 +78,7 @@ class StoredTable:
         return row_count
 
     def create_if_missing(self, build: Callable[[], DataFrame]) -> None:
+        """Finish any stopped update, and call ``build`` for the rows only if there is no complete table."""
         self.recover()
         if not self.exists():
             self.replace(build())
@@ -87,7 +91,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. After a stop some of them may be stored, so the caller must be able to tell which."""
-        writer = self._writer(self._in_sized_files(self._conform(rows)))
+        writer = self._writer(self._conform(rows))
         writer.mode("append" if self.exists() else "overwrite").save(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -124,7 +128,7 @@ class StoredTable:
         """
         self.recover()
         if not self.exists():
-            self.replace(self._in_sized_files(rows))
+            self.replace(rows)
             return
         dropped = rows.select(*keys)
         if outdated is not None:

@@ -18,22 +18,18 @@ from tillage.jobs import job
 from tillage.operators.frames import named, not_null, union_all
 from tillage.operators.joins import lookup_join, many_to_many_join
 from tillage.operators.scratch import materialize
-from tillage.schemas import FLAG, INT, LONG, NUMBER, TEXT, TIME, columns
+from tillage.schemas import FLAG, NUMBER, TEXT, TIME, columns
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
 from tillage.sources.tables import StoredTable, TableSpec
-from tillage.streaming.sinks import maintain, stamped
+from tillage.streaming.logs import DayLog, days_of, widened
+from tillage.streaming.sinks import maintain
 
 # How long before or after its ticket a sale may be booked.
 TOLERANCE_MICROS = 10 * MICROS_PER_MINUTE
 
-# Rows of both streams; those of the ledger have no entry_id. A repeated batch overwrites its partition.
-ARRIVALS = TableSpec(
-    "live",
-    "sale_match_arrivals",
-    columns(entry_id=TEXT, inventory_ledger_id=TEXT, at=TIME, day=INT, quantity_change=NUMBER, batch_id=LONG),
-    partition_by="batch_id",
-)
+# Rows of both streams; those of the ledger have no entry_id.
+ARRIVALS = columns(entry_id=TEXT, inventory_ledger_id=TEXT, at=TIME, quantity_change=NUMBER)
 
 MATCHES = TableSpec(
     "live",
@@ -70,25 +66,19 @@ def match_arrivals(entries: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
-def revise_matches(log: StoredTable, table: StoredTable, arrivals: DataFrame, batch_id: int) -> None:
+def revise_matches(log: DayLog, table: StoredTable, arrivals: DataFrame, batch_id: int) -> None:
     """Log a batch, and match again every logged entry whose verdict the batch can change."""
-    # Sorting by day lets later batches skip most of the log by its row group statistics.
-    log.replace_partitions(stamped(arrivals, batch_id).sortWithinPartitions("batch_id", "day"))
-    is_entry, keys = F.col("entry_id").isNotNull(), ["year_month", _MOVEMENT, "entry_at"]
+    days, is_entry = days_of(arrivals), F.col("entry_id").isNotNull()
+    log.add(arrivals, days, batch_id)
     if not table.exists():
-        table.upsert(match_arrivals(arrivals.where(is_entry), arrivals.where(~is_entry)), keys)
+        table.replace(match_arrivals(arrivals.where(is_entry), arrivals.where(~is_entry)))
         return
-    days = {row.day for row in arrivals.select("day").distinct().collect()}
-    entry_days = _with_neighbours(days)
-    nearby = log.read().where(F.col("day").isin(_with_neighbours(entry_days)))
-    mentioned = arrivals.select(_MOVEMENT).distinct()
+    # A movement concerns entries up to a day away, and those need all movements up to a day from them.
+    nearby, mentioned = log.read(widened(days, before=2, after=2)), arrivals.select(_MOVEMENT).distinct()
     related = materialize(lookup_join(nearby, mentioned, [_MOVEMENT], "left_semi", null_safe=True))
-    entries = related.where(is_entry & F.col("day").isin(entry_days))
-    table.upsert(materialize(match_arrivals(entries, related.where(~is_entry))), keys)
-
-
-def _with_neighbours(days: set[int]) -> set[int]:
-    return {day + step for day in days for step in (-1, 0, 1)}
+    entries = related.where(is_entry & F.col("day").isin(widened(days, before=1, after=1)))
+    revised = materialize(match_arrivals(entries, related.where(~is_entry)))
+    table.upsert(revised, ["year_month", _MOVEMENT, "entry_at"])
 
 
 @job
@@ -97,8 +87,8 @@ def stream_entry_sale_match(
 ) -> DataFrame:
     """Match streaming entries to the movements they name, and report those not booked within ten minutes."""
     source, lake = SourceFolder(spark, source_dir), lake or Lake.scratch(spark)
-    times = named(at=F.col("created_at"), day=F.unix_date(utc_date("created_at")))
+    times = named(at=F.col("created_at"), day=utc_date("created_at"))
     entries = valid_tickets(source.stream("draw_entries")).select(F.col("id").alias("entry_id"), _MOVEMENT, *times)
     movements = source.stream("retailer_ledger").select(F.col("id").alias(_MOVEMENT), "quantity_change", *times)
-    handle = partial(revise_matches, lake.table(ARRIVALS))
+    handle = partial(revise_matches, DayLog.of(lake, "sale_match_arrivals", ARRIVALS))
     return maintain(lake, MATCHES, not_null(union_all([entries, movements]), "at"), handle, every).drop("year_month")

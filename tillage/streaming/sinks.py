@@ -71,6 +71,7 @@ def already_holds(table: StoredTable, batch_id: int) -> bool:
 
 
 def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Mark rows with the batch that wrote them."""
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 

@@ -1,4 +1,4 @@
-"""Streams that keep totals current: per place and day, per retailer, per hour and per stock position.
+"""Streams that keep totals current: per place and day, per retailer and per stock position.
 
 All of them aggregate before they shuffle, so a hot key arrives as one row per task.
 """
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, MOBILE, fact_totals, valid_tickets
-from tillage.functions.times import utc_month
 from tillage.jobs import job
 from tillage.operators.frames import named, not_null, summed, union_all
 from tillage.operators.joins import lookup_join
@@ -47,13 +46,6 @@ RETAILER_TOTALS = TableSpec(
     partition_by="bucket",
 )
 
-BURSTS = TableSpec(
-    "live",
-    "retailer_bursts",
-    columns(retailer_account_id=TEXT, window_start=TIME, window_end=TIME, entries=LONG, quantity=LONG, year_month=TEXT),
-    partition_by="year_month",
-)
-
 POSITIONS = TableSpec(
     "live",
     "stock_positions",
@@ -129,16 +121,6 @@ def update_retailer_totals(table: StoredTable, updates: DataFrame, batch_id: int
     table.upsert(materialize(stamped(totals, batch_id)), ["bucket", "retailer_id"])
 
 
-def busy_hours(tickets: DataFrame, min_entries: int = 10) -> DataFrame:
-    """The hours, starting at every quarter hour, in which a retailer issued ``min_entries`` tickets."""
-    hours = not_null(tickets, ACCOUNT).groupBy(ACCOUNT, F.window("created_at", "1 hour", "15 minutes"))
-    busy = hours.agg(*named(entries=F.count("*"), quantity=F.sum("units"))).where(F.col("entries") >= min_entries)
-    start, end = F.col("window.start"), F.col("window.end")
-    return busy.select(
-        ACCOUNT, "entries", "quantity", *named(window_start=start, window_end=end, year_month=utc_month(start))
-    )
-
-
 def current_positions(ledger: DataFrame) -> DataFrame:
     """Each position's flows and its newest balance, judged by event time and not by arrival."""
     newest = F.max(F.when(F.col("balance_after").isNotNull(), F.struct("created_at", "id", "balance_after")))
@@ -179,16 +161,6 @@ def stream_leaderboard(
     return with_ranks(totals.drop("batch_id", "bucket"), "total_entries", rank_overall=[])
 
 
-@job
-def stream_retailer_bursts(
-    spark: SparkSession, source_dir: str, lake: Lake | None = None, every: str | None = None
-) -> DataFrame:
-    """Keep an alert for every sliding hour in which a retailer issues ten or more tickets."""
-    alerts = busy_hours(valid_tickets(SourceFolder(spark, source_dir).stream("draw_entries")))
-    handle = upserting("year_month", ACCOUNT, "window_start")
-    return maintain(lake or Lake.scratch(spark), BURSTS, alerts, handle, every).drop("year_month")
-
-
 @job
 def stream_stock_positions(
     spark: SparkSession, source_dir: str, lake: Lake | None = None, every: str | None = None

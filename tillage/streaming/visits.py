@@ -67,7 +67,7 @@ def add_to_visits(table: StoredTable, spans: DataFrame, batch_id: int) -> None:
 
     keys = ["end_month", *_VISITOR, "visit_start"]
     if not table.exists():
-        table.upsert(as_stored(spans), keys)
+        table.replace(as_stored(spans))
     elif not already_holds(table, batch_id):
         since = shifted(F.min("visit_start"), -GAP_MICROS)
         recent = table.read().where(F.col("end_month") >= spans.agg(utc_month(since)).first()[0])
