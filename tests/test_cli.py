@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_as_defined, values
@@ -20,6 +22,11 @@ def test_list_describes_every_job(capsys):
     assert [name for name, _ in lines] == list(all_jobs())
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"- `{name}`: " not in readme] == []
+
+
 def test_run_writes_the_result(spark, small_dir, tmp_path):
     cli.main(["run", "kpi_summary", "--source", small_dir, "--output", str(tmp_path / "result")])
     assert_as_defined(spark.read.parquet(str(tmp_path / "result")), "kpi_summary", small_dir)

@@ -204,8 +204,12 @@ def test_lookup_costs_count_the_ranges_that_cover_each_end(spark):
     assert values(lookup_costs(ranges)) == [("t", "k", 3, 30.0, (1 + 2 + 3 + 1) / 4, 3)]
 
 
-def test_estimated_retailers_per_farmer_are_close(spark, large_dir):
+def test_retailers_per_farmer_are_estimated_closely_or_counted_on_request(spark, large_dir):
     exact = dict(ask("SELECT farmer_mobile, count(DISTINCT retailer_account_id) FROM tickets GROUP BY 1", large_dir))
     profiles = values(silver.silver_farmer_profiles(spark, large_dir), "farmer_mobile", "unique_retailers")
     close = [abs(estimate - exact[mobile]) <= max(2, 0.15 * exact[mobile]) for mobile, estimate in profiles]
     assert sum(close) >= 0.99 * len(exact)
+
+    source = SourceFolder(spark, large_dir)
+    counted = silver.profile_farmers(silver.locate_entries(source.entries, source.retailers), exact_retailers=True)
+    assert dict(values(counted, "farmer_mobile", "unique_retailers")) == exact

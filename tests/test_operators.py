@@ -178,7 +178,7 @@ def test_as_of_join_equals_a_search_per_event(any_spark, else_earliest):
     assert_same_rows(found, any_spark.createDataFrame(expected, found.schema))
 
 
-@pytest.mark.parametrize(("min_shared", "min_jaccard"), [(1, 0.0), (2, 0.0), (2, 0.4)])
+@pytest.mark.parametrize(("min_shared", "min_jaccard"), [(1, 0.0), (2, 0.0), (1, 0.25), (2, 0.4)])
 def test_overlapping_sets_finds_every_pair_despite_hubs(spark, min_shared, min_jaccard):
     dice = random.Random(3)
     sets = {
@@ -194,6 +194,14 @@ def test_overlapping_sets_finds_every_pair_despite_hubs(spark, min_shared, min_j
     assert values(overlapping_sets(members, "name", "item", min_shared, min_jaccard)) == expected
 
 
+def test_hubs_do_not_pair_sets_that_are_too_large_to_qualify_on_them(spark):
+    # Pairing all 100,000 sets through their two hubs would take five billion rows.
+    rows = spark.range(1_200_000).select((F.col("id") % 100_000).alias("name"), F.col("id").alias("item"))
+    hub_or_own = F.when(F.col("item") < 200_000, F.floor(F.col("item") / 100_000)).otherwise(F.col("item"))
+    members = materialize(rows.withColumn("item", hub_or_own))
+    assert overlapping_sets(members, "name", "item", min_shared=2, min_jaccard=0.1).isEmpty()
+
+
 def test_fill_periods_closes_gaps_through_a_given_end(spark):
     totals = spark.createDataFrame([("a", 1, 10), ("a", 3, 30), (None, 3, 5)], "key string, month int, sold int")
     assert values(fill_periods(totals, "month", ["key"], through=F.lit(4))) == [

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillage.operators import timelines
-from tillage.operators.frames import named
-from tillage.operators.joins import lookup_join
+from tillage.operators.frames import named, summed, union_all
+from tillage.operators.joins import lookup_join, many_to_many_join
 from tillage.operators.scratch import materialize, materialize_counted, materialize_if_large
 from tillage.operators.sizing import HotKeys
 
@@ -17,6 +18,16 @@ from tillage.operators.sizing import HotKeys
 HUB_SETS = 32
 
 _PAIR = ["set_a", "set_b"]
+_SIZES = ["size_a", "size_b"]
+
+
+@dataclass(frozen=True)
+class _Threshold:
+    min_shared: int
+    min_jaccard: Decimal
+
+    def is_met(self, shared: Column, size_a: Column, size_b: Column) -> Column:
+        return (shared >= self.min_shared) & (shared >= (size_a + size_b - shared) * self.min_jaccard)
 
 
 def overlapping_sets(
@@ -24,10 +35,9 @@ def overlapping_sets(
 ) -> DataFrame:
     """Every pair of sets that has ``min_shared`` items in common and at least ``min_jaccard`` overlap.
 
-    Pairs are found through common items, with a prefix filter (Chaudhuri, Ganti and Kaushik, 2006):
-    a set that needs t common items holds back its t - 1 most widespread hubs. A qualifying pair
-    still meets on the rarest item that it shares, and the hubs are then counted for just the pairs
-    that met. Sets that have only a hub in common are never paired, and no pair is lost.
+    Candidates are found through the ordinary items that they share. A hub proposes only those pairs
+    that could qualify on hubs alone, and hubs are then counted for just the candidates. So a hub
+    does not pair all its sets with one another, and yet no qualifying pair is lost.
 
     Args:
         members: a stored table of distinct (set, item) rows.
@@ -35,21 +45,19 @@ def overlapping_sets(
     Returns:
         ``set_a`` < ``set_b``, their sizes ``size_a`` and ``size_b``, and the ``shared`` count.
     """
+    threshold = _Threshold(min_shared, Decimal(str(min_jaccard)))
     rows = members.select(*named(set=F.col(set_column), item=F.col(item_column)))
     sizes = materialize_if_large(rows.groupBy("set").agg(F.count("*").alias("size")))
-    ratio = Decimal(str(min_jaccard))
     hubs, hub_count = materialize_counted(rows.groupBy("item").count().where(F.col("count") > HUB_SETS))
     if hub_count:
-        needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * ratio))
-        pairs = _pairs_around_hubs(rows, hubs, sizes, needed)
+        on_hubs = _hub_memberships(rows, hubs, sizes)
+        ordinary = materialize(lookup_join(rows, hubs, ["item"], "left_anti"))
+        meetings = union_all([_meetings(ordinary), _hub_candidates(on_hubs, threshold)])
+        pairs = _count_hubs(_with_sizes(meetings.groupBy(*_PAIR).agg(*summed("shared")), sizes), on_hubs)
     else:
-        pairs = _meetings(rows)
-
-    sized = pairs = materialize(pairs.where(F.col("shared") >= min_shared))
-    for side in "ab":
-        sized = lookup_join(sized, sizes.toDF(f"set_{side}", f"size_{side}"), [f"set_{side}"], hot_keys=HotKeys(pairs))
-    either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return sized.where(F.col("shared") >= either * ratio).select(*_PAIR, "size_a", "size_b", "shared")
+        counted = _meetings(rows).groupBy(*_PAIR).agg(*summed("shared"))
+        pairs = _with_sizes(counted.where(F.col("shared") >= min_shared), sizes)
+    return pairs.where(threshold.is_met(F.col("shared"), *map(F.col, _SIZES))).select(*_PAIR, *_SIZES, "shared")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -59,22 +67,50 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _meetings(rows: DataFrame) -> DataFrame:
-    left, right = (rows.select(F.col("set").alias(name), "item") for name in _PAIR)
-    met = lookup_join(left, right, ["item"], "inner", condition=F.col("set_a") < F.col("set_b"))
-    return met.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    """One row per pair of sets and item that both hold. No item may be a hub."""
+    left, right = (rows.toDF(name, "item") for name in _PAIR)
+    return left.join(right, "item").where("set_a < set_b").select(*_PAIR, F.lit(1).alias("shared"))
+
 
+def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    pairs = materialize(pairs)
+    hot_keys = HotKeys(pairs)
+    for side, size in zip(_PAIR, _SIZES):
+        pairs = lookup_join(pairs, sizes.toDF(side, size), [side], hot_keys=hot_keys)
+    return pairs
 
-def _pairs_around_hubs(rows: DataFrame, hubs: DataFrame, sizes: DataFrame, needed: Column) -> DataFrame:
+
+def _hub_memberships(rows: DataFrame, hubs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each set's hubs, with the set's ``size`` and the hub's ``place`` in it, the most widespread first."""
     on_hubs = lookup_join(rows, hubs.select("item", (-F.col("count")).alias("rarity")), ["item"], "inner")
     on_hubs = materialize_if_large(lookup_join(on_hubs, sizes, ["set"], hot_keys=HotKeys(rows)))
-    ranked = timelines.along_timeline(on_hubs, ["set"], ["rarity", "item"], place=timelines.position())
-    on_hubs = materialize(ranked.select("set", "item", (F.col("place") < needed).alias("is_held")))
-    held = on_hubs.where("is_held").select("set", "item")
-    met = materialize(_meetings(materialize(rows.join(held, ["set", "item"], "left_anti"))))
-
-    ends = met.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("set"))
-    partner = F.when(F.col("set") == F.col("set_a"), F.col("set_b")).otherwise(F.col("set_a"))
-    offered = lookup_join(ends, held, ["set"], "inner").withColumn("set", partner)
-    found = offered.join(on_hubs, ["set", "item"], "left_semi")
-    found = found.groupBy(*_PAIR).agg(F.count_distinct("item").alias("hubs"))
-    return met.join(found, _PAIR, "left").select(*_PAIR, (F.col("shared") + F.zeroifnull("hubs")).alias("shared"))
+    placed = timelines.along_timeline(on_hubs, ["set"], ["rarity", "item"], place=timelines.position())
+    return materialize(placed.select("item", "set", "size", "place"))
+
+
+def _hub_candidates(on_hubs: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The pairs that could qualify on hubs alone, by prefix and position filters (Xiao et al., 2008).
+
+    Two sets share no more hubs than the place of their rarest common one. That number must suffice
+    for the smaller set against a partner of its own size, and for the larger against a subset.
+    """
+    place, size = F.col("place"), F.col("size")
+    smaller = on_hubs.where(threshold.is_met(place, size, size)).toDF("item", "set_a", "size_a", "place_a")
+    larger = on_hubs.where(threshold.is_met(place, size, place)).toDF("item", "set_b", "size_b", "place_b")
+    is_in_order = F.expr("size_a < size_b OR size_a = size_b AND set_a < set_b")
+    could_qualify = threshold.is_met(F.least("place_a", "place_b"), *map(F.col, _SIZES))
+    met = lookup_join(larger, smaller, ["item"], "inner", condition=is_in_order & could_qualify)
+    return met.select(*named(set_a=F.least(*_PAIR), set_b=F.greatest(*_PAIR)))
+
+
+def _count_hubs(candidates: DataFrame, on_hubs: DataFrame) -> DataFrame:
+    """Add to ``shared`` those hubs of each pair's smaller set that the larger holds too."""
+    candidates, held = materialize(candidates), on_hubs.select("set", "item")
+    a_is_smaller = F.col("size_a") <= F.col("size_b")
+    smaller = F.when(a_is_smaller, F.col("set_a")).otherwise(F.col("set_b"))
+    larger = F.when(a_is_smaller, F.col("set_b")).otherwise(F.col("set_a"))
+    offered = many_to_many_join(candidates.select(*_PAIR, *named(set=smaller, partner=larger)), held, ["set"])
+    offered = materialize(offered.select(*_PAIR, F.col("partner").alias("set"), "item"))
+    found = lookup_join(offered, held, ["set", "item"], "left_semi")
+    counted = candidates.join(found.groupBy(*_PAIR).count(), _PAIR, "left")
+    return counted.withColumn("shared", F.col("shared") + F.zeroifnull("count"))

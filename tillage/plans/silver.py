@@ -110,11 +110,13 @@ def enrich_entries(entries: DataFrame, retailers: DataFrame) -> DataFrame:
     return enriched.withColumn("_silver_processed_at", F.current_timestamp())
 
 
-def profile_farmers(located: DataFrame) -> DataFrame:
+def profile_farmers(located: DataFrame, exact_retailers: bool = False) -> DataFrame:
     """One lifetime profile per mobile, in a single aggregation. All null mobiles share a profile.
 
     Name and place are those of the farmer's newest entry, whose two ranks follow from the count.
+    ``unique_retailers`` is an estimate unless ``exact_retailers`` is set, which costs a second shuffle.
     """
+    count_distinct = F.count_distinct if exact_retailers else F.approx_count_distinct
     newest = F.max(F.struct("created_at", "id", "farmer_name", "state", "district"))
     profiles = located.groupBy(MOBILE).agg(
         *named(
@@ -125,7 +127,7 @@ def profile_farmers(located: DataFrame) -> DataFrame:
             total_quantity=F.sum("quantity"),
             first_entry_date=F.min("created_at"),
             last_entry_date=F.max("created_at"),
-            unique_retailers=F.approx_count_distinct(ACCOUNT),
+            unique_retailers=count_distinct(ACCOUNT),
         )
     )
     return profiles.withColumns({"entry_rank_asc": F.col("total_entries").try_cast(INT), "entry_rank_desc": F.lit(1)})

@@ -1,7 +1,9 @@
-"""Checks on the tickets themselves: signs of abuse, and whether farmers were told about them."""
+"""Checks on the tickets themselves: signs of abuse, missing numbers, and whether farmers were told about them."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tillage.operators import timelines
 from tillage.operators.frames import named, not_null
 from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import score_standings
+from tillage.operators.scratch import materialize_if_large
 from tillage.operators.sizing import HotKeys
 from tillage.sources.folder import SourceFolder
 
@@ -55,6 +58,29 @@ def flag_tickets(tickets: DataFrame, retailers: DataFrame) -> DataFrame:
     return flagged.where(F.coalesce(*evidence)).fillna(False, list(evidence))
 
 
+def number_gaps(entries: DataFrame) -> DataFrame:
+    """Each run of unused serial numbers, with the times of the tickets on either side of it.
+
+    A ticket number's trailing digits are its serial number, and what precedes them is its series.
+    Entries count whatever their quantity, since they used up a number all the same.
+    """
+    series = F.rtrim("ticket_number", F.lit(string.digits))
+    serial = F.substr("ticket_number", F.length(series) + 1).try_cast("bigint")
+    numbers = not_null(entries.select(*named(series=series, serial=serial), "created_at"), "serial")
+    issued = materialize_if_large(numbers.groupBy("series", "serial").agg(F.min("created_at").alias("issued_at")))
+    following = timelines.following(F.struct("serial", "issued_at"))
+    first, last = F.col("serial") + 1, F.col("next.serial") - 1
+    return (
+        timelines.along_timeline(issued, ["series"], ["serial"], next=following)
+        .where(F.col("serial") < last)
+        .select(
+            "series",
+            *named(first_missing=first, last_missing=last, missing=last - F.col("serial")),
+            *named(after_ticket_at=F.col("issued_at"), before_ticket_at=F.col("next.issued_at")),
+        )
+    )
+
+
 def delivery_by_day(entries: DataFrame) -> DataFrame:
     """Notification outcomes per day, with exact percentiles of the time that sending took."""
     has_status = {status: equals_ignoring_case("notification_status", status) for status in NOTIFICATION_STATUSES}
@@ -82,6 +108,12 @@ def suspicious_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return flag_tickets(read_tickets(spark, source_dir), SourceFolder(spark, source_dir).retailers)
 
 
+@job
+def ticket_number_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find runs of ticket numbers that no entry carries, since a lost ticket cannot win the draw."""
+    return number_gaps(SourceFolder(spark, source_dir).entries)
+
+
 @job
 def notification_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many ticket notifications were sent, failed or are pending each day, and how long sending took."""
