@@ -141,6 +141,7 @@ def test_planted_anomalies_are_the_only_retailers_sent_to_audit(spark, tmp_path)
     planted = {
         "own_number": lambda: ({"farmer_mobile": dice.choice(["9000000000", "9000000001"])}, {}),
         "no_farmer": lambda: ({"farmer_mobile": "0000000000"}, {}),
+        "large_quantity": lambda: ({"quantity": 900}, {"quantity_change": -900}),
         "negative_stock": lambda: ({}, {"balance_after": -5}),
         "unbooked_sales": lambda: ({}, {"quantity_change": 0}),
     }
@@ -153,10 +154,12 @@ def test_planted_anomalies_are_the_only_retailers_sent_to_audit(spark, tmp_path)
             entries.append(sale | {"farmer_mobile": str(dice.randrange(10**9, 10**10)), "quantity": 2} | odd_entry)
             ledger.append(sale | {"ledger_type": "SALE", "quantity_change": -2, "balance_after": 9} | odd_movement)
     shops = [{"id": "r", "buyer_account_id": "own_number", "phone_number": f"900000000{last}"} for last in "01"]
+    shops.append({"id": "s", "buyer_account_id": "idle"})
 
     source_dir = write_tables(tmp_path, draw_entries=entries, retailer_ledger=ledger, retailers=shops)
     scores = retailer_anomaly_scores(spark, source_dir)
-    assert scores.count() == 154
+    assert scores.count() == len(planted) + 150 + 1
+    assert values(scores.where("retailer_account_id = 'idle'"), "anomaly_score", "main_signal") == [(0.0, None)]
     audits = values(scores.where("needs_audit"), "retailer_account_id", "main_signal")
     assert audits == [(signal, signal) for signal in sorted(planted)]
 

@@ -31,7 +31,12 @@ def whole_units(amount: Column) -> Column:
     The detour through bigint matters: the direct cast goes through a double and would turn
     2.999999999999999999 into 3.
     """
-    return amount.try_cast("bigint").try_cast("int")
+    return as_int(amount.try_cast("bigint"))
+
+
+def as_int(number: Column) -> Column:
+    """A bigint as an int; null beyond 32 bits. ``try_cast`` would throw and catch an error for each such row."""
+    return F.when(number.between(-(2**31), 2**31 - 1), number.cast("int"))
 
 
 def inflow(change: Column) -> Column:

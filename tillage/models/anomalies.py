@@ -8,14 +8,14 @@ shop, and a tiny but certain excess does not flag a chain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, MOBILE, has_farmer, has_valid_quantity, is_sale, own_numbers
 from tillage.functions.amounts import outflow
 from tillage.functions.times import utc_hour
 from tillage.jobs import job
-from tillage.operators.frames import named, not_null, scalar, sum_or_zero, summed
+from tillage.operators.frames import named, not_null, summed, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize
 from tillage.settings import Settings
@@ -24,6 +24,7 @@ from tillage.sources.folder import SourceFolder
 # Each signal, and the count of which it is a share.
 SIGNALS = {
     "invalid_quantity": "entries",
+    "large_quantity": "entries",
     "no_farmer": "entries",
     "own_number": "entries",
     "one_mobile": "entries",
@@ -33,6 +34,9 @@ SIGNALS = {
     "reversals": "movements",
 }
 
+# A quantity is large if it exceeds this share of all valid quantities.
+LARGE_QUANTITY_RANK = 0.95
+
 # An hour of the day is quiet if it has less than this share of all entries.
 QUIET_HOUR_SHARE = 0.01
 
@@ -45,33 +49,44 @@ AUDIT_SCORE = 4.0
 
 
 def count_signals(entries: DataFrame, ledger: DataFrame, retailers: DataFrame) -> DataFrame:
-    """One row per account with entries or movements, counting the rows that show each signal."""
-    is_valid = has_valid_quantity(Settings.of(entries.sparkSession))
-    timed = not_null(entries, ACCOUNT).withColumn("hour", utc_hour("created_at"))
-    share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    hours = timed.groupBy("hour").count().withColumn("share", share)
-    quiet = scalar(hours.where(F.col("share") < QUIET_HOUR_SHARE), F.collect_list("hour"))
-    mobiles = timed.withColumn("is_quiet", F.array_contains(quiet, F.col("hour"))).groupBy(ACCOUNT, MOBILE)
-    mobiles = mobiles.agg(
+    """One row per account that is listed or has entries or movements, counting the rows with each signal."""
+    listed = retailers.select(F.col("buyer_account_id").alias(ACCOUNT))
+    parts = not_null(union_all([_selling_signals(entries, retailers), _booking_signals(ledger), listed]), ACCOUNT)
+    counts = parts.groupBy(ACCOUNT).agg(*summed(*parts.drop(ACCOUNT).columns))
+    unbooked_share = F.greatest(1 - F.try_divide("sold", "ticketed"), F.lit(0))
+    return counts.withColumn("unbooked_sales", F.col("entries") * unbooked_share)
+
+
+def _selling_signals(entries: DataFrame, retailers: DataFrame) -> DataFrame:
+    valid_quantity = F.when(has_valid_quantity(Settings.of(entries.sparkSession)), F.col("quantity").cast("double"))
+    rows = entries.select(ACCOUNT, MOBILE, *named(quantity=valid_quantity, hour=utc_hour("created_at")))
+    shares = F.array(*[F.avg((F.col("hour") == hour).cast("int")) for hour in range(24)])
+    large, hour_shares = rows.agg(F.percentile_approx("quantity", LARGE_QUANTITY_RANK), shares).first()
+    quiet_hours = [hour for hour, share in enumerate(hour_shares) if share and share < QUIET_HOUR_SHARE]
+
+    mobiles = rows.groupBy(ACCOUNT, MOBILE).agg(
         *named(
             entries=F.count("*"),
-            invalid_quantity=F.count("*") - F.count_if(is_valid),
-            quiet_hours=F.count_if("is_quiet"),
-            ticketed=F.sum(F.when(is_valid, F.col("quantity"))),
+            invalid_quantity=F.count_if(F.col("quantity").isNull()),
+            large_quantity=F.count_if(F.col("quantity") > F.lit(large)),
+            quiet_hours=F.count_if(F.col("hour").isin(quiet_hours)),
+            ticketed=F.sum("quantity"),
         )
     )
     mobiles = mobiles.join(own_numbers(retailers).withColumn("is_own", F.lit(True)), [ACCOUNT, MOBILE], "left")
     with_farmer = F.when(has_farmer(), F.col("entries")).otherwise(0)
-    selling = mobiles.groupBy(ACCOUNT).agg(
-        *summed("entries", "invalid_quantity", "quiet_hours", "ticketed"),
+    return mobiles.groupBy(ACCOUNT).agg(
+        *summed("entries", "invalid_quantity", "large_quantity", "quiet_hours", "ticketed"),
         *named(
             no_farmer=F.sum(F.col("entries") - with_farmer),
-            own_number=sum_or_zero(F.when(F.col("is_own"), F.col("entries"))),
+            own_number=F.sum(F.when(F.col("is_own"), F.col("entries"))),
             one_mobile=F.max(with_farmer),
         ),
     )
-    booking = not_null(ledger, ACCOUNT).groupBy(ACCOUNT)
-    booking = booking.agg(
+
+
+def _booking_signals(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy(ACCOUNT).agg(
         *named(
             movements=F.count("*"),
             negative_stock=F.count_if(F.col("balance_after") < 0),
@@ -79,20 +94,17 @@ def count_signals(entries: DataFrame, ledger: DataFrame, retailers: DataFrame) -
             sold=F.sum(F.when(is_sale(), outflow(F.col("quantity_change")).cast("double"))),
         )
     )
-    booked_share = F.try_divide("sold", "ticketed")
-    unbooked = F.col("entries") * F.greatest(1 - booked_share, F.lit(0))
-    return selling.join(booking, ACCOUNT, "full").fillna(0).withColumn("unbooked_sales", unbooked)
 
 
 def score_signals(counts: DataFrame) -> DataFrame:
-    """Combine each account's excesses over the usual rates, and name the largest."""
+    """Combine each account's excesses over the usual rates, and name the largest. Idle accounts score 0."""
     measured = [
         F.struct(*named(signal=F.lit(signal), rate=F.try_divide(signal, trials), trials=F.col(trials)))
         for signal, trials in SIGNALS.items()
     ]
     rates = materialize(counts).select(ACCOUNT, "entries", "movements", F.inline(F.array(*measured)))
     # On the arcsine scale the chance variance of a rate is 1 / (4 n), whatever the rate.
-    rates = not_null(rates, "rate").withColumns({"angle": F.asin(F.sqrt("rate")), "chance": 0.25 / F.col("trials")})
+    rates = rates.withColumns({"angle": F.asin(F.sqrt("rate")), "chance": F.try_divide(F.lit(0.25), "trials")})
     real_variance = F.greatest(F.var_pop("angle") - F.avg("chance"), F.lit(MIN_SPREAD**2))
     model = rates.groupBy("signal").agg(*named(usual_rate=F.avg("rate"), spread=real_variance))
 

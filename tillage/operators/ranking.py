@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillage.functions.amounts import as_int
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize, materialize_if_large
 from tillage.operators.timelines import along_timeline, overall, running_sum
@@ -35,7 +36,7 @@ def with_ranks(rows: DataFrame, score: str, **groupings: Sequence[str]) -> DataF
     """
     ranked = stored = materialize(rows)
     for name, within in groupings.items():
-        rank = (F.col("above") + 1).try_cast("int").alias(name)
+        rank = as_int(F.col("above") + 1).alias(name)
         ranks = score_standings(stored, score, within).select(*within, score, rank)
         ranked = lookup_join(ranked, ranks, [*within, score], "inner", null_safe=True)
     return ranked

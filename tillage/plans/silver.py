@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, LEDGER_ORDER, MOBILE, fact_rows, fact_totals, listings, valid_tickets
-from tillage.functions.amounts import inflow, mean_to_cents, outflow, whole_units
+from tillage.functions.amounts import as_int, inflow, mean_to_cents, outflow, whole_units
 from tillage.functions.times import utc_date
 from tillage.jobs import job
 from tillage.operators import timelines
@@ -130,7 +130,7 @@ def profile_farmers(located: DataFrame, exact_retailers: bool = False) -> DataFr
             unique_retailers=count_distinct(ACCOUNT),
         )
     )
-    return profiles.withColumns({"entry_rank_asc": F.col("total_entries").try_cast(INT), "entry_rank_desc": F.lit(1)})
+    return profiles.withColumns({"entry_rank_asc": as_int(F.col("total_entries")), "entry_rank_desc": F.lit(1)})
 
 
 def running_terms() -> dict[str, Column]:
@@ -165,7 +165,7 @@ def finish_ledger(walked: DataFrame) -> DataFrame:
     return walked.withColumns(
         {
             **{name: whole_units(F.col(name)) for name in amounts},
-            "movement_number": F.col("movement_number").try_cast(INT),
+            "movement_number": as_int(F.col("movement_number")),
             "movement_direction": F.when(change > 0, "IN").when(change < 0, "OUT").otherwise("ADJUSTMENT"),
             "days_since_last_movement": F.datediff(utc_date("created_at"), "prev_date"),
             "_silver_processed_at": F.current_timestamp(),

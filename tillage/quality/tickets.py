@@ -65,7 +65,7 @@ def number_gaps(entries: DataFrame) -> DataFrame:
     Entries count whatever their quantity, since they used up a number all the same.
     """
     series = F.rtrim("ticket_number", F.lit(string.digits))
-    serial = F.substr("ticket_number", F.length(series) + 1).try_cast("bigint")
+    serial = F.nullif(F.substr("ticket_number", F.length(series) + 1), F.lit("")).try_cast("bigint")
     numbers = not_null(entries.select(*named(series=series, serial=serial), "created_at"), "serial")
     issued = materialize_if_large(numbers.groupBy("series", "serial").agg(F.min("created_at").alias("issued_at")))
     following = timelines.following(F.struct("serial", "issued_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, MOBILE, fact_rows, has_farmer, read_tickets
-from tillage.functions.amounts import whole_quotient
+from tillage.functions.amounts import as_int, whole_quotient
 from tillage.functions.text import clean_mobile
 from tillage.functions.times import month_label, month_number, month_number_label
 from tillage.jobs import job
@@ -40,8 +40,8 @@ def entry_sequence(facts: DataFrame) -> DataFrame:
         MOBILE,
         "created_at",
         "quantity",
-        number.try_cast("int").alias("entry_rank_asc"),
-        (F.col("total_entries") + 1 - number).try_cast("int").alias("entry_rank_desc"),
+        as_int(number).alias("entry_rank_asc"),
+        as_int(F.col("total_entries") + 1 - number).alias("entry_rank_desc"),
         "total_entries",
         "total_quantity",
         "first_entry_date",
