@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -167,6 +168,12 @@ def test_publishing_replaces_an_older_table_of_that_name(spark, campaign_dir, bu
     assert_as_defined(gold_publish(spark, campaign_dir, built), "gold_publish", campaign_dir)
 
 
+def test_a_lake_with_a_relative_path_publishes_into_its_own_folder(spark, tmp_path):
+    Lake(spark, os.path.relpath(tmp_path / "it's a lake"), "relative").publish({"numbers": spark.range(3)})
+    assert spark.table("relative.numbers").count() == 3
+    assert list((tmp_path / "it's a lake" / "serving" / "numbers").glob("*.parquet"))
+
+
 def test_the_published_dashboard_equals_the_reports_on_the_sources(spark, awkward_dir, lake):
     counts = values(dashboard_refresh(spark, awkward_dir, lake))
     assert len(counts) == 11

@@ -68,6 +68,13 @@ def test_a_stopped_update_is_finished_even_by_a_job_that_knows_less_of_the_table
     assert values(sales.read()) == [("a", "2025-02", 10), *ROWS[1:]]
 
 
+def test_an_append_does_not_adopt_the_task_output_of_a_killed_job(spark, sales):
+    leftover = f"{sales.path}/_temporary/0/task_202501010000_0001_m_000000/year_month=2025-04"
+    spark.createDataFrame([("f", 6)], "id string, units int").write.parquet(leftover)
+    sales.append(spark.createDataFrame([("f", "2025-04", 6)], SALES.schema))
+    assert values(sales.read()) == [*ROWS, ("f", "2025-04", 6)]
+
+
 def test_a_finished_stage_is_never_applied_again(spark, sales):
     with stop_while_overwriting("sales"):
         sales.rewrite(sales.read().withColumn("units", F.lit(0)))

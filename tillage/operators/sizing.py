@@ -88,7 +88,7 @@ class CutPoints:
         if not self.points:
             return F.lit(0)
         bits = [2**level for level in reversed(range(len(self.points).bit_length()))]
-        # Repeating the last point gives every probe something to compare with.
+        # Points are numbered from 1. Repeating the last gives every probe something to compare with.
         padded = [*self.points, *[self.points[-1]] * (sum(bits) - len(self.points))]
         points = F.from_json(F.lit(f"[null,{','.join(padded)}]"), ArrayType(self.schema), _LOSSLESS_JSON)
 

@@ -185,6 +185,18 @@ def retailer_leaderboard(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     return with_ranks(rows, "total_entries", rank_in_zone=["zone"], rank_in_state=["state"], rank_overall=[])
 
 
+def build(spec: TableSpec, lake: Lake) -> int:
+    """Replace a gold table from the stored ``entries_enriched`` and bronze retailers, and count its rows."""
+    enriched, dimension = lake.read(silver.ENTRIES), retailer_dimension(lake.read(bronze.RETAILERS))
+    recipes = {
+        FACT: lambda: fact_entries(enriched),
+        DATES: lambda: date_dimension(enriched),
+        RETAILERS: lambda: dimension,
+        LEADERBOARD: lambda: retailer_leaderboard(as_facts(enriched), dimension),
+    }
+    return lake.table(spec).replace(recipes[spec]())
+
+
 def derive(spec: TableSpec, raw: BronzeView) -> DataFrame:
     """A gold table's rows from bronze alone, for jobs that run without stored silver."""
     if spec is RETAILERS:

@@ -36,22 +36,10 @@ CONTROL_COLUMNS = {
 def build_silver_and_gold(lake: Lake) -> None:
     """Replace the seven derived tables from stored bronze, building independent ones side by side."""
 
-    def facts_and_leaderboard() -> None:
-        facts, dimension = concurrently(
-            lake.spark,
-            lambda: lake.store(gold.FACT, gold.fact_entries(lake.read(silver.ENTRIES))),
-            lambda: lake.store(gold.RETAILERS, gold.retailer_dimension(lake.read(bronze.RETAILERS))),
-        )
-        lake.store(gold.LEADERBOARD, gold.retailer_leaderboard(facts, dimension))
-
     def entries_and_dependants() -> None:
         silver.build_entries(lake)
-        concurrently(
-            lake.spark,
-            facts_and_leaderboard,
-            partial(silver.build_farmers, lake),
-            lambda: lake.store(gold.DATES, gold.date_dimension(lake.read(silver.ENTRIES))),
-        )
+        gold_builds = [partial(gold.build, spec, lake) for spec in gold.TABLES]
+        concurrently(lake.spark, partial(silver.build_farmers, lake), *gold_builds)
 
     concurrently(lake.spark, entries_and_dependants, partial(silver.build_ledger, lake))
 

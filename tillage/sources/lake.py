@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillage.operators.parallel import concurrently
 from tillage.operators.scratch import fresh_folder
+from tillage.sources.files import SharedPath
 from tillage.sources.tables import StoredTable, TableSpec
 
 log = logging.getLogger(__name__)
@@ -59,13 +60,15 @@ class Lake:
 
         Dashboards read the copies, so they keep working while the lake is being rebuilt.
         """
-        location = self.path("serving").replace("\\", "\\\\").replace("'", "\\'")
+        # The catalog would take a relative path to lie under its own warehouse folder.
+        folder = SharedPath(self.spark, self.path("serving")).absolute()
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
         statement = f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'"
         self.spark.sql(statement, args={"name": self.database})
 
         def copy(name: str) -> None:
             writer = tables[name].write.format("parquet").mode("overwrite")
-            writer.option("path", self.path("serving", name)).saveAsTable(f"{self.database}.{name}")
+            writer.option("path", f"{folder}/{name}").saveAsTable(f"{self.database}.{name}")
 
         concurrently(self.spark, *[partial(copy, name) for name in tables])
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import logging
+import secrets
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
@@ -91,13 +92,11 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. After a stop some of them may be stored, so the caller must be able to tell which."""
-        writer = self._writer(self._conform(rows))
+        # Under Hadoop's fixed attempt number, this commit would also publish what a killed job left behind.
+        attempt = secrets.randbits(31)
+        writer = self._writer(self._conform(rows)).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append" if self.exists() else "overwrite").save(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that occur in ``rows``, which must not read this table."""
-        self._writer(self._conform(rows), partial=self.exists()).save(self.path)
-
     def rewrite(self, rows: DataFrame, partitions: Sequence | None = None, layout: Layout | None = None) -> None:
         """Overwrite the table, or just ``partitions``, with rows that may be derived from it.
 
