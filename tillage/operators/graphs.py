@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillage.operators.frames import named, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize, materialize_counted, materialize_if_large
-from tillage.operators.sizing import HotKeys
+from tillage.operators.sizing import HotKeys, is_small
 
 
 def linked_groups(rows: DataFrame, node: str, via: Sequence[str]) -> DataFrame:
@@ -39,24 +39,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if not edge_count:
             break
-        leaders = materialize(_leaders(graph, seed))
+        leaders = materialize_if_large(_leaders(graph, seed))
         renamings.append(leaders)
-        renamed = graph
-        for end in "ab":
-            joined = lookup_join(renamed, leaders.toDF(end, "leader"), [end], "inner", hot_keys=HotKeys(graph))
-            renamed = joined.withColumn(end, F.col("leader")).drop("leader")
+        renamed = _rename(_rename(graph, "a", leaders), "b", leaders, HotKeys(graph))
         graph, edge_count = materialize_counted(_simple_edges(renamed))
 
-    # Compose the renamings from the last, smallest one back to the first.
-    labels = renamings.pop() if renamings else graph.toDF("node", "leader")
-    for earlier in reversed(renamings):
-        joined = lookup_join(earlier, labels.toDF("leader", "final"), ["leader"])
-        labels = joined.select("node", F.coalesce("final", "leader").alias("leader"))
-    labels = materialize_if_large(labels)
+    labels = materialize_if_large(_compose(renamings) if renamings else graph.toDF("node", "leader"))
     smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup_join(labels, smallest, ["leader"], "inner").select("node", "component")
 
 
+def _rename(rows: DataFrame, column: str, leaders: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
+    """Replace each node in ``column`` by its leader, if it has one."""
+    joined = lookup_join(rows, leaders.toDF(column, "new_name"), [column], hot_keys=hot_keys)
+    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+
+
+def _compose(renamings: Sequence[DataFrame]) -> DataFrame:
+    """Each original node's leader after all passes.
+
+    The renamings shrink from pass to pass. Large ones are merged from the small end, so that each is
+    shuffled just once. The small ones are all broadcast and applied in a single scan.
+    """
+    labels, *later = renamings
+    if later and not is_small(later[0]):
+        later = [_compose(later)]
+    for leaders in later:
+        labels = _rename(labels, "leader", leaders)
+    return labels
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(*named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ def lookup_join(
 
     A lookup within the session's broadcast threshold is broadcast. Estimates for derived tables run
     far too high, so one that looks large is first written and measured. If it really is large, the
-    hot keys of ``rows`` are salted, and only their lookup rows are replicated.
+    hot keys of ``rows`` are salted, and only their lookup rows are replicated. Small ``rows`` need
+    none of this.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -38,15 +40,19 @@ def lookup_join(
     """
     if how not in ("inner", "left", *_KEEPS_LEFT_ONLY):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-    lookup = materialize_if_large(lookup)
+    join = partial(equi_join, how=how, null_safe=null_safe, condition=condition)
+    if not is_small(lookup):
+        if is_small(rows):
+            return join(rows, lookup, keys)
+        lookup = materialize_if_large(lookup)
     if is_small(lookup):
-        return equi_join(rows, F.broadcast(lookup), keys, how, null_safe, condition)
+        return join(rows, F.broadcast(lookup), keys)
     ways = (hot_keys or HotKeys(rows)).ways(*keys)
     if ways is None:
-        return equi_join(rows, lookup, keys, how, null_safe, condition)
+        return join(rows, lookup, keys)
     salted = rows.withColumn(_SALT, F.when(ways > 1, F.pmod(_repeatable_number(rows), ways)).otherwise(0))
     replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return equi_join(salted, replicated, [*keys, _SALT], how, null_safe, condition).drop(_SALT)
+    return join(salted, replicated, [*keys, _SALT]).drop(_SALT)
 
 
 def many_to_many_join(
