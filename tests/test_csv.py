@@ -68,7 +68,7 @@ def parse_value(text, column):
     return text
 
 
-def judge(record):
+def with_verdict(record):
     """The record with either its typed ``row`` or its ``fault``."""
     schema, fields = schemas.SOURCES.get(record["source_table"], []), split_fields(record["record_text"])
     if fields is None or len(fields) != len(schema):
@@ -119,19 +119,19 @@ def exports(request, medium_dir, tmp_path_factory):
     if request.param == "made up":
         folder = write_tables(tmp_path_factory.mktemp("exports"), csv_records=made_up_records())
     records = pq.read_table(f"{folder}/csv_records.parquet").sort_by("record_id").to_pylist()
-    return folder, [judge(record) for record in records if record["record_no"] != 1]
+    return folder, [with_verdict(record) for record in records if record["record_no"] != 1]
 
 
 def test_quarantine_names_each_bad_record_and_its_first_fault(spark, exports):
-    folder, judged = exports
+    folder, checked = exports
     place = ("record_id", "file_name", "record_no", "record_text")
-    expected = [(*map(record.get, place), *record["fault"]) for record in judged if "fault" in record]
+    expected = [(*map(record.get, place), *record["fault"]) for record in checked if "fault" in record]
     assert values(csv_quarantine(spark, folder)) == expected
 
 
 def test_good_entry_records_are_landed_and_bad_ones_set_aside(spark, exports, lake):
-    folder, judged = exports
-    entries = [record for record in judged if record["source_table"] == "draw_entries"]
+    folder, checked = exports
+    entries = [record for record in checked if record["source_table"] == "draw_entries"]
     good = {record["record_id"]: record["row"] for record in entries if "row" in record}
 
     def month(instant):
@@ -143,9 +143,9 @@ def test_good_entry_records_are_landed_and_bad_ones_set_aside(spark, exports, la
 
 
 def test_a_file_is_loaded_whole_or_not_at_all(spark, exports, lake):
-    folder, judged = exports
+    folder, checked = exports
     files, loaded = defaultdict(list), defaultdict(list)
-    for record in judged:
+    for record in checked:
         files[record["file_name"], record["source_table"]].append(record)
     report = values(csv_load(spark, folder, lake))
     assert {line[:2] for line in report} >= set(files)

@@ -47,6 +47,16 @@ def test_segments_are_tighter_than_quarters_by_size(spark, sample_dir):
     assert list(means[:, 0]) == sorted(means[:, 0])
 
 
+def test_segments_describe_every_selling_account(spark, awkward_dir):
+    expected = ask(
+        """SELECT retailer_account_id, count(*), count(DISTINCT farmer), count(DISTINCT entry_date), avg(units)
+           FROM tickets WHERE retailer_account_id IS NOT NULL GROUP BY 1 ORDER BY 1""",
+        awkward_dir,
+    )
+    accounts = retailer_segments(spark, awkward_dir).where("segment BETWEEN 0 AND 3").drop("segment")
+    assert values(accounts) == [pytest.approx(row) for row in expected]
+
+
 def test_equal_retailers_form_one_segment(spark, tmp_path):
     entries = [{"id": account, "retailer_account_id": account, "quantity": "1.5"} for account in "ABC"]
     segments = retailer_segments(spark, write_tables(tmp_path, draw_entries=entries))

@@ -12,7 +12,7 @@ from tests.rows import frame
 from tillage.networks.corrections import correction_chains
 from tillage.networks.fraud import dense_entry_rings, retailer_risk_spread
 from tillage.networks.retailers import retailer_duplicate_groups, retailer_trade_areas
-from tillage.operators.graphs import bipartite_core, connected_components
+from tillage.operators.graphs import bipartite_core, connected_components, linked_groups
 from tillage.operators.scratch import materialize
 
 
@@ -101,6 +101,11 @@ def test_components_follow_a_long_chain_and_ignore_self_links(spark):
     assert values(components) == [(node, 0) for node in range(301)] + [(500, 500), (501, 500)]
 
 
+def test_a_value_shared_by_very_many_nodes_links_them_without_pairing_them(spark_at_scale):
+    rows = materialize(spark_at_scale.range(200_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS phone"))
+    assert values(linked_groups(rows, "id", ["phone"]).groupBy("component").count()) == [(0, 66_667)]
+
+
 def test_peeling_works_its_way_along_a_tail(spark):
     ring = [(left, right) for left in (0, 1) for right in (0, 1)]
     tail = [(left, right) for left in range(2, 7) for right in (left - 1, left)]

@@ -75,7 +75,9 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    lots = [F.struct(*named(lot=F.xxhash64(F.lit(seed), end), node=F.col(end))) for end in "ab"]
+    """Each node's new name. The first pass goes by name alone, which folds up the stars of ``linked_groups``."""
+    draws = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in "ab"}
+    lots = [F.struct(*named(lot=draw, node=F.col(end))) for end, draw in draws.items()]
     offers = graph.select(F.least(*lots).alias("offer"), F.explode(F.array("a", "b")).alias("node"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 

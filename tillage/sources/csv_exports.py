@@ -67,7 +67,9 @@ def typed_rows(records: DataFrame, table: str, *kept: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """A source of ``<table>.csv`` files or folders with a header. Any bad record fails the read.
+    """A source of ``<table>.csv`` files or folders with a header.
+
+    A wrong field count, a null id or a malformed value fails the read. Blank lines are skipped.
 
     Attributes:
         multiline: whether quoted fields may hold line breaks. Such files cannot be split between
