@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -75,6 +76,13 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def url(spark: SparkSession) -> str:
+    """The JDBC address of a new Derby database inside Spark's own process, which writes no log file."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"), database=tmp_path.name.lower())

@@ -48,3 +48,15 @@ def test_refresh_builds_and_publishes_a_lake_from_csv_files(spark, tmp_path):
     facts = spark.table("from_csv.fact_entries")
     assert values(facts, "ticket_number", "year_month", "quantity") == [("T1", "2024-12", 3)]
     assert (tmp_path / "marts" / "dim_date").is_dir()
+
+
+def test_tables_travel_from_a_database_through_the_lake_and_back(spark, url, tmp_path, monkeypatch):
+    for name, schema in schemas.SOURCES.items():
+        texts = [f"string({'id + 1' if column in ('id', 'quantity') else 'NULL'}) {column}" for column in schema.names]
+        spark.range(3).selectExpr(*texts).write.option("createTableColumnTypes", "id VARCHAR(36)").jdbc(url, name)
+    monkeypatch.setenv("TILLAGE_DB_URL", url)
+    lake = ["--lake", str(tmp_path / "lake")]
+    cli.main(["extract", "--jdbc", *lake])
+    cli.main(["run", "silver_gold_build", "--source", str(tmp_path / "unused"), *lake])
+    cli.main(["export", *lake])
+    assert values(spark.read.jdbc(url, "retailer_leaderboard"), "total_entries", "total_quantity") == [(3, 6)]

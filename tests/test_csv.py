@@ -14,6 +14,7 @@ import pytest
 from tests.compare import assert_same_table, values
 from tests.rows import at, to_arrow, write_tables
 from tillage import schemas
+from tillage.plans import bronze
 from tillage.plans.csv_loading import BAD_ENTRY_RECORDS, LOADED, csv_entries_to_bronze, csv_load, csv_quarantine
 from tillage.sources.csv_exports import CsvFolder
 
@@ -164,19 +165,19 @@ def test_a_file_is_loaded_whole_or_not_at_all(spark, exports, lake):
         assert_same_table(lake.read(spec).drop("file_name").toArrow(), to_arrow(table, loaded[table]))
 
 
-def read_file(spark, folder, *lines):
+def csv_source(spark, folder, *lines):
     (folder / "draw_entries.csv").write_text("\n".join(["," * 11, *lines]) + "\n", encoding="utf-8")
-    return CsvFolder(spark, str(folder)).read("draw_entries")
+    return CsvFolder(spark, str(folder))
 
 
 def test_a_csv_file_keeps_nulls_empty_texts_spaces_and_line_breaks(spark, tmp_path):
-    rows = read_file(
+    source = csv_source(
         spark,
         tmp_path,
         f'{ID},""," a ""b"",\nc\\",,,,,2.5,,,,2025-01-01 05:30:00.000001+05:30',
         f"{ID},, padded ,,,,,,,,,",
     )
-    assert values(rows, "id", "ticket_number", "farmer_name", "quantity", "created_at") == [
+    assert values(source.read("draw_entries"), "id", "ticket_number", "farmer_name", "quantity", "created_at") == [
         (ID.lower(), None, " padded ", None, None),
         (ID.lower(), "", ' a "b",\nc\\', Decimal("2.5"), at("2025-01-01") + timedelta(microseconds=1)),
     ]
@@ -185,4 +186,11 @@ def test_a_csv_file_keeps_nulls_empty_texts_spaces_and_line_breaks(spark, tmp_pa
 @pytest.mark.parametrize("line", [",x,,,,,,,,,,", f"{ID},too few", f"{ID},,,,,,,12 bags,,,,", f'{ID},"a"b",,,,,,,,,,'])
 def test_one_bad_record_fails_a_csv_file(spark, tmp_path, line):
     with pytest.raises(Exception, match="bad (id|quantity)|FAILED_READ_FILE"):
-        read_file(spark, tmp_path, f"{ID},,,,,,,,,,,", line).collect()
+        csv_source(spark, tmp_path, f"{ID},,,,,,,,,,,", line).read("draw_entries").collect()
+
+
+def test_a_failed_load_leaves_the_earlier_bronze_table(spark, tmp_path, lake):
+    bronze.land(csv_source(spark, tmp_path, f"{ID},good,,,,,,,,,,"), lake, bronze.ENTRIES)
+    with pytest.raises(Exception, match="bad id"):
+        bronze.land(csv_source(spark, tmp_path, ",bad,,,,,,,,,,"), lake, bronze.ENTRIES)
+    assert values(lake.read(bronze.ENTRIES), "ticket_number") == [("good",)]

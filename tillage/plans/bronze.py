@@ -13,6 +13,7 @@ from tillage.functions.times import utc_month
 from tillage.jobs import job
 from tillage.operators.frames import labelled, union_all
 from tillage.operators.parallel import concurrently
+from tillage.operators.scratch import materialize
 from tillage.schemas import NUMBER, TEXT, TIME, columns
 from tillage.settings import Settings
 from tillage.sources.folder import Source, SourceFolder
@@ -69,7 +70,11 @@ def land(source: Source, lake: Lake, *specs: TableSpec) -> dict[TableSpec, int]:
     specs = specs or TABLES
 
     def land_one(spec: TableSpec) -> int:
-        return lake.table(spec).replace(with_metadata(source.read(spec.name)))
+        table, rows = lake.table(spec), source.read(spec.name)
+        if table.exists() and not isinstance(source, SourceFolder):
+            # A lost connection or a bad record must not cost the lake its last good copy.
+            rows = materialize(rows)
+        return table.replace(with_metadata(rows))
 
     return dict(zip(specs, concurrently(lake.spark, *[partial(land_one, spec) for spec in specs])))
 
