@@ -120,7 +120,10 @@ def place_as_of(tickets: DataFrame, versions: DataFrame) -> DataFrame:
 
 @job
 def retailer_upsert(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Merge the retailer feed into the stored retailers, so that each id keeps only its newest version."""
+    """Merge the retailer feed into the stored retailers, so that each id keeps only its newest version.
+
+    This is a table of its own. Facts keep the geography of the bronze retailers until the next refresh.
+    """
     source = SourceFolder(spark, source_dir)
     return upsert_retailers(lake or Lake.scratch(spark), source.retailers, source.read("retailer_changes"))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +21,8 @@ def linked_groups(rows: DataFrame, node: str, via: Sequence[str]) -> DataFrame:
     value that very many nodes share costs one edge for each.
     """
     centres = rows.groupBy(*via).agg(*named(centre=F.min(node), last=F.max(node))).where("centre < last")
-    return connected_components(lookup_join(rows, centres.drop("last"), via, "inner").select(node, "centre")).toDF(
-        node, "component"
-    )
+    edges = lookup_join(rows, centres.drop("last"), via, "inner").select(node, "centre")
+    return connected_components(edges).toDF(node, "component")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,10 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     graph, edge_count = materialize_counted(_simple_edges(edges.toDF("a", "b")))
     renamings = []
-    for seed in count():
-        if not edge_count:
-            break
-        leaders = materialize_if_large(_leaders(graph, seed))
+    while edge_count:
+        leaders = materialize_if_large(_leaders(graph, seed=len(renamings)))
         renamings.append(leaders)
         renamed = _rename(_rename(graph, "a", leaders), "b", leaders, HotKeys(graph))
         graph, edge_count = materialize_counted(_simple_edges(renamed))
