@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
+JOB_PACKAGES = ("plans", "incremental", "streaming", "reports", "stock", "quality", "networks", "models")
+
 _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -24,10 +26,11 @@ def job(function: Job) -> Job:
 
 @cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job in the package, by name."""
-    package = importlib.import_module(__package__)
-    for module in pkgutil.walk_packages(package.__path__, f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every campaign job, by name."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 

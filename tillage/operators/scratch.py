@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from tillage.operators.sizing import is_small, is_stored
 from tillage.sources.files import SharedPath
 
-_scoped_tables: ContextVar[list[SharedPath] | None] = ContextVar("scoped_tables", default=None)
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,36 +46,65 @@ def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
+class ScratchScope:
+    """The tables materialized within one ``scratch_scope``."""
+
+    def __init__(self, outer: ScratchScope | None) -> None:
+        self.outer = outer
+        self.folders: list[SharedPath] = []
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """A stored copy of ``rows`` that outlives this scope."""
+        if _folders.get(rows) not in self.folders:
+            rows = materialize(rows)
+        self.folders.remove(_folders[rows])
+        _expire_with(self.outer, _folders[rows])
+        return rows
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[ScratchScope]:
     """Remove, at the end of the block, the tables that this thread materialized within it."""
-    written: list[SharedPath] = []
-    token = _scoped_tables.set(written)
+    scope = ScratchScope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _scoped_tables.reset(token)
-        for folder in written:
+        _scope.reset(token)
+        for folder in scope.folders:
             folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def _expire_with(scope: ScratchScope | None, folder: SharedPath) -> None:
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.folders.append(folder)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut its lineage.
 
-    The copy lasts until the enclosing ``scratch_scope`` or else the application ends.
+    The copy lasts until it is released, or the enclosing ``scratch_scope`` or else the application ends.
 
     Args:
         spark: the session in which to open the copy, if not that of ``rows``.
+        codec: the Parquet compression, if not the session's.
     """
     spark = spark or rows.sparkSession
     folder = SharedPath(spark, fresh_folder(spark, "step"))
-    rows.write.parquet(str(folder))
-    scope = _scoped_tables.get()
-    if scope is None:
-        folder.remove_on_exit()
-    else:
-        scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    rows.write.parquet(str(folder), compression=codec)
+    _expire_with(_scope.get(), folder)
+    stored = spark.read.schema(rows.schema).parquet(str(folder))
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
 
 
 def materialize_counted(rows: DataFrame, spark: SparkSession | None = None) -> tuple[DataFrame, int]:
