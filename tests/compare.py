@@ -38,6 +38,11 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows.select(*columns).sort(*columns).toArrow().to_pylist()]
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """All Parquet files under a folder. Spark never uses the name of such a file twice."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def assert_as_defined(result: DataFrame, job_name: str, source_dir: str | Path) -> None:
     """``result`` holds the rows of the job's SQL definition."""
     found = result.toArrow()

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 import pytest
 
+from tillage.sources.files import SharedPath
+from tillage.sources.revisions import RevisedTable
 from tillage.sources.tables import StoredTable
 
 
@@ -16,17 +18,32 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_while_overwriting(table_name: str) -> Iterator[None]:
-    """Stop the block when it applies a staged update to a table: old rows are gone, most new ones missing."""
-    apply = StoredTable._apply
+    """Stop the block while it writes to a table that exists: what it overwrites is gone, most new rows missing."""
+    save = StoredTable._save
 
-    def half_apply(table, stage, partitions, layout=None):
-        if table.spec.name != table_name:
-            return apply(table, stage, partitions, layout)
-        apply(table, stage, partitions, lambda staged: staged.limit(1))
+    def half_save(table, rows, folder, **options):
+        if table.spec.name != table_name or not table.exists() or "/staged/" in str(folder):
+            return save(table, rows, folder, **options)
+        save(table, rows.limit(1), folder, **options)
         raise Stopped("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(StoredTable, "_apply", half_apply)
+        patch.setattr(StoredTable, "_save", half_save)
+        yield
+
+
+@contextmanager
+def stop_while_appending(table_name: str) -> Iterator[None]:
+    """Stop the block when it has moved just the first of some staged files into a table."""
+    move = SharedPath.move_into
+
+    def move_and_stop(path, target):
+        move(path, target)
+        if f"/{table_name}/" in str(target):
+            raise Stopped("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(SharedPath, "move_into", move_and_stop)
         yield
 
 
@@ -46,4 +63,5 @@ def stop_after_writing(table_name: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         for method in ("replace", "append", "rewrite"):
             patch.setattr(StoredTable, method, stopping(getattr(StoredTable, method)))
+        patch.setattr(RevisedTable, "revise", stopping(RevisedTable.revise))
         yield

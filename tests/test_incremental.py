@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_as_defined, assert_same_rows, values
+from tests.compare import assert_as_defined, assert_same_rows, data_files, values
 from tests.rows import at, awkward_tables, write_tables
 from tests.stops import stop_after_writing, stop_while_overwriting
 from tillage.incremental.entries import fact_incremental_refresh
@@ -14,6 +14,7 @@ from tillage.incremental.movements import TRACKED_LEDGER, ledger_incremental_enr
 from tillage.jobs import all_jobs
 from tillage.plans import bronze, gold, silver
 from tillage.plans.refresh import silver_gold_build
+from tillage.sources.lake import Lake
 
 # Each job's feed, and the tables that it updates one after the other.
 JOBS = {
@@ -51,6 +52,32 @@ def test_interleaved_batches_with_stops_and_a_replay_equal_the_whole_feed(spark,
     assert_as_defined(apply(odd), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["retailer_upsert", "retailer_history", "inventory_apply_movements"])
+def test_one_change_adds_one_row_and_a_replay_writes_nothing(spark, lake, tmp_path, name):
+    feed, updated = JOBS[name]
+    source_dir = write_tables(tmp_path / "source", **awkward_tables())
+    all_jobs()[name](spark, source_dir, lake)
+    before = data_files(lake.root)
+    all_jobs()[name](spark, source_dir, lake)
+    assert data_files(lake.root) == before
+
+    names = dict.fromkeys(["id", "buyer_account_id", "inventory_id"], "new")
+    write_tables(Path(source_dir), **{feed: [names | {"change_id": 999, "updated_at": at("2025-06-01")}]})
+    assert_as_defined(all_jobs()[name](spark, source_dir, lake), name, source_dir)
+    written = spark.read.schema("_is_kept boolean").parquet(*map(str, data_files(lake.root) - before))
+    assert before < data_files(lake.root) and written.where("_is_kept").count() == len(updated)
+
+
+def test_a_feed_keeps_an_ordinary_account_in_one_or_two_files_a_month(spark, medium_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.tillage.target_file_bytes", "20000")
+    lake = Lake(session, str(tmp_path))
+    ledger_incremental_enrich(session, medium_dir, lake)
+    placed = lake.read(silver.LEDGER).select("retailer_account_id", "year_month", "_metadata.file_path").distinct()
+    files = [count for (count,) in values(placed.groupBy("retailer_account_id", "year_month").count(), "count")]
+    assert len(data_files(lake.table(silver.LEDGER).path)) > 30 and files[len(files) * 99 // 100] <= 2
+
+
 def test_feeds_continue_from_a_full_build_and_equal_the_next_one(spark, awkward_dir, lake, tmp_path):
     silver_gold_build(spark, awkward_dir, lake)
     feeds = {name: rows for name, rows in awkward_tables().items() if name.endswith("_changes")}
@@ -79,7 +106,7 @@ def test_only_months_with_a_changed_fact_row_are_rewritten(spark, lake, tmp_path
         return {"id": f"e{month}", "quantity": 2, "created_at": at(f"2025-0{month}-10"), **changed}
 
     source_dir = write_tables(tmp_path / "source", draw_entries=[entry(1), entry(2), entry(3)])
-    fact_incremental_refresh(spark, source_dir, lake)
+    silver_gold_build(spark, source_dir, lake)
     before = {spec: files_by_month(lake, spec) for spec in (bronze.ENTRIES, gold.FACT)}
 
     write_tables(Path(source_dir), entry_changes=[entry(2, change_id=1, ticket_number="corrected")])
@@ -102,7 +129,7 @@ def test_a_late_movement_leaves_the_settled_months_alone(spark, lake, tmp_path):
 
     stored = [movement(f"0{month}-10") for month in range(1, 6)] + [movement("06-10", "B")]
     source_dir = write_tables(tmp_path / "source", retailer_ledger=stored)
-    ledger_incremental_enrich(spark, source_dir, lake)
+    silver_gold_build(spark, source_dir, lake)
     raw_before, before = (files_by_month(lake, spec) for spec in (TRACKED_LEDGER, silver.LEDGER))
 
     write_tables(Path(source_dir), ledger_changes=[movement("04-01", change_id=1, balance_after=99)])

@@ -196,8 +196,8 @@ def test_compaction_merges_files_and_lets_every_key_skip_most_of_them(spark, med
     lake = Lake(session, str(tmp_path))
     for spec in silver.TABLES:
         silver.build_if_missing(spec, bronze.BronzeView.of(session, medium_dir, lake))
-        lake.table(spec).rewrite(lake.read(spec), layout=lambda rows: rows.repartition(60))
-    assert all(row.max_overlap == row.files == 60 for row in silver_layout_audit(session, medium_dir, lake).collect())
+        lake.table(spec).replace(lake.read(spec).repartition(60))
+    assert all(row.files >= row.max_overlap == 60 for row in silver_layout_audit(session, medium_dir, lake).collect())
 
     assert_as_defined(silver.silver_cluster_rewrite(session, medium_dir, lake), "silver_cluster_rewrite", medium_dir)
     for row in silver_layout_audit(session, medium_dir, lake).collect():
@@ -208,7 +208,8 @@ def test_compaction_merges_files_and_lets_every_key_skip_most_of_them(spark, med
 def test_lookup_costs_count_the_ranges_that_cover_each_end(spark):
     files = [("t", 10, "k", "a", "c"), ("t", 20, "k", "c", "c"), ("t", 60, "k", "b", "e")]
     ranges = spark.createDataFrame(files, ["table_name", "file_size", "key_column", "low", "high"])
-    assert values(lookup_costs(ranges)) == [("t", "k", 3, 30.0, (1 + 2 + 3 + 1) / 4, 3)]
+    ranges = ranges.selectExpr("*", "explode(array('2025-01', '2025-02')) AS partition")
+    assert values(lookup_costs(ranges)) == [("t", "k", 6, 30.0, (1 + 2 + 3 + 1) / 4, 3)]
 
 
 def test_retailers_per_farmer_are_estimated_closely_or_counted_on_request(spark, large_dir):

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_as_defined, values
+from tests.compare import assert_as_defined, data_files, values
 from tests.rows import at, awkward_tables, write_tables
 from tests.stops import stop_after_writing, stop_while_overwriting
 from tillage.jobs import all_jobs
@@ -38,8 +38,12 @@ def deliver(folder: Path, part: int) -> str:
 def test_late_rows_restarts_and_a_repeated_batch_change_nothing(spark, awkward_dir, lake, tmp_path, name):
     run, folder = all_jobs()[name], tmp_path / "source"
     run(spark, deliver(folder, 0), lake)
+    first_files = data_files(lake.root)
     with stop_after_writing(TABLES[name]):
         run(spark, deliver(folder, 1), lake)
+    files_at_stop = data_files(lake.root)
+    run(spark, str(folder), lake)
+    assert first_files < files_at_stop == data_files(lake.root)
     assert_as_defined(run(spark, deliver(folder, 2), lake), name, awkward_dir)
 
 

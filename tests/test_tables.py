@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import values
-from tests.stops import stop_while_overwriting
+from tests.compare import data_files, values
+from tests.stops import stop_while_appending, stop_while_overwriting
 from tillage.schemas import INT, TEXT, columns
+from tillage.sources import revisions
+from tillage.sources.lake import Lake
 from tillage.sources.tables import IncompleteTableError, TableSpec
 
 SALES = TableSpec("silver", "sales", columns(id=TEXT, year_month=TEXT, units=INT), partition_by="year_month")
@@ -40,14 +42,35 @@ def test_a_column_of_the_wrong_type_is_refused_before_anything_is_overwritten(sp
     assert values(sales.read()) == ROWS
 
 
-def test_a_half_written_table_is_refused_and_then_rebuilt(spark, sales):
-    rows = spark.createDataFrame(ROWS, SALES.schema)
+def broken(rows):
+    return rows.withColumn("id", F.raise_error("broken").cast("string"))
+
+
+def test_a_half_written_first_version_is_refused_and_then_rebuilt(spark, lake):
+    table, rows = lake.table(SALES), spark.createDataFrame(ROWS, SALES.schema)
     with pytest.raises(Exception, match="broken"):
-        sales.replace(rows.withColumn("id", F.raise_error("broken").cast("string")))
+        table.replace(broken(rows))
     with pytest.raises(IncompleteTableError):
-        sales.read()
-    sales.create_if_missing(lambda: rows)
+        table.read()
+    table.create_if_missing(lambda: rows)
+    assert values(table.read()) == ROWS
+
+
+def test_the_old_version_outlives_a_failed_rebuild_and_serves_running_queries(sales):
+    opened = sales.read()
+    with pytest.raises(Exception, match="broken"):
+        sales.replace(broken(opened))
     assert values(sales.read()) == ROWS
+    sales.replace(opened.where("id = 'a'"))
+    assert (values(opened), values(sales.read())) == (ROWS, ROWS[:1])
+
+
+def test_a_failed_publication_leaves_all_old_tables_queryable(sales, lake):
+    for rows in (sales.read().limit(0), sales.read()):
+        lake.publish({"first": rows, "second": rows})
+    with pytest.raises(Exception, match="broken"):
+        lake.publish({"first": sales.read().limit(1), "second": broken(sales.read())})
+    assert values(lake.published("first")) == values(lake.published("second")) == ROWS
 
 
 def test_upsert_empties_the_months_that_rows_leave_and_touches_no_other(spark, sales):
@@ -56,14 +79,13 @@ def test_upsert_empties_the_months_that_rows_leave_and_touches_no_other(spark, s
     sales.upsert(spark.createDataFrame(moved, SALES.schema), ["id"])
     assert values(sales.read()) == sorted([*ROWS[1:4], *moved])
     assert files_of(sales, "2025-03") == march
-    assert not list(Path(f"{sales.path}.staged").iterdir())
+    assert not list(Path(sales.root, "staged").iterdir())
 
 
 def test_a_stopped_update_is_finished_even_by_a_job_that_knows_less_of_the_table(spark, lake, sales):
     with stop_while_overwriting("sales"):
         sales.upsert(spark.createDataFrame([("a", "2025-02", 10)], SALES.schema), ["id"])
-    with pytest.raises(IncompleteTableError):
-        sales.read()
+    assert values(sales.read()) == [("a", "2025-02", 10), *ROWS[1:]]
     lake.table(TableSpec(SALES.layer, SALES.name, columns(id=TEXT, year_month=TEXT))).recover()
     assert values(sales.read()) == [("a", "2025-02", 10), *ROWS[1:]]
 
@@ -77,18 +99,35 @@ def test_an_append_does_not_adopt_the_task_output_of_a_killed_job(spark, sales):
 
 def test_a_finished_stage_is_never_applied_again(spark, sales):
     with stop_while_overwriting("sales"):
-        sales.rewrite(sales.read().withColumn("units", F.lit(0)))
+        sales.rewrite(sales.read(["2025-01"]).withColumn("units", F.lit(0)), ["2025-01"])
     sales.replace(spark.createDataFrame(ROWS[:1], SALES.schema))
     sales.recover()
     assert values(sales.read()) == ROWS[:1]
 
 
-def test_an_unpartitioned_table_is_laid_out_once(spark, lake):
-    lake.table(replace(SALES, partition_by=None)).replace(spark.createDataFrame(ROWS, SALES.schema))
-    table = lake.table(SALES)
-    table.ensure_partitioned()
-    march = files_of(table, "2025-03")
-    table.ensure_partitioned()
-    assert files_of(table, "2025-03") == march
-    assert values(table.read()) == ROWS
-    assert values(table.read([None, "2025-01"])) == [ROWS[0], ROWS[4]]
+def test_a_stopped_append_reads_whole_and_its_label_is_taken_once(spark, sales):
+    added = [("f", "2025-03", 6), ("g", "2025-04", 7)]
+    with stop_while_appending("sales"):
+        sales.append(spark.createDataFrame(added, SALES.schema), label="first")
+    assert values(sales.read()) == ROWS + added
+    sales.append(spark.createDataFrame(added, SALES.schema), label="first")
+    assert values(sales.read()) == ROWS + added
+    assert values(sales.read([None, "2025-01"])) == [ROWS[0], ROWS[4]]
+
+
+@pytest.mark.parametrize("compacts", [False, True])
+def test_revisions_replace_whole_keys_through_merges_and_compactions(spark, tmp_path, monkeypatch, compacts):
+    monkeypatch.setattr(revisions, "MAX_OPEN_REVISIONS", 2)
+    session = spark.newSession()
+    session.conf.set("spark.tillage.target_file_bytes", 1 if compacts else 2**30)
+    table = Lake(session, str(tmp_path)).table(replace(SALES, partition_by=None, keys=("year_month",)))
+    table.revise(session.createDataFrame(ROWS, SALES.schema).coalesce(1))
+    first_path, first_files, expected = table.path, data_files(table.root), ROWS
+    paths = set()
+    for step, (month, dropped) in enumerate([("2025-02", None), (None, "2025-02"), ("2025-02", "2025-01")] * 2):
+        rows = [(f"x{step}", month, step)] * 2
+        table.revise(*(session.createDataFrame(part, SALES.schema) for part in (rows, [("", dropped, 0)])))
+        expected = [row for row in expected if row[1] not in (month, dropped)] + rows
+        assert values(table.read()) == expected
+        paths.add(table.path)
+    assert len(paths) == 2 if compacts else paths == {first_path} and first_files < data_files(table.root)

@@ -6,14 +6,20 @@ is sent several times, the last version counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.campaign import stored_positions
 from tillage.functions.amounts import add_exactly
-from tillage.incremental.feeds import merge_greatest, pending_changes
+from tillage.incremental.feeds import merge_greatest, pending_changes, revise_differing
 from tillage.jobs import job
-from tillage.operators.frames import named, not_null, sum_or_zero
+from tillage.operators.frames import named, not_null, sum_or_zero, union_all
+from tillage.operators.joins import lookup_join
+from tillage.operators.ranking import greatest_per_key
+from tillage.operators.scratch import materialize
+from tillage.plans import bronze
 from tillage.schemas import FLAG, LONG, NUMBER, TEXT, TIME, columns
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
@@ -23,6 +29,7 @@ POSTINGS = TableSpec(
     "silver",
     "inventory_postings",
     columns(id=TEXT, change_id=LONG, inventory_id=TEXT, quantity_change=NUMBER, created_at=TIME),
+    keys=("id",),
 )
 
 BALANCES = TableSpec(
@@ -37,8 +44,18 @@ BALANCES = TableSpec(
         is_new=FLAG,
         old_updated_at=TIME,
     ),
+    keys=("inventory_id",),
+)
+
+# Bronze rows that hold posted movements remember their opening values. ``is_new`` is null in all others.
+POSTED_INVENTORY = replace(
+    bronze.INVENTORY,
+    schema=columns(bronze.INVENTORY.schema, bronze.ORIGINS, old_balance=NUMBER, old_updated_at=TIME, is_new=FLAG),
 )
 
+# What a position that only the ledger knows takes from its first movement.
+_FROM_MOVEMENT = ("created_at", "retailer_account_id", "product_id", "manufacturer_id", "_ingested_at", "_source")
+
 
 def opening_balances(inventory: DataFrame) -> DataFrame:
     """The balance table before any movement is posted."""
@@ -52,6 +69,24 @@ def opening_balances(inventory: DataFrame) -> DataFrame:
     )
 
 
+def with_postings(openings: DataFrame, postings: DataFrame, *further: Column) -> DataFrame:
+    """Each position's ``old_balance`` plus all its ``postings``, and any ``further`` aggregates of those."""
+    totals = named(movements=F.count("*"), change=sum_or_zero("quantity_change"), moved_at=F.max("created_at"))
+    posted = not_null(postings, "inventory_id").groupBy("inventory_id").agg(*totals, *further)
+    return (
+        openings.withColumn("is_new", F.lit(False))
+        .join(posted, "inventory_id", "full")
+        .withColumns(
+            {
+                "new_movements": F.zeroifnull("movements"),
+                "stock_balance": F.coalesce(add_exactly(F.zeroifnull("old_balance"), F.col("change")), "old_balance"),
+                "updated_at": F.greatest("old_updated_at", "moved_at"),
+                "is_new": F.col("is_new").isNull(),
+            }
+        )
+    )
+
+
 def post_movements(lake: Lake, changes: DataFrame, ledger: DataFrame) -> None:
     """Post the feed's movements that are not in ``ledger`` to the stored balances, exactly once.
 
@@ -61,26 +96,29 @@ def post_movements(lake: Lake, changes: DataFrame, ledger: DataFrame) -> None:
     postings, balances = lake.table(POSTINGS), lake.table(BALANCES)
     booked = ledger.select("id", F.lit(None).cast(LONG).alias("change_id"))
     arrivals = pending_changes(booked, changes.select(*POSTINGS.schema.names), source_rows_are_final=True)
-    merge_greatest(postings, arrivals, ["id"], ["change_id"])
+    merge_greatest(postings, arrivals, ["change_id"])
 
-    posted = (
-        not_null(postings.read(), "inventory_id")
-        .groupBy("inventory_id")
-        .agg(*named(movements=F.count("*"), change=sum_or_zero("quantity_change"), moved_at=F.max("created_at")))
-    )
-    balances.recover()
-    opening = balances.read().where(~F.col("is_new")).select("inventory_id", "old_balance", "old_updated_at", "is_new")
-    moved = add_exactly(F.zeroifnull("old_balance"), F.col("change"))
-    balances.rewrite(
-        opening.join(posted, "inventory_id", "full").withColumns(
-            {
-                "new_movements": F.zeroifnull("movements"),
-                "stock_balance": F.coalesce(moved, "old_balance"),
-                "updated_at": F.greatest("old_updated_at", "moved_at"),
-                "is_new": F.col("is_new").isNull(),
-            }
-        )
-    )
+    # A position may also have lost a movement, to a later version that names another.
+    concerned = union_all([postings.read(), balances.read().where("new_movements > 0")]).select("inventory_id")
+    stored = materialize(lookup_join(balances.read(), concerned.distinct(), ["inventory_id"], "left_semi"))
+    revise_differing(balances, stored, with_postings(stored.where("NOT is_new"), postings.read()))
+
+
+def post_to_bronze(lake: Lake) -> None:
+    """Reduce the bronze inventory to one row per position, and post the bronze ledger's fed movements exactly once."""
+    table = lake.table(POSTED_INVENTORY)
+    table.recover()
+    as_landed = F.col("is_new").isNull()
+    opening_values = {
+        "old_updated_at": F.when(as_landed, F.col("updated_at")).otherwise(F.col("old_updated_at")),
+        "old_balance": F.when(as_landed, F.col("stock_balance")).otherwise(F.col("old_balance")),
+    }
+    known = table.read().where("is_new IS NOT TRUE").withColumns(opening_values)
+    openings = greatest_per_key(known.withColumnRenamed("id", "inventory_id"), ["inventory_id"], list(opening_values))
+    fed = not_null(lake.read(bronze.with_origins(bronze.LEDGER)), "change_id")
+    posted = with_postings(openings, fed, F.min(F.struct(*_FROM_MOVEMENT)).alias("first"))
+    filled = {name: F.when(F.col("is_new"), F.col("first")[name]).otherwise(F.col(name)) for name in _FROM_MOVEMENT}
+    table.replace(posted.withColumns(filled).withColumnRenamed("inventory_id", "id"))
 
 
 @job

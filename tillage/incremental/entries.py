@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.incremental.feeds import by_month, pending_changes, tracked
+from tillage.incremental.feeds import pending_changes, tracked
 from tillage.jobs import job
 from tillage.operators.frames import named, not_null, scalar, sum_or_zero, union_all
 from tillage.operators.joins import lookup_join
@@ -16,8 +16,8 @@ from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
 from tillage.sources.tables import StoredTable
 
-TRACKED_ENTRIES = tracked(bronze.ENTRIES)
-MONTHLY_FACT = by_month(tracked(gold.FACT))
+TRACKED_ENTRIES = bronze.with_origins(bronze.ENTRIES)
+TRACKED_FACT = tracked(gold.FACT)
 
 # Fact columns that depend on other rows, and so can go stale in rows that did not change.
 _SHARED_FIGURES = ("campaign_day", "state_rate")
@@ -32,18 +32,19 @@ def merge_entries(lake: Lake, changes: DataFrame) -> None:
 
 
 def catch_up_fact(lake: Lake) -> None:
-    """Carry the changes that were merged into bronze over to the fact table, as a full rebuild would.
+    """Carry the changes that were merged into bronze over to gold, as a full rebuild would.
 
-    Only entries whose last change the fact table lacks are joined to the retailers. Silver and the
-    other gold tables catch up when they are next built from bronze.
+    Only entries whose last change the fact table lacks are joined to the retailers. Calendar and leaderboard
+    are then taken from the fact table. Silver catches up when it is next built from bronze.
     """
-    table = lake.table(MONTHLY_FACT)
-    table.ensure_partitioned()
+    table = lake.table(TRACKED_FACT)
+    table.recover()
     applied = not_null(table.read(), "change_id").select("change_id").distinct()
     changed = materialize(not_null(lake.read(TRACKED_ENTRIES), "change_id").join(applied, "change_id", "left_anti"))
     arrivals = gold.as_facts(silver.locate_entries(changed, lake.read(bronze.RETAILERS)))
-    own_columns = [name for name in MONTHLY_FACT.schema.names if name not in _SHARED_FIGURES]
+    own_columns = [name for name in TRACKED_FACT.schema.names if name not in _SHARED_FIGURES]
     _swap_facts(table, changed.select(F.col("id").alias("entry_id")), materialize(arrivals.select(*own_columns)))
+    gold.follow_fact(lake)
 
 
 def _swap_facts(table: StoredTable, leaving_ids: DataFrame, arrivals: DataFrame) -> None:
@@ -79,7 +80,7 @@ def entries_upsert(spark: SparkSession, source_dir: str, lake: Lake | None = Non
     source, lake = SourceFolder(spark, source_dir), lake or Lake.scratch(spark)
     bronze.land_missing(source, lake, bronze.ENTRIES)
     merge_entries(lake, source.read("entry_changes"))
-    return lake.read(TRACKED_ENTRIES).drop("_ingested_at", "_source")
+    return lake.read(TRACKED_ENTRIES).drop("_ingested_at", "_source", "file_name")
 
 
 @job
@@ -90,7 +91,7 @@ def fact_incremental_refresh(spark: SparkSession, source_dir: str, lake: Lake |
     """
     source, lake = SourceFolder(spark, source_dir), lake or Lake.scratch(spark)
     bronze.land_missing(source, lake, bronze.ENTRIES, bronze.RETAILERS)
-    lake.table(by_month(gold.FACT)).create_if_missing(lambda: gold.derive(gold.FACT, bronze.BronzeView(source, lake)))
+    lake.table(gold.FACT).create_if_missing(lambda: gold.derive(gold.FACT, bronze.BronzeView(source, lake)))
     merge_entries(lake, source.read("entry_changes"))
     catch_up_fact(lake)
     return lake.read(gold.FACT).select(

@@ -17,7 +17,8 @@ from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import greatest_per_key
 from tillage.operators.scratch import materialize, materialize_if_large
 from tillage.schemas import LONG, columns
-from tillage.sources.tables import StoredTable, TableSpec
+from tillage.sources.revisions import RevisedTable
+from tillage.sources.tables import TableSpec
 
 
 def tracked(spec: TableSpec) -> TableSpec:
@@ -25,11 +26,6 @@ def tracked(spec: TableSpec) -> TableSpec:
     return replace(spec, schema=columns(spec.schema, change_id=LONG))
 
 
-def by_month(spec: TableSpec) -> TableSpec:
-    """The same table partitioned by month, so that an update can leave old months alone."""
-    return replace(spec, partition_by="year_month")
-
-
 def pending_changes(stored: DataFrame, feed: DataFrame, source_rows_are_final: bool) -> DataFrame:
     """The last change of each id, unless ``stored`` already holds that change or a later one.
 
@@ -44,15 +40,26 @@ def pending_changes(stored: DataFrame, feed: DataFrame, source_rows_are_final: b
     return latest.join(settled.select("id").distinct(), "id", "left_anti")
 
 
-def merge_greatest(table: StoredTable, arrivals: DataFrame, keys: Sequence[str], by: Sequence[str]) -> None:
+def merge_greatest(table: RevisedTable, arrivals: DataFrame, by: Sequence[str]) -> None:
     """Let each key of ``arrivals`` keep the greatest of its stored and arriving rows.
 
     A stored row beats its own copy, so a replay writes nothing.
     """
-    table.recover()
-    rivals = arrivals.select(*table.spec.schema.names, F.lit(False).alias("is_stored"))
+    keys, rivals = table.spec.keys, arrivals.select(*table.spec.schema.names, F.lit(False).alias("is_stored"))
     if table.exists():
         stored = lookup_join(table.read(), arrivals.select(*keys).distinct(), keys, "left_semi")
         rivals = rivals.unionByName(stored.withColumn("is_stored", F.lit(True)))
     winners = greatest_per_key(rivals, keys, by)
-    table.upsert(materialize(winners.where(~F.col("is_stored"))), keys)
+    table.revise(materialize(winners.where(~F.col("is_stored"))))
+
+
+def revise_differing(table: RevisedTable, stored: DataFrame, wanted: DataFrame) -> None:
+    """Turn the part ``stored`` of a table into ``wanted``, writing only the keys in which they differ.
+
+    Neither may hold a row twice.
+    """
+    names, keys = table.spec.schema.names, table.spec.keys
+    wanted = materialize(wanted.select(*names))
+    one_sided = wanted.union(stored.select(*names)).groupBy(*names).count().where(F.col("count") == 1)
+    changed = materialize(one_sided.select(*keys).distinct())
+    table.revise(lookup_join(wanted, changed, keys, "left_semi"), outdated=changed)

@@ -6,13 +6,15 @@ that is sent several times, the last version counts.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT
 from tillage.functions.amounts import add_exactly
 from tillage.functions.times import utc_day_number
-from tillage.incremental.feeds import by_month, pending_changes, tracked
+from tillage.incremental.feeds import pending_changes, tracked
 from tillage.jobs import job
 from tillage.operators.frames import named, not_null, sum_or_zero, summed, union_all
 from tillage.operators.joins import lookup_join
@@ -22,8 +24,8 @@ from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
 from tillage.sources.tables import StoredTable
 
-TRACKED_LEDGER = tracked(bronze.LEDGER)
-MONTHLY_LEDGER = by_month(tracked(silver.LEDGER))
+TRACKED_LEDGER = bronze.with_origins(bronze.LEDGER)
+TRACKED_ENRICHED = tracked(silver.LEDGER)
 
 # The columns that count or add up everything before a movement.
 _CUMULATIVE = ("movement_number", "running_stock_in", "running_stock_out")
@@ -34,9 +36,9 @@ _UNDATED_DAY = -(2**31)
 
 def add_movements(lake: Lake, changes: DataFrame) -> None:
     """Add new movements to the bronze ledger, and repair the enriched timelines that they disturb."""
-    raw, enriched = lake.table(TRACKED_LEDGER), lake.table(MONTHLY_LEDGER)
+    raw, enriched = lake.table(TRACKED_LEDGER), lake.table(TRACKED_ENRICHED)
     raw.recover()
-    enriched.ensure_partitioned()
+    enriched.recover()
     pending = pending_changes(raw.read(), changes, source_rows_are_final=True)
     fed_before = not_null(raw.read(), "change_id").select("id", F.lit(True).alias("is_revision"))
     pending = materialize(bronze.with_metadata(pending).join(fed_before, "id", "left"))
@@ -77,7 +79,8 @@ def _catch_up(enriched: StoredTable, raw: StoredTable) -> None:
     number = F.col("movement_number") + F.col("settled_movement_number")
     redone = silver.finish_ledger(walked.withColumns({**totals, "movement_number": number}))
     months = enriched.partitions_of(days.where(is_redone))
-    enriched.rewrite(union_all([since(enriched.read(months), "redo_from", "left_anti"), redone]), months)
+    settled = since(enriched.read(months), "redo_from", "left_anti")
+    enriched.rewrite(union_all([settled, redone]), months, layout=partial(silver.recluster, silver.LEDGER))
 
 
 def _plan_days(ledger: DataFrame, disturbances: DataFrame) -> DataFrame:
@@ -87,7 +90,8 @@ def _plan_days(ledger: DataFrame, disturbances: DataFrame) -> DataFrame:
     day before that is only read, to supply a predecessor.
     """
     place = [ACCOUNT, "year_month", _day().alias("day")]
-    terms = ledger.select(*place, *named(movement_number=F.lit(1), **silver.running_terms()))
+    disturbed = lookup_join(ledger, disturbances.select(ACCOUNT).distinct(), [ACCOUNT], "left_semi", null_safe=True)
+    terms = disturbed.select(*place, *named(movement_number=F.lit(1), **silver.running_terms()))
     marks = disturbances.select(*place, F.lit(1).alias("disturbances"))
     days = union_all([terms, marks]).groupBy(ACCOUNT, "year_month", "day").agg(*summed(*_CUMULATIVE, "disturbances"))
 
@@ -95,8 +99,7 @@ def _plan_days(ledger: DataFrame, disturbances: DataFrame) -> DataFrame:
         frame = Window.partitionBy(ACCOUNT).orderBy("day").rowsBetween(Window.unboundedPreceding, days_ahead)
         return F.max("disturbances").over(frame) > 0
 
-    reach = {"is_redone": 1, "is_read": 2, "is_touched": Window.unboundedFollowing}
-    return days.withColumns({name: is_disturbed_within(ahead) for name, ahead in reach.items()}).where("is_touched")
+    return days.withColumns({"is_redone": is_disturbed_within(1), "is_read": is_disturbed_within(2)})
 
 
 def _day() -> Column:
@@ -111,9 +114,9 @@ def ledger_incremental_enrich(spark: SparkSession, source_dir: str, lake: Lake |
     """
     source, lake = SourceFolder(spark, source_dir), lake or Lake.scratch(spark)
     bronze.land_missing(source, lake, bronze.LEDGER)
-    lake.table(MONTHLY_LEDGER).create_if_missing(lambda: silver.enrich_ledger(lake.read(TRACKED_LEDGER)))
+    lake.table(TRACKED_ENRICHED).create_if_missing(lambda: silver.clustered_ledger(lake.read(TRACKED_LEDGER)))
     add_movements(lake, source.read("ledger_changes"))
-    return lake.read(MONTHLY_LEDGER).select(
+    return lake.read(TRACKED_ENRICHED).select(
         "id",
         ACCOUNT,
         "created_at",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillage import schemas
 from tillage.campaign import ACCOUNT, effective_zone, valid_tickets
-from tillage.incremental.feeds import merge_greatest
+from tillage.incremental.feeds import merge_greatest, revise_differing
 from tillage.jobs import job
 from tillage.operators import timelines
 from tillage.operators.as_of import as_of_join
@@ -15,6 +15,7 @@ from tillage.operators.frames import named, not_null, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import greatest_per_key
 from tillage.operators.scratch import materialize, materialize_if_large
+from tillage.plans import bronze
 from tillage.schemas import FLAG, INT, LONG, TEXT, TIME, columns
 from tillage.settings import Settings
 from tillage.sources.folder import SourceFolder
@@ -24,12 +25,13 @@ from tillage.sources.tables import TableSpec
 # A change of any of these opens a new period in an account's history.
 TRACKED = ("status", "state", "district", "zone")
 
-CURRENT = TableSpec("silver", "retailers_current", columns(schemas.RETAILERS, change_id=LONG))
+CURRENT = TableSpec("silver", "retailers_current", columns(schemas.RETAILERS, change_id=LONG), keys=("id",))
 
 VERSIONS = TableSpec(
     "silver",
     "retailer_versions",
     columns(retailer_id=TEXT, updated_at=TIME, change_id=LONG, **dict.fromkeys(TRACKED, TEXT)),
+    keys=("retailer_id", "updated_at"),
 )
 
 HISTORY = TableSpec(
@@ -43,11 +45,11 @@ HISTORY = TableSpec(
         valid_to=TIME,
         is_current=FLAG,
     ),
+    keys=("retailer_id",),
 )
 
 # The newest edit wins. At equal times a change beats a stored row, and a later change an earlier.
 _NEWEST = ["updated_at", "change_id"]
-_VERSION_KEY = ["retailer_id", "updated_at"]
 
 
 def _as_unchanged(retailers: DataFrame) -> DataFrame:
@@ -58,10 +60,18 @@ def upsert_retailers(lake: Lake, retailers: DataFrame, changes: DataFrame) -> Da
     """Merge ``changes`` into the table of current retailers, which ``retailers`` seeds if it is missing."""
     table = lake.table(CURRENT)
     table.create_if_missing(lambda: greatest_per_key(_as_unchanged(retailers), ["id"], _NEWEST))
-    merge_greatest(table, changes, ["id"], _NEWEST)
+    merge_greatest(table, changes, _NEWEST)
     return table.read()
 
 
+def merge_retailers(lake: Lake, changes: DataFrame) -> None:
+    """Leave in the bronze retailers, which silver reads, the newest version of each id among them and ``changes``."""
+    table = lake.table(bronze.with_origins(bronze.RETAILERS))
+    table.recover()
+    rivals = union_all([table.read().withColumn("is_stored", F.lit(True)), bronze.with_metadata(changes)])
+    table.replace(greatest_per_key(rivals, ["id"], [*_NEWEST, "is_stored"]))
+
+
 def as_versions(rows: DataFrame) -> DataFrame:
     """The tracked attributes of those retailer or feed rows that have an account and an edit time."""
     dated = not_null(rows, "buyer_account_id", "updated_at")
@@ -97,13 +107,14 @@ def update_history(lake: Lake, retailers: DataFrame, changes: DataFrame) -> Data
     All versions are kept, because a late one can turn an idle version into a real change.
     """
     versions, history = lake.table(VERSIONS), lake.table(HISTORY)
-    versions.create_if_missing(lambda: greatest_per_key(as_versions(_as_unchanged(retailers)), _VERSION_KEY))
+    versions.create_if_missing(lambda: greatest_per_key(as_versions(_as_unchanged(retailers)), VERSIONS.keys))
     arrivals = as_versions(changes)
-    merge_greatest(versions, arrivals, _VERSION_KEY, ["change_id"])
-    history.recover()
+    merge_greatest(versions, arrivals, ["change_id"])
     if history.exists():
-        touched = lookup_join(versions.read(), arrivals.select("retailer_id").distinct(), ["retailer_id"], "left_semi")
-        history.upsert(materialize(periods(touched)), ["retailer_id"])
+        accounts = materialize_if_large(arrivals.select("retailer_id").distinct())
+        touched = lookup_join(versions.read(), accounts, HISTORY.keys, "left_semi")
+        stored = lookup_join(history.read(), accounts, HISTORY.keys, "left_semi")
+        revise_differing(history, stored, periods(materialize(touched)))
     else:
         history.replace(periods(versions.read()))
     return history.read()
@@ -122,7 +133,7 @@ def place_as_of(tickets: DataFrame, versions: DataFrame) -> DataFrame:
 def retailer_upsert(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the retailer feed into the stored retailers, so that each id keeps only its newest version.
 
-    This is a table of its own. Facts keep the geography of the bronze retailers until the next refresh.
+    Only changed ids are written. ``feeds_to_gold`` applies the same rule to bronze, and so moves the facts too.
     """
     source = SourceFolder(spark, source_dir)
     return upsert_retailers(lake or Lake.scratch(spark), source.retailers, source.read("retailer_changes"))

@@ -14,13 +14,19 @@ SAMPLED_ROWS = 2_048
 
 
 def cluster(
-    rows: DataFrame, keys: Sequence[str], files: int, then_by: Sequence[str] = (), sample_from: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    files: int,
+    then_by: Sequence[str] = (),
+    sample_from: DataFrame | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Cut the rows into ``files`` equally full, sorted ranges of one key, or of a Z-order curve through several.
 
     Args:
         then_by: orders the rows of one key, so that a hot key fills several neighbouring files.
         sample_from: a table with the values of the keys that is cheaper to scan than ``rows``.
+        within: the column by which the table is partitioned.
     """
     placed, order = rows, [*keys, *then_by]
     if len(keys) > 1:
@@ -28,6 +34,8 @@ def cluster(
         cells = {f"_cell_{key}": cuts.range_number() for key, cuts in zip(keys, quantiles)}
         placed = rows.withColumns(cells).withColumn("_curve", interleave_bits(list(cells)))
         order.insert(0, "_curve")
+    if within:
+        order.insert(0, within)
     # The input partition comes last, to part exact copies of one row.
     ranged = placed.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *order, "_origin")
     return ranged.sortWithinPartitions(*order).select(*rows.columns)

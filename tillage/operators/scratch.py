@@ -64,7 +64,7 @@ class ScratchScope:
 
 @contextmanager
 def scratch_scope() -> Iterator[ScratchScope]:
-    """Remove, at the end of the block, the tables that this thread materialized within it."""
+    """Remove, at the end of the block, the tables that were materialized within it."""
     scope = ScratchScope(_scope.get())
     token = _scope.set(scope)
     try:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,7 @@ from tillage.functions.times import utc_month
 from tillage.jobs import job
 from tillage.operators.frames import labelled, union_all
 from tillage.operators.parallel import concurrently
-from tillage.operators.scratch import materialize
-from tillage.schemas import NUMBER, TEXT, TIME, columns
+from tillage.schemas import LONG, NUMBER, TEXT, TIME, columns
 from tillage.settings import Settings
 from tillage.sources.folder import Source, SourceFolder
 from tillage.sources.lake import Lake
@@ -23,6 +22,9 @@ from tillage.sources.tables import TableSpec
 _METADATA = columns(_ingested_at=TIME, _source=TEXT)
 _EVENT_METADATA = columns(_METADATA, year_month=TEXT)
 
+# The change or the export that brought a row. Both are null for a row that was landed from the source.
+ORIGINS = columns(change_id=LONG, file_name=TEXT)
+
 RETAILERS = TableSpec("bronze", "retailers", columns(schemas.RETAILERS, _METADATA))
 ENTRIES = TableSpec("bronze", "draw_entries", columns(schemas.ENTRIES, _EVENT_METADATA), "year_month")
 INVENTORY = TableSpec("bronze", "retailer_inventory", columns(schemas.INVENTORY, _METADATA))
@@ -32,10 +34,16 @@ TABLES = (RETAILERS, ENTRIES, INVENTORY, LEDGER)
 _AMOUNT_COLUMNS = {ENTRIES.name: "quantity", INVENTORY.name: "stock_balance", LEDGER.name: "quantity_change"}
 
 
+def with_origins(spec: TableSpec) -> TableSpec:
+    """The same table with the ``ORIGINS``. Files written without those columns read as null."""
+    return replace(spec, schema=columns(spec.schema, ORIGINS))
+
+
 def with_metadata(rows: DataFrame, source_label: str | None = None) -> DataFrame:
-    """Add the load time, the source label and the UTC month of ``created_at``."""
+    """Add the load time, the source label, the UTC month of ``created_at`` and any missing ``ORIGINS``."""
     return rows.withColumns(
         {
+            **{field.name: F.lit(None).cast(field.dataType) for field in ORIGINS if field.name not in rows.columns},
             "_ingested_at": F.current_timestamp(),
             "_source": F.lit(source_label or Settings.of(rows.sparkSession).source_label),
             "year_month": utc_month("created_at"),
@@ -59,7 +67,7 @@ class BronzeView:
 
     def read(self, spec: TableSpec) -> DataFrame:
         table = self.lake.table(spec)
-        return table.read() if table.exists() else with_metadata(self.source.read(spec.name))
+        return table.read() if table.exists() else with_metadata(self.source.read(spec.name)).select(*spec.schema.names)
 
 
 def land(source: Source, lake: Lake, *specs: TableSpec) -> dict[TableSpec, int]:
@@ -70,11 +78,7 @@ def land(source: Source, lake: Lake, *specs: TableSpec) -> dict[TableSpec, int]:
     specs = specs or TABLES
 
     def land_one(spec: TableSpec) -> int:
-        table, rows = lake.table(spec), source.read(spec.name)
-        if table.exists() and not isinstance(source, SourceFolder):
-            # A lost connection or a bad record must not cost the lake its last good copy.
-            rows = materialize(rows)
-        return table.replace(with_metadata(rows))
+        return lake.table(spec).replace(with_metadata(source.read(spec.name)))
 
     return dict(zip(specs, concurrently(lake.spark, *[partial(land_one, spec) for spec in specs])))
 

@@ -32,13 +32,18 @@ BAD_ENTRY_RECORDS = TableSpec("quarantine", "csv_entries", _BAD_RECORD)
 _FILE = ["file_name", "source_table"]
 
 
+def file_verdicts(records: DataFrame) -> DataFrame:
+    """Each file's number of ``records`` after the header, and of ``bad_records``."""
+    counts = named(records=F.count_if(F.col("record_no") != HEADER_RECORD), bad_records=F.count_if(is_bad_record()))
+    return records.groupBy(*_FILE).agg(*counts)
+
+
 def load_whole_files(records: DataFrame, lake: Lake) -> DataFrame:
     """Load the files without a bad record into the four typed tables, and report on every file.
 
     A first pass reaches a verdict per file, so nothing is written that would have to be taken back.
     """
-    counts = named(records=F.count_if(F.col("record_no") != HEADER_RECORD), bad_records=F.count_if(is_bad_record()))
-    verdicts = materialize(records.groupBy(*_FILE).agg(*counts))
+    verdicts = materialize(file_verdicts(records))
     has_failed = F.col("bad_records") > 0
     accepted = lookup_join(records, verdicts.where(has_failed).select(*_FILE), _FILE, "left_anti")
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.campaign import ACCOUNT, MOBILE, fact_rows, valid_tickets
+from tillage.campaign import ACCOUNT, MOBILE, listing_counts, times_listed, valid_tickets
 from tillage.functions.times import month_label, utc_date, utc_hour, utc_month
 from tillage.jobs import job
 from tillage.operators.calendars import calendar_between
@@ -57,6 +58,7 @@ FACT = TableSpec(
         sales_region=TEXT,
         inventory_ledger_id=TEXT,
     ),
+    partition_by="year_month",
 )
 
 DATES = TableSpec(
@@ -139,7 +141,7 @@ def date_dimension(tickets: DataFrame) -> DataFrame:
 
     ``week_of_year`` is the ISO week but ``year`` the calendar year, so do not group by the pair.
     """
-    calendar = calendar_between(tickets.select(utc_date("created_at").alias("date")), "date")
+    calendar = calendar_between(tickets.select(F.col("entry_date").alias("date")), "date")
     return calendar.select(
         "date",
         *named(
@@ -171,15 +173,28 @@ def retailer_leaderboard(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
     An account with several dimension rows appears once for each, and each takes up a rank.
     """
-    totals = facts.groupBy("retailer_id", *PLACE).agg(
-        *named(
-            total_entries=F.count("*"),
-            total_quantity=F.sum("quantity"),
-            unique_farmers=F.count_distinct(MOBILE),
-            first_entry_date=F.min("entry_date"),
-            last_entry_date=F.max("entry_date"),
-        )
+    return _ranked(facts.groupBy("retailer_id", *PLACE).agg(*_totals("quantity")), dimension)
+
+
+def leaderboard_of_tickets(tickets: DataFrame, retailers: DataFrame) -> DataFrame:
+    """The ``retailer_leaderboard`` without making fact rows: accounts are totalled first and placed afterwards."""
+    accounts = tickets.groupBy(ACCOUNT).agg(*_totals("units"))
+    placed = times_listed(accounts.join(listing_counts(retailers, PLACE), ACCOUNT, "left"))
+    return _ranked(placed.withColumnRenamed(ACCOUNT, "retailer_id"), retailer_dimension(retailers))
+
+
+def _totals(quantity: str) -> list[Column]:
+    return named(
+        entries=F.count("*"),
+        quantity=F.sum(quantity),
+        unique_farmers=F.count_distinct(MOBILE),
+        first_entry_date=F.min("entry_date"),
+        last_entry_date=F.max("entry_date"),
     )
+
+
+def _ranked(totals: DataFrame, dimension: DataFrame) -> DataFrame:
+    totals = totals.withColumnsRenamed({"entries": "total_entries", "quantity": "total_quantity"})
     names = dimension.select("retailer_id", "legal_name", "retailer_full_name", "erp_code")
     rows = many_to_many_join(materialize_if_large(totals), names, ["retailer_id"])
     return with_ranks(rows, "total_entries", rank_in_zone=["zone"], rank_in_state=["state"], rank_overall=[])
@@ -190,7 +205,7 @@ def build(spec: TableSpec, lake: Lake) -> int:
     enriched, dimension = lake.read(silver.ENTRIES), retailer_dimension(lake.read(bronze.RETAILERS))
     recipes = {
         FACT: lambda: fact_entries(enriched),
-        DATES: lambda: date_dimension(enriched),
+        DATES: lambda: date_dimension(as_facts(enriched)),
         RETAILERS: lambda: dimension,
         LEADERBOARD: lambda: retailer_leaderboard(as_facts(enriched), dimension),
     }
@@ -208,16 +223,26 @@ def derive(spec: TableSpec, raw: BronzeView) -> DataFrame:
     retailers = raw.read(bronze.RETAILERS)
     if spec is FACT:
         return fact_entries(silver.enrich_entries(entries, retailers), tickets)
-    facts = fact_rows(tickets.select(ACCOUNT, MOBILE, "entry_date", "units"), retailers, PLACE)
-    facts = facts.withColumnsRenamed({ACCOUNT: "retailer_id", "units": "quantity"})
-    return retailer_leaderboard(facts, retailer_dimension(retailers))
+    return leaderboard_of_tickets(tickets, retailers)
+
+
+def follow_fact(lake: Lake) -> None:
+    """Replace the calendar and the leaderboard by those that go with the stored fact table."""
+    recipes = _beside_fact(lake, lake.read(bronze.RETAILERS))
+    concurrently(lake.spark, *[lambda spec=spec: lake.table(spec).replace(recipes[spec]()) for spec in recipes])
+
+
+def _beside_fact(lake: Lake, retailers: DataFrame) -> dict[TableSpec, Callable[[], DataFrame]]:
+    facts, dimension = lake.read(FACT), retailer_dimension(retailers)
+    return {DATES: partial(date_dimension, facts), LEADERBOARD: partial(retailer_leaderboard, facts, dimension)}
 
 
 def build_missing(raw: BronzeView, *specs: TableSpec) -> None:
-    """Build those of the gold tables that the lake lacks."""
+    """Build those of the gold tables that the lake lacks, in agreement with a fact table that it has."""
+    recipes = _beside_fact(raw.lake, raw.read(bronze.RETAILERS)) if raw.lake.table(FACT).exists() else {}
 
     def build_one(spec: TableSpec) -> None:
-        raw.lake.table(spec).create_if_missing(partial(derive, spec, raw))
+        raw.lake.table(spec).create_if_missing(recipes.get(spec, partial(derive, spec, raw)))
 
     concurrently(raw.lake.spark, *[partial(build_one, spec) for spec in specs])
 

@@ -6,16 +6,17 @@ that stopped anywhere can simply be started again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.jobs import job
-from tillage.operators.frames import labelled, named, sum_or_zero, union_all
+from tillage.operators.frames import labelled, named, sum_or_zero, summed, union_all
 from tillage.operators.parallel import concurrently
 from tillage.plans import bronze, gold, silver
+from tillage.schemas import NUMBER, TEXT
 from tillage.sources.database import Database
 from tillage.sources.folder import Source, SourceFolder
 from tillage.sources.lake import Lake
@@ -33,20 +34,22 @@ CONTROL_COLUMNS = {
 }
 
 
-def build_silver_and_gold(lake: Lake) -> None:
-    """Replace the seven derived tables from stored bronze, building independent ones side by side."""
+def build_entry_tables(lake: Lake) -> None:
+    """Replace the two silver and four gold tables that are made of the bronze entries and retailers."""
+    silver.build_entries(lake)
+    gold_builds = [partial(gold.build, spec, lake) for spec in gold.TABLES]
+    concurrently(lake.spark, partial(silver.build_farmers, lake), *gold_builds)
 
-    def entries_and_dependants() -> None:
-        silver.build_entries(lake)
-        gold_builds = [partial(gold.build, spec, lake) for spec in gold.TABLES]
-        concurrently(lake.spark, partial(silver.build_farmers, lake), *gold_builds)
 
-    concurrently(lake.spark, entries_and_dependants, partial(silver.build_ledger, lake))
+def build_silver_and_gold(lake: Lake) -> None:
+    """Replace the seven derived tables from stored bronze, building independent ones side by side."""
+    concurrently(lake.spark, partial(build_entry_tables, lake), partial(silver.build_ledger, lake))
 
 
 def publish_gold(lake: Lake) -> None:
     """Make the stored gold tables queryable as ``<database>.<table>``."""
-    lake.publish({spec.name: lake.read(spec) for spec in gold.TABLES})
+    partition_by = {spec.name: spec.partition_by for spec in gold.TABLES}
+    lake.publish({spec.name: lake.read(spec) for spec in gold.TABLES}, partition_by)
 
 
 def export_gold(lake: Lake, database: Database) -> DataFrame:
@@ -67,14 +70,35 @@ def refresh(source: Source, lake: Lake) -> DataFrame:
     bronze.land(source, lake)
     build_silver_and_gold(lake)
     publish_gold(lake)
-    stored = [(spec.layer, spec, lake.read(spec)) for spec in (*bronze.TABLES, *silver.TABLES, *gold.TABLES)]
-    served = [("serving", spec, lake.published(spec.name)) for spec in gold.TABLES]
     return union_all(
-        labelled(rows.agg(F.count("*").alias("row_count")), layer=layer, table_name=spec.name)
-        for layer, spec, rows in stored + served
+        labelled(rows.agg(F.count("*").alias("row_count")), layer=layer, table_name=name)
+        for layer, name, rows in _all_tables(lake)
     )
 
 
+def refresh_if_missing(source: Source, lake: Lake) -> None:
+    """Complete a lake that lacks any table of a full refresh. The source is read only for missing bronze tables."""
+    bronze.land_missing(source, lake, *bronze.TABLES)
+    if not all(lake.table(spec).exists() for spec in (*silver.TABLES, *gold.TABLES)):
+        build_silver_and_gold(lake)
+    if not all(lake.is_published(spec.name) for spec in gold.TABLES):
+        publish_gold(lake)
+
+
+def lake_totals(lake: Lake, by: Sequence[str], control_columns: Mapping[str, str]) -> DataFrame:
+    """The ``row_count`` and exact ``control_total`` of all stored and published tables, grouped ``by`` text columns.
+
+    A column that a table lacks is null, and a table without a control column totals 0.
+    """
+    parts = []
+    for layer, name, rows in _all_tables(lake):
+        keys = [F.col(key) if key in rows.columns else F.lit(None).cast(TEXT).alias(key) for key in by]
+        control = F.expr(control_columns.get(name, "0")).cast(NUMBER).alias("control_total")
+        parts.append(labelled(rows.select(*keys, control), layer=layer, table_name=name))
+    groups = union_all(parts).groupBy("layer", "table_name", *by)
+    return groups.agg(F.count("*").alias("row_count"), *summed("control_total"))
+
+
 @job
 def full_refresh(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Rebuild bronze, silver and gold from the four sources, publish gold, and count every table."""
@@ -105,6 +129,11 @@ def gold_publish(spark: SparkSession, source_dir: str, lake: Lake | None = None)
     return describe_tables({spec.name: raw.lake.published(spec.name) for spec in gold.TABLES})
 
 
+def _all_tables(lake: Lake) -> list[tuple[str, str, DataFrame]]:
+    stored = [(spec.layer, spec.name, lake.read(spec)) for spec in (*bronze.TABLES, *silver.TABLES, *gold.TABLES)]
+    return stored + [("serving", spec.name, lake.published(spec.name)) for spec in gold.TABLES]
+
+
 def _control_figures(lake: Lake, spec: TableSpec, column: str | None) -> DataFrame:
     figures = lake.read(spec).agg(*named(row_count=F.count("*"), control_total=sum_or_zero(column or F.lit(0))))
     return labelled(figures, layer=spec.layer, table_name=spec.name)

@@ -74,6 +74,7 @@ LEDGER = TableSpec(
         movement_number=INT,
         _silver_processed_at=TIME,
     ),
+    partition_by="year_month",
 )
 
 TABLES = (ENTRIES, FARMERS, LEDGER)
@@ -116,7 +117,7 @@ def profile_farmers(located: DataFrame, exact_retailers: bool = False) -> DataFr
     Name and place are those of the farmer's newest entry, whose two ranks follow from the count.
     ``unique_retailers`` is an estimate unless ``exact_retailers`` is set, which costs a second shuffle.
     """
-    count_distinct = F.count_distinct if exact_retailers else F.approx_count_distinct
+    count_distinct = F.count_distinct if exact_retailers else _estimate_distinct
     newest = F.max(F.struct("created_at", "id", "farmer_name", "state", "district"))
     profiles = located.groupBy(MOBILE).agg(
         *named(
@@ -133,6 +134,11 @@ def profile_farmers(located: DataFrame, exact_retailers: bool = False) -> DataFr
     return profiles.withColumns({"entry_rank_asc": as_int(F.col("total_entries")), "entry_rank_desc": F.lit(1)})
 
 
+def _estimate_distinct(column: str) -> Column:
+    """A sketch that starts as a short list, since most farmers use only a few retailers."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, 10))
+
+
 def running_terms() -> dict[str, Column]:
     """What a movement adds to each running total.
 
@@ -188,7 +194,12 @@ def enrich_ledger(ledger: DataFrame, timeline_keys: Sequence[str] = (ACCOUNT,),
 def cluster_table(spec: TableSpec, rows: DataFrame, files: int, sample_from: DataFrame | None = None) -> DataFrame:
     """Arrange a silver table's rows by its lookup keys, and within a key by time."""
     then_by = [name for name in ("created_at", "id") if name in rows.columns]
-    return cluster(rows, CLUSTER_KEYS[spec], files, then_by, sample_from)
+    return cluster(rows, CLUSTER_KEYS[spec], files, then_by, sample_from, spec.partition_by)
+
+
+def recluster(spec: TableSpec, stored: DataFrame) -> DataFrame:
+    """``cluster_table`` for rows that are on disk already, and so tell their own size."""
+    return cluster_table(spec, stored, files_for(stored))
 
 
 def build_entries(lake: Lake) -> int:
@@ -205,16 +216,21 @@ def build_farmers(lake: Lake) -> int:
     return lake.table(FARMERS).replace(cluster_table(FARMERS, profile_farmers(entries), files))
 
 
+def clustered_ledger(ledger: DataFrame) -> DataFrame:
+    """The enriched ledger in ranges of accounts, sorted for writing by month. One shuffle serves both purposes."""
+    enriched = enrich_ledger(ledger, files=files_for(ledger))
+    return enriched.sortWithinPartitions(LEDGER.partition_by, ACCOUNT, "movement_number")
+
+
 def build_ledger(lake: Lake) -> int:
-    """Replace ``ledger_enriched`` from stored bronze. One shuffle serves the window and the clustering."""
-    ledger = lake.read(bronze.LEDGER)
-    return lake.table(LEDGER).replace(enrich_ledger(ledger, files=files_for(ledger)))
+    """Replace ``ledger_enriched`` from stored bronze."""
+    return lake.table(LEDGER).replace(clustered_ledger(lake.read(bronze.LEDGER)))
 
 
 def derive(spec: TableSpec, raw: BronzeView) -> DataFrame:
-    """A silver table's rows from bronze alone, unclustered."""
+    """A silver table's rows from bronze alone, clustered only where that costs no further shuffle."""
     if spec is LEDGER:
-        return enrich_ledger(raw.read(bronze.LEDGER))
+        return clustered_ledger(raw.read(bronze.LEDGER))
     entries, retailers = raw.read(bronze.ENTRIES), raw.read(bronze.RETAILERS)
     if spec is FARMERS:
         return profile_farmers(locate_entries(entries, retailers))
@@ -229,8 +245,7 @@ def compact(lake: Lake, spec: TableSpec) -> None:
     """Merge a stored silver table's small files and cluster them. A stop loses no row."""
     table = lake.table(spec)
     table.recover()
-    stored = table.read()
-    table.rewrite(stored, layout=partial(cluster_table, spec, files=files_for(stored)))
+    table.replace(recluster(spec, table.read()))
 
 
 @job
@@ -274,7 +289,7 @@ def _rebuild(spec: TableSpec, raw: BronzeView) -> DataFrame:
 def _files_per_key(lake: Lake, spec: TableSpec) -> DataFrame:
     keys = CLUSTER_KEYS[spec]
     state = F.col("state") if "state" in keys else F.lit(None).cast(TEXT)
-    placed = lake.read(spec).select(*named(cluster_key=F.col(keys[0]), state=state, file=F.col("_metadata.file_name")))
+    placed = lake.read(spec).select(*named(cluster_key=F.col(keys[0]), state=state, file=F.col("_metadata.file_path")))
     counts = placed.groupBy("cluster_key", "state").agg(
         *named(row_count=F.count("*"), file_count=F.count_distinct("file"))
     )

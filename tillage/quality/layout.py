@@ -20,25 +20,27 @@ from tillage.sources.lake import Lake
 _LOOKUP = ["table_name", "key_column"]
 
 
-def file_ranges(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def file_ranges(table: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> DataFrame:
     """The smallest and largest value of each text key in each file of a table as it was just read."""
     ranges = [F.struct(*named(key_column=F.lit(key), low=F.min(key), high=F.max(key))) for key in keys]
-    files = table.groupBy("_metadata.file_path", "_metadata.file_size").agg(F.array(*ranges).alias("ranges"))
-    return not_null(files.select("file_size", F.inline("ranges")), "low")
+    partition = F.expr(partition_by or "''").alias("partition")
+    files = table.groupBy(partition, "_metadata.file_path", "_metadata.file_size").agg(F.array(*ranges).alias("ranges"))
+    return not_null(files.select("partition", "file_size", F.inline("ranges")), "low")
 
 
 def lookup_costs(ranges: DataFrame) -> DataFrame:
     """Per table and key, the files that hold a value and how many of their ranges overlap.
 
-    Overlap is counted at both ends of every range. It is 1 at best, and the number of files if a
-    lookup can skip none.
+    Overlap is counted at both ends of every range, among the files of the same ``partition``. It is 1
+    at best, and the number of those files if a lookup can skip none.
     """
+    within = [*_LOOKUP, "partition"]
     opens = F.struct(*named(value=F.col("low"), closes=F.lit(0)))
     closes = F.struct(*named(value=F.col("high"), closes=F.lit(1)))
-    ends = ranges.select(*_LOOKUP, "file_size", F.inline(F.array(opens, closes)))
+    ends = ranges.select(*within, "file_size", F.inline(F.array(opens, closes)))
     step = timelines.running_sum(1 - 2 * F.col("closes"))
-    swept = timelines.along_timeline(materialize(ends), _LOOKUP, ["value", "closes"], open_files=step)
-    values = swept.groupBy(*_LOOKUP, "value").agg(
+    swept = timelines.along_timeline(materialize(ends), within, ["value", "closes"], open_files=step)
+    values = swept.groupBy(*within, "value").agg(
         *named(
             overlap=F.max(F.col("open_files") + F.col("closes")),
             files=F.sum("closes"),
@@ -65,7 +67,7 @@ def silver_layout_audit(spark: SparkSession, source_dir: str, lake: Lake | None
     concurrently(spark, *[partial(silver.build_if_missing, spec, raw) for spec in silver.TABLES])
     return lookup_costs(
         union_all(
-            labelled(file_ranges(raw.lake.read(spec), keys), table_name=spec.name)
+            labelled(file_ranges(raw.lake.read(spec), keys, spec.partition_by), table_name=spec.name)
             for spec, keys in silver.CLUSTER_KEYS.items()
         )
     )

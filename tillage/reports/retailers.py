@@ -53,19 +53,27 @@ def profile_retailers(activity: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def leading_retailers(board: DataFrame, top: int = 10) -> DataFrame:
-    """The rows ranked ``top`` or better overall, in their zone and in their state, by either measure.
+def leading_retailers(totals: DataFrame, dimension: DataFrame, top: int = 10) -> DataFrame:
+    """The retailers ranked ``top`` or better overall, in their zone and in their state, by either measure.
+
+    Each task passes on only its own leaders, so no ranking gathers all retailers.
 
     Args:
-        board: an account, its ``legal_name`` and place, and its ``entries`` and ``quantity`` there.
+        totals: an account, its place, and its ``entries`` and ``quantity`` there.
     """
-    candidates = by_kpi(board.select(ACCOUNT, "legal_name", *PLACE, *KPIS))
+    names = dimension.select(F.col("retailer_id").alias(ACCOUNT), "legal_name")
+    candidates = by_kpi(many_to_many_join(totals.select(ACCOUNT, *PLACE, *KPIS), names, [ACCOUNT]))
     fields = {"overall": F.lit(None).cast("string"), "zone": F.col("zone"), "state": F.col("state")}
     scopes = F.array(*[F.struct(*named(scope=F.lit(scope), field=field)) for scope, field in fields.items()])
-    ranked = with_ranks(candidates.select("*", F.inline(scopes)), "kpi_value", kpi_rank=["kpi", "scope", "field"])
-    return ranked.where(F.col("kpi_rank") <= top).select(
-        "kpi", "scope", F.col(ACCOUNT).alias("retailer_id"), "legal_name", *PLACE, "kpi_value", "kpi_rank"
-    )
+
+    def leaders(rows: DataFrame, *within: str) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy("kpi", *within).orderBy(F.desc("kpi_value")))
+        return rows.withColumn("kpi_rank", rank).where(F.col("kpi_rank") <= top)
+
+    # Whoever leads in any scope also leads among those of the same zone and state.
+    ranked = leaders(leaders(candidates, "zone", "state").select("*", F.inline(scopes)), "scope", "field")
+    account = F.col(ACCOUNT).alias("retailer_id")
+    return ranked.select("kpi", "scope", account, "legal_name", *PLACE, "kpi_value", "kpi_rank")
 
 
 def monthly_ranks(tickets: DataFrame) -> DataFrame:
@@ -171,12 +179,11 @@ def retailer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 @job
-def top_retailers(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_retailers(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """The ten leading retailers overall, per zone and per state, by either measure, ties kept."""
     retailers = SourceFolder(spark, source_dir).retailers
     totals = materialize_if_large(fact_totals(read_tickets(spark, source_dir), retailers, PLACE))
-    names = retailers.select(F.col("buyer_account_id").alias(ACCOUNT), "legal_name")
-    return leading_retailers(many_to_many_join(totals, names, [ACCOUNT]))
+    return leading_retailers(totals, retailer_dimension(retailers), top)
 
 
 @job

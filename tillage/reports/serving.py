@@ -28,19 +28,16 @@ from tillage.stock.statements import movement_summary
 def dashboard_reports(lake: Lake) -> dict[str, DataFrame]:
     """Every dashboard report, under the name of the job that computes the same rows from the sources."""
     facts = lake.read(gold.FACT).withColumnsRenamed({"retailer_id": ACCOUNT, "quantity": "units"})
-    board = lake.read(gold.LEADERBOARD).withColumnsRenamed(
-        {"retailer_id": ACCOUNT, "total_entries": "entries", "total_quantity": "quantity"}
-    )
+    dimension = lake.read(gold.RETAILERS)
 
     def summary(*keys: str) -> DataFrame:
         return materialize(facts.groupBy(*keys).agg(*named(entries=F.count("*"), quantity=F.sum("units"))))
 
-    by_retailer, by_hour, profiles, leaders = concurrently(
+    by_retailer, by_hour, profiles = concurrently(
         lake.spark,
-        partial(summary, ACCOUNT, "zone", "state", "district"),
+        partial(summary, ACCOUNT, *gold.PLACE),
         partial(summary, "zone", "entry_date", "entry_hour"),
-        partial(profile_retailers, account_activity(facts), lake.read(gold.RETAILERS)),
-        partial(leading_retailers, board),
+        partial(profile_retailers, account_activity(facts), dimension),
     )
     return {
         "kpi_summary": dashboard.headline_figures(by_retailer, facts),
@@ -52,7 +49,7 @@ def dashboard_reports(lake: Lake) -> dict[str, DataFrame]:
         "entry_hour_heatmap": dashboard.weekly_rhythm(by_hour),
         "campaign_participation": participation(facts),
         "retailer_profile": profiles,
-        "top_retailers": leaders,
+        "top_retailers": leading_retailers(by_retailer, dimension),
         "inventory_movement": movement_summary(lake.read(bronze.LEDGER), lake.read(bronze.INVENTORY)),
     }
 
@@ -66,7 +63,7 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, lake: Lake | None =
     source, lake = SourceFolder(spark, source_dir), lake or Lake.scratch(spark)
     concurrently(
         spark,
-        partial(gold.build_missing, bronze.BronzeView(source, lake), gold.FACT, gold.RETAILERS, gold.LEADERBOARD),
+        partial(gold.build_missing, bronze.BronzeView(source, lake), gold.FACT, gold.RETAILERS),
         partial(bronze.land_missing, source, lake, bronze.LEDGER, bronze.INVENTORY),
     )
     reports = dashboard_reports(lake)

@@ -27,8 +27,6 @@ class Settings:
         min_piece_rows: a key with fewer rows than this is never split across tasks.
         target_file_bytes: about how large the files of a clustered table get.
         stream_batch_bytes: the most input that a stream takes into one micro-batch.
-        key_buckets: partitions of the live tables that have no date to partition by. It must not
-            change once such a table exists.
     """
 
     min_quantity: Decimal | int = 0
@@ -38,7 +36,6 @@ class Settings:
     min_piece_rows: int = 10_000
     target_file_bytes: int = 256 * 2**20
     stream_batch_bytes: int = 256 * 2**30
-    key_buckets: int = 8
 
     @classmethod
     def of(cls, spark: SparkSession) -> Settings:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,13 @@ class SharedPath:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._text, child._path = f"{self}/{name}", self._path.suffix(f"/{name}")
+        return child
+
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
 
     def absolute(self) -> str:
         return self._system.makeQualified(self._path).toString()
@@ -32,9 +39,23 @@ class SharedPath:
         """The entries of a folder that match a glob pattern; none if the folder is missing."""
         if not self.exists():
             return []
-        statuses = self._system.listStatus(self._path, self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        matches = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        statuses = self._system.listStatus(self._path, matches)
         return sorted(status.getPath().getName() for status in statuses)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all that a folder holds."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def move_into(self, target: SharedPath) -> None:
+        """Move this file or folder into ``target``, merging it with a folder of the same name."""
+        moved = target / self.name
+        if self._system.getFileStatus(self._path).isDirectory() and moved.exists():
+            for name in self.names():
+                (self / name).move_into(moved)
+        elif not self._system.rename(self._path, moved._path):
+            raise OSError(f"could not move {self} into {target}")
+
     def touch(self) -> None:
         self._system.create(self._path).close()
 
@@ -53,3 +74,32 @@ class SharedPath:
     def remove_on_exit(self) -> None:
         """Like ``remove``, once the application ends."""
         self._system.deleteOnExit(self._path)
+
+
+class TwinFolder:
+    """Two folders, ``a`` and ``b``, that take turns at holding a table.
+
+    A new version is written to the idle one and then marked with the next generation number. So a failed write
+    leaves the old version in force, and a query that began before the switch can finish.
+    """
+
+    _MARK = "_GENERATION-"
+
+    def __init__(self, root: SharedPath) -> None:
+        self._sides = [root / "b", root / "a"]
+
+    def current(self) -> SharedPath | None:
+        generation = self._generation()
+        return self._sides[generation % 2] if generation else None
+
+    def idle(self) -> SharedPath:
+        return self._sides[(self._generation() + 1) % 2]
+
+    def switch(self) -> None:
+        """Put the idle folder in force."""
+        following = self._generation() + 1
+        (self._sides[following % 2] / f"{self._MARK}{following}").touch()
+
+    def _generation(self) -> int:
+        marks = [name for side in self._sides for name in side.names(f"{self._MARK}*")]
+        return max((int(mark.removeprefix(self._MARK)) for mark in marks), default=0)

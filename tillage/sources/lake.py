@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillage.operators.parallel import concurrently
 from tillage.operators.scratch import fresh_folder
-from tillage.sources.files import SharedPath
+from tillage.sources.files import SharedPath, TwinFolder
+from tillage.sources.revisions import RevisedTable
 from tillage.sources.tables import StoredTable, TableSpec
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,7 @@ class Lake:
         return f"{folder.rstrip('/')}/{name}"
 
     def table(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, self.path(spec.layer, spec.name), spec)
+        return (RevisedTable if spec.keys else StoredTable)(self.spark, self.path(spec.layer, spec.name), spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -55,10 +56,11 @@ class Lake:
         table.replace(rows)
         return table.read()
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+    def publish(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str | None] | None = None) -> None:
         """Copy tables to the serving layer and name them in the catalog, replacing any older ones.
 
-        Dashboards read the copies, so they keep working while the lake is being rebuilt.
+        Each name is a view of one of two copies. The views are switched only when all new copies are complete,
+        so dashboards keep working during a rebuild, and after one that failed.
         """
         # The catalog would take a relative path to lie under its own warehouse folder.
         folder = SharedPath(self.spark, self.path("serving")).absolute()
@@ -66,11 +68,37 @@ class Lake:
         statement = f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'"
         self.spark.sql(statement, args={"name": self.database})
 
+        copies = {name: TwinFolder(SharedPath(self.spark, f"{folder}/{name}")) for name in tables}
+
         def copy(name: str) -> None:
-            writer = tables[name].write.format("parquet").mode("overwrite")
-            writer.option("path", f"{folder}/{name}").saveAsTable(f"{self.database}.{name}")
+            # A run that stopped amid its switches has left a view on the copy that is about to be overwritten.
+            self._point(name, copies[name].current(), tables[name].columns)
+            idle = copies[name].idle()
+            writer = tables[name].write.option("path", str(idle)).option("partitionOverwriteMode", "static")
+            writer.saveAsTable(self._copy_name(name, idle), "parquet", "overwrite", (partition_by or {}).get(name))
 
         concurrently(self.spark, *[partial(copy, name) for name in tables])
+        for twin in copies.values():
+            twin.switch()
+        for name, twin in copies.items():
+            self._point(name, twin.current(), tables[name].columns)
+
+    def is_published(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def published(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
+
+    def _copy_name(self, name: str, side: SharedPath) -> str:
+        return f"{self.database}.{name}__{side.name}"
+
+    def _point(self, name: str, side: SharedPath | None, order: Sequence[str]) -> None:
+        """Let the name show one copy. If that has the columns in ``order``, they come in that order."""
+        if side is None or not self.spark.catalog.tableExists(self._copy_name(name, side)):
+            return
+        view, copy = f"{self.database}.{name}", self._copy_name(name, side)
+        if self.is_published(name) and self.spark.catalog.getTable(view).tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {view}")
+        # The catalog puts a partition column last.
+        shown = ", ".join(order) if set(order) == set(self.spark.table(copy).columns) else "*"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {shown} FROM {copy}")

@@ -1,53 +1,58 @@
 """Lake tables: plain Parquet folders that any tool can read.
 
-A table that is derived from others is simply overwritten; after a stop it is built again. A table
-that is updated from its own rows has no such fallback, so the new rows are first staged beside it.
-Once the stage is marked ready, ``recover`` can always finish the update.
+A table can be read whole at any time, also after a job has stopped half way:
 
-Overwriting Parquet is not atomic. A table supports one writer at a time, and a query that is
-already running when the table changes has to be repeated.
+* A new version of the whole table is written beside the old one, and then put in force.
+* Rows for some partitions, or to be appended, are first staged. Once the stage is marked ready it
+  counts as part of the table, and ``recover`` can always finish moving it in.
+
+There is no transaction log. A table supports one writer at a time, and a query that is running
+while partitions are overwritten has to be repeated.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import secrets
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import counting, materialize_if_large
-from tillage.sources.files import SharedPath
+from tillage.sources.files import SharedPath, TwinFolder
 
 log = logging.getLogger(__name__)
 
-_COMPLETE = "_SUCCESS"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Files in a stage: what its rows are to replace; that they are all there; that a later run applied them.
 _INTENT, _READY, _APPLIED = "_INTENT.json", "_READY", "_APPLIED"
 
+# A folder in a table with an empty file for each labelled append.
+_LABELS = "_labels"
+
 Layout = Callable[[DataFrame], DataFrame]
 
 
 class IncompleteTableError(RuntimeError):
-    """The table was never written, or the job that writes it stopped half way."""
+    """No write of the table has ever finished."""
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a table belongs and what it holds."""
+    """Where a table belongs and what it holds. One with ``keys`` is updated through revisions."""
 
     layer: str
     name: str
     schema: StructType
     partition_by: str | None = None
+    keys: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -55,25 +60,32 @@ class StoredTable:
     """The folder of one table. Every write checks the rows against the declared schema."""
 
     spark: SparkSession
-    path: str
+    root: str
     spec: TableSpec
 
+    @property
+    def path(self) -> str:
+        """The folder of the version that is in force."""
+        if current := self._copies().current():
+            return str(current)
+        raise IncompleteTableError(f"{self.root} is missing; run the job that writes it")
+
     def exists(self) -> bool:
         """Whether a write of the whole table has finished."""
-        return SharedPath(self.spark, f"{self.path}/{_COMPLETE}").exists()
+        return self._copies().current() is not None
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The table, or only some of its partitions. A half-written table is refused."""
-        if not self.exists() or self._pending_stages():
-            raise IncompleteTableError(f"{self.path} is missing or half written; run the job that writes it")
-        rows = self._scan(self.path)
+        """The table, or only some of its partitions."""
+        rows = self._all_rows()
         return rows if partitions is None else rows.where(self.is_in(partitions))
 
     def replace(self, rows: DataFrame) -> int:
-        """Overwrite data and schema, and return the row count. ``rows`` must not read this table."""
+        """Put a new version of data and schema in force, and return its row count. ``rows`` may read the old one."""
         self.recover()
         observed, observation = counting(self._conform(rows))
-        self._writer(observed).save(self.path)
+        copies = self._copies()
+        self._save(observed, copies.idle())
+        copies.switch()
         row_count = observation.get["rows"]
         log.info("%s.%s: %d rows", self.spec.layer, self.spec.name, row_count)
         return row_count
@@ -84,69 +96,45 @@ class StoredTable:
         if not self.exists():
             self.replace(build())
 
-    def ensure_partitioned(self) -> None:
-        """Lay the table out in its partitions, if it was last written without any."""
-        self.recover()
-        if not SharedPath(self.spark, self.path).names(self._partition_folder("*")):
-            self.rewrite(self._in_sized_files(self.read()))
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add all of ``rows`` or, if stopped, none.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. After a stop some of them may be stored, so the caller must be able to tell which."""
-        # Under Hadoop's fixed attempt number, this commit would also publish what a killed job left behind.
-        attempt = secrets.randbits(31)
-        writer = self._writer(self._conform(rows)).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append" if self.exists() else "overwrite").save(self.path)
+        Args:
+            label: a name for these rows. If this version of the table has taken it before, nothing is added.
+        """
+        self.create_if_missing(lambda: rows.limit(0))
+        if label and (self._copies().current() / _LABELS / label).exists():
+            return
+        with self._staging(rows, [], label) as stage:
+            self._apply(stage, [])
 
-    def rewrite(self, rows: DataFrame, partitions: Sequence | None = None, layout: Layout | None = None) -> None:
-        """Overwrite the table, or just ``partitions``, with rows that may be derived from it.
+    def rewrite(self, rows: DataFrame, partitions: Sequence, layout: Layout | None = None) -> None:
+        """Overwrite ``partitions`` with rows that may be derived from them.
 
         Args:
             rows: the whole new content of what is overwritten.
             layout: arranges the staged rows into files without changing them.
         """
-        if partitions is not None and not partitions:
-            return
-        stage = self._stages() / uuid.uuid4().hex
-        self._writer(self._conform(rows)).save(str(stage))
-        intent = {"schema": self.spec.schema.jsonValue(), "partition_by": self.spec.partition_by, "only": partitions}
-        (stage / _INTENT).write_text(json.dumps(intent))
-        (stage / _READY).touch()
-        self._apply(stage, partitions, layout)
-        # The marker goes first: a half-removed stage must never look ready.
-        (stage / _READY).remove()
-        stage.remove()
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None) -> None:
-        """Replace the stored rows that share ``keys`` with ``rows``, and insert the others.
+        if partitions:
+            with self._staging(rows, partitions) as stage:
+                self._apply(stage, partitions, layout)
 
-        Only partitions that gain or lose a row are rewritten. If the partition column is one of the
-        keys, the others are not even read. Both arguments are scanned more than once.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace the stored rows of a partitioned table that share ``keys`` with ``rows``, and insert the others.
 
-        Args:
-            outdated: further keys whose stored rows are dropped.
+        Only partitions that gain or lose a row are rewritten. ``rows`` is scanned more than once.
         """
         self.recover()
-        if not self.exists():
-            self.replace(rows)
+        if rows.isEmpty():
             return
-        dropped = rows.select(*keys)
-        if outdated is not None:
-            dropped = dropped.unionByName(outdated.select(*keys))
-        if dropped.isEmpty():
-            return
-        dropped = materialize_if_large(dropped.distinct())
-
-        column, touched = self.spec.partition_by, None
-        if column in keys:
-            touched = self.partitions_of(dropped)
-        elif column:
-            losing = lookup_join(self.read().select(*keys, column), dropped, keys, "left_semi", null_safe=True)
-            touched = self.partitions_of(losing.select(column).union(rows.select(column)))
+        dropped, column = materialize_if_large(rows.select(*keys).distinct()), self.spec.partition_by
+        losing = lookup_join(self.read().select(*keys, column), dropped, keys, "left_semi", null_safe=True)
+        touched = self.partitions_of(losing.select(column).union(rows.select(column)))
         kept = lookup_join(self.read(touched), dropped, keys, "left_anti", null_safe=True)
         self.rewrite(self._in_sized_files(kept.unionByName(self._conform(rows))), touched)
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values in ``rows``: a short list of months, batches or buckets."""
+        """The partition values in ``rows``: a short list of months."""
         return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
 
     def is_in(self, partitions: Collection) -> Column:
@@ -158,8 +146,7 @@ class StoredTable:
     def recover(self) -> None:
         """Finish an update that an earlier run staged but did not complete.
 
-        That run may have known more columns than this one, or another partitioning, so its own
-        description of the table is followed.
+        That run may have known more columns than this one, so its own description of the table is followed.
         """
         for stage in self._pending_stages():
             log.warning("finishing the interrupted update in %s, which can then be deleted", stage)
@@ -168,21 +155,51 @@ class StoredTable:
             replace(self, spec=spec)._apply(stage, intent["only"])
             (stage / _APPLIED).touch()
 
+    def _copies(self) -> TwinFolder:
+        return TwinFolder(SharedPath(self.spark, self.root))
+
+    def _all_rows(self) -> DataFrame:
+        rows = self._scan(self.path)
+        for stage in self._pending_stages():
+            if overwritten := json.loads((stage / _INTENT).read_text())["only"]:
+                rows = rows.where(~self.is_in(overwritten).eqNullSafe(True))
+            rows = rows.union(self._scan(str(stage)))
+        return rows
+
+    @contextmanager
+    def _staging(self, rows: DataFrame, partitions: Sequence, label: str | None = None) -> Iterator[SharedPath]:
+        """A ready stage, which is removed only if the block succeeds."""
+        stage = self._stages() / uuid.uuid4().hex
+        self._save(self._conform(rows), stage)
+        if label:
+            (stage / _LABELS / label).touch()
+        intent = {"schema": self.spec.schema.jsonValue(), "partition_by": self.spec.partition_by, "only": partitions}
+        (stage / _INTENT).write_text(json.dumps(intent))
+        (stage / _READY).touch()
+        yield stage
+        # The marker goes first: a half-removed stage must never look ready.
+        (stage / _READY).remove()
+        stage.remove()
+
     def _stages(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}.staged")
+        return SharedPath(self.spark, f"{self.root}/staged")
 
     def _pending_stages(self) -> list[SharedPath]:
         root = self._stages()
         stages = [root / name for name in root.names()]
         return [stage for stage in stages if (stage / _READY).exists() and not (stage / _APPLIED).exists()]
 
-    def _apply(self, stage: SharedPath, partitions: Sequence | None, layout: Layout | None = None) -> None:
+    def _apply(self, stage: SharedPath, partitions: Sequence, layout: Layout | None = None) -> None:
+        current = self._copies().current()
+        if not partitions:
+            for name in [*stage.names("[!_]*"), *stage.names(_LABELS)]:
+                (stage / name).move_into(current)
+            return
         staged = self._scan(str(stage))
-        self._writer(layout(staged) if layout else staged, partial=partitions is not None).save(self.path)
-        if partitions:
-            # A dynamic overwrite leaves alone the partitions that are to end up without rows.
-            for folder in set(map(self._partition_folder, partitions)) - set(stage.names()):
-                staged.drop(self.spec.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        self._save(layout(staged) if layout else staged, current, partial=True)
+        # A dynamic overwrite leaves alone the partitions that are to end up without rows.
+        for folder in set(map(self._partition_folder, partitions)) - set(stage.names()):
+            self._save(staged.drop(self.spec.partition_by).limit(0), current / folder, partitioned=False)
 
     def _partition_folder(self, value: object) -> str:
         return f"{self.spec.partition_by}={_NULL_PARTITION if value is None else value}"
@@ -201,11 +218,6 @@ class StoredTable:
         """Let adaptive execution merge small partitions and split a crowded one."""
         return rows.hint("rebalance", *filter(None, [self.spec.partition_by]))
 
-    def _writer(self, rows: DataFrame, partial: bool = False) -> DataFrameWriter:
-        writer = (
-            rows.write.format("parquet")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic" if partial else "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        )
-        return writer.partitionBy(self.spec.partition_by) if self.spec.partition_by else writer
+    def _save(self, rows: DataFrame, folder: SharedPath, partitioned: bool = True, partial: bool = False) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic" if partial else "static")
+        writer.parquet(str(folder), mode="overwrite", partitionBy=self.spec.partition_by if partitioned else None)

@@ -20,9 +20,10 @@ from tillage.operators.scratch import materialize
 from tillage.schemas import LONG, TEXT, TIME, columns
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
-from tillage.sources.tables import StoredTable, TableSpec
+from tillage.sources.revisions import RevisedTable
+from tillage.sources.tables import TableSpec
 from tillage.streaming.logs import DayLog, days_of, widened
-from tillage.streaming.sinks import maintain
+from tillage.streaming.sinks import maintain, stamped
 
 QUARTER_HOUR_MICROS = 15 * MICROS_PER_MINUTE
 
@@ -31,8 +32,17 @@ COUNTS = columns(retailer_account_id=TEXT, quarter_hour=TIME, entries=LONG, quan
 BURSTS = TableSpec(
     "live",
     "retailer_bursts",
-    columns(retailer_account_id=TEXT, window_start=TIME, window_end=TIME, entries=LONG, quantity=LONG, year_month=TEXT),
+    columns(
+        retailer_account_id=TEXT,
+        window_start=TIME,
+        window_end=TIME,
+        entries=LONG,
+        quantity=LONG,
+        batch_id=LONG,
+        year_month=TEXT,
+    ),
     partition_by="year_month",
+    keys=("year_month", ACCOUNT, "window_start"),
 )
 
 
@@ -52,20 +62,20 @@ def busy_hours(counts: DataFrame, min_entries: int = 10) -> DataFrame:
     )
 
 
-def revise_bursts(log: DayLog, table: StoredTable, tickets: DataFrame, batch_id: int) -> None:
+def revise_bursts(log: DayLog, table: RevisedTable, tickets: DataFrame, batch_id: int) -> None:
     """Log a batch's counts, and add up again the windows of its accounts that start on or just before its days."""
     counts = materialize(
         tickets.groupBy(ACCOUNT, "quarter_hour", "day").agg(*named(entries=F.count("*"), quantity=F.sum("units")))
     )
-    days, keys = days_of(counts), ["year_month", ACCOUNT, "window_start"]
-    log.add(counts, days, batch_id)
+    days = days_of(counts)
+    log.add(counts, batch_id)
     if not table.exists():
-        table.replace(busy_hours(counts))
+        table.replace(stamped(busy_hours(counts), batch_id))
         return
     nearby = log.read(widened(days, before=1, after=1))
     related = lookup_join(nearby, counts.select(ACCOUNT).distinct(), [ACCOUNT], "left_semi")
     is_whole = utc_date("window_start").isin(widened(days, before=1, after=0))
-    table.upsert(materialize(busy_hours(related).where(is_whole)), keys)
+    table.revise(stamped(materialize(busy_hours(related).where(is_whole)), batch_id))
 
 
 @job

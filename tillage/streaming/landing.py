@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,25 +14,41 @@ from tillage.jobs import job
 from tillage.operators.joins import equi_join, lookup_join
 from tillage.plans import bronze
 from tillage.schemas import TEXT, columns
+from tillage.sources.files import SharedPath
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
 from tillage.sources.tables import StoredTable, TableSpec
 from tillage.streaming.sinks import maintain, run_stream
 
-# Spark's file sink keeps its own list of committed files, so it cannot share the batch table's folder.
-LANDED_ENTRIES = replace(bronze.ENTRIES, name="draw_entries_streamed")
-
 # A ticket that is delivered again may differ in its notification, and in nothing else.
 DELIVERY = StructType([field for field in schemas.ENTRIES if not field.name.startswith("notification_")])
 
 DELIVERIES = TableSpec("live", "entry_deliveries", columns(DELIVERY, year_month=TEXT), "year_month")
 
 
+def land_entries(lake: Lake, entries: DataFrame, every: str | None, then: Callable[[], None] | None = None) -> None:
+    """Append each batch of a stream once to the bronze entries that silver reads, and ``then`` go on with them.
+
+    A new stream starts from the source's first file, so it refuses a table that was filled in another way.
+    """
+    table = lake.table(bronze.ENTRIES)
+    table.create_if_missing(lambda: lake.spark.createDataFrame([], table.spec.schema))
+    if not SharedPath(lake.spark, lake.path("progress", table.spec.name)).exists() and not table.read().isEmpty():
+        raise ValueError(f"{table.root} already holds entries, which a new stream would land a second time")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        table.append(bronze.with_metadata(batch), label=f"batch-{batch_id}")
+        if then:
+            then()
+
+    run_stream(entries.writeStream.foreachBatch(land), lake, table.spec, every)
+
+
 def append_first_deliveries(table: StoredTable, deliveries: DataFrame, batch_id: int) -> None:
     """Append the deliveries that the table lacks.
 
     The table itself remembers what was passed on, so nothing has to be kept in a state store for
-    ever, and a batch that is handled again adds just what its first attempt did not. A repeat has
+    ever, and a batch that is handled again adds nothing that it has added before. A repeat has
     the time of its original, which leaves only the batch's own months to search.
     """
     new = deliveries.distinct()
@@ -48,12 +64,9 @@ def stream_bronze_ingest(
     spark: SparkSession, source_dir: str, lake: Lake | None = None, every: str | None = None
 ) -> DataFrame:
     """Land entries continuously in a month-partitioned bronze table, each source row exactly once."""
-    lake, spec = lake or Lake.scratch(spark), LANDED_ENTRIES
-    path = lake.table(spec).path
-    landed = bronze.with_metadata(SourceFolder(spark, source_dir).stream("draw_entries"))
-    writer = landed.writeStream.format("parquet").partitionBy(spec.partition_by).option("path", path)
-    run_stream(writer, lake, spec, every)
-    return spark.read.schema(spec.schema).parquet(path)
+    lake = lake or Lake.scratch(spark)
+    land_entries(lake, SourceFolder(spark, source_dir).stream("draw_entries"), every)
+    return lake.read(bronze.ENTRIES)
 
 
 @job

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillage.functions.times import month_label
-from tillage.schemas import DATE, LONG, TEXT, columns
+from tillage.schemas import DATE, TEXT, columns
 from tillage.sources.lake import Lake
 from tillage.sources.tables import StoredTable, TableSpec
-from tillage.streaming.sinks import stamped
 
 
 @dataclass(frozen=True)
@@ -25,17 +24,12 @@ class DayLog:
 
     @classmethod
     def of(cls, lake: Lake, name: str, schema: StructType) -> DayLog:
-        spec = TableSpec("live", name, columns(schema, day=DATE, batch_id=LONG, year_month=TEXT), "year_month")
+        spec = TableSpec("live", name, columns(schema, day=DATE, year_month=TEXT), "year_month")
         return cls(lake.table(spec))
 
-    def add(self, rows: DataFrame, days: Collection[date], batch_id: int) -> None:
-        """Append a batch's rows, which lie on ``days``, in place of any that an earlier attempt left."""
-        self.table.recover()
-        if self.table.exists():
-            is_leftover = F.col("batch_id") == batch_id
-            months = self.table.partitions_of(self.read(days).where(is_leftover))
-            self.table.rewrite(self.table.read(months).where(~is_leftover), months)
-        self.table.append(stamped(rows, batch_id).withColumn("year_month", month_label("day")))
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch's rows, unless an earlier attempt has."""
+        self.table.append(rows.withColumn("year_month", month_label("day")), label=f"batch-{batch_id}")
 
     def read(self, days: Collection[date]) -> DataFrame:
         """The rows of some days. Only the files of their months are opened."""

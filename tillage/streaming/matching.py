@@ -18,12 +18,13 @@ from tillage.jobs import job
 from tillage.operators.frames import named, not_null, union_all
 from tillage.operators.joins import lookup_join, many_to_many_join
 from tillage.operators.scratch import materialize
-from tillage.schemas import FLAG, NUMBER, TEXT, TIME, columns
+from tillage.schemas import FLAG, LONG, NUMBER, TEXT, TIME, columns
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
-from tillage.sources.tables import StoredTable, TableSpec
+from tillage.sources.revisions import RevisedTable
+from tillage.sources.tables import TableSpec
 from tillage.streaming.logs import DayLog, days_of, widened
-from tillage.streaming.sinks import maintain
+from tillage.streaming.sinks import maintain, stamped
 
 # How long before or after its ticket a sale may be booked.
 TOLERANCE_MICROS = 10 * MICROS_PER_MINUTE
@@ -41,9 +42,11 @@ MATCHES = TableSpec(
         booked_at=TIME,
         quantity_change=NUMBER,
         is_matched=FLAG,
+        batch_id=LONG,
         year_month=TEXT,
     ),
     partition_by="year_month",
+    keys=("year_month", "inventory_ledger_id", "entry_at"),
 )
 
 _MOVEMENT = "inventory_ledger_id"
@@ -66,19 +69,19 @@ def match_arrivals(entries: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
-def revise_matches(log: DayLog, table: StoredTable, arrivals: DataFrame, batch_id: int) -> None:
+def revise_matches(log: DayLog, table: RevisedTable, arrivals: DataFrame, batch_id: int) -> None:
     """Log a batch, and match again every logged entry whose verdict the batch can change."""
     days, is_entry = days_of(arrivals), F.col("entry_id").isNotNull()
-    log.add(arrivals, days, batch_id)
+    log.add(arrivals, batch_id)
     if not table.exists():
-        table.replace(match_arrivals(arrivals.where(is_entry), arrivals.where(~is_entry)))
+        table.replace(stamped(match_arrivals(arrivals.where(is_entry), arrivals.where(~is_entry)), batch_id))
         return
     # A movement concerns entries up to a day away, and those need all movements up to a day from them.
     nearby, mentioned = log.read(widened(days, before=2, after=2)), arrivals.select(_MOVEMENT).distinct()
     related = materialize(lookup_join(nearby, mentioned, [_MOVEMENT], "left_semi", null_safe=True))
     entries = related.where(is_entry & F.col("day").isin(widened(days, before=1, after=1)))
     revised = materialize(match_arrivals(entries, related.where(~is_entry)))
-    table.upsert(revised, ["year_month", _MOVEMENT, "entry_at"])
+    table.revise(stamped(revised, batch_id))
 
 
 @job

@@ -41,7 +41,8 @@ def run_stream(writer: DataStreamWriter, lake: Lake, spec: TableSpec, every: str
 def maintain(lake: Lake, spec: TableSpec, stream: DataFrame, handle: BatchHandler, every: str | None) -> DataFrame:
     """Pass each micro-batch of new or updated rows to ``handle``, and return the table at the end.
 
-    After a stop Spark delivers the last batch again, so handling a batch twice must do no harm.
+    After a stop Spark delivers the last batch again, so handling a batch twice must do no harm. A table whose
+    rows are ``stamped`` is not given a batch that it already holds.
     """
     table = lake.table(spec)
 
@@ -49,25 +50,18 @@ def maintain(lake: Lake, spec: TableSpec, stream: DataFrame, handle: BatchHandle
         with scratch_scope():
             rows, row_count = materialize_counted(batch, lake.spark)
             table.recover()
-            if row_count:
+            if row_count and not _already_holds(table, batch_id):
                 handle(table, rows, batch_id)
 
     run_stream(stream.writeStream.outputMode("update").foreachBatch(on_batch), lake, spec, every)
     table.create_if_missing(lambda: lake.spark.createDataFrame([], spec.schema))
-    return table.read()
+    return table.read().drop("batch_id")
 
 
-def upserting(*keys: str) -> BatchHandler:
-    """A handler for batches that hold the whole current value of each key they mention."""
-    return lambda table, rows, batch_id: table.upsert(rows, keys)
-
-
-def already_holds(table: StoredTable, batch_id: int) -> bool:
-    """Whether a table that adds batches up, and stamps rows with their ``batch_id``, has seen this one.
-
-    An update is applied whole or not at all, so one stamped row proves it.
-    """
-    return table.exists() and not table.read().where(F.col("batch_id") >= batch_id).isEmpty()
+def _already_holds(table: StoredTable, batch_id: int) -> bool:
+    """An update is applied whole or not at all, so one stamped row proves it."""
+    is_stamped = "batch_id" in table.spec.schema.names
+    return is_stamped and table.exists() and not table.read().where(F.col("batch_id") >= batch_id).isEmpty()
 
 
 def stamped(rows: DataFrame, batch_id: int) -> DataFrame:

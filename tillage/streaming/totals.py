@@ -16,13 +16,13 @@ from tillage.operators.frames import named, not_null, summed, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import with_ranks
 from tillage.operators.scratch import materialize
-from tillage.schemas import DATE, FLAG, INT, LONG, NUMBER, TEXT, TIME, columns
-from tillage.settings import Settings
+from tillage.schemas import DATE, FLAG, LONG, NUMBER, TEXT, TIME, columns
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
+from tillage.sources.revisions import RevisedTable
 from tillage.sources.tables import StoredTable, TableSpec
 from tillage.stock.statements import stock_flows
-from tillage.streaming.sinks import already_holds, maintain, stamped, upserting
+from tillage.streaming.sinks import maintain, stamped
 
 ZONE_DAYS = TableSpec(
     "live",
@@ -41,9 +41,8 @@ RETAILER_TOTALS = TableSpec(
         first_entry_date=DATE,
         last_entry_date=DATE,
         batch_id=LONG,
-        bucket=INT,
     ),
-    partition_by="bucket",
+    keys=("retailer_id",),
 )
 
 POSITIONS = TableSpec(
@@ -57,27 +56,21 @@ POSITIONS = TableSpec(
         last_balance=NUMBER,
         balance_at=TIME,
         is_out=FLAG,
-        bucket=INT,
+        batch_id=LONG,
     ),
-    partition_by="bucket",
+    keys=("inventory_id",),
 )
 
 
-def _bucketed(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.hash(key), Settings.of(rows.sparkSession).key_buckets))
-
-
 def add_zone_days(retailers: DataFrame, table: StoredTable, tickets: DataFrame, batch_id: int) -> None:
     """Add a batch to the stored totals.
 
     The retailers are joined here and not in the stream, where a hot account could not be salted.
     """
-    if already_holds(table, batch_id):
-        return
-    rows, save = fact_totals(tickets, retailers, ["zone", "state"], ["entry_date"]), table.replace
+    rows = fact_totals(tickets, retailers, ["zone", "state"], ["entry_date"])
     if table.exists():
-        rows, save = union_all([rows, table.read()]), table.rewrite
-    save(stamped(rows.groupBy("entry_date", "zone", "state").agg(*summed("entries", "quantity")), batch_id))
+        rows = union_all([rows, table.read()])
+    table.replace(stamped(rows.groupBy("entry_date", "zone", "state").agg(*summed("entries", "quantity")), batch_id))
 
 
 def retailer_updates(tickets: DataFrame) -> DataFrame:
@@ -104,21 +97,19 @@ def retailer_updates(tickets: DataFrame) -> DataFrame:
     return figures.where(F.col("mobile").isNull() | F.col("is_new"))
 
 
-def update_retailer_totals(table: StoredTable, updates: DataFrame, batch_id: int) -> None:
+def update_retailer_totals(table: RevisedTable, updates: DataFrame, batch_id: int) -> None:
     """Store each retailer's latest totals, and add its new farmers to the stored count."""
-    if already_holds(table, batch_id):
-        return
-    rows = _bucketed(updates, "retailer_id").withColumn("unique_farmers", F.col("mobile").isNotNull().cast(LONG))
+    rows = updates.withColumn("unique_farmers", F.col("mobile").isNotNull().cast(LONG))
     if table.exists():
-        stored, named_ones = table.read(table.partitions_of(rows)), rows.select("retailer_id").distinct()
+        stored, named_ones = table.read(), rows.select("retailer_id").distinct()
         rows = union_all([rows, lookup_join(stored, named_ones, ["retailer_id"], "left_semi", null_safe=True)])
     is_latest = F.col("mobile").isNull() & F.col("is_new").isNotNull()
     latest = [
         F.max(F.when(is_latest, F.col(name))).alias(name)
         for name in ("total_entries", "total_quantity", "first_entry_date", "last_entry_date")
     ]
-    totals = rows.groupBy("bucket", "retailer_id").agg(*latest, *summed("unique_farmers"))
-    table.upsert(materialize(stamped(totals, batch_id)), ["bucket", "retailer_id"])
+    totals = rows.groupBy("retailer_id").agg(*latest, *summed("unique_farmers"))
+    table.revise(materialize(stamped(totals, batch_id)))
 
 
 def current_positions(ledger: DataFrame) -> DataFrame:
@@ -136,6 +127,11 @@ def current_positions(ledger: DataFrame) -> DataFrame:
     )
 
 
+def store_positions(table: RevisedTable, positions: DataFrame, batch_id: int) -> None:
+    """Store the positions that a batch has moved."""
+    table.revise(stamped(positions, batch_id))
+
+
 @job
 def stream_zone_daily_kpis(
     spark: SparkSession, source_dir: str, lake: Lake | None = None, every: str | None = None
@@ -145,7 +141,7 @@ def stream_zone_daily_kpis(
     dated = not_null(source.stream("draw_entries"), "created_at")
     tickets = valid_tickets(dated).select(ACCOUNT, "entry_date", "units")
     handle = partial(add_zone_days, source.retailers)
-    return maintain(lake or Lake.scratch(spark), ZONE_DAYS, tickets, handle, every).drop("batch_id")
+    return maintain(lake or Lake.scratch(spark), ZONE_DAYS, tickets, handle, every)
 
 
 @job
@@ -158,7 +154,7 @@ def stream_leaderboard(
     """
     updates = retailer_updates(valid_tickets(SourceFolder(spark, source_dir).stream("draw_entries")))
     totals = maintain(lake or Lake.scratch(spark), RETAILER_TOTALS, updates, update_retailer_totals, every)
-    return with_ranks(totals.drop("batch_id", "bucket"), "total_entries", rank_overall=[])
+    return with_ranks(totals, "total_entries", rank_overall=[])
 
 
 @job
@@ -166,6 +162,5 @@ def stream_stock_positions(
     spark: SparkSession, source_dir: str, lake: Lake | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each stock position's latest balance current, although movements arrive out of order."""
-    positions = _bucketed(current_positions(SourceFolder(spark, source_dir).stream("retailer_ledger")), "inventory_id")
-    handle = upserting("bucket", "inventory_id")
-    return maintain(lake or Lake.scratch(spark), POSITIONS, positions, handle, every).drop("bucket")
+    positions = current_positions(SourceFolder(spark, source_dir).stream("retailer_ledger"))
+    return maintain(lake or Lake.scratch(spark), POSITIONS, positions, store_positions, every)

@@ -18,8 +18,9 @@ from tillage.operators.scratch import materialize
 from tillage.schemas import LONG, TEXT, TIME, columns
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
-from tillage.sources.tables import StoredTable, TableSpec
-from tillage.streaming.sinks import already_holds, maintain, stamped
+from tillage.sources.revisions import RevisedTable
+from tillage.sources.tables import TableSpec
+from tillage.streaming.sinks import maintain, stamped
 
 # The longest pause within one visit.
 GAP_MICROS = 30 * MICROS_PER_MINUTE
@@ -39,6 +40,7 @@ VISITS = TableSpec(
         end_month=TEXT,
     ),
     partition_by="end_month",
+    keys=("end_month", MOBILE, ACCOUNT, "visit_start"),
 )
 
 _VISITOR = [MOBILE, ACCOUNT]
@@ -59,21 +61,20 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     return numbered.groupBy(*_VISITOR, "visit").agg(*merged).drop("visit")
 
 
-def add_to_visits(table: StoredTable, spans: DataFrame, batch_id: int) -> None:
+def add_to_visits(table: RevisedTable, spans: DataFrame, batch_id: int) -> None:
     """Merge a batch with the stored visits that it can reach, and put the result in their place."""
 
     def as_stored(rows: DataFrame) -> DataFrame:
         return stamped(merge_spans(rows), batch_id).withColumn("end_month", utc_month("visit_end"))
 
-    keys = ["end_month", *_VISITOR, "visit_start"]
     if not table.exists():
         table.replace(as_stored(spans))
-    elif not already_holds(table, batch_id):
+    else:
         since = shifted(F.min("visit_start"), -GAP_MICROS)
         recent = table.read().where(F.col("end_month") >= spans.agg(utc_month(since)).first()[0])
         reach, in_reach = spans.groupBy(*_VISITOR).agg(since.alias("since")), F.col("visit_end") >= F.col("since")
         reached = materialize(lookup_join(recent, reach, _VISITOR, "left_semi", condition=in_reach))
-        table.upsert(materialize(as_stored(union_all([spans, reached]))), keys, outdated=reached)
+        table.revise(materialize(as_stored(union_all([spans, reached]))), outdated=reached)
 
 
 @job
@@ -85,4 +86,4 @@ def stream_farmer_visits(
     at = F.col("created_at")
     spans = not_null(tickets, ACCOUNT, "created_at").where(has_farmer())
     spans = spans.select(*_VISITOR, *named(visit_start=at, visit_end=at, entries=F.lit(1), quantity=F.col("units")))
-    return maintain(lake or Lake.scratch(spark), VISITS, spans, add_to_visits, every).drop("batch_id", "end_month")
+    return maintain(lake or Lake.scratch(spark), VISITS, spans, add_to_visits, every).drop("end_month")
