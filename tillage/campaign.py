@@ -124,7 +124,7 @@ def ledger_order_through(column: str) -> list[str]:
     return LEDGER_ORDER[: LEDGER_ORDER.index(column) + 1]
 
 
-def stored_positions(inventory: DataFrame) -> DataFrame:
+def stored_positions(inventory: DataFrame, *further: str) -> DataFrame:
     """Each stock position's current row: the last updated, and of those the greatest balance."""
-    rows = inventory.select(F.col("id").alias("inventory_id"), "updated_at", "stock_balance")
+    rows = inventory.select(F.col("id").alias("inventory_id"), "updated_at", "stock_balance", *further)
     return greatest_per_key(rows, ["inventory_id"], ["updated_at", "stock_balance"])

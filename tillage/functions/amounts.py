@@ -25,6 +25,12 @@ def subtract_exactly(left: Column, right: Column) -> Column:
     return F.coalesce(narrowed, (left - right).cast(NUMBER))
 
 
+def negate_exactly(amount: Column) -> Column:
+    """Change the sign. Spark's ``-`` and ``abs`` keep only 34 digits, so larger amounts are negated as text."""
+    text = F.replace(F.concat(F.lit("-"), amount.cast("string")), F.lit("--"))
+    return F.when(amount.between(-(10**16), 10**16), -amount).otherwise(text.cast(NUMBER))
+
+
 def whole_units(amount: Column) -> Column:
     """Truncate toward zero; null beyond 32 bits.
 
@@ -46,7 +52,7 @@ def inflow(change: Column) -> Column:
 
 def outflow(change: Column) -> Column:
     """The magnitude of a negative change, else 0."""
-    return F.when(change < 0, -change).otherwise(0)
+    return F.when(change < 0, negate_exactly(change)).otherwise(0)
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:

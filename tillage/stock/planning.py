@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.campaign import ACCOUNT, is_sale, ledger_order_through, listings
+from tillage.campaign import ACCOUNT, is_sale, ledger_order_through, listings, stored_positions
 from tillage.functions.amounts import outflow, subtract_exactly
 from tillage.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between
 from tillage.jobs import job
@@ -23,24 +23,29 @@ _MARKET = ["state", "district", "product_id"]
 
 
 def turnover(ledger: DataFrame) -> DataFrame:
-    """Each position's figures from its first booked balance to the ledger's last.
+    """Each position's sales, and its stock from its first booked balance to the ledger's last movement.
 
-    A balance holds until the next movement, and a negative one counts as an empty shelf. ``turns``
-    is how often the mean stock was sold. ``lost_sales`` is what the position would have sold while
-    it was empty, at the rate at which it sold while it was not.
+    A balance holds until the next one is booked, and a negative one counts as an empty shelf. ``turns`` is how
+    often the mean stock was sold. ``lost_sales`` is what the position would have sold while it was empty, at the
+    rate at which it sold while it was not. Sales that are undated, or were booked against an empty or unknown
+    balance, count as ``units_sold`` but not toward that rate.
     """
-    order = ledger_order_through("balance_after")
-    used = not_null(ledger, "inventory_id", "balance_after", "created_at")
-    sold = F.when(is_sale(), outflow(F.col("quantity_change")))
-    moves = used.select(*order, sold.alias("sold"))
-    spans = timelines.along_timeline(moves, ["inventory_id"], order, until=timelines.following(F.col("created_at")))
+    order, used = ledger_order_through("ledger_type"), not_null(ledger, "inventory_id")
+    spans = timelines.along_timeline(
+        used.select(*order, F.when(is_sale(), outflow(F.col("quantity_change"))).alias("sold")),
+        ["inventory_id"],
+        order,
+        held=timelines.last_known(F.when(F.col("created_at").isNotNull(), F.col("balance_after"))),
+        next=timelines.following(F.struct("created_at", "sold")),
+    )
 
-    until = F.coalesce("until", scalar(used, F.max("created_at")))
+    until = F.coalesce("next.created_at", scalar(used, F.max("created_at")))
     spans = spans.withColumn("days", micros_between("created_at", until) / (MICROS_PER_SECOND * SECONDS_PER_DAY))
-    days, in_stock = F.col("days"), F.col("balance_after") > 0
+    days, in_stock = F.col("days"), F.col("held") > 0
     days_in, days_out = sum_or_zero(F.when(in_stock, days)), sum_or_zero(F.when(~in_stock, days))
-    mean_stock = F.try_divide(sum_or_zero(F.when(in_stock, days * F.col("balance_after"))), F.sum(days))
+    mean_stock = F.try_divide(sum_or_zero(F.when(in_stock, days * F.col("held"))), days_in + days_out)
     units_sold = sum_or_zero("sold").cast("double")
+    sold_from_stock = sum_or_zero(F.when(in_stock, F.col("next.sold"))).cast("double")
     return spans.groupBy("inventory_id").agg(
         *named(
             days_in_stock=days_in,
@@ -48,7 +53,7 @@ def turnover(ledger: DataFrame) -> DataFrame:
             mean_stock=mean_stock,
             units_sold=units_sold,
             turns=F.try_divide(units_sold, mean_stock),
-            lost_sales=F.try_divide(units_sold * days_out, days_in),
+            lost_sales=F.try_divide(sold_from_stock * days_out, days_in),
         )
     )
 
@@ -99,10 +104,11 @@ def stock_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
 def stock_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Propose moving spare stock to retailers of the same district that are about to run out.
 
-    An account that is listed in several places is taken to be where it was last edited.
+    An account that is listed in several places is taken to be where it was last edited, and a stock
+    position counts once, with its current row.
     """
     source = SourceFolder(spark, source_dir)
     places = not_null(listings(source.retailers, ["updated_at", "state", "district"]), "district")
     homes = greatest_per_key(places, [ACCOUNT]).drop("updated_at")
-    shelves = imbalances(cover_days(source.inventory, source.ledger))
+    shelves = imbalances(cover_days(stored_positions(source.inventory, ACCOUNT, "product_id"), source.ledger))
     return match_transfers(lookup_join(shelves, homes, [ACCOUNT], "inner", hot_keys=HotKeys(source.inventory)))

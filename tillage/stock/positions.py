@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, LEDGER_ORDER, ledger_order_through, read_tickets
-from tillage.functions.amounts import add_exactly, subtract_exactly
+from tillage.functions.amounts import add_exactly, negate_exactly, subtract_exactly
 from tillage.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, utc_date
 from tillage.jobs import job
 from tillage.operators import timelines
@@ -83,7 +83,7 @@ def fifo_ageing(ledger: DataFrame) -> DataFrame:
     order, change = ledger_order_through("quantity_change"), F.col("quantity_change")
     used = not_null(ledger, "inventory_id", "created_at")
     moves = used.where(change != 0).select(*order, (change < 0).alias("is_issue"))
-    cumulative = timelines.running_amount(F.abs(change))
+    cumulative = timelines.running_amount(F.greatest(change, negate_exactly(change)))
     laid_out = timelines.along_timeline(moves, [*_POSITION, "is_issue"], order, level=cumulative)
     laid_out = laid_out.select("id", "inventory_id", "created_at", "quantity_change", "is_issue", "level")
 

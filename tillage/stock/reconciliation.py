@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.campaign import is_sale, ledger_order_through, read_tickets, stored_positions
+from tillage.functions.amounts import negate_exactly
 from tillage.jobs import job
 from tillage.operators.frames import named, not_null, sum_or_zero, union_all
 from tillage.sources.folder import SourceFolder
@@ -14,7 +15,8 @@ from tillage.sources.folder import SourceFolder
 def reconcile_sales(tickets: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ticket and ledger quantities per movement. One aggregation keeps the sides from multiplying."""
     claims = not_null(tickets.select(F.col("inventory_ledger_id").alias("ledger_id"), "quantity"), "ledger_id")
-    bookings = ledger.select(*named(ledger_id=F.col("id"), sold=-F.zeroifnull("quantity_change"), is_sale=is_sale()))
+    sold = negate_exactly(F.zeroifnull("quantity_change"))
+    bookings = ledger.select(*named(ledger_id=F.col("id"), sold=sold, is_sale=is_sale()))
     sides = union_all([claims, bookings]).groupBy("ledger_id")
     sides = sides.agg(
         *named(

@@ -3,9 +3,12 @@ WITH homes AS (
     WHERE trim(state, ' ') <> '' AND district IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY buyer_account_id ORDER BY updated_at DESC NULLS LAST, state DESC, district DESC) = 1
+), positions AS (
+    FROM retailer_inventory QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+        stock_balance DESC NULLS LAST, retailer_account_id DESC NULLS LAST, product_id DESC NULLS LAST) = 1
 ), stocks AS (
     SELECT retailer_account_id, product_id, greatest(sum(stock_balance), 0) AS stock
-    FROM retailer_inventory WHERE product_id IS NOT NULL GROUP BY 1, 2
+    FROM positions WHERE product_id IS NOT NULL GROUP BY 1, 2
 ), sales AS (
     SELECT retailer_account_id, product_id, -sum(quantity_change) AS recent FROM movements
     WHERE lower(ledger_type) = 'sale' AND quantity_change < 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillage.campaign import ACCOUNT, is_sale, ledger_order_through
 from tillage.functions.amounts import inflow, outflow, subtract_exactly
-from tillage.functions.times import month_number, month_number_label, utc_date
+from tillage.functions.times import SECONDS_PER_DAY, month_number, month_number_label, utc_date, utc_day_number
 from tillage.jobs import job
 from tillage.operators.calendars import fill_days, fill_periods
 from tillage.operators.frames import named, not_null, scalar, sum_or_zero, summed, union_all
@@ -93,8 +93,10 @@ def daily_stock(ledger: DataFrame) -> DataFrame:
 
 def cover_days(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
     """How long each retailer's stock of a product lasts at the rate of the ledger's last four weeks."""
-    age = F.datediff(scalar(ledger, utc_date(F.max("created_at"))), utc_date("created_at"))
-    sales = ledger.where(is_sale() & (age < SALES_PERIOD_DAYS)).groupBy(*_SHELF)
+    # As a literal, the start of the period reaches the scan, which then skips the older files.
+    last_day = ledger.agg(F.zeroifnull(utc_day_number(F.max("created_at")))).first()[0]
+    since = F.timestamp_seconds(F.lit((last_day + 1 - SALES_PERIOD_DAYS) * SECONDS_PER_DAY))
+    sales = ledger.where(is_sale() & (F.col("created_at") >= since)).groupBy(*_SHELF)
     sales = sales.agg(F.sum(outflow(F.col("quantity_change"))).alias("sold_28d"))
     shelves = not_null(inventory, *_SHELF).groupBy(*_SHELF).agg(sum_or_zero("stock_balance").alias("current_stock"))
 
