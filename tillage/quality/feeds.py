@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +14,48 @@ from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize_if_large
 from tillage.sources.folder import SourceFolder
 
-FEEDS = {"retailer_changes": "retailers", "entry_changes": "draw_entries", "ledger_changes": "retailer_ledger"}
 
+@dataclass(frozen=True)
+class Feed:
+    """How the jobs that apply a feed to its ``table`` treat an id.
+
+    Attributes:
+        newest_by: the time by which versions compete, if any. Otherwise, and at equal times, the last change wins.
+        stored_is_final: whether an id that the table holds is never changed.
+    """
+
+    name: str
+    table: str
+    newest_by: str | None = None
+    stored_is_final: bool = False
+
+
+FEEDS = (
+    Feed("retailer_changes", "retailers", newest_by="updated_at"),
+    Feed("entry_changes", "draw_entries"),
+    Feed("ledger_changes", "retailer_ledger", stored_is_final=True),
+)
 
-def preview_feed(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Count a feed's ids by the month of their last version and by how that differs from ``stored``.
 
-    The ``kind`` is ``new`` for an unknown id, ``replay`` if all its stored rows equal that version,
-    ``moved`` if one of them lies in another month, and otherwise ``edited``.
+def preview_feed(feed: Feed, changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Count a feed's ids by the month of their winning version and by what it will do to ``stored``.
+
+    The ``kind`` is ``new`` for an unknown id, ``replay`` if all its stored rows equal that version, and ``ignored``
+    if it loses to a stored row. Otherwise it is ``moved`` if a stored row lies in another month, or else ``edited``.
     """
     row = F.struct(*stored.columns)
-    latest = feed.groupBy("id").agg(*named(version=F.max_by(row, "change_id"), feed_rows=F.count("*")))
+    winner = F.max_by(row, F.struct(*filter(None, [feed.newest_by, "change_id"])))
+    latest = changes.groupBy("id").agg(*named(version=winner, feed_rows=F.count("*")))
     latest = materialize_if_large(latest.withColumn("year_month", utc_month("version.created_at")))
-    keeps_month = utc_month("created_at").eqNullSafe(F.col("year_month"))
-    kind = F.when(F.bool_and(row == F.col("version")), "replay").when(F.bool_and(keeps_month), "edited")
+    stays = F.lit(feed.stored_is_final)
+    if feed.newest_by:
+        # In a struct, null is the least value.
+        stays |= F.struct(feed.newest_by) > F.struct(f"version.{feed.newest_by}")
+    kind = (
+        F.when(F.bool_and(row == F.col("version")), "replay")
+        .when(F.bool_or(stays), "ignored")
+        .when(F.bool_and(utc_month("created_at").eqNullSafe(F.col("year_month"))), "edited")
+    )
     known = lookup_join(stored, latest, ["id"], "inner").groupBy("id").agg(kind.otherwise("moved").alias("kind"))
     return (
         latest.join(known, "id", "left")
@@ -37,8 +67,9 @@ def preview_feed(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 @job
 def change_feed_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how many ids in each change feed are new, replayed or edited, and how far back they reach."""
+    """Show how many ids in each change feed are new, replayed, ignored or edited, and how far back they reach."""
     source = SourceFolder(spark, source_dir)
     return union_all(
-        labelled(preview_feed(source.read(feed), source.read(table)), table_name=table) for feed, table in FEEDS.items()
+        labelled(preview_feed(feed, source.read(feed.name), source.read(feed.table)), table_name=feed.table)
+        for feed in FEEDS
     )

@@ -7,14 +7,18 @@ WITH versions AS (
         UNION ALL BY NAME SELECT 'retailer_ledger' AS table_name, * FROM ledger_changes
     )
 ), packed AS (
-    SELECT table_name, id, change_id, year_month, struct_pack(*COLUMNS(* EXCLUDE (change_id))) AS content FROM versions
+    SELECT table_name, id, change_id, year_month, coalesce(updated_at, '-infinity') AS edited_at,
+           struct_pack(*COLUMNS(* EXCLUDE (change_id))) AS content
+    FROM versions
 ), latest AS (
     SELECT *, count(*) OVER same_id AS sent FROM packed WHERE change_id IS NOT NULL
-    WINDOW same_id AS (PARTITION BY table_name, id) QUALIFY change_id = max(change_id) OVER same_id
+    WINDOW same_id AS (PARTITION BY table_name, id)
+    QUALIFY row_number() OVER (same_id ORDER BY edited_at DESC, change_id DESC) = 1
 )
 SELECT table_name, year_month, kind, count(*) AS ids, sum(sent)::BIGINT AS feed_rows FROM (
     SELECT l.table_name, l.year_month, l.sent,
            CASE WHEN count(s.id) = 0 THEN 'new' WHEN bool_and(s.content IS NOT DISTINCT FROM l.content) THEN 'replay'
+                WHEN l.table_name = 'retailer_ledger' OR bool_or(s.edited_at > l.edited_at) THEN 'ignored'
                 WHEN bool_or(s.year_month IS DISTINCT FROM l.year_month) THEN 'moved' ELSE 'edited' END AS kind
     FROM latest l LEFT JOIN (FROM packed WHERE change_id IS NULL) s ON s.table_name = l.table_name AND s.id = l.id
     GROUP BY l.table_name, l.id, l.year_month, l.sent

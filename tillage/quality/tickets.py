@@ -12,7 +12,7 @@ from tillage.functions.text import equals_ignoring_case
 from tillage.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, micros_between, utc_date
 from tillage.jobs import job
 from tillage.operators import timelines
-from tillage.operators.frames import named, not_null
+from tillage.operators.frames import named, not_null, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import score_standings
 from tillage.operators.scratch import materialize_if_large
@@ -63,15 +63,18 @@ def number_gaps(entries: DataFrame) -> DataFrame:
 
     A ticket number's trailing digits are its serial number, and what precedes them is its series.
     Entries count whatever their quantity, since they used up a number all the same.
+
+    Entries without a serial number of at most 38 significant digits may be hiding in a gap. Each series that
+    has some gets one more row, which holds only their count as ``unreadable``. A null number is of the null series.
     """
     series = F.rtrim("ticket_number", F.lit(string.digits))
-    serial = F.nullif(F.substr("ticket_number", F.length(series) + 1), F.lit("")).try_cast("bigint")
-    numbers = not_null(entries.select(*named(series=series, serial=serial), "created_at"), "serial")
-    issued = materialize_if_large(numbers.groupBy("series", "serial").agg(F.min("created_at").alias("issued_at")))
+    serial = F.nullif(F.substr("ticket_number", F.length(series) + 1), F.lit("")).try_cast("decimal(38,0)")
+    numbers = entries.groupBy(*named(series=series, serial=serial))
+    issued = materialize_if_large(numbers.agg(*named(issued_at=F.min("created_at"), entries=F.count("*"))))
     following = timelines.following(F.struct("serial", "issued_at"))
     first, last = F.col("serial") + 1, F.col("next.serial") - 1
-    return (
-        timelines.along_timeline(issued, ["series"], ["serial"], next=following)
+    gaps = (
+        timelines.along_timeline(not_null(issued, "serial"), ["series"], ["serial"], next=following)
         .where(F.col("serial") < last)
         .select(
             "series",
@@ -79,6 +82,7 @@ def number_gaps(entries: DataFrame) -> DataFrame:
             *named(after_ticket_at=F.col("issued_at"), before_ticket_at=F.col("next.issued_at")),
         )
     )
+    return union_all([gaps, issued.where("serial IS NULL").select("series", F.col("entries").alias("unreadable"))])
 
 
 def delivery_by_day(entries: DataFrame) -> DataFrame:
