@@ -183,14 +183,28 @@ def test_a_csv_file_keeps_nulls_empty_texts_spaces_and_line_breaks(spark, tmp_pa
     ]
 
 
-@pytest.mark.parametrize("line", [",x,,,,,,,,,,", f"{ID},too few", f"{ID},,,,,,,12 bags,,,,", f'{ID},"a"b",,,,,,,,,,'])
+def test_records_that_span_lines_survive_a_file_being_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    names = ["\uffff", "a\r\n\nb", '"\n"', "plain", "\n" * 150] * 2
+    escaped = [name.replace('"', '""') for name in names]
+    lines = [f'{ID},"{number}\n","{name}",,,,,,,,,\r' for number, name in enumerate(escaped)]
+    entries = csv_source(session, tmp_path, *lines, f"{ID},last,\uffff,,,,,,,,,\r").read("draw_entries")
+    assert [name for _, name in values(entries, "ticket_number", "farmer_name")] == [*names, "\uffff"]
+
+
+@pytest.mark.parametrize(
+    "line",
+    [",x,,,,,,,,,,", f"{ID},too few", f"{ID},,,,,,,12 bags,,,,", ""]
+    + [f"{ID},{field},,,,,,,,,," for field in ('"a"b"', 'Ra"m', 'R"a"m')],
+)
 def test_one_bad_record_fails_a_csv_file(spark, tmp_path, line):
-    with pytest.raises(Exception, match="bad (id|quantity)|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="bad record"):
         csv_source(spark, tmp_path, f"{ID},,,,,,,,,,,", line).read("draw_entries").collect()
 
 
 def test_a_failed_load_leaves_the_earlier_bronze_table(spark, tmp_path, lake):
     bronze.land(csv_source(spark, tmp_path, f"{ID},good,,,,,,,,,,"), lake, bronze.ENTRIES)
-    with pytest.raises(Exception, match="bad id"):
+    with pytest.raises(Exception, match="bad record"):
         bronze.land(csv_source(spark, tmp_path, ",bad,,,,,,,,,,"), lake, bronze.ENTRIES)
     assert values(lake.read(bronze.ENTRIES), "ticket_number") == [("good",)]

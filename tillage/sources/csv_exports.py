@@ -3,9 +3,9 @@
 Fields are the table's columns by position. A field is wholly in double quotes, with inner quotes
 doubled, or has no quote at all. An unquoted empty field is null and ``""`` is empty text.
 
-Spark's CSV parser repairs broken quoting instead of reporting it, so records that need a verdict
-of their own are held against one regular expression per table. Only those that fail it are taken
-apart to find the fault. Matching takes time linear in the length of a record.
+Spark's CSV parser repairs broken quoting instead of reporting it, so every record is held against
+one regular expression per table. Only those that fail it are taken apart to find the fault.
+Matching takes time linear in the length of a record.
 """
 
 from __future__ import annotations
@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillage import schemas
-from tillage.schemas import NUMBER, TEXT, TIME, holds_uuid
+from tillage.operators import timelines
+from tillage.operators.frames import named, summed, union_all
+from tillage.operators.joins import lookup_join
+from tillage.operators.scratch import materialize
+from tillage.operators.sizing import HotKeys
+from tillage.schemas import NUMBER, TIME, holds_uuid
 
 HEADER_RECORD = 1
 
@@ -38,8 +43,7 @@ _TIME = rf"(?:{_DATE}) {_TIME_OF_DAY}{_OFFSET}"
 
 def is_bad_record() -> Column:
     """Whether a record other than a header cannot be loaded into its table. Never null."""
-    is_good = _by_table(lambda schema: F.col("record_text").rlike(_whole(",".join(map(_field_pattern, schema)))))
-    return (F.col("record_no") != HEADER_RECORD) & ~F.coalesce(is_good, F.lit(False))
+    return (F.col("record_no") != HEADER_RECORD) & ~F.coalesce(_by_table(_fits), F.lit(False))
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -61,39 +65,63 @@ def bad_records(records: DataFrame) -> DataFrame:
 def typed_rows(records: DataFrame, table: str, *kept: str) -> DataFrame:
     """The ``kept`` columns and the typed columns of one table's records, of which none may be bad."""
     rows = _split(records.where((F.col("source_table") == table) & (F.col("record_no") != HEADER_RECORD)))
-    values = [_typed(_unquoted(_written(at)), field) for at, field in enumerate(schemas.SOURCES[table])]
-    return rows.select(*kept, *values)
+    return rows.select(*kept, *_values(schemas.SOURCES[table]))
 
 
 @dataclass(frozen=True)
 class CsvFolder:
     """A source of ``<table>.csv`` files or folders with a header.
 
-    A wrong field count, a null id or a malformed value fails the read. Blank lines are skipped.
-
-    Attributes:
-        multiline: whether quoted fields may hold line breaks. Such files cannot be split between
-            tasks, so export a large table as many files.
+    Any record that ``is_bad_record`` would report, a blank one too, fails the read. A file is read by as many
+    tasks as its size calls for, even if quoted fields hold line breaks.
     """
 
     spark: SparkSession
     path: str
-    multiline: bool = True
 
     def read(self, name: str) -> DataFrame:
-        schema = schemas.SOURCES[name]
-        texts = self.spark.read.csv(
-            f"{self.path}/{name}.csv",
-            schema=schemas.columns(**dict.fromkeys(schema.names, TEXT)),
-            header=True,
-            escape='"',
-            mode="FAILFAST",
-            multiLine=self.multiline,
-            unescapedQuoteHandling="RAISE_ERROR",
-            # A marker that never occurs keeps quoted empty text apart from an empty field.
-            nullValue="\uffff",
-        )
-        return texts.select(*[_typed(_required(F.col(field.name), field), field) for field in schema])
+        schema, records = schemas.SOURCES[name], file_records(self.spark, f"{self.path}/{name}.csv")
+        complaint = F.raise_error(F.format_string(f"bad record in {name}.csv: %.200s", "record_text"))
+        checked = F.when(_fits(schema), F.col("record_text")).otherwise(complaint)
+        return _split(records.withColumn("record_text", checked)).select(*_values(schema))
+
+
+def file_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``record_text`` of all records after the header in the CSV files at ``path``.
+
+    A line with an odd number of quotes opens or closes a record that spans lines. Only if there is such a
+    line are the lines shuffled, to count those before each.
+    """
+    text = F.col("value")
+    odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
+    origin = named(file=F.col("_metadata.file_path"), block=F.col("_metadata.file_block_start"))
+    lines = spark.read.text(path, lineSep="\n")
+    lines = materialize(lines.select(text, *origin, *named(line=F.monotonically_increasing_id(), odd=odd)))
+    files = materialize(lines.groupBy("file").agg(F.min(F.struct("block", "line")).alias("header"), *summed("odd")))
+    spanning, unclosed = files.selectExpr("count_if(odd > 0)", "min(IF(odd % 2 = 1, file, NULL))").first()
+    if unclosed:
+        raise ValueError(f"bad record in {unclosed}: a quote is never closed")
+
+    records = lines
+    if spanning:
+        counted = timelines.along_timeline(lines, ["file"], ["block", "line"], seen=timelines.running_sum(F.col("odd")))
+        counted, is_part = materialize(counted), F.expr("odd = 1 OR seen % 2 = 1")
+        parts = F.sort_array(F.collect_list(F.struct("block", "line", text)))
+        joined = counted.where(is_part).groupBy("file", F.expr("(seen + 1) DIV 2").alias("span"))
+        whole = named(block=parts[0]["block"], line=parts[0]["line"], value=F.array_join(parts["value"], "\n"))
+        records = union_all([counted.where(~is_part), joined.agg(*whole)])
+    headers = files.select("header.line")
+    bodies = lookup_join(records.select("line", text), headers, ["line"], "left_anti", hot_keys=HotKeys(lines))
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return bodies.select(without_line_end.alias("record_text"))
+
+
+def _fits(schema: StructType) -> Column:
+    return F.col("record_text").rlike(_whole(",".join(map(_field_pattern, schema))))
+
+
+def _values(schema: StructType) -> list[Column]:
+    return [_typed(_unquoted(_written(at)), field) for at, field in enumerate(schema)]
 
 
 def _by_table(expression: Callable[[StructType], Column]) -> Column:
@@ -142,12 +170,3 @@ def _leftmost_fault(schema: StructType) -> Column:
     checked = [(position, field) for position, field in enumerate(schema) if _value_pattern(field)]
     faults = [F.when(~_written(at).rlike(_whole(_field_pattern(field))), field.name) for at, field in checked]
     return F.coalesce(*faults)
-
-
-def _required(text: Column, field: StructField) -> Column:
-    """``text``, or an error if it is no value of the column."""
-    pattern = _value_pattern(field)
-    if pattern is None:
-        return text
-    is_good = F.coalesce(text.rlike(_whole(pattern)), F.lit(field.name != "id"))
-    return F.when(is_good, text).otherwise(F.raise_error(F.format_string(f"bad {field.name}: %s", text)))
