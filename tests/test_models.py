@@ -71,6 +71,14 @@ def test_return_probabilities_rank_and_calibrate_on_the_held_out_days(spark, sam
     assert ((probability - returned) ** 2).mean() <= 1.05 * returned.var()
 
 
+@pytest.mark.parametrize("first_date", ["2025-02-20", "2025-03-23", "2025-04-10", "2025-04-22"])
+def test_a_short_history_still_gives_a_sixty_day_probability(spark, large_dir, first_date):
+    farmers = predict_returns(read_tickets(spark, large_dir).where(F.col("entry_date") >= first_date)).toPandas()
+    returned, probability = farmers["returned"].to_numpy(), farmers["return_probability"].to_numpy()
+    assert roc_auc(probability, returned) >= roc_auc(-farmers["recency_days"].to_numpy(), returned) - 0.03
+    assert ((probability - returned) ** 2).mean() <= 1.05 * returned.var()
+
+
 def test_return_model_describes_each_farmer_as_of_the_cutoff(spark, awkward_dir):
     expected = ask(
         """SELECT farmer, count(*) FILTER (age >= 0) AS prior, min(age) FILTER (age >= 0), min(age) < 0
@@ -96,6 +104,14 @@ def test_a_freak_day_two_months_ago_does_not_lift_the_forecast(spark, tmp_path):
     assert values(forecasts, "forecast_quantity") == [(pytest.approx(10, rel=0.2),)] * 14
 
 
+def test_the_back_test_lifts_the_bulk_limit_after_a_lasting_rise(spark, tmp_path):
+    days = [(at("2025-01-01") + timedelta(days=day), 1000 if day > 60 else 1) for day in range(120)]
+    sales = [{"id": "e", "product_id": "p", "quantity": units, "created_at": day} for day, units in days]
+    tickets = read_tickets(spark, write_tables(tmp_path, draw_entries=sales + sales[::7] * 30))
+    chosen, capped, uncapped = (forecast_demand(tickets, bulk_factors=each) for each in ([5, None], [5], [None]))
+    assert values(chosen) == values(uncapped) != values(capped)
+
+
 def test_forecast_lists_actuals_and_baselines_for_every_known_product(spark, awkward_dir):
     expected = ask(
         """WITH sales AS (
@@ -191,6 +207,14 @@ def test_entries_are_linked_to_farmers_by_the_best_unambiguous_clue(any_spark, t
         ("Dev Sen", other_dev, "A", "lime", other_dev, "mobile"),
         ("Dev Sen", desk, "A", "lime", other_dev, "name_shop_and_product"),
         ("Dev Sen", "", "A", "urea", "name:", "name_only"),
+        ("Dev Rao", asha[:7] + "99", "A", "lime", "name:", "name_only"),
+        ("Tara Roy", dev[:9], "A", "lime", "name:", "name_only"),
+        (None, dev[:7] + "9", "A", "lime", None, "unresolved"),
+        ("Asha Rao", "98765432", "A", "seed", "name:", "name_only"),
+        ("Asha R.", asha[:9], "A", "lime", asha, "partial_mobile_and_shop"),
+        ("Mira Daas", None, "A", "seed", "9812345671", "name_variant"),
+        ("Mira Dos", None, "A", "seed", "9812345671", "name_variant"),
+        ("Mira Dey", None, "A", "seed", "name:", "name_only"),
         ("Ravi Jain", desk, "C", "urea", "name:", "name_only"),
         (None, None, None, None, None, "unresolved"),
     ]

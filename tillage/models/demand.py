@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,20 +22,24 @@ HALF_LIVES = (10, 14, 21, 28)
 # Imaginary entries on each weekday, which keep the pattern flat while there is little history.
 WEEKDAY_PRIOR = 20
 
-# What a day sells beyond this multiple of the product's median selling day counts as bulk.
-BULK_FACTOR = 5
+# What a day sells beyond such a multiple of the product's median selling day counts as bulk. None sets no limit.
+BULK_FACTORS = (5, None)
 
 
-def forecast_demand(tickets: DataFrame, horizon_days: int = 14) -> DataFrame:
+def forecast_demand(
+    tickets: DataFrame, horizon_days: int = 14, bulk_factors: Sequence[float | None] = BULK_FACTORS
+) -> DataFrame:
     """Forecast the last ``horizon_days`` days from the days before, beside what really happened.
 
-    The weekly pattern is learned from the entry counts of all products. The half-life is the one
-    that best forecast the period before. Bulk is kept out of both, or one freak day would linger
-    for months; it is expected to go on at its rate of the last four weeks.
+    The weekly pattern is learned from the entry counts of all products. Bulk can be kept out of pattern and
+    level, so that one freak day does not linger for months; it is then expected to go on at its rate of the
+    last four weeks. The bulk factor and the half-life are those that best forecast the period before.
     """
-    series = _daily_series(tickets, horizon_days)
-    series = series.withColumn("season", _weekly_pattern(series))
-    forecast = _forecast(origin=0, half_life=_best_half_life(series, horizon_days))
+    daily = _daily_series(tickets, horizon_days)
+    variants = [_with_regular_sales(daily, factor) for factor in bulk_factors]
+    trials = [(*_back_test(variant, horizon_days), variant) for variant in variants]
+    _, half_life, series = min(trials, key=itemgetter(0))
+    forecast = _forecast(origin=0, half_life=half_life)
     rows = series.withColumns({"baseline_quantity": _recent_mean(F.col("quantity"), 0), "forecast_quantity": forecast})
     return not_null(rows.where(F.col("day") > 0), "forecast_quantity").select(
         "product_id",
@@ -51,13 +58,18 @@ def _daily_series(tickets: DataFrame, horizon_days: int) -> DataFrame:
     )
     last_date = scalar(daily, F.max("entry_date"))
     series = fill_days(daily, "entry_date", ["product_id"], through=last_date).fillna(0, ["entries", "quantity"])
-    series = series.withColumn("day", F.datediff("entry_date", last_date) + horizon_days)
+    return materialize(series.withColumn("day", F.datediff("entry_date", last_date) + horizon_days))
+
+
+def _with_regular_sales(series: DataFrame, bulk_factor: float | None) -> DataFrame:
+    """Add each day's entries and quantity without bulk, and the ``season`` that those entries show."""
 
     def without_bulk(measure: str) -> Column:
         on_selling_days = F.when((F.col("day") <= 0) & (F.col(measure) > 0), F.col(measure))
-        return F.least(measure, BULK_FACTOR * _per_product(F.median(on_selling_days)))
+        return F.least(measure, F.lit(bulk_factor) * _per_product(F.median(on_selling_days)))
 
-    return materialize(series.withColumns({f"regular_{name}": without_bulk(name) for name in ("entries", "quantity")}))
+    series = series.withColumns({f"regular_{name}": without_bulk(name) for name in ("entries", "quantity")})
+    return series.withColumn("season", _weekly_pattern(series))
 
 
 def _weekly_pattern(series: DataFrame) -> Column:
@@ -85,10 +97,11 @@ def _per_product(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy("product_id"))
 
 
-def _best_half_life(series: DataFrame, horizon_days: int) -> int:
+def _back_test(series: DataFrame, horizon_days: int) -> tuple[float, int]:
+    """The least squared error on the period before the forecast, and the half-life that gave it."""
     errors = {f"error_{days}": (_forecast(-horizon_days, days) - F.col("quantity")) ** 2 for days in HALF_LIVES}
     trial = series.withColumns(errors).where(F.col("day").between(1 - horizon_days, 0))
-    return min(zip(trial.agg(*map(sum_or_zero, errors)).first(), HALF_LIVES))[1]
+    return min(zip(trial.agg(*map(sum_or_zero, errors)).first(), HALF_LIVES))
 
 
 @job

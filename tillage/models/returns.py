@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,11 @@ from tillage.operators.scratch import materialize
 # The days after which a visit counts half toward a farmer's recent activity.
 HALF_LIFE_DAYS = 45
 
+# The odds of having returned grow as this power of the time waited: less than in step, as the keen return first.
+ODDS_GROWTH = 0.75
+
+_INPUTS = 5
+
 
 def snapshot(visits: DataFrame, cutoff: int, horizon_days: int) -> DataFrame:
     """What was known of each farmer on day ``cutoff``, and whether they ``returned`` within the horizon."""
@@ -39,6 +46,8 @@ def predict_returns(tickets: DataFrame, horizon_days: int = 60, held_out_days: i
     """Each farmer's chance of another entry within the horizon, as seen ``held_out_days`` before the end.
 
     The model learns from a snapshot one horizon earlier, whose outcomes were all known by then.
+    A campaign that is younger than two horizons has shown only shorter waits. It learns the odds
+    for the longest wait that it can, and carries them to the full horizon by ``ODDS_GROWTH``.
     With no days held out it predicts the real future, and ``returned`` is false throughout.
     """
     visits = materialize(
@@ -49,22 +58,27 @@ def predict_returns(tickets: DataFrame, horizon_days: int = 60, held_out_days: i
     )
     first_day, last_day = visits.agg(F.zeroifnull(F.min("day")), F.zeroifnull(F.max("day"))).first()
     cutoff = last_day - held_out_days
-    # A young campaign has to learn from a shorter horizon.
     lesson_days = max(1, min(horizon_days, (cutoff - first_day + 1) // 2))
-    probability = _learn(materialize(snapshot(visits, cutoff - lesson_days, lesson_days)))
+    log_odds = _learn(materialize(snapshot(visits, cutoff - lesson_days, lesson_days)))
+    probability = 1 / (1 + F.exp(-log_odds - ODDS_GROWTH * math.log(horizon_days / lesson_days)))
     farmers = snapshot(visits, cutoff, horizon_days)
     return farmers.select(MOBILE, "prior_entries", "recency_days", "returned", probability.alias("return_probability"))
 
 
 def _learn(examples: DataFrame) -> Column:
-    """The fitted probability as a plain expression over ``inputs``; a constant if all outcomes agree."""
-    farmers, returners = examples.agg(F.count("*"), F.count_if("returned")).first()
+    """The fitted log-odds as a plain expression over ``inputs``; a constant if all outcomes agree.
+
+    Inputs are held to the range that the examples cover, since the fit says nothing beyond it.
+    """
+    inputs = [F.get("inputs", position) for position in range(_INPUTS)]
+    farmers, returners, *highest = examples.agg(F.count("*"), F.count_if("returned"), *map(F.max, inputs)).first()
     if returners in (0, farmers):
-        return F.lit((returners + 1) / (farmers + 2))
+        return F.lit(math.log((returners + 1) / (farmers - returners + 1)))
     training = examples.select(*named(features=array_to_vector(F.col("inputs")), label=F.col("returned").cast("int")))
     model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(training)
-    terms = (float(weight) * F.get("inputs", position) for position, weight in enumerate(model.coefficients.toArray()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    weights = model.coefficients.toArray().tolist()
+    terms = (weight * F.least(value, F.lit(limit)) for weight, value, limit in zip(weights, inputs, highest))
+    return sum(terms, F.lit(model.intercept))
 
 
 @job
