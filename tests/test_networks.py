@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import ask, values
 from tests.rows import frame
@@ -106,11 +107,19 @@ def test_a_value_shared_by_very_many_nodes_links_them_without_pairing_them(spark
     assert values(linked_groups(rows, "id", ["phone"]).groupBy("component").count()) == [(0, 66_667)]
 
 
-def test_peeling_works_its_way_along_a_tail(spark):
+def test_peeling_works_its_way_along_a_tail_without_rewriting_the_links(any_spark, monkeypatch):
     ring = [(left, right) for left in (0, 1) for right in (0, 1)]
     tail = [(left, right) for left in range(2, 7) for right in (left - 1, left)]
-    links = materialize(spark.createDataFrame(ring + tail, "left int, right int"))
+    links = materialize(any_spark.createDataFrame(ring + tail, "left int, right int"))
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        written.append(writer._df.columns)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     assert values(bipartite_core(links, min_links=2)) == ring
+    assert written.count(links.columns) == 2
 
 
 def test_correction_chains_of_any_length_and_into_loops(any_spark):

@@ -11,13 +11,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, values
-from tillage.operators import timelines
+from tillage.operators import overlaps, timelines
 from tillage.operators.as_of import as_of_join
 from tillage.operators.calendars import fill_periods
 from tillage.operators.joins import equi_join, lookup_join, many_to_many_join
 from tillage.operators.overlaps import overlapping_sets
 from tillage.operators.ranking import with_ranks
-from tillage.operators.scratch import materialize, scratch_scope
+from tillage.operators.scratch import materialize, release, scratch_scope
 from tillage.operators.sizing import CutPoints
 
 
@@ -179,7 +179,8 @@ def test_as_of_join_equals_a_search_per_event(any_spark, else_earliest):
 
 
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(1, 0.0), (2, 0.0), (1, 0.25), (2, 0.4)])
-def test_overlapping_sets_finds_every_pair_despite_hubs(spark, min_shared, min_jaccard):
+def test_overlapping_sets_finds_every_pair_despite_hubs(spark, monkeypatch, min_shared, min_jaccard):
+    monkeypatch.setattr(overlaps, "FEW_HUBS", 3)
     dice = random.Random(3)
     sets = {
         name: {*dice.sample(range(4), dice.randrange(5)), *dice.sample(range(4, 60), dice.randrange(1, 6))}
@@ -202,6 +203,14 @@ def test_hubs_do_not_pair_sets_that_are_too_large_to_qualify_on_them(spark):
     assert overlapping_sets(members, "name", "item", min_shared=2, min_jaccard=0.1).isEmpty()
 
 
+def test_a_grid_of_row_and_column_hubs_proposes_only_the_sets_of_one_cell(spark, monkeypatch):
+    proposed, count_hubs = [], overlaps._count_hubs
+    monkeypatch.setattr(overlaps, "_count_hubs", lambda pairs, hubs: proposed.append(pairs) or count_hubs(pairs, hubs))
+    members = materialize(spark.range(1601).selectExpr("id", "explode(array(id % 40, 40 + id % 1600 DIV 40)) AS item"))
+    assert values(overlapping_sets(members, "id", "item", min_shared=2, min_jaccard=0.1)) == [(0, 1600, 2, 2, 2)]
+    assert proposed[0].count() == 1
+
+
 def test_fill_periods_closes_gaps_through_a_given_end(spark):
     totals = spark.createDataFrame([("a", 1, 10), ("a", 3, 30), (None, 3, 5)], "key string, month int, sold int")
     assert values(fill_periods(totals, "month", ["key"], through=F.lit(4))) == [
@@ -221,3 +230,14 @@ def test_scratch_scope_removes_only_its_own_tables(spark):
     assert kept.count() == 3
     with pytest.raises(Exception, match="FILE_NOT_EXIST"):
         scoped.count()
+
+
+def test_a_kept_table_outlives_its_scope_until_it_is_released(spark, small_dir):
+    given = spark.read.parquet(f"{small_dir}/retailers.parquet")
+    with scratch_scope() as scope:
+        kept = scope.keep(materialize(given).limit(3))
+    assert kept.count() == 3
+    release(kept, given)
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        kept.count()
+    assert given.count()

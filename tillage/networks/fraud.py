@@ -10,7 +10,7 @@ from tillage.jobs import job
 from tillage.operators.frames import labelled, named, union_all
 from tillage.operators.graphs import bipartite_core
 from tillage.operators.joins import lookup_join
-from tillage.operators.scratch import materialize
+from tillage.operators.scratch import materialize, release, scratch_scope
 from tillage.operators.sizing import HotKeys
 from tillage.sources.folder import SourceFolder
 
@@ -48,12 +48,14 @@ def spread_risk(tickets: DataFrame, retailers: DataFrame, passes: int = 10, rest
     updated = restart * seed + (1 - restart) * (F.zeroifnull("brought") + echoed) / F.col("farmers")
     hot_keys = HotKeys(bridges)
     for _ in range(passes):
-        seen = lookup_join(bridges, scores.select(ACCOUNT, "risk_score"), [ACCOUNT], "inner", hot_keys=hot_keys)
-        farmers = seen.groupBy(MOBILE).agg(F.avg("risk_score").alias("farmer_score"))
-        news = lookup_join(bridges, farmers, [MOBILE], "inner", hot_keys=hot_keys).groupBy(ACCOUNT)
-        news = news.agg(*named(brought=F.sum("farmer_score"), heard=F.count("*")))
-        rescored = scores.join(news, ACCOUNT, "left").withColumn("risk_score", F.least(updated, F.lit(1.0)))
-        scores = materialize(rescored.select(*scores.columns))
+        with scratch_scope() as scope:
+            seen = lookup_join(bridges, scores.select(ACCOUNT, "risk_score"), [ACCOUNT], "inner", hot_keys=hot_keys)
+            farmers = seen.groupBy(MOBILE).agg(F.avg("risk_score").alias("farmer_score"))
+            news = lookup_join(bridges, farmers, [MOBILE], "inner", hot_keys=hot_keys).groupBy(ACCOUNT)
+            news = news.agg(*named(brought=F.sum("farmer_score"), heard=F.count("*")))
+            rescored = scores.join(news, ACCOUNT, "left").withColumn("risk_score", F.least(updated, F.lit(1.0)))
+            finished, scores = scores, scope.keep(rescored.select(*scores.columns))
+        release(finished)
     return scores.select(ACCOUNT, "is_seed", "risk_score")
 
 

@@ -1,4 +1,6 @@
-"""Iterative graph algorithms. Every pass is written to the checkpoint folder, so plans stay short."""
+"""Iterative graph algorithms. Every pass is written to the checkpoint folder, so plans stay short,
+and is removed once the next is complete.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillage.operators.frames import named, union_all
 from tillage.operators.joins import lookup_join
-from tillage.operators.scratch import materialize, materialize_counted, materialize_if_large
+from tillage.operators.scratch import materialize, materialize_counted, release, scratch_scope
 from tillage.operators.sizing import HotKeys, is_small
 
 
@@ -32,15 +34,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour, or itself, with the lowest hash. Each pass removes a constant share of the nodes
     whatever the graph's shape, so even a long chain takes a logarithmic number of passes.
     """
-    graph, edge_count = materialize_counted(_simple_edges(edges.toDF("a", "b")))
-    renamings = []
-    while edge_count:
-        leaders = materialize_if_large(_leaders(graph, seed=len(renamings)))
-        renamings.append(leaders)
-        renamed = _rename(_rename(graph, "a", leaders), "b", leaders, HotKeys(graph))
-        graph, edge_count = materialize_counted(_simple_edges(renamed))
-
-    labels = materialize_if_large(_compose(renamings) if renamings else graph.toDF("node", "leader"))
+    with scratch_scope() as scope:
+        graph, edge_count = materialize_counted(_simple_edges(edges.toDF("a", "b")))
+        renamings = []
+        while edge_count:
+            renamings.append(leaders := materialize(_leaders(graph, seed=len(renamings))))
+            finished, renamed = graph, _rename(_rename(graph, "a", leaders), "b", leaders, HotKeys(graph))
+            graph, edge_count = materialize_counted(_simple_edges(renamed))
+            release(finished)
+        labels = scope.keep(_compose(renamings) if renamings else graph.toDF("node", "leader"))
     smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup_join(labels, smallest, ["leader"], "inner").select("node", "component")
 
@@ -81,18 +83,52 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
 def bipartite_core(links: DataFrame, min_links: int) -> DataFrame:
     """The largest subset of the distinct two-column ``links`` in which every end has ``min_links`` links.
 
-    Weak ends are peeled off, one side after the other, until a pass removes nothing.
+    Both columns must be of one type. Weak ends are peeled off the links themselves only while that halves them.
+    The rest of the cascade runs on the ends' degrees, so a long one writes no more than the ends that it reaches.
     """
-    size, hot_keys = None, HotKeys(links)
+    remaining, size, hot_keys = links, links.count(), HotKeys(links)
     while True:
-        peeled = links
-        for side in links.columns:
-            weak = peeled.groupBy(side).count().where(F.col("count") < min_links).select(side)
-            peeled = lookup_join(peeled, weak, [side], "left_anti", hot_keys=hot_keys)
-        links, remaining = materialize_counted(peeled)
-        if remaining in (0, size):
-            return links
-        size = remaining
+        with scratch_scope() as scope:
+            peeled = remaining
+            for side in links.columns:
+                weak = peeled.groupBy(side).count().where(F.col("count") < min_links).select(side)
+                peeled = lookup_join(peeled, weak, [side], "left_anti", hot_keys=hot_keys)
+            peeled, left = materialize_counted(peeled)
+            scope.keep(peeled)
+        if remaining is not links:
+            release(remaining)
+        if left in (0, size):
+            return peeled
+        if 2 * left > size:
+            break
+        remaining, size = peeled, left
+
+    fallen = _cascade(peeled, min_links)
+    for number, side in enumerate(links.columns):
+        ends = fallen.where(F.col("side") == number).select(F.col("end").alias(side))
+        peeled = lookup_join(peeled, ends, [side], "left_anti", hot_keys=hot_keys)
+    return materialize(peeled)
+
+
+def _cascade(links: DataFrame, min_links: int) -> DataFrame:
+    """The ``side`` and name of every ``end`` that has too few links, or will once its weak neighbours are gone."""
+    end, ends = ["side", "end"], F.array(*links.columns)
+    arcs = links.select(F.posexplode(ends).alias(*end), ends.alias("ends"))
+    degrees, hot_keys = materialize(arcs.groupBy(*end).agg(F.count("*").alias("degree"))), HotKeys(arcs)
+    is_weak = F.col("degree") < min_links
+    reached = materialize(degrees.where(is_weak).withColumn("just_fell", F.lit(True)))
+    while not reached.where("just_fell").isEmpty():
+        with scratch_scope() as scope:
+            cut = lookup_join(arcs, reached.where("just_fell").select(*end), end, "left_semi", hot_keys=hot_keys)
+            losses = cut.selectExpr("1 - side AS side", "ends[1 - side] AS end").groupBy(*end).count()
+            hit = lookup_join(degrees.withColumnRenamed("degree", "at_first"), losses, end, "inner")
+            before = F.coalesce("degree", "at_first")
+            after = before - F.zeroifnull("count")
+            changes = named(degree=after, just_fell=(before >= min_links) & (after < min_links))
+            finished, reached = reached, scope.keep(reached.join(hit, end, "full").select(*end, *changes))
+        release(finished)
+    release(degrees)
+    return reached.where(is_weak)
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
@@ -110,11 +146,11 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     walks, is_open, open_before = materialize(started), F.col("is_open"), None
     while (open_now := walks.where(is_open).count()) not in (0, open_before):
         onward = walks.drop("parent_id").toDF("reached", "further", "more_steps", "still_open")
-        advanced = lookup_join(walks.where(is_open), onward, ["reached"], "inner").select(
-            "id",
-            "parent_id",
-            *named(reached=F.col("further"), steps=F.col("steps") + F.col("more_steps"), is_open=F.col("still_open")),
-        )
-        walks, open_before = materialize(union_all([walks.where(~is_open), advanced])), open_now
+        leap = named(reached=F.col("further"), steps=F.col("steps") + F.col("more_steps"), is_open=F.col("still_open"))
+        with scratch_scope() as scope:
+            advanced = lookup_join(walks.where(is_open), onward, ["reached"], "inner").select("id", "parent_id", *leap)
+            finished, walks = walks, scope.keep(union_all([walks.where(~is_open), advanced]))
+        release(finished)
+        open_before = open_now
     ends = named(root_id=F.when(~is_open, F.col("reached")), depth=F.when(~is_open, F.col("steps").cast("int")))
     return walks.select("id", "parent_id", *ends)

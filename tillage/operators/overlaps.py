@@ -17,6 +17,9 @@ from tillage.operators.sizing import HotKeys
 # An item in more sets than this is a hub. Any other item yields fewer pairs than this per row.
 HUB_SETS = 32
 
+# A set in at most this many hubs meets others of its kind through pairs of hubs, of which it has few.
+FEW_HUBS = 16
+
 _PAIR = ["set_a", "set_b"]
 _SIZES = ["size_a", "size_b"]
 
@@ -81,11 +84,12 @@ def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _hub_memberships(rows: DataFrame, hubs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each set's hubs, with the set's ``size`` and the hub's ``place`` in it, the most widespread first."""
+    """Each set's hubs, with its ``size``, its number of ``hubs`` and each one's ``place``, the widest first."""
     on_hubs = lookup_join(rows, hubs.select("item", (-F.col("count")).alias("rarity")), ["item"], "inner")
     on_hubs = materialize_if_large(lookup_join(on_hubs, sizes, ["set"], hot_keys=HotKeys(rows)))
-    placed = timelines.along_timeline(on_hubs, ["set"], ["rarity", "item"], place=timelines.position())
-    return materialize(placed.select("item", "set", "size", "place"))
+    measures = {"place": timelines.position(), "hubs": timelines.overall(F.sum, F.lit(1))}
+    placed = timelines.along_timeline(on_hubs, ["set"], ["rarity", "item"], **measures)
+    return materialize(placed.select("item", "set", "size", *measures))
 
 
 def _hub_candidates(on_hubs: DataFrame, threshold: _Threshold) -> DataFrame:
@@ -93,14 +97,34 @@ def _hub_candidates(on_hubs: DataFrame, threshold: _Threshold) -> DataFrame:
 
     Two sets share no more hubs than the place of their rarest common one. That number must suffice
     for the smaller set against a partner of its own size, and for the larger against a subset.
+
+    Where two items must be shared, two sets with few hubs are paired only if they have two hubs in common.
     """
-    place, size = F.col("place"), F.col("size")
-    smaller = on_hubs.where(threshold.is_met(place, size, size)).toDF("item", "set_a", "size_a", "place_a")
-    larger = on_hubs.where(threshold.is_met(place, size, place)).toDF("item", "set_b", "size_b", "place_b")
-    is_in_order = F.expr("size_a < size_b OR size_a = size_b AND set_a < set_b")
-    could_qualify = threshold.is_met(F.least("place_a", "place_b"), *map(F.col, _SIZES))
-    met = lookup_join(larger, smaller, ["item"], "inner", condition=is_in_order & could_qualify)
-    return met.select(*named(set_a=F.least(*_PAIR), set_b=F.greatest(*_PAIR)))
+    place, size, item = F.col("place"), F.col("size"), F.col("item")
+
+    def meet(rows: DataFrame, keys: list[str], condition: Column) -> DataFrame:
+        def side(suffix: str, could_qualify: Column) -> DataFrame:
+            own = [F.col(name).alias(f"{name}_{suffix}") for name in ("set", "size", "place", "is_few")]
+            return rows.where(could_qualify).select(*keys, *own)
+
+        smaller = side("a", threshold.is_met(place, size, size))
+        larger = side("b", threshold.is_met(place, size, place))
+        is_in_order = F.expr("size_a < size_b OR size_a = size_b AND set_a < set_b")
+        could_qualify = threshold.is_met(F.least("place_a", "place_b"), *map(F.col, _SIZES))
+        met = lookup_join(larger, smaller, keys, "inner", condition=is_in_order & could_qualify & condition)
+        return met.select(*named(set_a=F.least(*_PAIR), set_b=F.greatest(*_PAIR)))
+
+    on_hubs = on_hubs.withColumn("is_few", (F.col("hubs") <= FEW_HUBS) & F.lit(threshold.min_shared > 1))
+    few = on_hubs.where("is_few")
+    wider = few.select("set", *named(wider_item=item, wider_place=place))
+    hub_pairs = materialize(few.join(wider, "set").where("wider_place < place"))
+    return union_all(
+        [
+            meet(hub_pairs, ["item", "wider_item"], F.lit(True)),
+            meet(on_hubs, ["item"], F.expr("NOT is_few_a")),
+            meet(on_hubs, ["item"], F.expr("is_few_a AND NOT is_few_b")),
+        ]
+    )
 
 
 def _count_hubs(candidates: DataFrame, on_hubs: DataFrame) -> DataFrame:
