@@ -32,6 +32,11 @@ def test_run_writes_the_result(spark, small_dir, tmp_path):
     assert_as_defined(spark.read.parquet(str(tmp_path / "result")), "kpi_summary", small_dir)
 
 
+def test_run_passes_parameters_to_the_job(spark, small_dir, tmp_path):
+    cli.main(["run", "top_retailers", "--source", small_dir, "--set", "top=1", "--output", str(tmp_path / "top")])
+    assert set(values(spark.read.parquet(str(tmp_path / "top")), "kpi_rank")) == {(1,)}
+
+
 def test_run_refuses_an_option_that_the_job_does_not_take(small_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "kpi_summary", "--source", small_dir, "--every", "1 minute"])

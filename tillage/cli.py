@@ -31,6 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name in ("lake", "every"):
             if getattr(options, name) and name not in accepted:
                 parser.error(f"{options.job} does not take --{name}")
+        settable = {name: each for name, each in list(accepted.items())[2:] if name not in ("lake", "every")}
+        if unknown := dict(options.set).keys() - settable.keys():
+            parser.error(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
+        options.set = {name: int(text) if settable[name].annotation == "int" else text for name, text in options.set}
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -46,7 +50,7 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     lake = Lake(spark, options.lake, options.database, dict(options.layer)) if options.lake else None
     if options.command == "run":
         extras = {name: value for name, value in (("lake", lake), ("every", options.every)) if value}
-        return all_jobs()[options.job](spark, options.source, **extras)
+        return all_jobs()[options.job](spark, options.source, **extras, **options.set)
     if options.command == "export":
         return export_gold(lake, Database.from_environment("SERVING"))
     return {"refresh": refresh, "extract": extract}[options.command](_source(spark, options), lake)
@@ -83,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source", metavar="DIR", required=True, help="folder of <table>.parquet sources")
     run.add_argument("--lake", metavar="DIR", help="where the job keeps its tables; by default a new scratch folder")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, for example '5 minutes'")
+    run.add_argument("--set", metavar="NAME=VALUE", help="a parameter of the job, such as zone=East or top=3", **pairs)
 
     for name, purpose in (("refresh", "rebuild and publish all layers"), ("extract", "land the sources in bronze")):
         command = commands.add_parser(name, parents=[common], help=purpose)

@@ -129,9 +129,14 @@ def zone_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 @job
-def state_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Drill from each zone into its states: value, share of the zone and rank, for either measure."""
-    return compare_states(_totals(spark, source_dir, ["zone", "state"]))
+def state_drilldown(spark: SparkSession, source_dir: str, zone: str | None = None) -> DataFrame:
+    """Drill from each zone into its states: value, share of the zone and rank, for either measure.
+
+    Args:
+        zone: show only this zone.
+    """
+    totals = _totals(spark, source_dir, ["zone", "state"])
+    return compare_states(totals if zone is None else totals.where(F.col("zone") == zone))
 
 
 @job

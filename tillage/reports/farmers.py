@@ -201,6 +201,6 @@ def farmer_shop_switches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 @job
-def prize_draw(spark: SparkSession, source_dir: str) -> DataFrame:
+def prize_draw(spark: SparkSession, source_dir: str, draw: str = "draw-1", winners: int = 10) -> DataFrame:
     """Draw ten winners for each month, reproducibly, with every ticket having the same chance."""
-    return draw_winners(read_tickets(spark, source_dir))
+    return draw_winners(read_tickets(spark, source_dir), draw, winners)
