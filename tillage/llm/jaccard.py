@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillage.llm.arrays import spanning_links
+from tillage.llm.bitmaps import may_be_among
 from tillage.llm.set_relations import Relatives, Threshold, probe_index_list
 from tillage.llm.shingles import HASH_BITS, shingle_set, shingle_summary
 from tillage.llm.storage import workspace
@@ -152,7 +153,7 @@ class _Join:
         counted = self.nodes.select("node", "size", "head.row_key", holder).join(unshared, "holder", "left")
         wanted = materialize(counted.where(self.threshold.is_met(most, size, most)).select("row_key", "node", "size"))
 
-        keyed = self.docs.select(_row_key(), "text")
+        keyed = self.docs.select(_row_key(), "text").where(may_be_among(wanted, "row_key"))
         texts = lookup_join(keyed, wanted, ["row_key"], "inner", hot_keys=HotKeys(self.rows))
         shingles = shingle_set("text", self.width).alias("shingles")
         return materialize(texts.dropDuplicates(["row_key"]).select("node", "size", shingles))
