@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import duckdb
@@ -38,6 +39,16 @@ def test_calibrated_rules_catch_junk_that_the_base_rules_pass(spark, large_dir):
     assert counts[1, False] < 0.01 * counts[1, True] and counts[0, True] < 0.1 * counts[0, False]
 
 
+def test_packed_pieces_carry_the_checksums_of_the_librarys_ids(spark, small_dir, library_ids):
+    docs = queries.read_table(spark, small_dir, "documents").collect()
+    ids = {row.doc_id: [*library_ids(row.text), 1] for row in docs}
+    pieces = queries.packed_pieces(spark, small_dir).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    for piece in pieces:
+        own = np.array(ids[piece.doc_id], "<u4")
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start :][: piece.length]) and piece.doc_tokens == len(own)
+
+
 def test_the_command_line_writes_a_jobs_result(spark, small_dir, tmp_path):
     main(["training_shards", "--source", small_dir, "--folder", f"{tmp_path}/shards", "--output", f"{tmp_path}/out"])
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/out"), "is_intact")) == {(True,)}
@@ -68,7 +79,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, library_i
     assert dropped == [Counter([-1, -2, -3, -4, None, 200]), Counter([201]), Counter([-6, 202, 203])]
     distinct, mixed = inputs[3:]
     assert set(mixed) <= set(distinct) <= set(inputs[0]) and max(mixed.values()) == 2
-    tokens = Counter((piece.doc_id, token) for piece in pieces for token in np.frombuffer(piece.ids, "<u4").tolist())
+    tokens = Counter((piece.doc_id, token) for piece in pieces for token in np.frombuffer(piece.ids, "<u2").tolist())
     assert tokens == Counter((row[0], token) for row in mixed.elements() for token in [*library_ids(row[1]), 1])
 
 

@@ -23,7 +23,7 @@ def greedy_pieces(doc_id, ids):
 
 def test_every_id_lies_in_exactly_one_piece(spark, tokenizer, library_ids):
     expected = Counter(piece for row in ROWS for piece in greedy_pieces(row[0], [*library_ids(row[1]), 1]))
-    assert rows_of(cut_documents(documents(spark, ROWS), tokenizer, end_id=1)) == expected
+    assert rows_of(cut_documents(documents(spark, ROWS), tokenizer, end_id=1, dtype="<u4")) == expected
 
 
 def test_buckets_are_numbered_without_gaps_under_any_plan(spark, spark_at_scale, tokenizer):

@@ -33,7 +33,8 @@ def map_texts(
     def from_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, slice_bytes)])
 
-    return from_texts(clean_text(text))
+    # The mark keeps the optimiser from copying the call into filters, which would run it twice.
+    return from_texts.asNondeterministic()(clean_text(text))
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:

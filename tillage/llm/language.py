@@ -65,9 +65,9 @@ def keep_languages(
 
     By default any learned language will do. A model that knows no language keeps nothing.
     """
-    found = _prediction(model, switch_penalty)
+    judged = docs.select(F.struct("*").alias("row"), _prediction(model, switch_penalty).alias("found"))
     wanted = list(model.languages if languages is None else languages)
-    return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
+    return judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")
 
 
 def fit_language_model(docs: DataFrame, docs_per_language: int = 4000) -> LanguageModel:

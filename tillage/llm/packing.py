@@ -23,7 +23,9 @@ from tillage.operators.timelines import along_timeline, position
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
-def cut_documents(docs: DataFrame, tokenizer: ByteBpe, end_id: int, max_length: int = 2048) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, tokenizer: ByteBpe, end_id: int, max_length: int = 2048, dtype: str | None = None
+) -> DataFrame:
     """Cut each document's ids, with ``end_id`` after them, into pieces whose lengths are powers of two.
 
     Texts are encoded whole, however long. A null or empty text gives one piece that holds ``end_id``. Rows
@@ -32,7 +34,7 @@ def cut_documents(docs: DataFrame, tokenizer: ByteBpe, end_id: int, max_length:
 
     Returns:
         Per piece, the longest of a document first: ``doc_id``, ``start``, ``length``, the document's
-        ``doc_tokens``, and ``ids`` as little-endian unsigned 32-bit integers.
+        ``doc_tokens``, and the ``ids`` as bytes of ``dtype``, by default the tokenizer's narrowest.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
@@ -51,7 +53,7 @@ def cut_documents(docs: DataFrame, tokenizer: ByteBpe, end_id: int, max_length:
                 "start": bounds[:-1] - offsets[owners],
                 "length": lengths,
                 "doc_tokens": totals[owners],
-                "ids": binary_of(bounds, ids.astype("<u4")),
+                "ids": binary_of(bounds, ids.astype(dtype or tokenizer.narrowest_dtype(end_id))),
             }
         )
 
@@ -74,7 +76,8 @@ def bucket_pieces(pieces: DataFrame, batch_tokens: int = 2**19, seed: int = 0) -
         ``batch`` within the bucket. All but a bucket's last batch hold ``batch_tokens`` tokens.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "start")
-    stored = materialize(pieces.select("length", *named(draw=draw, content=F.xxhash64("*"), piece=F.struct("*"))))
+    drawn = pieces.select("length", *named(draw=draw, content=F.xxhash64("*"), piece=F.struct("*")))
+    stored = materialize(drawn, codec="zstd")
     # One row for each power of two.
     counts = stored.groupBy("length").count().collect()
     longer = sum((F.when(F.col("length") < length, F.lit(n).cast("bigint")).otherwise(0) for length, n in counts), 0)

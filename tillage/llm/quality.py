@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillage.llm.binomial import upper_bound
+from tillage.llm.bitmaps import may_be_among
 from tillage.llm.signals import SIGNALS, text_signals
 from tillage.llm.storage import workspace
 from tillage.operators.frames import named, summed
@@ -93,13 +94,20 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = Qu
         labels: ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null labels are ignored, and an id with
             both labels counts as good.
     """
-    judged = _judged(docs, labels, policy)
+    measured = materialize(_measured(docs, policy))
+    judged = _judged(measured, _thresholds(measured, labels, policy), policy)
     return judged.select("doc_id", *SIGNALS, "base_failed", "kept", "failed_rule", "leniency", "risk_bound")
 
 
 def keep_quality(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    return _judged(docs, labels, policy, F.struct("*").alias("row")).where("kept").select("row.*")
+    """The rows that ``judge_quality`` keeps, with all their columns unchanged.
+
+    The labelled texts are measured twice, so that no text has to be stored or shuffled.
+    """
+    labelled = docs.where(may_be_among(labels, F.col("doc_id").cast("string")))
+    thresholds = _thresholds(materialize(_measured(labelled, policy)), labels, policy)
+    judged = _judged(_measured(docs, policy, F.struct("*").alias("row")), thresholds, policy)
+    return judged.where("kept").select("row.*")
 
 
 def calibrate(holdout: DataFrame, policy: QualityPolicy) -> DataFrame:
@@ -130,11 +138,17 @@ def calibrate(holdout: DataFrame, policy: QualityPolicy) -> DataFrame:
     return strata.select("stratum", "best.leniency", "best.risk_bound", "is_pooled")
 
 
-def _judged(docs: DataFrame, labels: DataFrame, policy: QualityPolicy, *carried: Column) -> DataFrame:
+def _measured(docs: DataFrame, policy: QualityPolicy, *carried: Column) -> DataFrame:
     derived = named(stratum=F.col(policy.stratum), text_hash=F.xxhash64("text"), signals=text_signals("text"))
-    with workspace(docs.sparkSession) as scope:
-        measured = scope.keep(docs.select("doc_id", *derived, *carried).select("*", "signals.*").drop("signals"))
-        thresholds = scope.keep(calibrate(_holdout(measured, labels, policy), policy))
+    return docs.select("doc_id", *derived, *carried).select("*", "signals.*").drop("signals")
+
+
+def _thresholds(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) -> DataFrame:
+    with workspace(measured.sparkSession) as scope:
+        return scope.keep(calibrate(_holdout(measured, labels, policy), policy))
+
+
+def _judged(measured: DataFrame, thresholds: DataFrame, policy: QualityPolicy) -> DataFrame:
     worst = policy.worst_rule()
     failed_rule = F.when(worst["severity"] > F.col("leniency"), worst["name"])
     judged = lookup_join(measured, thresholds, ["stratum"], null_safe=True)

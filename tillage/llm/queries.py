@@ -98,7 +98,7 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the power-of-two pieces of all documents, each a sequence of its own, with a checksum of its ids."""
-    pieces = cut_documents(read_table(spark, source_dir, "documents"), ByteBpe.load(), END_OF_DOCUMENT)
+    pieces = cut_documents(read_table(spark, source_dir, "documents"), ByteBpe.load(), END_OF_DOCUMENT, dtype="<u4")
     summed = pieces.select("doc_id", "start", "length", *named(ids_crc32=F.crc32("ids")), "doc_tokens")
     offset = F.lit(0).cast("bigint").alias("offset")
     return bucket_pieces(summed).select(*summed.columns, "sequence_id", offset, "batch")

@@ -118,7 +118,7 @@ def write_shards(
     """
     spark = docs.sparkSession
     folder = output_folder(spark, folder)
-    dtype = "<u2" if max(tokenizer.size, end_id + 1) <= 2**16 else "<u4"
+    dtype = tokenizer.narrowest_dtype(end_id)
     with workspace(spark):
         stream, tokens = _token_stream(docs, tokenizer, end_id, dtype, key)
         layout = ShardLayout(tokens, sequence_length, shard_sequences, dtype, end_id, key)

@@ -99,6 +99,10 @@ class ByteBpe:
             raise ValueError(f"{file} has a pair that ranks before a merge which makes one of its parts")
         return tokenizer
 
+    def narrowest_dtype(self, end_id: int) -> str:
+        """The little-endian unsigned type of 16 or else 32 bits that holds all ids."""
+        return "<u2" if max(self.size, end_id + 1) <= 2**16 else "<u4"
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         pre_tokens, offsets = self._pre_tokenize(texts)
