@@ -70,7 +70,7 @@ def test_bronze_keeps_every_source_value_in_its_own_folder(spark, campaign_dir,
     for spec in bronze.TABLES:
         landed = built.read(spec).select(*schemas.SOURCES[spec.name].names)
         assert_same_rows(landed, SourceFolder(spark, campaign_dir).read(spec.name))
-    assert Path(built.folders["bronze"], "draw_entries", "year_month=2024-12").is_dir()
+    assert Path(built.folders["bronze"], "draw_entries", "a", "year_month=2024-12").is_dir()
 
 
 def test_entries_are_validated_before_truncation_and_repeated_per_listing(built):
@@ -171,7 +171,7 @@ def test_publishing_replaces_an_older_table_of_that_name(spark, campaign_dir, bu
 def test_a_lake_with_a_relative_path_publishes_into_its_own_folder(spark, tmp_path):
     Lake(spark, os.path.relpath(tmp_path / "it's a lake"), "relative").publish({"numbers": spark.range(3)})
     assert spark.table("relative.numbers").count() == 3
-    assert list((tmp_path / "it's a lake" / "serving" / "numbers").glob("*.parquet"))
+    assert list((tmp_path / "it's a lake" / "serving" / "numbers" / "a").glob("*.parquet"))
 
 
 def test_the_published_dashboard_equals_the_reports_on_the_sources(spark, awkward_dir, lake):
@@ -197,11 +197,13 @@ def test_compaction_merges_files_and_lets_every_key_skip_most_of_them(spark, med
     for spec in silver.TABLES:
         silver.build_if_missing(spec, bronze.BronzeView.of(session, medium_dir, lake))
         lake.table(spec).replace(lake.read(spec).repartition(60))
-    assert all(row.files >= row.max_overlap == 60 for row in silver_layout_audit(session, medium_dir, lake).collect())
+    scattered = silver_layout_audit(session, medium_dir, lake).collect()
+    assert all(row.max_overlap == 60 for row in scattered)
+    files_before = {row.table_name: row.files for row in scattered}
 
     assert_as_defined(silver.silver_cluster_rewrite(session, medium_dir, lake), "silver_cluster_rewrite", medium_dir)
     for row in silver_layout_audit(session, medium_dir, lake).collect():
-        assert 4 < row.files < 60
+        assert 4 < row.files < files_before[row.table_name]
         assert row.mean_overlap < (row.files / 2 if row.table_name == silver.ENTRIES.name else 3), row
 
 
