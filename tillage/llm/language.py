@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillage.llm.arrays import clean_text, list_of, lockstep, map_texts, row_numbers, struct_of, text_slices
 from tillage.llm.scripts import OTHER_SCRIPT, LetterRuns, script_table
+from tillage.llm.storage import limit_batches
 
 UNDETERMINED = "und"
 
@@ -51,7 +52,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     common language, with score 0. Every input row gives one row, also if it is repeated or its id is null, and
     an empty table gives none. Other columns are ignored. Nothing is shuffled.
     """
-    return docs.select("doc_id", _prediction(model, switch_penalty).alias("found")).select("doc_id", "found.*")
+    return _predicted(docs, "doc_id", model, switch_penalty).select("doc_id", "found.*")
 
 
 def keep_languages(
@@ -65,7 +66,7 @@ def keep_languages(
 
     By default any learned language will do. A model that knows no language keeps nothing.
     """
-    judged = docs.select(F.struct("*").alias("row"), _prediction(model, switch_penalty).alias("found"))
+    judged = _predicted(docs, F.struct("*").alias("row"), model, switch_penalty)
     wanted = list(model.languages if languages is None else languages)
     return judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")
 
@@ -190,9 +191,11 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> n
     return labels
 
 
-def _prediction(model: LanguageModel, switch_penalty: float) -> Column:
+def _predicted(docs: DataFrame, carried: Column | str, model: LanguageModel, switch_penalty: float) -> DataFrame:
+    limit_batches(docs.sparkSession)
     slice_bytes = _DECODING_BYTES // (len(model.languages) + 4)
-    return map_texts("text", lambda texts: model.predict(texts, switch_penalty), _PREDICTION, slice_bytes)
+    found = map_texts("text", lambda texts: model.predict(texts, switch_penalty), _PREDICTION, slice_bytes)
+    return docs.select(carried, found.alias("found"))
 
 
 def _features(letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillage.llm.binomial import upper_bound
 from tillage.llm.bitmaps import may_be_among
 from tillage.llm.signals import SIGNALS, text_signals
-from tillage.llm.storage import workspace
+from tillage.llm.storage import limit_batches, workspace
 from tillage.operators.frames import named, summed
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize, materialize_counted
@@ -139,6 +139,7 @@ def calibrate(holdout: DataFrame, policy: QualityPolicy) -> DataFrame:
 
 
 def _measured(docs: DataFrame, policy: QualityPolicy, *carried: Column) -> DataFrame:
+    limit_batches(docs.sparkSession)
     derived = named(stratum=F.col(policy.stratum), text_hash=F.xxhash64("text"), signals=text_signals("text"))
     return docs.select("doc_id", *derived, *carried).select("*", "signals.*").drop("signals")
 

@@ -1,4 +1,4 @@
-"""Where the operators keep their intermediate tables, and how tasks write files of their own."""
+"""How the operators keep their use of disk and memory down, and how tasks write files of their own."""
 
 from __future__ import annotations
 
@@ -16,6 +16,16 @@ from tillage.operators.scratch import ScratchScope, scratch_scope
 from tillage.sources.files import SharedPath
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have rows reach Python in batches of 8 MiB, unless the session has made a choice.
+
+    A task holds several copies of a batch outside the heap. Results are lazy, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2**23)
 
 
 @contextmanager
@@ -24,6 +34,7 @@ def workspace(spark: SparkSession) -> Iterator[ScratchScope]:
 
     The disk that a job needs is then that of its largest step, and not the sum over all steps.
     """
+    limit_batches(spark)
     before = spark.conf.get(_DROP_SHUFFLES)
     spark.conf.set(_DROP_SHUFFLES, "true")
     try:

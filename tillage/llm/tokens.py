@@ -33,6 +33,7 @@ from tillage.llm.arrays import (
     ranges,
     row_sums,
 )
+from tillage.llm.storage import limit_batches
 from tillage.operators.frames import named
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -54,6 +55,7 @@ def count_tokens(docs: DataFrame, tokenizer: ByteBpe, limit: int = 512) -> DataF
     it is repeated or its id is null, and an empty table gives none. Other columns are ignored. Nothing is
     shuffled.
     """
+    limit_batches(docs.sparkSession)
     n_tokens = map_texts("text", lambda texts: pa.array(tokenizer.count(texts)), "bigint", ENCODING_SLICE_BYTES)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
     counted = docs.select("doc_id", *named(n_bytes=n_bytes, n_tokens=n_tokens))
