@@ -7,21 +7,29 @@ takes batches that all hold the same number of tokens.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillage.llm.arrays import binary_of, clean_text, offsets_of, text_slices
+from tillage.llm.storage import limit_batches
 from tillage.llm.tokens import ENCODING_SLICE_BYTES, ByteBpe
 from tillage.operators.frames import named
+from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize
 from tillage.operators.timelines import along_timeline, position
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
+_STRIPE, _STRIPES_PER_TASK = ["length", "stripe"], 8
+
+# What a piece weighs in a shuffle besides its ids, in tokens.
+_ROW_TOKENS = 64
+
 
 def cut_documents(
     docs: DataFrame, tokenizer: ByteBpe, end_id: int, max_length: int = 2048, dtype: str | None = None
@@ -61,6 +69,7 @@ def cut_documents(
         for batch in batches:
             yield from (cut(batch[rows]) for rows in text_slices(batch["text"], ENCODING_SLICE_BYTES))
 
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), clean_text("text").alias("text")).mapInArrow(cut_all, PIECES)
 
 
@@ -75,14 +84,26 @@ def bucket_pieces(pieces: DataFrame, batch_tokens: int = 2**19, seed: int = 0) -
         ``pieces`` with a ``sequence_id`` that counts from 0 through all buckets, the longest first, and the
         ``batch`` within the bucket. All but a bucket's last batch hold ``batch_tokens`` tokens.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id", "start")
-    drawn = pieces.select("length", *named(draw=draw, content=F.xxhash64("*"), piece=F.struct("*")))
-    stored = materialize(drawn, codec="zstd")
-    # One row for each power of two.
-    counts = stored.groupBy("length").count().collect()
-    longer = sum((F.when(F.col("length") < length, F.lit(n).cast("bigint")).otherwise(0) for length, n in counts), 0)
-    placed = along_timeline(stored, ["length"], ["draw", "content"], place=position())
-    before = F.col("place") - 1
-    piece = F.col("piece").withField("sequence_id", longer + before)
-    piece = piece.withField("batch", F.floor(before * F.col("length") / batch_tokens))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "*"), 1)
+    stored = materialize(pieces.select("length", *named(draw=draw, piece=F.struct("*"))), codec="zstd")
+    striped = stored.withColumn("stripe", F.floor(F.col("draw") / 2.0**63 * _stripes_per_bucket(stored)))
+
+    # The number of stripes follows the shuffle partitions and not the data.
+    count, in_order = F.col("count"), Window.orderBy(F.desc("length"), "stripe")
+    earlier = named(
+        in_all=F.sum(count).over(in_order) - count, in_bucket=F.sum(count).over(in_order.partitionBy("length")) - count
+    )
+    stripes = materialize(striped.groupBy(*_STRIPE).count().select(*_STRIPE, *earlier))
+    placed = lookup_join(along_timeline(striped, _STRIPE, ["draw"], place=position()), stripes, _STRIPE, "inner")
+    piece = F.col("piece").withField("sequence_id", F.expr("in_all + place - 1"))
+    piece = piece.withField("batch", F.expr(f"(in_bucket + place - 1) * length DIV {batch_tokens}"))
     return placed.select(piece.alias("piece")).select("piece.*")
+
+
+def _stripes_per_bucket(stored: DataFrame) -> Column:
+    """Into how many ranges of the draw a row's bucket is cut, so that all stripes are about equally heavy."""
+    # One row for each power of two.
+    weights = {length: count * (length + _ROW_TOKENS) for length, count in stored.groupBy("length").count().collect()}
+    stripes = _STRIPES_PER_TASK * int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = {length: math.ceil(stripes * weight / sum(weights.values())) for length, weight in weights.items()}
+    return F.coalesce(*[F.when(F.col("length") == length, share) for length, share in shares.items()], F.lit(1))
