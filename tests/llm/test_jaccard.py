@@ -31,6 +31,7 @@ def tangled_corpus():
     pick, drifting = random.Random(0), prose(1, 150)
     texts = [edited(prose(family, 150), pick.random(), pick.randrange(6)) for family in (2, 3) for _ in range(50)]
     texts += [drifting := edited(drifting, step, 1 + step % 3) for step in range(50)]
+    texts += [edited(prose(3, pick.randrange(135, 165)), n % 7, n % 4) for n in range(40)]
     texts += [prose(4, words) for words in range(10, 140, 3)]
     texts += [f"{prose(5, 100)} {prose(100 + n, n)}" for n in range(30)]
     texts += [" ".join(pick.choices("ab", k=pick.randrange(1, 25))) for _ in range(80)]
@@ -82,8 +83,9 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
         return paired
 
     monkeypatch.setattr(jaccard, "pair_tiles", counted)
-    docs = documents(spark, [(n, edited(prose(8, 300), n, 1)) for n in range(2000)])
-    assert rows_of(similarity_groups(docs, 3, 0.9), "component_id") == {(0,): 2000}
+    texts = [edited(prose(8, 300), n, 1 if n < 2000 else 7).replace("edit", f"edit{n}-") for n in range(2500)]
+    groups = dict(similarity_groups(documents(spark, enumerate(texts)), 3, 0.9).drop("n_shingles").collect())
+    assert {groups[n] for n in range(2000)} == {0} and len(set(groups.values())) > 450
     assert sum(cells) < 2000**2 / 50
 
 

@@ -11,7 +11,8 @@ Steps 1 to 3 only save work, and any choice of families gives the same links. No
 the result is exact but for collisions of the hashes.
 
 For the groups, copies and near copies that link with their anchor cost linear time. Family members that do
-not link with it are compared with the rest of the family, in tiles that are spread over the cluster.
+not link with it are compared with those of the rest that could link with more than the anchor does, in tiles
+that are spread over the cluster.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ LIST_ENTRIES = 512
 # A tile is full with this many nodes, or this many shingles in their differences.
 TILE_NODES, TILE_CHANGES = 256, 2**15
 
-# A unit is numbered by its anchor and kind. Two nodes of the last kind have too much of their own to link.
+# A unit is numbered by its anchor and kind. Two nodes of the last kind cannot link with each other.
 _LINKED, _LOOSE, _DISTANT = range(3)
 _KINDS = 3
 
@@ -134,14 +135,16 @@ class _Join:
     def links(self, every_link: bool) -> DataFrame:
         """Pairs ``node_a``, ``node_b``: every link with its ``jaccard``, or just enough to connect the groups."""
         sets = _rank_shingles(self._open_sets(), self.threshold)
-        members = materialize(_relate_to_anchors(sets, self.threshold))
+        related = materialize(_relate_to_anchors(sets, self.threshold))
+        is_linked = F.col("unit") % _KINDS == _LINKED
+        members = related if every_link else related.where(~(is_linked & F.col("is_covered")))
         kinds = [_LINKED, _LOOSE] if every_link else [_LOOSE]
         crowded = members.where((F.col("unit") % _KINDS).isin(kinds)).groupBy("unit").count().where("count > 1")
         unit_pairs = materialize(_probe_index(members, self.threshold).union(crowded.select("unit", "unit")))
         derived = _derive_links(members, sets, unit_pairs, self.threshold, every_link)
         if every_link:
             return derived
-        return derived.union(members.where(F.col("unit") % _KINDS == _LINKED).select("node", _anchor_node()))
+        return derived.union(related.where(is_linked).select("node", _anchor_node()))
 
     def _open_sets(self) -> DataFrame:
         """The ``shingles`` of the nodes that may have a partner, going by the probes that only they hold."""
@@ -197,6 +200,8 @@ def _relate_to_anchors(sets: DataFrame, threshold: Threshold) -> DataFrame:
     Near copies share the bulk of their shingles, which is neither as rare as their edits nor as common as
     boilerplate. So the family is the lowest hash in the frequency class that follows well after the prefix.
     Its anchor is the node with the least of its own. A node that is far from that anchor is its own anchor.
+
+    A node ``is_covered`` if it adds so little that whatever links with it must link with its anchor too.
     """
     size, shingles, own = F.col("size"), F.col("shingles"), F.col("own")
     typical = F.get(shingles, F.greatest(F.floor(size * min(2 * threshold.slack, 0.5)) - own, F.lit(0)).cast("int"))
@@ -209,9 +214,11 @@ def _relate_to_anchors(sets: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
     is_relative = (F.col("node") != anchor.node) & (2 * (F.size("added") + F.size("removed")) <= size)
+    most_gained = F.size("added").cast("bigint") * (threshold.of + threshold.shared)
+    is_covered = is_relative & (most_gained <= (size - anchor["size"]) * threshold.shared)
     kind = (
         F.when(threshold.is_met(size - own - F.size("added"), size, anchor["size"]), _LINKED)
-        .when(threshold.is_met(size - own, size, size), _LOOSE)
+        .when(threshold.is_met(size - own, size, size) & ~is_covered, _LOOSE)
         .otherwise(_DISTANT)
     )
     prefix_length = F.expr(f"size * {threshold.of - threshold.shared} DIV {threshold.of} + 1")
@@ -220,6 +227,7 @@ def _relate_to_anchors(sets: DataFrame, threshold: Threshold) -> DataFrame:
         "node",
         "size",
         "own",
+        is_covered.alias("is_covered"),
         F.slice(shingles, 1, (prefix_length - own).cast("int")).alias("prefix"),
         *[F.when(is_relative, F.col(name)).otherwise(F.array()).alias(name) for name in ("added", "removed")],
     )
@@ -257,7 +265,7 @@ def _derive_links(
     members: DataFrame, sets: DataFrame, unit_pairs: DataFrame, threshold: Threshold, every_link: bool
 ) -> DataFrame:
     paired = unit_pairs.select(F.explode(F.array("unit_a", "unit_b")).alias("unit")).distinct()
-    involved = materialize(lookup_join(members.drop("own", "prefix"), paired, ["unit"], "left_semi"))
+    involved = materialize(lookup_join(members.drop("own", "is_covered", "prefix"), paired, ["unit"], "left_semi"))
     load = F.least(F.lit(1.0), 1 / TILE_NODES + (F.size("added") + F.size("removed")) / TILE_CHANGES)
     tiles = materialize(cut_into_tiles(involved, load).withColumn("node", _anchor_node()))
     tiles = lookup_join(tiles, sets.select("node", F.col("shingles").alias("anchor")), ["node"], "inner")
