@@ -10,6 +10,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from tillage.llm.__main__ import main
 from tillage.llm.arc import convert_arc_to_warc, mark_revisits, parse_arc, read_arc
 from tillage.llm.warc import RECORDS, DamagedArchiveError, parse_warc, read_warc, render_record
 
@@ -120,3 +121,10 @@ def test_a_folder_without_records_gives_one_without_archives(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     assert convert_arc_to_warc(spark, str(tmp_path / "arc"), str(tmp_path / "warc")) == 0
     assert read_warc(spark, str(tmp_path / "warc")).collect() == []
+
+
+def test_the_command_line_can_pass_over_a_file_that_was_cut_short(spark, tmp_path, capsys):
+    members = map(gzip.compress, [version_block(1), capture(b"x:a", HEAD), capture(b"x:b", bytes(range(256)))])
+    (tmp_path / "cut.arc.gz").write_bytes(b"".join(members)[:-100])
+    main(["convert_archives", "--source", f"{tmp_path}/cut.arc.gz", "--target", f"{tmp_path}/warc", "--skip-damaged"])
+    assert capsys.readouterr().out == "2 records written\n"

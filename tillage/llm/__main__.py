@@ -6,6 +6,7 @@ import argparse
 from collections.abc import Sequence
 
 from tillage.llm import queries
+from tillage.llm.arc import convert_arc_to_warc
 from tillage.session import build_session
 
 JOBS = {
@@ -33,8 +34,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("--output", metavar="DIR", help="write the result to this new Parquet folder")
         if job is queries.training_shards:
             command.add_argument("--folder", metavar="DIR", required=True, help="empty folder for the shards")
+    convert = jobs.add_parser("convert_archives", help="Convert a folder of ARC files to WARC.")
+    convert.add_argument("--source", metavar="DIR", required=True, help="folder of plain or gzipped ARC files")
+    convert.add_argument("--target", metavar="DIR", required=True, help="empty folder for the WARC files")
+    convert.add_argument("--skip-damaged", action="store_true", help="pass over damaged records instead of failing")
+
     options = vars(parser.parse_args(arguments))
-    job, source, output = JOBS[options.pop("job")], options.pop("source"), options.pop("output")
+    name = options.pop("job")
+    if name not in JOBS:
+        print(f"{convert_arc_to_warc(build_session(), **options)} records written")
+        return
+    job, source, output = JOBS[name], options.pop("source"), options.pop("output")
     result = job(build_session(), source, **options)
     if output:
         result.write.parquet(output)
