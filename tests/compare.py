@@ -9,7 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillage import schemas
 from tillage.jobs import sql_definitions, with_shared_views
 
 # Run times, estimates and file layouts, which SQL over the sources cannot state.
@@ -17,13 +16,14 @@ UNSTATED_COLUMNS = {"_ingested_at", "_silver_processed_at", "unique_retailers",
 
 
 def run_sql(sql: str, source_dir: str | Path) -> pa.Table:
-    """Run a statement in an in-process DuckDB that has a view for each source table."""
+    """Run a statement in an in-process DuckDB that has a view for each table that it names."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in schemas.INPUTS:
-            path = Path(source_dir) / f"{name}.parquet"
+        for path in Path(source_dir).glob("*.parquet"):
+            if path.stem not in sql:
+                continue
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

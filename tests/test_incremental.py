@@ -78,6 +78,19 @@ def test_a_feed_keeps_an_ordinary_account_in_one_or_two_files_a_month(spark, med
     assert len(data_files(lake.table(silver.LEDGER).path)) > 30 and files[len(files) * 99 // 100] <= 2
 
 
+def test_the_preview_counts_the_ids_that_each_feed_job_then_writes(spark, awkward_dir):
+    def count(name, condition):
+        return all_jobs()[name](spark, awkward_dir).where(condition).count()
+
+    preview = all_jobs()["change_feed_preview"](spark, awkward_dir)
+    taken = preview.where("kind != 'ignored' AND NOT (table_name = 'retailer_ledger' AND kind = 'replay')")
+    assert dict(values(taken.groupBy("table_name").sum("ids"))) == {
+        "retailers": count("retailer_upsert", "change_id IS NOT NULL"),
+        "draw_entries": count("entries_upsert", "change_id IS NOT NULL"),
+        "retailer_ledger": count("ledger_incremental_enrich", "is_new"),
+    }
+
+
 def test_feeds_continue_from_a_full_build_and_equal_the_next_one(spark, awkward_dir, lake, tmp_path):
     silver_gold_build(spark, awkward_dir, lake)
     feeds = {name: rows for name, rows in awkward_tables().items() if name.endswith("_changes")}

@@ -19,7 +19,9 @@ from tillage.plans import bronze, gold, silver
 from tillage.plans.backfill import FAILED_FILES, csv_backfill_to_gold
 from tillage.plans.refresh import full_refresh, gold_publish, lake_totals
 from tillage.reports.serving import dashboard_refresh
-from tillage.streaming.star import stream_to_gold
+from tillage.sources.folder import SourceFolder
+from tillage.streaming.landing import land_entries
+from tillage.streaming.star import publish_landed, stream_to_gold
 
 
 def changed_sources(folder, awkward_dir, **statements):
@@ -107,7 +109,9 @@ def test_clean_exports_are_added_once_and_reach_old_entries(spark, lake, tmp_pat
 
 def test_streamed_entries_reach_the_published_star(spark, awkward_dir, lake, tmp_path):
     folder = tmp_path / "source"
-    stream_to_gold(spark, deliver(folder, 0), lake)
+    source = SourceFolder(spark, deliver(folder, 0))
+    bronze.land(source, lake, bronze.RETAILERS)
+    land_entries(lake, source.stream("draw_entries"), every=None, then=lambda: publish_landed(lake))
     with stop_while_appending(bronze.ENTRIES.name):
         stream_to_gold(spark, deliver(folder, 1), lake)
     assert_published_from(lake, deliver(tmp_path / "first_part", 0))

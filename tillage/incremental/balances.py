@@ -16,7 +16,6 @@ from tillage.functions.amounts import add_exactly
 from tillage.incremental.feeds import merge_greatest, pending_changes, revise_differing
 from tillage.jobs import job
 from tillage.operators.frames import named, not_null, sum_or_zero, union_all
-from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import greatest_per_key
 from tillage.operators.scratch import materialize
 from tillage.plans import bronze
@@ -100,7 +99,7 @@ def post_movements(lake: Lake, changes: DataFrame, ledger: DataFrame) -> None:
 
     # A position may also have lost a movement, to a later version that names another.
     concerned = union_all([postings.read(), balances.read().where("new_movements > 0")]).select("inventory_id")
-    stored = materialize(lookup_join(balances.read(), concerned.distinct(), ["inventory_id"], "left_semi"))
+    stored = materialize(balances.matching(concerned))
     revise_differing(balances, stored, with_postings(stored.where("NOT is_new"), postings.read()))
 
 

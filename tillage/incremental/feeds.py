@@ -47,7 +47,7 @@ def merge_greatest(table: RevisedTable, arrivals: DataFrame, by: Sequence[str])
     """
     keys, rivals = table.spec.keys, arrivals.select(*table.spec.schema.names, F.lit(False).alias("is_stored"))
     if table.exists():
-        stored = lookup_join(table.read(), arrivals.select(*keys).distinct(), keys, "left_semi")
+        stored = table.matching(arrivals.select(*keys))
         rivals = rivals.unionByName(stored.withColumn("is_stored", F.lit(True)))
     winners = greatest_per_key(rivals, keys, by)
     table.revise(materialize(winners.where(~F.col("is_stored"))))

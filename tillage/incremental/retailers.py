@@ -12,7 +12,6 @@ from tillage.jobs import job
 from tillage.operators import timelines
 from tillage.operators.as_of import as_of_join
 from tillage.operators.frames import named, not_null, union_all
-from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import greatest_per_key
 from tillage.operators.scratch import materialize, materialize_if_large
 from tillage.plans import bronze
@@ -111,10 +110,8 @@ def update_history(lake: Lake, retailers: DataFrame, changes: DataFrame) -> Data
     arrivals = as_versions(changes)
     merge_greatest(versions, arrivals, ["change_id"])
     if history.exists():
-        accounts = materialize_if_large(arrivals.select("retailer_id").distinct())
-        touched = lookup_join(versions.read(), accounts, HISTORY.keys, "left_semi")
-        stored = lookup_join(history.read(), accounts, HISTORY.keys, "left_semi")
-        revise_differing(history, stored, periods(materialize(touched)))
+        accounts = arrivals.select("retailer_id")
+        revise_differing(history, history.matching(accounts), periods(materialize(versions.matching(accounts))))
     else:
         history.replace(periods(versions.read()))
     return history.read()

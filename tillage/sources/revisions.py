@@ -7,11 +7,14 @@ Once the revisions have cost as many bytes as the table itself, it is written an
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillage.operators.frames import union_all
-from tillage.operators.joins import equi_join
+from tillage.operators.joins import equi_join, lookup_join
+from tillage.operators.scratch import materialize_if_large
 from tillage.schemas import FLAG, INT, columns
 from tillage.settings import Settings
 from tillage.sources.files import SharedPath
@@ -50,11 +53,19 @@ class RevisedTable(StoredTable):
         elif len(self._open_numbers()) > MAX_OPEN_REVISIONS:
             self._add(self._newest_changes(), _MERGED)
 
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted``, which has some key columns. No others meet the revisions."""
+        wanted = materialize_if_large(wanted.distinct())
+        return self._revised(lambda rows: lookup_join(rows, wanted, wanted.columns, "left_semi", null_safe=True))
+
     def _all_rows(self) -> DataFrame:
-        stored = super()._all_rows()
+        return self._revised(lambda rows: rows)
+
+    def _revised(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        stored = narrow(super()._all_rows())
         if not self._open_numbers():
             return stored
-        changes, keys = self._newest_changes(), self.spec.keys
+        changes, keys = narrow(self._newest_changes()), self.spec.keys
         untouched = equi_join(stored, changes.select(*keys), keys, "left_anti", null_safe=True)
         return untouched.union(changes.where("_is_kept").select(*stored.columns))
 

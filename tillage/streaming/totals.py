@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillage.campaign import ACCOUNT, MOBILE, fact_totals, valid_tickets
 from tillage.jobs import job
 from tillage.operators.frames import named, not_null, summed, union_all
-from tillage.operators.joins import lookup_join
 from tillage.operators.ranking import with_ranks
 from tillage.operators.scratch import materialize
 from tillage.schemas import DATE, FLAG, LONG, NUMBER, TEXT, TIME, columns
@@ -101,8 +100,7 @@ def update_retailer_totals(table: RevisedTable, updates: DataFrame, batch_id: in
     """Store each retailer's latest totals, and add its new farmers to the stored count."""
     rows = updates.withColumn("unique_farmers", F.col("mobile").isNotNull().cast(LONG))
     if table.exists():
-        stored, named_ones = table.read(), rows.select("retailer_id").distinct()
-        rows = union_all([rows, lookup_join(stored, named_ones, ["retailer_id"], "left_semi", null_safe=True)])
+        rows = union_all([rows, table.matching(rows.select("retailer_id"))])
     is_latest = F.col("mobile").isNull() & F.col("is_new").isNotNull()
     latest = [
         F.max(F.when(is_latest, F.col(name))).alias(name)
