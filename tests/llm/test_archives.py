@@ -10,8 +10,10 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from tillage.llm import warc
 from tillage.llm.__main__ import main
 from tillage.llm.arc import convert_arc_to_warc, mark_revisits, parse_arc, read_arc
+from tillage.llm.storage import is_reachable
 from tillage.llm.warc import RECORDS, DamagedArchiveError, parse_warc, read_warc, render_record
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -109,6 +111,26 @@ def test_conversion_keeps_every_payload_and_later_copies_become_revisits(any_spa
     assert len(list(parse_warc(io.BytesIO(first_member), "member"))) == 1
 
 
+def test_a_length_beyond_all_memory_is_damage_like_any_other():
+    record = gzip.compress(b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort\r\n\r\n" % 10**17)
+    with pytest.raises(DamagedArchiveError, match="declared length"):
+        list(parse_warc(gzip.GzipFile(fileobj=io.BytesIO(record)), "sample.warc.gz"))
+
+
+def test_files_of_any_size_are_streamed_and_give_what_spark_would_hand_over(spark, tmp_path, monkeypatch):
+    data = version_block(1) + capture(b"x:a", b"cut", length=10**9) + capture(b"x:b", HEAD + b"z" * 3_000_000)
+    (tmp_path / "100% plain.arc").write_bytes(data)
+    (tmp_path / "café #2.arc.gz").write_bytes(gzip.compress(data))
+    limited = spark.newSession()
+    limited.conf.set("spark.sql.sources.binaryFile.maxLength", 100)
+    streamed = read_arc(limited, str(tmp_path), keep_going=True).orderBy("archive", "offset").collect()
+    assert [row.record_type for row in streamed] == ["warcinfo", None, "response"] * 2
+
+    assert not is_reachable("elsewhere://store/sample.arc")
+    monkeypatch.setattr(warc, "is_reachable", lambda address: False)
+    assert read_arc(spark, str(tmp_path), keep_going=True).orderBy("archive", "offset").collect() == streamed
+
+
 def test_null_precedence_comes_last_and_other_columns_are_ignored(spark, tmp_path):
     captures = [capture(url, HEAD + b"same") for url in (b"x:a", b"x:b")]
     (tmp_path / "sample.arc").write_bytes(b"".join([version_block(1), *captures]))

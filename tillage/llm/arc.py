@@ -26,7 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.llm.storage import workspace
-from tillage.llm.warc import HTTP_RESPONSE, RECORDS, DamagedArchiveError, scan_archives, split_http, write_warc
+from tillage.llm.warc import (
+    HTTP_RESPONSE,
+    RECORDS,
+    DamagedArchiveError,
+    read_declared,
+    scan_archives,
+    split_http,
+    write_warc,
+)
 from tillage.operators.frames import named
 from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import materialize
@@ -69,7 +77,7 @@ def read_arc(spark: SparkSession, path: str, keep_going: bool = False) -> DataFr
     """The equivalent WARC ``RECORDS`` of all plain or gzipped ARC files under ``path``.
 
     A bad header line, date or length fails the read. With ``keep_going`` each damaged stretch gives a row with
-    its ``problem``, and reading goes on from the next sound record.
+    its ``problem``, and reading goes on from the next sound record. Damage to the compression ends its file.
     """
     return scan_archives(spark, path, partial(parse_arc, keep_going=keep_going))
 
@@ -144,7 +152,7 @@ def _read_record(stream: BinaryIO, line: str, version: int | None) -> tuple[re.M
     pattern = HEADER_LINES.get(1 if line.startswith(_VERSION_URL) else version)
     if not (header := pattern and pattern.fullmatch(line)):
         raise ValueError(f"not a version {version} header line" if version else "no version block")
-    content = stream.read(int(header["length"]))
+    content = read_declared(stream, int(header["length"]))
     if len(content) < int(header["length"]):
         raise ValueError("the file ends within the declared length")
     if not _declared_version(header["url"], content):

@@ -1,7 +1,8 @@
-"""How the operators keep their use of disk and memory down, and how tasks write files of their own."""
+"""How the operators keep their use of disk and memory down, and how tasks read and write files of their own."""
 
 from __future__ import annotations
 
+import io
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 from tillage.operators.scratch import ScratchScope, scratch_scope
 from tillage.sources.files import SharedPath
 
+BUFFER_BYTES = 2**20
+
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -58,6 +61,20 @@ def locate(address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+def is_reachable(address: str) -> bool:
+    """Whether PyArrow finds a file that Spark has listed. It may lack the scheme or the credentials."""
+    try:
+        system, path = locate(address)
+        return system.get_file_info(path).is_file
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def open_file(address: str) -> io.BufferedReader:
+    system, path = locate(address)
+    return io.BufferedReader(system.open_input_file(path), BUFFER_BYTES)
+
+
 @contextmanager
 def whole_file(address: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only once it is complete.
@@ -68,6 +85,6 @@ def whole_file(address: str) -> Iterator[pa.NativeFile]:
     folder, name = posixpath.split(path)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+    with system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
         yield stream
     system.move(draft, path)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillage.llm.arrays import each_row, in_batches
-from tillage.llm.storage import output_folder, whole_file
+from tillage.llm.storage import BUFFER_BYTES, is_reachable, open_file, output_folder, whole_file
 from tillage.operators.frames import sum_or_zero
 from tillage.sources.files import SharedPath
 
@@ -97,19 +97,34 @@ def http_header(name: str) -> Column:
 
 
 def scan_archives(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
-    """Parse each file in a task. It is held as it is stored, up to Spark's limit of 2 GB, and unpacked bit by bit."""
+    """Parse each file in a task, which reads it as a stream and so holds only a few records at a time.
+
+    From a file system that only Spark can reach, each file is handed over in one piece, of at most 2 GB.
+    """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for name, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
-            data = content.as_py()
-            stream = io.BytesIO(data)
-            yield from parse(gzip.GzipFile(fileobj=stream) if data.startswith(_GZIP_MAGIC) else stream, name)
+        for file in each_row(batches):
+            name = file["path"]
+            with io.BufferedReader(io.BytesIO(file["content"])) if "content" in file else open_file(name) as stream:
+                is_packed = stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
+                yield from parse(gzip.GzipFile(fileobj=stream, mode="rb") if is_packed else stream, name)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return in_batches(records(batches), RECORDS, lambda record: len(record.get("payload", b"")))
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(scan, from_arrow_schema(RECORDS))
+    files = spark.read.format("binaryFile").load(path)
+    names = files.select("path")
+    can_stream = all(is_reachable(file.path) for file in names.take(1))
+    return (names if can_stream else files.select("path", "content")).mapInArrow(scan, from_arrow_schema(RECORDS))
+
+
+def read_declared(stream: BinaryIO, length: int) -> bytes:
+    """Up to ``length`` bytes. A damaged length claims no more memory than the rest of the stream fills."""
+    parts = []
+    while part := stream.read(min(length, BUFFER_BYTES)):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -134,7 +149,7 @@ def parse_warc(stream: BinaryIO, archive: str) -> Iterator[dict]:
         fields = _read_fields(stream) if version.startswith(b"WARC/") else {}
         if not fields.get("content-length", "").isdecimal():
             raise DamagedArchiveError(f"{archive} at {offset}: no record starts here")
-        block = stream.read(int(fields["content-length"]))
+        block = read_declared(stream, int(fields["content-length"]))
         if stream.read(len(_END_OF_RECORD)) != _END_OF_RECORD:
             raise DamagedArchiveError(f"{archive} at {offset}: the record does not have its declared length")
         if _sha1_hex(fields.get("warc-block-digest", "")) not in (None, hashlib.sha1(block).hexdigest()):
