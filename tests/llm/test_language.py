@@ -10,7 +10,8 @@ import pytest
 
 from tests.llm.samples import SYLLABLES, documents, odd_documents, physical_plan, prose, rows_of
 from tillage.llm.arrays import offsets_of
-from tillage.llm.language import fit_language_model, identify_languages, keep_languages, viterbi
+from tillage.llm.language import fit_language_model, identify_languages, keep_languages
+from tillage.llm.viterbi import SEGMENT_WORDS, viterbi
 
 
 @pytest.fixture(scope="module")
@@ -24,16 +25,30 @@ def predict(spark, model, *texts):
 
 
 @pytest.mark.parametrize("penalty", [0.0, 0.7, 3.0])
-def test_viterbi_finds_the_best_of_all_labellings(penalty):
+@pytest.mark.parametrize("segment_words", [1, 3, SEGMENT_WORDS])
+def test_viterbi_finds_the_best_of_all_labellings(penalty, segment_words):
     offsets = offsets_of(np.array([3, 0, 1, 7, 2, 7, 5, 0]))
     scores = np.random.default_rng(0).normal(size=(3, offsets[-1]))
-    labels = viterbi(scores, offsets, penalty)
+    labels = viterbi(scores, offsets, penalty, segment_words)
     for start, end in zip(offsets, offsets[1:]):
         paths = np.array(list(product(range(3), repeat=end - start)), int)
         values = scores[paths, np.arange(start, end)].sum(axis=1) - penalty * (np.diff(paths) != 0).sum(axis=1)
         assert labels[start:end].tolist() == paths[values.argmax()].tolist()
 
 
+@pytest.mark.parametrize("penalty", [0.0, 4.0, 1000.0])
+def test_segments_change_no_label_even_among_ties(penalty):
+    offsets = offsets_of(np.array([900, 0, 16, 17, 300]))
+    scores = np.random.default_rng(1).integers(-2, 1, (4, offsets[-1])).astype(np.float32)
+    assert viterbi(scores, offsets, penalty, 16).tolist() == viterbi(scores, offsets, penalty, 900).tolist()
+
+
+def test_the_first_word_decides_a_long_text_that_holds_no_other_evidence():
+    scores = np.zeros((2, 500))
+    scores[0, 0] = -1
+    assert set(viterbi(scores, np.array([0, 500]), 10.0, segment_words=8)) == {1}
+
+
 def test_spans_follow_the_changes_of_language(spark, model):
     parts = {"bb": prose(101, 20, "bb").upper(), "aa": prose(102, 90), "cc": prose(103, 1, "cc")}
     text = " \U0001f600 ".join(parts.values()) + "."

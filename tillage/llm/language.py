@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillage.llm.arrays import clean_text, list_of, lockstep, map_texts, row_numbers, struct_of, text_slices
+from tillage.llm.arrays import clean_text, list_of, map_texts, row_numbers, struct_of, text_slices
 from tillage.llm.scripts import OTHER_SCRIPT, LetterRuns, script_table
 from tillage.llm.storage import limit_batches
+from tillage.llm.viterbi import viterbi
 
 UNDETERMINED = "und"
 
@@ -36,7 +37,7 @@ POOLED_SHARE = 0.02
 MAX_WORD_EVIDENCE = 6.0
 
 _RULED_OUT = -1e4
-_SCORING_BYTES, _DECODING_BYTES = 2**20, 2**25
+_SCORING_BYTES, _DECODING_BYTES = 2**20, 2**23
 _PREDICTION = "lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
 
 
@@ -169,28 +170,6 @@ class LanguageModel:
         return scores
 
 
-def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """The best label for each word, given ``scores`` by label and word. All texts are decoded in lockstep."""
-    _, positions, steps = lockstep(offsets)
-    # After the forward pass: how far the best path that gives a word each label is behind the very best.
-    behind = scores.take(positions, axis=1)
-    previous = np.zeros((len(scores), len(offsets) - 1), scores.dtype)
-    for step in steps:
-        current = behind[:, step]
-        current += np.maximum(previous[:, : current.shape[1]], -switch_penalty)
-        current -= current.max(axis=0)
-        previous = current
-
-    path, places = behind.argmax(axis=0), np.arange(len(positions))
-    for step, following in zip(steps[-2::-1], steps[:0:-1]):
-        onward = path[following]
-        going_on = slice(step.start, step.start + len(onward))
-        np.copyto(path[going_on], onward, where=behind[onward, places[going_on]] >= -switch_penalty)
-    labels = np.empty_like(path)
-    labels[positions] = path
-    return labels
-
-
 def _predicted(docs: DataFrame, carried: Column | str, model: LanguageModel, switch_penalty: float) -> DataFrame:
     limit_batches(docs.sparkSession)
     slice_bytes = _DECODING_BYTES // (len(model.languages) + 4)
