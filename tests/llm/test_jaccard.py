@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.samples import WORD, documents, edited, odd_documents, prose, rows_of, smallest_reachable
-from tillage.llm import jaccard
+from tillage.llm import bitmaps, jaccard
 from tillage.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
 from tillage.llm.set_relations import Threshold, probe_index_list
 
@@ -67,8 +67,11 @@ def test_no_link_between_different_sets_is_lost(spark, small_tiles, width, simil
     assert rows_of(pairs) == Counter((a, b, float(links[a, b])) for a, b in links if (firsts[a], firsts[b]) == (a, b))
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("bitmap_words, more_copies", [(bitmaps.MAX_WORDS, 0), (1, 55), (1, 70)])
+def test_one_whole_row_of_each_group_stays_however_full_the_bitmap(spark, monkeypatch, bitmap_words, more_copies):
+    monkeypatch.setattr(bitmaps, "MAX_WORDS", bitmap_words)
     copies = [(3, prose(7, 200)), (2, edited(prose(7, 200), 0, 2)), (4, prose(7, 200).upper()), (5, prose(1009))]
+    copies += [(10 + n, prose(7, 200)) for n in range(more_copies)]
     odd = odd_documents()
     staying = [*dict.fromkeys(row for row in odd if row[1] != prose(1009)), copies[1], copies[3]]
     assert rows_of(drop_near_duplicates(documents(spark, odd + copies))) == rows_of(documents(spark, staying))

@@ -16,8 +16,14 @@ MAX_WORDS = 2**22
 
 
 def may_be_among(stored: DataFrame, key: Column | str) -> Column:
-    """A test of ``key`` that holds for all its values in ``stored``, and for few others."""
-    size = min(MAX_WORDS, 1 + stored.count() * BITS_PER_KEY // 64)
+    """A test of ``key`` that holds for all its values in ``stored``, and for few others.
+
+    With more keys than bits it would hold for most, and so is simply true, which the optimiser removes.
+    """
+    keys = stored.count()
+    if keys > 64 * MAX_WORDS:
+        return F.lit(True)
+    size = min(MAX_WORDS, 1 + keys * BITS_PER_KEY // 64)
     word, bit = F.pmod(F.xxhash64(key), size).cast("int"), F.pmod(F.hash(key), 64)
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     used = stored.groupBy(word).agg(F.bit_or(mask)).toArrow()

@@ -70,13 +70,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     """One row, with all its columns unchanged, from each of the ``similarity_groups``: that with the smallest id.
 
     Rows that agree in id and text count as one, even if they have no words. Where their other columns
-    differ, any one of them stays.
+    differ, any one of them stays. Rows that a bitmap shows to have no rival pass without a shuffle.
     """
     with workspace(docs.sparkSession) as scope:
         grouped = _Join.of(docs, width, similarity).grouped_rows()
-        heads = scope.keep(grouped.where("row_key = head.row_key").select("row_key").distinct())
-    rows = docs.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    return rows.join(heads, "row_key", "left_semi").select("row.*")
+        keys = grouped.groupBy("row_key").agg(*named(n=F.count("*"), stays=F.expr("bool_or(row_key = head.row_key)")))
+        contested = scope.keep(keys.where("n > 1 OR NOT stays").drop("n"))
+    rows, is_in_doubt = docs.select(_row_key(), F.struct("*").alias("row")), may_be_among(contested, "row_key")
+    settled = rows.where(is_in_doubt).dropDuplicates(["row_key"]).join(contested.where("NOT stays"), "row_key", "anti")
+    return rows.where(~is_in_doubt).union(settled).select("row.*")
 
 
 def similar_pairs(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> tuple[DataFrame, DataFrame]:
