@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import string
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import documents, odd_documents, physical_plan, rows_of
+from tillage.llm import tokens
 from tillage.llm.tokens import ByteBpe, count_tokens
 
 TRICKY = [*"'stmdlrveS1! \n\t\r\x0b\x1c\x85\xa0\u2003é\u0301中²\0", "'ll", "'re", "  ", "aaa", "<|endoftext|>", "<|"]
@@ -39,6 +42,21 @@ def test_long_runs_and_code_points_from_all_planes(tokenizer, library_ids):
     assert_agrees(tokenizer, library_ids, [*runs, "".join(f"a{chr(point)}1 " for point in points)])
 
 
+@settings(max_examples=200, deadline=None)
+@given(texts=st.lists(st.one_of(TEXTS, st.text("aehinrst", max_size=60), st.text("=-_.", max_size=60)), max_size=8))
+def test_dividing_sequences_changes_no_id(tokenizer, library_ids, texts):
+    with mock.patch.object(tokens, "LONG_SEQUENCE", 0):
+        assert_agrees(tokenizer, library_ids, texts)
+
+
+def test_an_unbroken_word_takes_few_steps(tokenizer, library_ids):
+    word = "".join(random.Random(0).choices(string.ascii_letters, k=100_000))
+    assert_agrees(tokenizer, library_ids, [word, f"a few short words and {word[::-1]}"])
+    with mock.patch.object(tokens, "_without_overlaps", wraps=tokens._without_overlaps) as step:
+        tokenizer.count(pa.array([word]))
+    assert step.call_count < 100 < 1000 < len(set(library_ids(word)))
+
+
 def test_counts_cover_odd_rows_without_a_shuffle(spark, tokenizer, library_ids):
     rows = [*odd_documents(), (1, "é<|endoftext|>"), (2, " a" * 512), (3, " a" * 513)]
     counted = count_tokens(documents(spark, rows), tokenizer)

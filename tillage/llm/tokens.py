@@ -3,6 +3,9 @@
 A batch of texts is cut into pre-tokens with array operations. The distinct pre-tokens are held as one
 ragged array. In each step every one of them applies its own lowest-ranked pair, all at the same time,
 until none has a pair left. The surviving symbols are the ids that the ``tokenizers`` library gives.
+
+A very long pre-token would take one step for each rank that occurs in it. It is therefore divided wherever no
+merge can ever join two neighbours, and each stretch then advances as a sequence of its own.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +45,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Larger slices repeat more of their pre-tokens, each of which is merged just once.
 ENCODING_SLICE_BYTES = 2**22
 
+# Up to this many symbols, taking all the steps is cheaper than looking for places to divide a sequence.
+LONG_SEQUENCE = 2048
+
 # The endings that the byte-level split pattern keeps together with their apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -144,7 +151,9 @@ class ByteBpe:
             finished.append(symbols[~stays])
             active, stored = active[~is_done], places[-1]
 
-            merged = _without_overlaps(np.flatnonzero((ranks == wanted) & stays))
+            if lengths.max() > LONG_SEQUENCE:
+                wanted = self._lowest_in_stretch(symbols, ranks)
+            merged = _without_overlaps(np.flatnonzero((ranks == wanted) & (ranks != _NO_PAIR)))
             symbols[merged] = self.merges[ranks[merged], 2]
             is_new = np.zeros(len(symbols), bool)
             is_new[merged], stays[merged + 1] = True, False
@@ -158,6 +167,24 @@ class ByteBpe:
                 starts[found], survivors[found] = place, 1
         return np.concatenate(finished), starts, survivors
 
+    def _lowest_in_stretch(self, symbols: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """For each symbol, the lowest rank between the nearest two places that no merge can cross."""
+        is_last = self._joinable_index.get_indexer(self._pair_keys(symbols, np.roll(symbols, -1))) < 0
+        ends = np.flatnonzero(is_last) + 1
+        lengths = np.diff(ends, prepend=0)
+        return np.repeat(np.minimum.reduceat(ranks, ends - lengths), lengths)
+
+    @cached_property
+    def _joinable_index(self) -> pd.Index:
+        """The neighbours that some merge joins, at once or after either has grown away from the other."""
+        firsts, lasts = ([{symbol} for symbol in range(self.size)] for _ in range(2))
+        pairs = set()
+        for left, right, merged in self.merges.tolist():
+            pairs.update(product(lasts[left], firsts[right]))
+            firsts[merged] |= firsts[left]
+            lasts[merged] |= lasts[right]
+        return pd.Index(self._pair_keys(*np.array(list(pairs), np.int64).reshape(-1, 2).T))
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pair_index.get_indexer(self._pair_keys(left, right)).astype(np.uint32)
 
