@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import product
+from unittest import mock
 
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import physical_plan, rows_of, table
-from tillage.llm.queries import SITES
-from tillage.llm.urls import GlobAutomaton, judge_urls, site_rules
+from tillage.llm.canonical import canonical_url, canonical_urls
+from tillage.llm.queries import SITES, sql_definition, url_verdicts
+from tillage.llm.urls import MAX_GLOB_BYTES, GlobAutomaton, judge_urls, site_rules
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string()})
 AS_PATTERN = {"*": "[^/]*", "?": "[^/]"}
@@ -30,6 +36,8 @@ def test_the_first_matching_glob_is_found(globs, urls):
     patterns = [*map(as_pattern, globs), ".*"]
     expected = [next(n for n, pattern in enumerate(patterns) if re.fullmatch(pattern, url)) for url in urls]
     assert GlobAutomaton.of(globs).first_matches(pa.array(urls, pa.string())).tolist() == expected
+    with mock.patch("tillage.llm.urls.LONG_URL_BYTES", 2):
+        assert GlobAutomaton.of(globs).first_matches(pa.array(urls, pa.string())).tolist() == expected
 
 
 def test_a_thousand_rules_span_many_words():
@@ -57,7 +65,7 @@ def test_the_longest_site_rule_wins(spark):
         (12, "", "", "", None, "unknown"),
         (None, None, "", "", None, "unknown"),
     ]
-    judged = judge_urls(table(spark, PAGES, cases), site_rules(SITES), otherwise="unknown")
+    judged = judge_urls(table(spark, PAGES, cases), [], otherwise="unknown", as_written=site_rules(SITES))
     assert rows_of(judged) == Counter((page_id, *rest) for page_id, _, *rest in cases)
     assert "Exchange" not in physical_plan(judged)
 
@@ -72,3 +80,48 @@ def test_block_wins_a_tie_and_wildcards_in_sites_are_literal(spark):
 def test_no_rules_and_no_pages(spark):
     assert rows_of(judge_urls(table(spark, PAGES, [(1, "x://y/")]), []), "rule", "verdict") == {(None, "allow"): 1}
     assert judge_urls(table(spark, PAGES, []), site_rules(SITES)).collect() == []
+
+
+def test_more_globs_than_an_executor_should_hold_are_refused():
+    with pytest.raises(ValueError, match="several parts"):
+        GlobAutomaton.of(["a" * MAX_GLOB_BYTES])
+
+
+# The user names and the password are made up for the test.
+@pytest.mark.parametrize(
+    ("written", "expected"),
+    [
+        ("me:word@x@a.example.:8080/b", "a.example/b"),
+        ("[::1]:80", "[::1]/"),
+        ("%41.example/%7e%2f%zz%", "a.example/~%2F%zz%"),
+        ("a.example//b/./c/%2E%2e/d/..", "a.example/b/"),
+        ("a.example/../../b.example/", "a.example/b.example/"),
+        ("a.example/b@c:80/.../%252e", "a.example/b@c:80/.../%252e"),
+        ("", ""),
+    ],
+)
+def test_canonical_spellings(written, expected):
+    assert canonical_url(written) == expected
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"a/.@:1é\n", "..", "%2e", "%2f"]), max_size=6).map("".join)))
+def test_no_url_that_would_change_is_passed_over(urls):
+    assert canonical_urls(pa.array(["skipped", *urls])[1:]).to_pylist() == list(map(canonical_url, urls))
+
+
+def test_a_blocked_site_stays_blocked_in_any_spelling(spark):
+    spellings = ["a.net:80/es/", "a.com@a.net/es/", "a.NET./es/", "a.net/%65s/", "a.net/en/../es/", "a.net//es/."]
+    pages = table(spark, PAGES, enumerate(f"http://{url}" for url in [*spellings, "a.net" + "/." * 50_000 + "/es/"]))
+    assert rows_of(judge_urls(pages, site_rules(SITES)), "rule", "verdict") == {("net/es/", "block"): 7}
+
+
+def test_the_job_equals_its_sql_on_odd_spellings(spark, tmp_path):
+    hosts = ["", "example.com", "WWW.example.com:443", "x@a.net.", "a.%4Eet", "a.net@a.org", "a.org"]
+    paths = ["", "/", "/en/", "/x/../en/", "//es/a", "/%66r/..", "/%6Cogin", "/a%2Ezip", "/a%2Fcart", "/./robots.txt"]
+    urls = [None, "", *(f"http://{host}{path}?q=/es/" for host, path in product(hosts, paths))]
+    pages = pa.table([list(range(len(urls))), urls], schema=PAGES)
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    with duckdb.connect() as database:
+        expected = database.register("pages", pages).sql(sql_definition("url_verdicts")).fetchall()
+    assert rows_of(url_verdicts(spark, str(tmp_path))) == Counter(expected)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,8 +83,10 @@ def training_shards(spark: SparkSession, source_dir: str, folder: str | None = N
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Allow or block each page by the longest site rule that fits, or else by the kind of page that it is."""
-    judged = judge_urls(read_table(spark, source_dir, "pages"), [*site_rules(SITES), *UNWANTED_PAGES])
+    """Allow or block each page by the longest site rule that fits, or else by what its canonical URL shows."""
+    sites = site_rules(SITES)
+    respelled = [replace(rule, name=f"respelled {rule.name}") for rule in sites]
+    judged = judge_urls(read_table(spark, source_dir, "pages"), [*respelled, *UNWANTED_PAGES], as_written=sites)
     name = F.col("rule")
     is_site = name.isin([site for _, site in SITES])
     return judged.withColumns({"rule": F.when(is_site, name), "page_kind": F.when(~is_site, name)})

@@ -5,7 +5,7 @@ match. One Shift-And step (Baeza-Yates and Gonnet, 1992) advances them all by on
 taken for a whole batch of URLs. The time is linear in the URL's length whatever the rules, as nothing
 backtracks.
 
-A glob must match the whole canonical URL, which is the host in lower case followed by the path:
+A glob must match the whole ``canonical_url``, which is the bare host in lower case followed by the resolved path:
 
     ``*``  any run without a slash     ``**``  any run
     ``?``  one character but a slash   ``\\x``  the character ``x`` itself
@@ -17,20 +17,28 @@ import re
 import string
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillage.llm.arrays import SLICE_BYTES, bytes_of, lockstep, map_texts, struct_of
+from tillage.llm.canonical import TO_LOWER, canonical_urls
 from tillage.operators.frames import named
 
 ALLOW, BLOCK = "allow", "block"
 
+# An automaton goes to every executor and takes 64 bytes for each byte of its globs, so this bounds it at 64 MiB.
+MAX_GLOB_BYTES = 2**20
+
+# A longer URL would keep its batch stepping long after the others have ended, and is run on its own.
+LONG_URL_BYTES = 1024
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _GLOB_PARTS = re.compile(r"\*+|\\?.", re.DOTALL)
-_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 _BYTES = np.arange(256)
 _IN_SEGMENT = _BYTES != ord("/")
@@ -55,31 +63,41 @@ def site_rules(sites: Iterable[tuple[str, str]]) -> list[UrlRule]:
     for verdict, site in sorted(sites, key=lambda pair: (-len(pair[1]), pair[0] != BLOCK)):
         host, slash, path = re.sub(r"[*?\\]", r"\\\g<0>", site).partition("/")
         endings = [f"/{path}**"] if slash else ["", "/**"]
-        globs = [prefix + host.translate(_TO_LOWER) + ending for prefix in ("", "*.") for ending in endings]
+        globs = [prefix + host.translate(TO_LOWER) + ending for prefix in ("", "*.") for ending in endings]
         rules.append(UrlRule(site, verdict, globs))
     return rules
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = ALLOW, as_written: Sequence[UrlRule] = ()
+) -> DataFrame:
     """Each page's ``page_id``, ``host`` and ``path``, the first ``rule`` that fits, and its ``verdict``.
 
-    The host is all that stands between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to Z
-    lowered. Host and path are empty if the URL is null or has no ``://``. Where no rule fits, ``rule`` is null
+    The host is reported as all that stands between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to
+    Z lowered. Host and path are empty if the URL is null or has no ``://``. Where no rule fits, ``rule`` is null
     and the verdict is ``otherwise``. URLs are read whole. Every input row gives one row, also if it is repeated
     or its id is null, and an empty table gives none. Other columns are ignored. Nothing is shuffled.
+
+    Args:
+        rules: matched against the canonical URL, so that a port, an escape or a ``..`` does not get round them.
+        as_written: rules that come before those, and are matched against the host and path as reported.
     """
-    automaton = GlobAutomaton.of([glob for rule in rules for glob in rule.globs])
+    written, canonical = (GlobAutomaton.of([g for rule in some for g in rule.globs]) for some in (as_written, rules))
+    by_glob = [rule for rule in (*as_written, *rules) for _ in rule.globs]
     outcomes = struct_of(
-        rule=pa.array([*(rule.name for rule in rules for _ in rule.globs), None], pa.string()),
-        verdict=pa.array([*(rule.verdict for rule in rules for _ in rule.globs), otherwise], pa.string()),
-    )
-    outcome = map_texts(
-        F.concat("host", "path"),
-        lambda urls: outcomes.take(automaton.first_matches(urls)),
-        "rule string, verdict string",
-        # A slice holds one state for each of its URLs.
-        max(1, SLICE_BYTES // len(automaton.initial)),
+        rule=pa.array([*(rule.name for rule in by_glob), None], pa.string()),
+        verdict=pa.array([*(rule.verdict for rule in by_glob), otherwise], pa.string()),
     )
+
+    def judge(urls: pa.Array) -> pa.StructArray:
+        found = written.first_matches(urls)
+        is_open = found == len(written.final_bits)
+        found[is_open] += canonical.first_matches(canonical_urls(urls.filter(is_open)))
+        return outcomes.take(found)
+
+    # A slice holds one state for each of its URLs.
+    slice_bytes = max(1, SLICE_BYTES // max(len(written.initial), len(canonical.initial)))
+    outcome = map_texts(F.concat("host", "path"), judge, "rule string, verdict string", slice_bytes)
     parsed = pages.select("page_id", *_host_and_path(F.coalesce("url", F.lit(""))))
     return parsed.withColumn("outcome", outcome).select(*parsed.columns, "outcome.*")
 
@@ -109,7 +127,10 @@ class GlobAutomaton:
 
     @classmethod
     def of(cls, globs: Sequence[str]) -> GlobAutomaton:
-        words = sum(len(glob.encode()) + 1 for glob in globs) // 64 + 1
+        size = sum(len(glob.encode()) + 1 for glob in globs)
+        if size > MAX_GLOB_BYTES:
+            raise ValueError(f"the globs hold more than {MAX_GLOB_BYTES} bytes; apply the rules in several parts")
+        words = size // 64 + 1
         advances, repeats = np.zeros((2, 256, words), np.uint64)
         initial, final = np.zeros((2, words), np.uint64)
         bit, final_bits = -1, []
@@ -137,6 +158,19 @@ class GlobAutomaton:
 
     def first_matches(self, texts: pa.Array) -> np.ndarray:
         """For each text, the number of the first glob that matches all of it; else the number of globs."""
+        is_long = pc.greater(pc.binary_length(texts), LONG_URL_BYTES)
+        states = self._run_together(pc.if_else(is_long, "", texts))
+        for row in pc.indices_nonzero(is_long).to_pylist():
+            states[row] = self._run_alone(texts[row].as_py().encode())
+
+        accepted = states & self.final
+        first_word = (accepted != 0).argmax(axis=1)
+        word = accepted[np.arange(len(texts)), first_word]
+        first_bit = 64 * first_word + np.bitwise_count(~word & (word - np.uint64(1)))
+        return np.where(word != 0, np.searchsorted(self.final_bits, first_bit), len(self.final_bits))
+
+    def _run_together(self, texts: pa.Array) -> np.ndarray:
+        """The state after each text."""
         data, offsets = bytes_of(texts)
         rows, positions, steps = lockstep(offsets)
         column, states = data[positions], np.tile(self.initial, (len(texts), 1))
@@ -147,9 +181,19 @@ class GlobAutomaton:
             shifted[:, 1:] |= state[:, :-1] >> np.uint64(63)
             state &= self.repeats[read]
             state |= shifted & self.advances[read]
+        return states[np.argsort(rows)]
 
-        accepted = (states & self.final)[np.argsort(rows)]
-        first_word = (accepted != 0).argmax(axis=1)
-        word = accepted[np.arange(len(texts)), first_word]
-        first_bit = 64 * first_word + np.bitwise_count(~word & (word - np.uint64(1)))
-        return np.where(word != 0, np.searchsorted(self.final_bits, first_bit), len(self.final_bits))
+    def _run_alone(self, text: bytes) -> np.ndarray:
+        """The same steps for one text, with all the words of a mask in one integer."""
+        (advances, repeats), state = self._whole_masks, _as_integer(self.initial)
+        for byte in text:
+            state = (state << 1) & advances[byte] | state & repeats[byte]
+        return np.frombuffer(state.to_bytes(self.initial.nbytes, "little"), "<u8")
+
+    @cached_property
+    def _whole_masks(self) -> list[list[int]]:
+        return [list(map(_as_integer, masks)) for masks in (self.advances, self.repeats)]
+
+
+def _as_integer(words: np.ndarray) -> int:
+    return int.from_bytes(words.astype("<u8").tobytes(), "little")
