@@ -25,8 +25,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are not clearly in a language learned from ``lang``. A row's own ``lang`` may be null."""
-    return keep_languages(docs, fit_language_model(docs))
+    """Drop texts that are not clearly in a language learned from ``lang``. A row's own ``lang`` may be null.
+
+    If every row's is, nothing can be learned, and no text is dropped.
+    """
+    model = fit_language_model(docs)
+    return keep_languages(docs, model) if model.languages else docs
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -83,5 +83,10 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, library_i
     assert tokens == Counter((row[0], token) for row in mixed.elements() for token in [*library_ids(row[1]), 1])
 
 
+def test_a_corpus_without_language_labels_is_not_emptied(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n), None, "s0") for n in range(3)])
+    assert rows_of(corpus_pipeline.filter_language(spark, docs, str(tmp_path))) == rows_of(docs)
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_sources(spark, tmp_path, [], [])).collect() == []
