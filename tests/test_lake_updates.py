@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tests.compare import ask, assert_as_defined, run_sql, values
 from tests.rows import at, awkward_tables, write_tables
-from tests.stops import stop_while_appending, stop_while_overwriting
+from tests.stops import Stopped, stop_while_appending, stop_while_overwriting
 from tests.test_streaming import deliver
 from tillage import schemas
 from tillage.incremental.all_feeds import feeds_to_gold
@@ -20,6 +22,8 @@ from tillage.plans.backfill import FAILED_FILES, csv_backfill_to_gold
 from tillage.plans.refresh import full_refresh, gold_publish, lake_totals
 from tillage.reports.serving import dashboard_refresh
 from tillage.sources.folder import SourceFolder
+from tillage.sources.freshness import build_if_stale
+from tillage.sources.tables import TableSpec
 from tillage.streaming.landing import land_entries
 from tillage.streaming.star import publish_landed, stream_to_gold
 
@@ -35,6 +39,43 @@ def assert_published_from(lake, source_dir):
         assert_as_defined(lake.published(spec.name), f"gold_{spec.name}", source_dir)
 
 
+def data_files(lake):
+    layers = ("bronze", "silver", "gold", "serving")
+    return {file for layer in layers for file in Path(lake.path(layer)).rglob("*.parquet")}
+
+
+def assert_rewrites_nothing(job, source_dir, lake):
+    before = data_files(lake)
+    job(lake.spark, source_dir, lake)
+    assert before and data_files(lake) == before
+
+
+def test_a_build_is_repeated_only_after_a_stop_or_a_change(spark, lake):
+    source, target = (TableSpec("silver", name, schemas.columns(id=schemas.LONG)) for name in ("source", "target"))
+    runs = []
+
+    def copy(lake):
+        runs.append(lake.table(target).replace(lake.read(source)))
+        if len(runs) == 1:
+            raise Stopped
+
+    def is_built(lake):
+        before = len(runs)
+        build_if_stale(lake, copy, reads=[source], writes=[target])
+        return len(runs) > before
+
+    lake.store(source, spark.range(3))
+    with pytest.raises(Stopped):
+        is_built(lake)
+    assert is_built(lake) and not is_built(lake)
+    for changed in (source, target):
+        lake.table(changed).append(spark.range(1))
+        assert is_built(lake) and not is_built(lake)
+    other_rules = spark.newSession()
+    other_rules.conf.set("spark.tillage.max_quantity", "50")
+    assert is_built(replace(lake, spark=other_rules)) and runs == [3, 3, 4, 4, 4]
+
+
 def test_the_star_and_the_dashboard_agree_with_a_rebuild_after_the_entry_feed(spark, awkward_dir, lake, tmp_path):
     earliest = {"change_id": 999, "id": "early", "quantity": 1, "created_at": at("2024-10-01")}
     tables = awkward_tables()
@@ -72,6 +113,7 @@ def test_all_feeds_reach_every_layer_once(spark, awkward_dir, lake, tmp_path):
     assert values(lake.read(bronze.INVENTORY), "id", "stock_balance") == stock
     by_place = "SELECT zone, year_month, count(*), sum(units) FROM facts GROUP BY ALL ORDER BY ALL NULLS FIRST"
     assert [row[2:] for row in values(totals.where("table_name = 'entries_enriched'"))] == ask(by_place, rebuilt)
+    assert_rewrites_nothing(feeds_to_gold, awkward_dir, lake)
 
 
 def test_clean_exports_are_added_once_and_reach_old_entries(spark, lake, tmp_path):
@@ -105,6 +147,7 @@ def test_clean_exports_are_added_once_and_reach_old_entries(spark, lake, tmp_pat
     ]
     assert values(lake.published("fact_entries"), "state", "state_rate") == [("Bihar", 1.75)] * 4
     assert values(lake.read(FAILED_FILES)) == [("broken.csv", "draw_entries", 2, 1)]
+    assert_rewrites_nothing(csv_backfill_to_gold, source_dir, lake)
 
 
 def test_streamed_entries_reach_the_published_star(spark, awkward_dir, lake, tmp_path):
@@ -118,6 +161,11 @@ def test_streamed_entries_reach_the_published_star(spark, awkward_dir, lake, tmp
     assert_as_defined(stream_to_gold(spark, deliver(folder, 2), lake), "stream_to_gold", awkward_dir)
     assert_published_from(lake, awkward_dir)
     assert_as_defined(lake.read(silver.FARMERS), "silver_farmer_profiles", awkward_dir)
+    assert_rewrites_nothing(stream_to_gold, str(folder), lake)
+
+    spark.sql(f"DROP VIEW {lake.database}.dim_date")
+    publish_landed(lake)
+    assert_published_from(lake, awkward_dir)
 
 
 def test_a_new_stream_refuses_entries_that_were_landed_in_bulk(spark, awkward_dir, lake):

@@ -12,8 +12,10 @@ from tillage.incremental.movements import add_movements
 from tillage.incremental.retailers import merge_retailers
 from tillage.jobs import job
 from tillage.operators.parallel import concurrently
-from tillage.plans.refresh import build_entry_tables, lake_totals, publish_gold, refresh_if_missing
+from tillage.plans import bronze
+from tillage.plans.refresh import catch_up_star, lake_totals, refresh_if_missing
 from tillage.sources.folder import Source, SourceFolder
+from tillage.sources.freshness import build_if_stale
 from tillage.sources.lake import Lake
 
 # For each table, a column whose sum moves if a change is lost, doubled or not followed through.
@@ -31,7 +33,8 @@ def apply_feeds(feeds: Source, lake: Lake) -> None:
     """Merge the feeds into bronze, bring the derived tables up to date and publish gold.
 
     The enriched ledger is repaired where it was disturbed. The tables made of entries are built anew, because
-    one moved retailer changes the state totals that every entry carries. Each step can be repeated.
+    one moved retailer changes the state totals that every entry carries. Each step can be repeated, and feeds
+    that bring nothing new rewrite no table.
     """
 
     def tickets_and_retailers() -> None:
@@ -40,14 +43,13 @@ def apply_feeds(feeds: Source, lake: Lake) -> None:
             partial(merge_retailers, lake, feeds.read("retailer_changes")),
             partial(merge_entries, lake, feeds.read("entry_changes")),
         )
-        build_entry_tables(lake)
+        catch_up_star(lake)
 
     def stock() -> None:
         add_movements(lake, feeds.read("ledger_changes"))
-        post_to_bronze(lake)
+        build_if_stale(lake, post_to_bronze, reads=[bronze.LEDGER], writes=[bronze.INVENTORY])
 
     concurrently(lake.spark, tickets_and_retailers, stock)
-    publish_gold(lake)
 
 
 @job

@@ -13,7 +13,7 @@ from tillage.operators import timelines
 from tillage.operators.as_of import as_of_join
 from tillage.operators.frames import named, not_null, union_all
 from tillage.operators.ranking import greatest_per_key
-from tillage.operators.scratch import materialize, materialize_if_large
+from tillage.operators.scratch import materialize, materialize_counted, materialize_if_large, release
 from tillage.plans import bronze
 from tillage.schemas import FLAG, INT, LONG, TEXT, TIME, columns
 from tillage.settings import Settings
@@ -68,7 +68,10 @@ def merge_retailers(lake: Lake, changes: DataFrame) -> None:
     table = lake.table(bronze.with_origins(bronze.RETAILERS))
     table.recover()
     rivals = union_all([table.read().withColumn("is_stored", F.lit(True)), bronze.with_metadata(changes)])
-    table.replace(greatest_per_key(rivals, ["id"], [*_NEWEST, "is_stored"]))
+    winners, kept = materialize_counted(greatest_per_key(rivals, ["id"], [*_NEWEST, "is_stored"]))
+    if kept != table.read().count() or not winners.where("is_stored IS NULL").isEmpty():
+        table.replace(winners)
+    release(winners)
 
 
 def as_versions(rows: DataFrame) -> DataFrame:

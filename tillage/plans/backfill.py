@@ -13,12 +13,13 @@ from tillage.operators.frames import named, not_null, summed, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.parallel import concurrently
 from tillage.operators.scratch import materialize, materialize_counted
-from tillage.plans import bronze
+from tillage.plans import bronze, silver
 from tillage.plans.csv_loading import file_verdicts
-from tillage.plans.refresh import build_silver_and_gold, lake_totals, publish_gold, refresh_if_missing
+from tillage.plans.refresh import catch_up_star, lake_totals, refresh_if_missing
 from tillage.schemas import LONG, TEXT, columns
 from tillage.sources.csv_exports import typed_rows
 from tillage.sources.folder import SourceFolder
+from tillage.sources.freshness import build_if_stale
 from tillage.sources.lake import Lake
 from tillage.sources.tables import TableSpec
 
@@ -61,14 +62,14 @@ def add_exports(records: DataFrame, lake: Lake) -> None:
 def csv_backfill_to_gold(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Add each CSV export that loads cleanly to the lake once, republish gold, and compare all tables by month.
 
-    Tables that the lake lacks are first built from the sources.
+    Tables that the lake lacks are first built from the sources. Offering the same files again rebuilds nothing.
     """
     source, lake = SourceFolder(spark, source_dir), lake or Lake.scratch(spark)
     refresh_if_missing(source, lake)
     before = materialize(lake_totals(lake, ["year_month"], {}).withColumnRenamed("row_count", "rows_before"))
     add_exports(source.read("csv_records"), lake)
-    build_silver_and_gold(lake)
-    publish_gold(lake)
+    catch_up_ledger = partial(build_if_stale, lake, silver.build_ledger, reads=[bronze.LEDGER], writes=[silver.LEDGER])
+    concurrently(spark, partial(catch_up_star, lake), catch_up_ledger)
     after = lake_totals(lake, ["year_month"], _QUANTITY_COLUMNS)
     after = after.select("*", *named(rows_after=F.col("row_count"), quantity_after=F.col("control_total")))
     compared = union_all([before, after]).groupBy("layer", "table_name", "year_month")

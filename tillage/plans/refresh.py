@@ -19,6 +19,7 @@ from tillage.plans import bronze, gold, silver
 from tillage.schemas import NUMBER, TEXT
 from tillage.sources.database import Database
 from tillage.sources.folder import Source, SourceFolder
+from tillage.sources.freshness import build_if_stale
 from tillage.sources.lake import Lake
 from tillage.sources.tables import TableSpec
 
@@ -52,6 +53,13 @@ def publish_gold(lake: Lake) -> None:
     lake.publish({spec.name: lake.read(spec) for spec in gold.TABLES}, partition_by)
 
 
+def catch_up_star(lake: Lake) -> None:
+    """Rebuild the entry tables and publish gold, each only if it no longer follows from the layer below."""
+    built = [silver.ENTRIES, silver.FARMERS, *gold.TABLES]
+    build_if_stale(lake, build_entry_tables, reads=[bronze.ENTRIES, bronze.RETAILERS], writes=built)
+    build_if_stale(lake, publish_gold, reads=gold.TABLES, publishes=[spec.name for spec in gold.TABLES])
+
+
 def export_gold(lake: Lake, database: Database) -> DataFrame:
     """Replace the four gold tables in an outside database, and describe what it was given."""
     tables = {spec.name: lake.read(spec) for spec in gold.TABLES}

@@ -11,21 +11,20 @@ from tillage.operators.joins import lookup_join
 from tillage.operators.scratch import scratch_scope
 from tillage.operators.sizing import HotKeys
 from tillage.plans import bronze, gold
-from tillage.plans.refresh import build_entry_tables, publish_gold
+from tillage.plans.refresh import catch_up_star
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
 from tillage.streaming.landing import land_entries
 
 
 def publish_landed(lake: Lake) -> None:
-    """Build the entry tables from all that has landed, and publish them together.
+    """Build the entry tables from all that has landed, and publish them together, unless nothing is new.
 
     One new entry changes its state's totals in every silver row, so these tables are built whole. Nothing lands
     meanwhile, which makes fact, calendar and leaderboard describe the same entries.
     """
     with scratch_scope():
-        build_entry_tables(lake)
-        publish_gold(lake)
+        catch_up_star(lake)
 
 
 def read_star(lake: Lake) -> DataFrame:
