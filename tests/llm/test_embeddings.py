@@ -25,6 +25,14 @@ def clustered_vectors():
     return matrix, np.where(np.arange(len(matrix)) % 7 == 6, 1, 0)
 
 
+def near_copies(pick, originals, cosine):
+    """For each of ``originals``, a vector at just that cosine to it, in a random direction."""
+    originals = originals / np.linalg.norm(originals, axis=1, keepdims=True)
+    away = pick.normal(size=originals.shape)
+    away -= (away * originals).sum(axis=1, keepdims=True) * originals
+    return cosine * originals + math.sqrt(1 - cosine**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+
+
 def as_table(spark, matrix, labels):
     return table(spark, VECTORS, zip(range(len(matrix)), matrix.tolist(), labels.tolist()))
 
@@ -39,6 +47,23 @@ def test_links_and_components_equal_those_of_all_pairs(any_spark, monkeypatch):
     assert rows_of(duplicate_vectors(as_table(any_spark, matrix, labels), window=8)) == expected
 
 
+def test_thousands_of_copies_that_link_only_through_their_original_are_one_component(spark):
+    pick = np.random.default_rng(1)
+    original = pick.normal(size=(1, 64))
+    matrix = np.concatenate([original, near_copies(pick, original.repeat(5000, axis=0), 0.982)])
+    found = duplicate_vectors(as_table(spark, matrix, np.zeros(len(matrix), int)))
+    assert found.where("kept").count() == 1
+    assert rows_of(found, "component_id") == {(0,): 5001} and found.where("vec_id = 0").first().n_links == 5000
+
+
+def test_lone_pairs_in_a_dense_cloud_are_missed_no_more_often_than_accepted(spark):
+    pick = np.random.default_rng(2)
+    cloud = near_copies(pick, pick.normal(size=(1, 64)).repeat(3000, axis=0), 0.95)
+    matrix = np.concatenate([cloud, near_copies(pick, cloud, 0.982)])
+    found = duplicate_vectors(as_table(spark, matrix, np.zeros(len(matrix), int)))
+    assert found.where("vec_id >= 3000 AND component_id != vec_id - 3000").count() <= 1e-3 * 3000
+
+
 def test_even_one_narrow_pass_does_not_depend_on_the_partitioning(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "_WINDOWS_PER_TASK", 30)
     results = []

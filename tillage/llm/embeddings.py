@@ -1,11 +1,15 @@
 """Near-duplicate embeddings by sorted projection passes (after Charikar, 2002).
 
 Equal vectors are one *node*. Each pass sorts the nodes by a key of concatenated random-hyperplane bits, and
-compares each with the next few in that order. The verified pairs of all passes are united into components.
+compares each with the next few in that order. Pairs that are as close as two near copies of one original are
+united into *groups*, so that a crowd of copies comes together although few of them ever meet the original.
 
-A window cannot hold all neighbours of a vector in a dense cluster, so the links within each component are
-then counted exactly, tile against tile. Vectors within half the threshold angle of their component's centre
-all link with one another and are counted without comparing, so a tight cluster of any size costs linear time.
+The number of passes relies on nodes with the same leading bits, a *bucket*, being compared. A bucket that is too
+long for a window is therefore compared in full, and the links in it unite groups as well.
+
+The links within each group are then found exactly, tile against tile, and these alone make the components.
+Vectors within half the threshold angle of their group's centre all link with one another and are counted without
+comparing, so a tight cluster of any size costs linear time.
 """
 
 from __future__ import annotations
@@ -19,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillage.llm.projections import overlapping_runs, sort_keys, unit_vectors, window_links
+from tillage.llm.arrays import spanning_links
+from tillage.llm.projections import KEY_BITS, overlapping_runs, sort_keys, unit_vectors, window_links
 from tillage.llm.storage import workspace
 from tillage.llm.tiles import cut_into_tiles, each_pair, pair_tiles
 from tillage.operators.frames import named, summed, union_all
@@ -34,6 +39,9 @@ PASSES_AT_ONCE = 3
 # Real vectors crowd together, so a pair is taken to need this many more equal bits than among uniform ones.
 CROWDING_BITS = 4
 
+# Comparing a dense cloud as a whole misses nothing, which is worth this many times the work of going by bucket.
+WHOLE_CLOUD_WORK = 8
+
 TILE_NODES = 256
 
 # A task gets at least this many windows of rows, so that no window reaches across a whole task.
@@ -46,16 +54,16 @@ def duplicate_vectors(
     """Each ``vec_id`` with its ``n_links``, the smallest id that links lead to as ``component_id``, and ``kept``.
 
     Two rows link only if they have the same non-null ``label``, and ``embedding``s of one length whose cosine in
-    double precision is ``min_cosine`` or more. No link is false. A link is missed only if no pass brings its ends,
-    or any chain between them, within a window.
+    double precision is ``min_cosine`` or more. No link is false. A link is missed only if its ends share no bucket
+    in any pass, and no chain of close vectors puts them in one group.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Every input
     row gives one row and counts as a vector of its own, so repeated rows link with each other. A null id is
     never the smallest. An empty table gives no row. Other columns are ignored.
 
     Args:
-        miss_rate: the accepted chance of missing a lone pair right at the threshold. Together with the size of
-            the largest label it sets the number of passes.
+        miss_rate: the accepted chance of missing a lone pair right at the threshold, however crowded its
+            surroundings. Together with the size of the largest label it sets the number of passes.
     """
     if not 0 < min_cosine < 1 or window < 1:
         raise ValueError("min_cosine must lie between 0 and 1, and window must be positive")
@@ -70,12 +78,18 @@ def duplicate_vectors(
         )
         largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
         passes = passes_needed(largest, min_cosine, window, miss_rate)
-        components = connected_components(_sorted_passes(nodes, passes, min_cosine, window, seed))
-        members = materialize(lookup_join(nodes, materialize(components), ["node"], "inner"))
+        keyed, count = _with_keys(nodes, passes, seed)
+        # Two copies that stray to the threshold in unrelated directions have its square as their cosine.
+        groups = materialize(connected_components(_sorted_passes(keyed, count, passes, min_cosine**2, window)))
+        if largest > window + 1:
+            groups = _unite_in_buckets(keyed, groups, int(_bucket_bits(largest, window)), min_cosine, window)
+        compared = _compare_groups(materialize(lookup_join(nodes, groups, ["node"], "inner")), min_cosine)
+        components = materialize(connected_components(compared.select("node", "partner")))
+        members = materialize(lookup_join(nodes.select("node", "first_id"), components, ["node"], "inner"))
 
         smallest = members.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
         linked = lookup_join(members.select("node", "component"), smallest, ["component"], "inner")
-        linked = linked.join(_count_links(members, min_cosine), "node", "left")
+        linked = linked.join(compared.groupBy("node").agg(*summed("others")), "node", "left")
         n_links, component_id = F.col("copies") - 1 + F.zeroifnull("others"), F.coalesce("smallest_id", "first_id")
         found = nodes.join(linked, "node", "left").select("fingerprint", *named(n_links=n_links, found_id=component_id))
         ids = materialize(rows.select("vec_id", "fingerprint"))
@@ -89,30 +103,37 @@ def passes_needed(vectors: int, min_cosine: float, window: int, miss_rate: float
     """How many passes it takes until a pair has once agreed on enough leading bits to share a window."""
     if vectors <= window + 1:
         return 1
-    bits = math.log2(vectors / window) + CROWDING_BITS
-    found_per_pass = (1 - math.acos(min_cosine) / math.pi) ** bits
+    found_per_pass = (1 - math.acos(min_cosine) / math.pi) ** _bucket_bits(vectors, window)
     return max(1, math.ceil(math.log(miss_rate) / math.log1p(-found_per_pass)))
 
 
+def _bucket_bits(vectors: int, window: int) -> float:
+    return math.log2(vectors / window) + CROWDING_BITS
+
+
 def _is_comparable() -> Column:
     # Spark orders NaN above infinity.
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     return F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
 
 
-def _sorted_passes(nodes: DataFrame, passes: int, min_cosine: float, window: int, seed: int) -> DataFrame:
-    """Pairs of nodes that connect all verified window pairs.
-
-    The order is cut into ranges, one for each task. The rows on both sides of each cut are compared in a
-    second step, so the result is that of one long sorted list.
-    """
+def _with_keys(nodes: DataFrame, passes: int, seed: int) -> tuple[DataFrame, int]:
+    """The nodes with their sort ``keys``, one for each pass, and their number."""
 
     @F.arrow_udf("array<bigint>")
     def keys_of(vectors: pa.Array) -> pa.Array:
         return sort_keys(vectors, passes, seed)
 
-    keyed, count = materialize_counted(nodes.withColumn("keys", keys_of("embedding")))
-    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize_counted(nodes.withColumn("keys", keys_of("embedding")))
+
+
+def _sorted_passes(keyed: DataFrame, count: int, passes: int, min_cosine: float, window: int) -> DataFrame:
+    """Pairs of nodes that connect all verified window pairs.
+
+    The order is cut into ranges, one for each task. The rows on both sides of each cut are compared in a
+    second step, so the result is that of one long sorted list.
+    """
+    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(1, min(partitions, count // (_WINDOWS_PER_TASK * window)))
     order, swept = ["length", "block", "key", "fingerprint"], []
     for first in range(0, passes, PASSES_AT_ONCE):
@@ -160,32 +181,77 @@ def _sweep(ordered: DataFrame, min_cosine: float, window: int) -> DataFrame:
     return ordered.select("node", "block", "embedding").mapInArrow(sweep, schema)
 
 
-def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
-    """For each ``node``, how many rows of ``others`` in its component it links with."""
-    # A component has two units: its rim, and after that its core.
+def _unite_in_buckets(keyed: DataFrame, groups: DataFrame, bits: int, min_cosine: float, window: int) -> DataFrame:
+    """``groups``, united by the links in all buckets that a window does not span."""
+    rows = keyed.select("node", "keys", _rim_number("label", F.size("embedding")).alias("block"))
+    rows = lookup_join(rows, groups, ["node"]).select("*", F.posexplode("keys").alias("pass", "key"))
+    bucket = _rim_number("pass", "block", F.shiftrightunsigned("key", KEY_BITS - bits))
+    rows = rows.select("node", "block", *named(component=F.coalesce("component", "node"), bucket=bucket))
+
+    # A bucket's largest group is united already, and so serves as its core.
+    shares = rows.groupBy("block", "bucket", "component").count().groupBy("block", "bucket")
+    buckets = shares.agg(*named(nodes=F.sum("count"), core=F.max(F.struct("count", "component"))))
+    buckets = buckets.withColumn("work", F.pow("nodes", 2) - F.pow("core.count", 2))
+    crowded, count = materialize_counted(buckets.where((F.col("nodes") > window + 1) & (F.col("work") > 0)))
+    if not count:
+        return groups
+    rows = materialize(lookup_join(rows, crowded.select("bucket", "core"), ["bucket"], "inner"))
+
+    # The pairs of a dense cloud face the same hyperplanes, so that a few unlucky ones would part many at once.
+    sizes = rows.groupBy("block").agg(F.count_distinct("node").alias("nodes"))
+    clouds = sizes.join(crowded.groupBy("block").agg(*summed("work")), "block")
+    clouds = clouds.where(F.pow("nodes", 2) <= WHOLE_CLOUD_WORK * F.col("work"))
+    rows = lookup_join(rows, materialize(clouds.selectExpr("block", "block AS cloud")), ["block"])
+    placed = rows.selectExpr("node", "coalesce(cloud, bucket + int(component = core.component)) AS unit").distinct()
+    placed = materialize(placed.join(keyed.select("node", "copies", "embedding"), "node"))
+    links, count = materialize_counted(_compare_rims(placed, min_cosine).where("node != partner").drop("others"))
+    return materialize(connected_components(groups.union(links))) if count else groups
+
+
+def _rim_number(*keys: Column | str) -> Column:
+    return F.xxhash64(*keys).bitwiseAND(2**63 - 2)
+
+
+def _compare_groups(members: DataFrame, min_cosine: float) -> DataFrame:
+    """All links within each group, in the form of ``_compare_rims``."""
     placed = _with_core(members, min_cosine).withColumn("unit", 2 * F.col("component") + F.col("is_core").cast("int"))
     placed = materialize(placed.select("unit", "node", "copies", "embedding"))
-    rims, cores = placed.where("unit % 2 = 0"), placed.where("unit % 2 = 1").drop("embedding")
+    cores = placed.where("unit % 2 = 1").drop("embedding")
+    totals = cores.groupBy("unit").agg(*named(rows=F.sum("copies"), partner=F.min("node")))
+    in_core = lookup_join(cores, totals, ["unit"], "inner").selectExpr("node", "partner", "rows - copies AS others")
+    return materialize(_compare_rims(placed, min_cosine).union(in_core))
+
+
+def _compare_rims(placed: DataFrame, min_cosine: float) -> DataFrame:
+    """Compare each *rim*, a ``unit`` with an even number, with itself and with its *core*, the unit after it.
+
+    Returns:
+        Rows whose ``node`` and ``partner`` connect all that is linked, and whose ``others`` add up to the number of
+        rows that the node links with.
+    """
+    rims = placed.where("unit % 2 = 0")
     unit_pairs = rims.select("unit").distinct().selectExpr("unit AS unit_a", "explode(array(unit, unit + 1)) AS unit_b")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile_a, tile_b, is_same in (pair for batch in batches for pair in each_pair(batch)):
             a, b = tile_a["members"].values, tile_b["members"].values
             is_link = unit_vectors(a.field("embedding")) @ unit_vectors(b.field("embedding")).T >= min_cosine
             is_link = np.triu(is_link, 1) if is_same else is_link
-            others = [is_link @ b.field("copies").to_numpy(), a.field("copies").to_numpy() @ is_link]
-            nodes = pa.concat_arrays([a.field("node"), b.field("node")])
-            yield pa.record_batch([nodes, np.concatenate(others)], ["node", "others"])
+            left, right = np.nonzero(is_link)
+            if not len(left):
+                continue
+            others = np.concatenate([is_link @ b.field("copies").to_numpy(), a.field("copies").to_numpy() @ is_link])
+            nodes = pa.concat_arrays([a.field("node"), b.field("node")]).to_numpy()
+            linked, (ends, partners) = nodes[others > 0], spanning_links(nodes, left, len(a) + right)
+            columns = [linked, ends], [linked, partners], [others[others > 0], np.zeros_like(ends)]
+            yield pa.record_batch([np.concatenate(parts) for parts in columns], ["node", "partner", "others"])
 
     tiles = cut_into_tiles(placed, F.lit(1 / TILE_NODES))
-    compared = pair_tiles(tiles, unit_pairs).mapInArrow(count, "node bigint, others bigint")
-    core_rows = cores.groupBy("unit").agg(F.sum("copies").alias("rows"))
-    in_core = lookup_join(cores, core_rows, ["unit"], "inner").selectExpr("node", "rows - copies AS others")
-    return compared.union(in_core).groupBy("node").agg(*summed("others"))
+    return pair_tiles(tiles, unit_pairs).mapInArrow(compare, "node bigint, partner bigint, others bigint")
 
 
 def _with_core(members: DataFrame, min_cosine: float) -> DataFrame:
-    """Mark as ``is_core`` the nodes within half the threshold angle of the mean of a component larger than a tile."""
+    """Mark as ``is_core`` the nodes within half the threshold angle of the mean of a group larger than a tile."""
     hot_keys = HotKeys(members)
     large = members.groupBy("component").count().where(F.col("count") > TILE_NODES)
     in_large = lookup_join(members, large, ["component"], "left_semi", hot_keys=hot_keys)
