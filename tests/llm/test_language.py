@@ -74,6 +74,17 @@ def test_texts_without_letters_or_in_an_unknown_script(spark, model):
     assert (unknown.lang_pred, unknown.score, list(map(tuple, unknown.spans))) == ("aa", 0, [(0, 8, "und")])
 
 
+def test_unlearned_languages_and_gibberish_in_a_known_script_are_not_kept(spark, model):
+    # All made up for the test: random letters, a Polish sentence, and learned prose with its letters exchanged.
+    gibberish = "".join(np.random.default_rng(0).choice(list("abcdefghijklmnopqrstuvwxyz    "), 600))
+    polish = "Wczoraj wieczorem poszliśmy z przyjaciółmi do małej restauracji przy rynku. " * 5
+    unlearned = [gibberish, polish, prose(108).translate(str.maketrans("ktnm", "pdlg"))]
+    learned = [prose(109), prose(110, 5, "bb"), f"{prose(111)} Xavier Fjeldby", f"{prose(112)} {prose(113, 30, 'bb')}"]
+    assert all(row.score >= 0.3 for row in predict(spark, model, *unlearned))
+    kept = keep_languages(documents(spark, enumerate(unlearned + learned)), model)
+    assert rows_of(kept, "text") == {(text,): 1 for text in learned}
+
+
 def test_odd_rows_are_predicted_and_filtered_without_a_shuffle(spark, model):
     docs = documents(spark, odd_documents())
     found = identify_languages(docs, model)

@@ -3,6 +3,9 @@
 A word's script narrows the candidates to the languages that are written in it. Naive Bayes over the word's
 letters and letter trigrams scores those. Viterbi then finds the best labelling of the whole text, in which
 every change of language costs a penalty.
+
+That only ranks the learned languages. To tell a text in none of them, its likelihood per letter is set against
+what the training texts reach.
 """
 
 from __future__ import annotations
@@ -62,14 +65,21 @@ def keep_languages(
     languages: Sequence[str] | None = None,
     min_score: float = 0.3,
     switch_penalty: float = 10.0,
+    max_shortfall: float = 1.5,
 ) -> DataFrame:
     """The rows, unchanged, that ``identify_languages`` puts in one of ``languages`` with at least ``min_score``.
 
     By default any learned language will do. A model that knows no language keeps nothing.
+
+    Args:
+        max_shortfall: by how many nats per letter the spans in that language may be less likely than its training
+            texts. Gibberish and unlearned languages fail this even in a known script, unless they are spelled much
+            like a learned language.
     """
-    judged = _predicted(docs, F.struct("*").alias("row"), model, switch_penalty)
+    judged = _predicted(docs, F.struct("*").alias("row"), model, switch_penalty, with_shortfall=True)
     wanted = list(model.languages if languages is None else languages)
-    return judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")
+    is_clear = (F.col("found.score") >= min_score) & (F.col("found.shortfall") <= max_shortfall)
+    return judged.where(F.col("found.lang_pred").isin(wanted) & is_clear).select("row.*")
 
 
 def fit_language_model(docs: DataFrame, docs_per_language: int = 4000) -> LanguageModel:
@@ -108,12 +118,16 @@ class LanguageModel:
     Attributes:
         languages: their names, the most common first.
         weights: by feature and language, the log of how much likelier the feature is than in all languages.
+        pooled: by feature, the log of its frequency in all languages.
+        typical: by language, the mean log frequency of the features in its training texts.
         candidates: by script and language, whether the language is written in it.
         table: the script of each code point.
     """
 
     languages: Sequence[str]
     weights: np.ndarray
+    pooled: np.ndarray
+    typical: np.ndarray
     candidates: np.ndarray
     table: np.ndarray
 
@@ -121,15 +135,20 @@ class LanguageModel:
     def from_counts(
         cls, languages: Sequence[str], features: np.ndarray, scripts: np.ndarray, table: np.ndarray
     ) -> LanguageModel:
-        shares = features / np.maximum(features.sum(axis=1, keepdims=True), 1)
+        totals = np.maximum(features.sum(axis=1, keepdims=True), 1)
+        shares = features / totals
         pooled = shares.sum(axis=0) / max(len(languages), 1)
         # Half a sighting of each feature keeps those seen once or twice from counting in full.
-        floor = 0.5 * len(languages) / max(features.sum(), 1)
+        floor = 0.5 * max(len(languages), 1) / max(features.sum(), 1)
         ratios = ((1 - POOLED_SHARE) * shares + POOLED_SHARE * pooled + floor) / (pooled + floor)
         candidates = scripts > MIN_SCRIPT_SHARE * scripts.sum(axis=1, keepdims=True)
-        return cls(languages, np.ascontiguousarray(np.log(ratios).T, np.float32), candidates.T, table)
+        # Each sighting is judged without itself, as one in a new text would be.
+        held_out = (1 - POOLED_SHARE) * np.maximum(features - 1, 0) / totals + POOLED_SHARE * pooled + floor
+        typical = (shares * np.log(held_out)).sum(axis=1)
+        weights = np.ascontiguousarray(np.log(ratios).T, np.float32)
+        return cls(languages, weights, np.log(pooled + floor, dtype=np.float32), typical, candidates.T, table)
 
-    def predict(self, texts: pa.Array, switch_penalty: float) -> pa.StructArray:
+    def predict(self, texts: pa.Array, switch_penalty: float, with_shortfall: bool = False) -> pa.StructArray:
         names, unknown = pa.array([*self.languages, UNDETERMINED]), len(self.languages)
         words = LetterRuns.of(texts, self.table)
         rows, lengths = row_numbers(words.offsets), np.diff(words.letter_offsets)
@@ -151,7 +170,24 @@ class LanguageModel:
         ends = words.starts[lasts] + lengths[lasts]
         found = struct_of(start=words.starts[firsts], end=ends, lang=names.take(labels[firsts]))
         by_text = list_of(np.searchsorted(firsts, words.offsets), found)
-        return struct_of(lang_pred=names.take(winners), score=score, spans=by_text)
+        fields = {"lang_pred": names.take(winners), "score": score, "spans": by_text}
+        if with_shortfall:
+            counted = (labels == winners[rows]) & (labels != unknown)
+            nats = self.word_shortfalls(words, labels % unknown) if self.languages else 0
+            counted_letters = np.bincount(rows, lengths * counted, len(texts))
+            fields["shortfall"] = np.bincount(rows, nats * counted, len(texts)) / np.maximum(counted_letters, 1)
+        return struct_of(**fields)
+
+    def word_shortfalls(self, words: LetterRuns, labels: np.ndarray) -> np.ndarray:
+        """By how many nats each word is less likely, in the language it is labelled with, than typical letters."""
+        nats, step = np.empty(len(labels)), _SCORING_BYTES // 128
+        for first in range(0, len(labels), step):
+            bounds = words.letter_offsets[first : first + step + 1]
+            language = np.repeat(labels[first : first + step], np.diff(bounds))
+            features = _features(words.letters[bounds[0] : bounds[-1]], bounds - bounds[0])
+            per_letter = sum(self.weights[feature, language] + self.pooled[feature] for feature in features) / 2
+            nats[first : first + step] = np.add.reduceat(self.typical[language] - per_letter, bounds[:-1] - bounds[0])
+        return nats
 
     def word_scores(self, words: LetterRuns) -> np.ndarray:
         """By language and word, the log-likelihood relative to the word's best candidate."""
@@ -170,10 +206,13 @@ class LanguageModel:
         return scores
 
 
-def _predicted(docs: DataFrame, carried: Column | str, model: LanguageModel, switch_penalty: float) -> DataFrame:
+def _predicted(
+    docs: DataFrame, carried: Column | str, model: LanguageModel, switch_penalty: float, with_shortfall: bool = False
+) -> DataFrame:
     limit_batches(docs.sparkSession)
     slice_bytes = _DECODING_BYTES // (len(model.languages) + 4)
-    found = map_texts("text", lambda texts: model.predict(texts, switch_penalty), _PREDICTION, slice_bytes)
+    returns = f"{_PREDICTION}, shortfall double" if with_shortfall else _PREDICTION
+    found = map_texts("text", lambda texts: model.predict(texts, switch_penalty, with_shortfall), returns, slice_bytes)
     return docs.select(carried, found.alias("found"))
 
 
