@@ -19,7 +19,7 @@ from tillage.functions.amounts import whole_units
 from tillage.functions.text import PLACEHOLDER_NUMBER, equals_ignoring_case, is_filled
 from tillage.functions.times import utc_date
 from tillage.operators.frames import not_null
-from tillage.operators.joins import lookup_join, many_to_many_join
+from tillage.operators.joins import lookup_join, many_to_many_join, ranged_join
 from tillage.operators.ranking import greatest_per_key
 from tillage.settings import Settings
 from tillage.sources.folder import SourceFolder
@@ -77,9 +77,14 @@ def listings(retailers: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return zoned.select(F.col("buyer_account_id").alias(ACCOUNT), *attributes)
 
 
-def fact_rows(tickets: DataFrame, retailers: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-    """Pair each ticket with every listing of its account."""
-    return many_to_many_join(tickets, listings(retailers, attributes), [ACCOUNT])
+def fact_rows(
+    tickets: DataFrame, retailers: DataFrame, attributes: Sequence[str] = (), cuts: Sequence[str] | None = None
+) -> DataFrame:
+    """Pair each ticket with every listing of its account. Given ``cuts``, the pairs come in ranges of accounts."""
+    listed = listings(retailers, attributes)
+    if cuts is None:
+        return many_to_many_join(tickets, listed, [ACCOUNT])
+    return ranged_join(tickets, listed, ACCOUNT, cuts)
 
 
 def fact_totals(

@@ -32,9 +32,9 @@ _CONTROL_COLUMNS = {
 def apply_feeds(feeds: Source, lake: Lake) -> None:
     """Merge the feeds into bronze, bring the derived tables up to date and publish gold.
 
-    The enriched ledger is repaired where it was disturbed. The tables made of entries are built anew, because
-    one moved retailer changes the state totals that every entry carries. Each step can be repeated, and feeds
-    that bring nothing new rewrite no table.
+    The enriched ledger is repaired where it was disturbed, or built anew if that is less work. The tables made of
+    entries are always built anew, because one moved retailer changes the state totals that every entry carries.
+    Each step can be repeated, and feeds that bring nothing new rewrite no table.
     """
 
     def tickets_and_retailers() -> None:
@@ -46,7 +46,7 @@ def apply_feeds(feeds: Source, lake: Lake) -> None:
         catch_up_star(lake)
 
     def stock() -> None:
-        add_movements(lake, feeds.read("ledger_changes"))
+        add_movements(lake, feeds.read("ledger_changes"), may_rebuild=True)
         build_if_stale(lake, post_to_bronze, reads=[bronze.LEDGER], writes=[bronze.INVENTORY])
 
     concurrently(lake.spark, tickets_and_retailers, stock)

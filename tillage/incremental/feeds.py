@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillage.operators.frames import not_null
-from tillage.operators.joins import lookup_join
+from tillage.operators.joins import lookup_join, sparse_join
 from tillage.operators.ranking import greatest_per_key
 from tillage.operators.scratch import materialize, materialize_if_large
 from tillage.schemas import LONG, columns
@@ -35,9 +35,9 @@ def pending_changes(stored: DataFrame, feed: DataFrame, source_rows_are_final: b
     latest = materialize_if_large(greatest_per_key(feed, ["id"], ["change_id"]))
     holders = stored if source_rows_are_final else not_null(stored, "change_id")
     held = holders.select("id", F.col("change_id").alias("held"))
-    met = lookup_join(held, latest.select("id", "change_id"), ["id"], "inner")
+    met = sparse_join(held, latest.select("id", "change_id"), ["id"], "inner")
     settled = met.where(F.col("held").isNull() | (F.col("held") >= F.col("change_id")))
-    return latest.join(settled.select("id").distinct(), "id", "left_anti")
+    return sparse_join(latest, settled.select("id").distinct(), ["id"], "left_anti")
 
 
 def merge_greatest(table: RevisedTable, arrivals: DataFrame, by: Sequence[str]) -> None:

@@ -34,8 +34,13 @@ _CUMULATIVE = ("movement_number", "running_stock_in", "running_stock_out")
 _UNDATED_DAY = -(2**31)
 
 
-def add_movements(lake: Lake, changes: DataFrame) -> None:
-    """Add new movements to the bronze ledger, and repair the enriched timelines that they disturb."""
+def add_movements(lake: Lake, changes: DataFrame, may_rebuild: bool = False) -> None:
+    """Add new movements to the bronze ledger, and repair the enriched timelines that they disturb.
+
+    Args:
+        may_rebuild: whether to redo all timelines if the disturbed months hold most of the ledger. That
+            shuffles and writes every row once, whereas a repair does so twice or more with those months.
+    """
     raw, enriched = lake.table(TRACKED_LEDGER), lake.table(TRACKED_ENRICHED)
     raw.recover()
     enriched.recover()
@@ -45,13 +50,13 @@ def add_movements(lake: Lake, changes: DataFrame) -> None:
     revisions = pending.where("is_revision")
     if not revisions.isEmpty():
         # A full build or a compaction drops the change ids by which outdated versions are found.
-        _catch_up(enriched, raw)
+        _catch_up(enriched, raw, may_rebuild)
         raw.upsert(revisions, ["id"])
     raw.append(pending.where(F.col("is_revision").isNull()))
-    _catch_up(enriched, raw)
+    _catch_up(enriched, raw, may_rebuild)
 
 
-def _catch_up(enriched: StoredTable, raw: StoredTable) -> None:
+def _catch_up(enriched: StoredTable, raw: StoredTable, may_rebuild: bool) -> None:
     """Redo the ends of the timelines whose fed rows differ between the tables, which also mends a stop.
 
     The settled start of a timeline is not sorted again; it only contributes its totals. These come
@@ -62,6 +67,9 @@ def _catch_up(enriched: StoredTable, raw: StoredTable) -> None:
     disturbances, disturbance_count = materialize_counted(one_sided)
     if not disturbance_count:
         return
+    if may_rebuild and _reach_most_rows(disturbances, raw):
+        enriched.replace(silver.clustered_ledger(raw.read()))
+        return
     days = materialize(_plan_days(raw.read(), disturbances))
     is_read, is_redone = F.col("is_read"), F.col("is_redone")
     plan = days.groupBy(ACCOUNT).agg(
@@ -83,6 +91,15 @@ def _catch_up(enriched: StoredTable, raw: StoredTable) -> None:
     enriched.rewrite(union_all([settled, redone]), months, layout=partial(silver.recluster, silver.LEDGER))
 
 
+def _reach_most_rows(disturbances: DataFrame, raw: StoredTable) -> bool:
+    """Whether most of the ledger lies in months that a repair may rewrite: from an account's month before on."""
+    marks = disturbances.select(ACCOUNT, "year_month", F.lit(True).alias("is_disturbed"))
+    months = union_all([raw.read(), marks]).groupBy(ACCOUNT, "year_month").agg(F.max("is_disturbed").alias("is_hit"))
+    frame = Window.partitionBy(ACCOUNT).orderBy("year_month").rowsBetween(Window.unboundedPreceding, 1)
+    reached = months.withColumn("is_reached", F.max("is_hit").over(frame)).where("is_reached")
+    return 2 * raw.read(raw.partitions_of(reached)).count() > raw.read().count()
+
+
 def _plan_days(ledger: DataFrame, disturbances: DataFrame) -> DataFrame:
     """The totals of each disturbed account on each of its days, and what is to be done with that day.
 

@@ -11,6 +11,7 @@ from tillage.operators.sizing import CutPoints
 
 BITS_PER_KEY = 8
 SAMPLED_ROWS = 2_048
+SAMPLES_PER_RANGE = 200
 
 
 def cluster(
@@ -41,6 +42,13 @@ def cluster(
     return ranged.sortWithinPartitions(*order).select(*rows.columns)
 
 
+def text_cuts(rows: DataFrame, key: str, ranges: int, row_count: int) -> list[str]:
+    """Ascending values that cut a text column into about equally full ranges. Null counts as empty text."""
+    share = min(1.0, SAMPLES_PER_RANGE * ranges / max(1, row_count))
+    sample = sorted(row[0] for row in rows.select(F.coalesce(key, F.lit(""))).sample(share, seed=0).collect())
+    return [sample[len(sample) * number // ranges] for number in range(1, ranges) if sample]
+
+
 def interleave_bits(cells: Sequence[str], bits: int = BITS_PER_KEY) -> Column:
     """The Z-order value of columns below ``2**bits``; the first is the most significant."""
     spread = [

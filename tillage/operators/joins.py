@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 from tillage.operators.frames import union_all
 from tillage.operators.scratch import materialize, materialize_if_large
 from tillage.operators.sizing import HotKeys, is_small, is_stored
+from tillage.operators.uuids import with_packed_uuids
 
-_SALT = "_salt"
+_SALT, _RANGE = "_salt", "_range"
 _KEEPS_LEFT_ONLY = ("left_semi", "left_anti")
 
+# A Bloom filter of 64-bit words. Once it has its greatest size, further keys only let more rows through.
+MAX_FILTER_WORDS = 2**20
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+
 
 def lookup_join(
     rows: DataFrame,
@@ -55,6 +61,59 @@ def lookup_join(
     return join(salted, replicated, [*keys, _SALT]).drop(_SALT)
 
 
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
+) -> DataFrame:
+    """A ``lookup_join`` in which few of ``rows`` have a match. The others are scanned again, but not shuffled."""
+    lookup = materialize_if_large(lookup)
+    if is_small(lookup) or is_small(rows):
+        return lookup_join(rows, lookup, keys, how, null_safe)
+    suspects, strangers = screen(rows, lookup, keys)
+    joined = lookup_join(suspects, lookup, keys, how, null_safe, hot_keys=HotKeys(rows))
+    return union_all([joined, strangers]) if how in ("left", "left_anti") else joined
+
+
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those whose keys may be in ``wanted`` and those whose keys are not.
+
+    ``wanted`` is scanned twice, and its keys must have the same types. Null is a key like any other.
+    """
+    hashed, words = F.xxhash64(*keys), min(MAX_FILTER_WORDS, wanted.count() // _KEYS_PER_WORD + 1)
+    places = [F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY)]
+    mask = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", F.expr("1L"), place) for place in places])
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words))
+    bloom = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    marked = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return marked.where(may_match).drop("_word", "_bits"), marked.where(~may_match).drop("_word", "_bits")
+
+
+def ranged_join(rows: DataFrame, lookup: DataFrame, key: str, cuts: Sequence[str]) -> DataFrame:
+    """A left join on a text key, with one partition for each range between the ascending ``cuts``.
+
+    The result is clustered by key without a second shuffle. A key that is itself a cut, or several, is
+    spread over the ranges that it borders. A task holds its range of ``lookup`` in memory.
+    """
+    value = F.coalesce(key, F.lit(""))
+
+    def passed(is_after: Callable[[str], Column], low: int = 0, high: int = len(cuts)) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        later, earlier = passed(is_after, middle + 1, high), passed(is_after, low, middle)
+        return F.when(is_after(cuts[middle]), later).otherwise(earlier)
+
+    def in_ranges(side: DataFrame) -> DataFrame:
+        return side.repartitionById(len(cuts) + 1, F.col(_RANGE))
+
+    first, last = passed(lambda cut: value > cut), passed(lambda cut: value >= cut)
+    bounded = rows.withColumns({"_first": first, "_last": last, _SALT: _repeatable_number(rows)})
+    dealt = bounded.select(*rows.columns, F.expr(f"_first + pmod({_SALT}, _last - _first + 1)").alias(_RANGE))
+    replicated = lookup.withColumn(_RANGE, F.explode(F.sequence(first, last)))
+    joined = equi_join(with_packed_uuids(dealt, in_ranges), in_ranges(replicated).hint("shuffle_hash"), [_RANGE, key])
+    return joined.drop(_RANGE)
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column | None = None
 ) -> DataFrame:

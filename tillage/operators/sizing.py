@@ -20,6 +20,9 @@ SAMPLES_PER_PIECE = 20
 PARALLEL_FILES = 16
 MIN_FILE_BYTES = 2**19
 
+# About as many rows as a task can sort or group in a few hundred megabytes.
+TASK_ROWS = 1_000_000
+
 _LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -47,6 +50,17 @@ def files_for(stored: DataFrame) -> int:
     return max(1, math.ceil(size / target), min(PARALLEL_FILES, size // MIN_FILE_BYTES))
 
 
+def ranges_for(stored: DataFrame) -> int:
+    """In how many ranges to sort a table: one for each file, or more if a task would otherwise spill."""
+    ranges = files_for(stored)
+    if is_small(stored):
+        return ranges
+    ranges = max(ranges, math.ceil(stored.count() / TASK_ROWS))
+    # The ranges are equally full, so a last wave of a few would take as long as a whole one.
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return ranges if ranges < cores else cores * math.ceil(ranges / cores)
+
+
 @dataclass(frozen=True)
 class PieceSample:
     """A sample in which ``stride`` rows stand for one *piece*: a fraction of a task's fair share.

@@ -19,6 +19,7 @@ from tillage.functions.amounts import add_exactly
 from tillage.operators.joins import equi_join
 from tillage.operators.scratch import materialize
 from tillage.operators.sizing import CutPoints, PieceSample, is_small
+from tillage.operators.uuids import with_packed_uuids
 
 _KEY_HASH, _IS_CUT, _PIECE, _COPY = "_key_hash", "_is_cut", "_piece", "_copy"
 
@@ -171,7 +172,9 @@ def _shuffled(rows: DataFrame, keys: Sequence[str], key_ranges: int | None) -> D
     """The window's shuffle, made explicit so that the measures' inputs are computed after it and not sent along."""
     if not keys:
         return rows
-    return rows.repartitionByRange(key_ranges, *keys) if key_ranges else rows.repartition(*keys)
+    if not key_ranges:
+        return rows.repartition(*keys)
+    return with_packed_uuids(rows, lambda packed: packed.repartitionByRange(key_ranges, *keys), keys)
 
 
 def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,11 +14,12 @@ from tillage.functions.amounts import as_int, inflow, mean_to_cents, outflow, wh
 from tillage.functions.times import utc_date
 from tillage.jobs import job
 from tillage.operators import timelines
-from tillage.operators.clustering import cluster
+from tillage.operators.clustering import cluster, text_cuts
 from tillage.operators.frames import labelled, named, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.parallel import concurrently
-from tillage.operators.sizing import files_for
+from tillage.operators.scratch import materialize_if_large
+from tillage.operators.sizing import HotKeys, files_for, is_small, ranges_for
 from tillage.plans import bronze
 from tillage.plans.bronze import BronzeView
 from tillage.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
@@ -82,6 +84,9 @@ TABLES = (ENTRIES, FARMERS, LEDGER)
 # The lookup keys by which each table's files are clustered.
 CLUSTER_KEYS = {ENTRIES: [ACCOUNT, "state"], FARMERS: [MOBILE], LEDGER: [ACCOUNT]}
 
+# Into how many files, each with a range of states, a range of accounts is cut at most.
+STATE_RANGES = 4
+
 _BEYOND_32_BITS = 2**31
 
 
@@ -94,10 +99,10 @@ def state_statistics(totals: DataFrame) -> DataFrame:
     return states.withColumn("state_rate", rate)
 
 
-def locate_entries(entries: DataFrame, retailers: DataFrame) -> DataFrame:
+def locate_entries(entries: DataFrame, retailers: DataFrame, cuts: Sequence[str] | None = None) -> DataFrame:
     """The fact rows of ``entries``, with whole quantities, trimmed names and retailer attributes."""
     cleaned = valid_tickets(entries).withColumns({"quantity": F.col("units"), "farmer_name": F.trim("farmer_name")})
-    return fact_rows(cleaned.select(*entries.columns), retailers, RETAILER_ATTRIBUTES)
+    return fact_rows(cleaned.select(*entries.columns), retailers, RETAILER_ATTRIBUTES, cuts)
 
 
 def enrich_entries(entries: DataFrame, retailers: DataFrame) -> DataFrame:
@@ -106,8 +111,15 @@ def enrich_entries(entries: DataFrame, retailers: DataFrame) -> DataFrame:
     The totals come from a second scan of two columns and are joined back, because a window over
     the state would move each state's entries through a single task.
     """
-    states = state_statistics(fact_totals(valid_tickets(entries), retailers, ["state"]))
-    enriched = lookup_join(locate_entries(entries, retailers), states, ["state"], null_safe=True)
+    return _with_states(locate_entries(entries, retailers), _states(entries, retailers))
+
+
+def _states(entries: DataFrame, retailers: DataFrame) -> DataFrame:
+    return state_statistics(fact_totals(valid_tickets(entries), retailers, ["state"]))
+
+
+def _with_states(located: DataFrame, states: DataFrame) -> DataFrame:
+    enriched = lookup_join(located, states, ["state"], null_safe=True)
     return enriched.withColumn("_silver_processed_at", F.current_timestamp())
 
 
@@ -203,10 +215,20 @@ def recluster(spec: TableSpec, stored: DataFrame) -> DataFrame:
 
 
 def build_entries(lake: Lake) -> int:
-    """Replace ``entries_enriched`` from stored bronze, clustered on the way out."""
-    entries, retailers = lake.read(bronze.ENTRIES), lake.read(bronze.RETAILERS)
-    enriched, places = enrich_entries(entries, retailers), listings(retailers, ["state"])
-    return lake.table(ENTRIES).replace(cluster_table(ENTRIES, enriched, files_for(entries), sample_from=places))
+    """Replace ``entries_enriched`` from stored bronze, clustered on the way out.
+
+    One shuffle into ranges of accounts serves the join with the retailers too, and each range is cut into
+    files by state. It takes a second if an account has very many listings or the states cannot be broadcast.
+    """
+    table, entries, retailers = lake.table(ENTRIES), lake.read(bronze.ENTRIES), lake.read(bronze.RETAILERS)
+    states, places = materialize_if_large(_states(entries, retailers)), listings(retailers, ["state"])
+    if not is_small(states) or (not is_small(places) and HotKeys(places).ways(ACCOUNT) is not None):
+        enriched = _with_states(locate_entries(entries, retailers), states)
+        return table.replace(cluster_table(ENTRIES, enriched, files_for(entries), sample_from=places))
+    row_count, ranges = entries.count(), max(ranges_for(entries), ranges_for(retailers))
+    enriched = _with_states(locate_entries(entries, retailers, text_cuts(entries, ACCOUNT, ranges, row_count)), states)
+    file_rows = math.ceil(row_count / ranges / min(STATE_RANGES, math.isqrt(ranges))) if ranges > 1 else None
+    return table.replace(enriched.sortWithinPartitions("state", ACCOUNT, "created_at", "id"), file_rows)
 
 
 def build_farmers(lake: Lake) -> int:
@@ -218,7 +240,7 @@ def build_farmers(lake: Lake) -> int:
 
 def clustered_ledger(ledger: DataFrame) -> DataFrame:
     """The enriched ledger in ranges of accounts, sorted for writing by month. One shuffle serves both purposes."""
-    enriched = enrich_ledger(ledger, files=files_for(ledger))
+    enriched = enrich_ledger(ledger, files=ranges_for(ledger))
     return enriched.sortWithinPartitions(LEDGER.partition_by, ACCOUNT, "movement_number")
 
 

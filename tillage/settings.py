@@ -26,6 +26,7 @@ class Settings:
         source_label: the value of the ``_source`` column in bronze.
         min_piece_rows: a key with fewer rows than this is never split across tasks.
         target_file_bytes: about how large the files of a clustered table get.
+        table_codec: the Parquet compression of stored and published tables.
         stream_batch_bytes: the most input that a stream takes into one micro-batch.
     """
 
@@ -35,6 +36,7 @@ class Settings:
     source_label: str = "postgres"
     min_piece_rows: int = 10_000
     target_file_bytes: int = 256 * 2**20
+    table_codec: str = "zstd"
     stream_batch_bytes: int = 256 * 2**30
 
     @classmethod

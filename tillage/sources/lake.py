@@ -14,7 +14,7 @@ from tillage.operators.parallel import concurrently
 from tillage.operators.scratch import fresh_folder
 from tillage.sources.files import SharedPath, TwinFolder
 from tillage.sources.revisions import RevisedTable
-from tillage.sources.tables import StoredTable, TableSpec
+from tillage.sources.tables import StoredTable, TableSpec, compression
 
 log = logging.getLogger(__name__)
 
@@ -69,12 +69,13 @@ class Lake:
         self.spark.sql(statement, args={"name": self.database})
 
         copies = {name: TwinFolder(SharedPath(self.spark, f"{folder}/{name}")) for name in tables}
+        options = compression(self.spark)
 
         def copy(name: str) -> None:
             # A run that stopped amid its switches has left a view on the copy that is about to be overwritten.
             self._point(name, copies[name].current(), tables[name].columns)
             idle = copies[name].idle()
-            writer = tables[name].write.option("path", str(idle)).option("partitionOverwriteMode", "static")
+            writer = tables[name].write.options(path=str(idle), partitionOverwriteMode="static", **options)
             writer.saveAsTable(self._copy_name(name, idle), "parquet", "overwrite", (partition_by or {}).get(name))
 
         concurrently(self.spark, *[partial(copy, name) for name in tables])

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillage.operators.joins import lookup_join
+from tillage.operators.joins import sparse_join
 from tillage.operators.scratch import counting, materialize_if_large
+from tillage.settings import Settings
 from tillage.sources.files import SharedPath, TwinFolder
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,11 @@ _LABELS = "_labels"
 Layout = Callable[[DataFrame], DataFrame]
 
 
+def compression(spark: SparkSession) -> dict[str, str]:
+    """Writer options for tables. Snappy cannot shrink uuids, whereas zstd halves them even at its fastest level."""
+    return {"compression": Settings.of(spark).table_codec, "parquet.compression.codec.zstd.level": "1"}
+
+
 class IncompleteTableError(RuntimeError):
     """No write of the table has ever finished."""
 
@@ -79,12 +85,16 @@ class StoredTable:
         rows = self._all_rows()
         return rows if partitions is None else rows.where(self.is_in(partitions))
 
-    def replace(self, rows: DataFrame) -> int:
-        """Put a new version of data and schema in force, and return its row count. ``rows`` may read the old one."""
+    def replace(self, rows: DataFrame, file_rows: int | None = None) -> int:
+        """Put a new version of data and schema in force, and return its row count. ``rows`` may read the old one.
+
+        Args:
+            file_rows: after how many rows a task begins another file.
+        """
         self.recover()
         observed, observation = counting(self._conform(rows))
         copies = self._copies()
-        self._save(observed, copies.idle())
+        self._save(observed, copies.idle(), file_rows=file_rows)
         copies.switch()
         row_count = observation.get["rows"]
         log.info("%s.%s: %d rows", self.spec.layer, self.spec.name, row_count)
@@ -128,10 +138,10 @@ class StoredTable:
         if rows.isEmpty():
             return
         dropped, column = materialize_if_large(rows.select(*keys).distinct()), self.spec.partition_by
-        losing = lookup_join(self.read().select(*keys, column), dropped, keys, "left_semi", null_safe=True)
+        losing = sparse_join(self.read().select(*keys, column), dropped, keys, "left_semi", null_safe=True)
         touched = self.partitions_of(losing.select(column).union(rows.select(column)))
-        kept = lookup_join(self.read(touched), dropped, keys, "left_anti", null_safe=True)
-        self.rewrite(self._in_sized_files(kept.unionByName(self._conform(rows))), touched)
+        kept = sparse_join(self.read(touched), dropped, keys, "left_anti", null_safe=True)
+        self.rewrite(kept.unionByName(self._in_sized_files(self._conform(rows))), touched)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values in ``rows``: a short list of months."""
@@ -218,6 +228,16 @@ class StoredTable:
         """Let adaptive execution merge small partitions and split a crowded one."""
         return rows.hint("rebalance", *filter(None, [self.spec.partition_by]))
 
-    def _save(self, rows: DataFrame, folder: SharedPath, partitioned: bool = True, partial: bool = False) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic" if partial else "static")
+    def _save(
+        self,
+        rows: DataFrame,
+        folder: SharedPath,
+        partitioned: bool = True,
+        partial: bool = False,
+        file_rows: int | None = None,
+    ) -> None:
+        options = compression(self.spark)
+        writer = rows.write.options(partitionOverwriteMode="dynamic" if partial else "static", **options)
+        if file_rows:
+            writer = writer.option("maxRecordsPerFile", file_rows)
         writer.parquet(str(folder), mode="overwrite", partitionBy=self.spec.partition_by if partitioned else None)
