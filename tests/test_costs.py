@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +103,11 @@ def test_the_ledger_is_rebuilt_only_if_a_repair_would_rewrite_most_of_it(spark,
     add_movements(lake, frame(spark, "ledger_changes", [movement(f"0{month}-15") | {"change_id": 1}]), may_rebuild=True)
     assert [total for _, total in values(lake.read(silver.LEDGER), "id", "running_stock_in")] == list(range(1, 11))
     assert (lake.table(silver.LEDGER).path != before) == is_rebuilt
+
+
+def test_only_columns_that_repeat_get_a_dictionary(spark, lake):
+    lake.publish({"sales": lake.store(SALES, stored(spark, [("a", "2025-01", 1)] * 500, SALES.schema))})
+    for layer in ("silver", "serving"):
+        chunks = pq.read_metadata(min(data_files(lake.path(layer)))).row_group(0).to_dict()["columns"]
+        has_dictionary = {chunk["path_in_schema"]: chunk["has_dictionary_page"] for chunk in chunks}
+        assert has_dictionary["units"] and not has_dictionary["id"]

@@ -25,6 +25,12 @@ def holds_uuid(column: str) -> bool:
     return column == "id" or column.endswith("_id")
 
 
+def hardly_repeats(field: T.StructField) -> bool:
+    """Whether a column names a single row or event, or the instant of one."""
+    is_event_time = field.dataType == TIME and not field.name.startswith("_")
+    return is_event_time or field.name in ("id", "entry_id", "ticket_number", "inventory_ledger_id", "reference_id")
+
+
 RETAILERS = columns(
     id=TEXT,
     manufacturer_id=TEXT,

@@ -69,12 +69,11 @@ class Lake:
         self.spark.sql(statement, args={"name": self.database})
 
         copies = {name: TwinFolder(SharedPath(self.spark, f"{folder}/{name}")) for name in tables}
-        options = compression(self.spark)
 
         def copy(name: str) -> None:
             # A run that stopped amid its switches has left a view on the copy that is about to be overwritten.
             self._point(name, copies[name].current(), tables[name].columns)
-            idle = copies[name].idle()
+            idle, options = copies[name].idle(), compression(tables[name])
             writer = tables[name].write.options(path=str(idle), partitionOverwriteMode="static", **options)
             writer.saveAsTable(self._copy_name(name, idle), "parquet", "overwrite", (partition_by or {}).get(name))
 

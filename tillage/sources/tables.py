@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from tillage.operators.joins import sparse_join
 from tillage.operators.scratch import counting, materialize_if_large
+from tillage.schemas import hardly_repeats
 from tillage.settings import Settings
 from tillage.sources.files import SharedPath, TwinFolder
 
@@ -41,9 +42,14 @@ _LABELS = "_labels"
 Layout = Callable[[DataFrame], DataFrame]
 
 
-def compression(spark: SparkSession) -> dict[str, str]:
-    """Writer options for tables. Snappy cannot shrink uuids, whereas zstd halves them even at its fastest level."""
-    return {"compression": Settings.of(spark).table_codec, "parquet.compression.codec.zstd.level": "1"}
+def compression(rows: DataFrame) -> dict[str, str]:
+    """Writer options for a table. Snappy cannot shrink uuids, whereas zstd halves them even at its fastest level.
+
+    For values that hardly repeat, Parquet would fill a dictionary in every file only to throw it away.
+    """
+    plain = {f"parquet.enable.dictionary#{field.name}": "false" for field in rows.schema if hardly_repeats(field)}
+    codec = Settings.of(rows.sparkSession).table_codec
+    return {"compression": codec, "parquet.compression.codec.zstd.level": "1", **plain}
 
 
 class IncompleteTableError(RuntimeError):
@@ -236,7 +242,7 @@ class StoredTable:
         partial: bool = False,
         file_rows: int | None = None,
     ) -> None:
-        options = compression(self.spark)
+        options = compression(rows)
         writer = rows.write.options(partitionOverwriteMode="dynamic" if partial else "static", **options)
         if file_rows:
             writer = writer.option("maxRecordsPerFile", file_rows)
