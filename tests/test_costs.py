@@ -19,6 +19,7 @@ from tillage.incremental.movements import add_movements
 from tillage.operators import joins, sizing
 from tillage.operators.uuids import with_packed_uuids
 from tillage.plans import bronze, silver
+from tillage.quality.feeds import change_feed_preview
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
 
@@ -111,3 +112,12 @@ def test_only_columns_that_repeat_get_a_dictionary(spark, lake):
         chunks = pq.read_metadata(min(data_files(lake.path(layer)))).row_group(0).to_dict()["columns"]
         has_dictionary = {chunk["path_in_schema"]: chunk["has_dictionary_page"] for chunk in chunks}
         assert has_dictionary["units"] and not has_dictionary["id"]
+
+
+def test_the_preview_does_not_shuffle_rows_that_no_feed_names(spark_at_scale, tmp_path):
+    entries = [{"id": each, "quantity": 1} for each in random_ids(5000)]
+    changes = [entry | {"change_id": number, "quantity": number % 2} for number, entry in enumerate(entries[:20])]
+    source_dir = write_tables(tmp_path, draw_entries=entries[5:], entry_changes=changes)
+    with measured(spark_at_scale) as costs:
+        assert_as_defined(change_feed_preview(spark_at_scale, source_dir), "change_feed_preview", source_dir)
+    assert 0 < costs.shuffled_rows < len(entries) / 4

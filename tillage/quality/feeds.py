@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillage.functions.times import utc_month
 from tillage.jobs import job
 from tillage.operators.frames import labelled, named, union_all
-from tillage.operators.joins import lookup_join
+from tillage.operators.joins import sparse_join
 from tillage.operators.scratch import materialize_if_large
 from tillage.sources.folder import SourceFolder
 
@@ -56,7 +56,7 @@ def preview_feed(feed: Feed, changes: DataFrame, stored: DataFrame) -> DataFrame
         .when(F.bool_or(stays), "ignored")
         .when(F.bool_and(utc_month("created_at").eqNullSafe(F.col("year_month"))), "edited")
     )
-    known = lookup_join(stored, latest, ["id"], "inner").groupBy("id").agg(kind.otherwise("moved").alias("kind"))
+    known = sparse_join(stored, latest, ["id"], "inner").groupBy("id").agg(kind.otherwise("moved").alias("kind"))
     return (
         latest.join(known, "id", "left")
         .fillna("new", ["kind"])
