@@ -14,8 +14,9 @@ from tests.costs import measured
 from tests.rows import at, frame, write_tables
 from tests.test_operators import stored
 from tests.test_tables import SALES
-from tillage.campaign import ACCOUNT
+from tillage.campaign import ACCOUNT, MOBILE
 from tillage.incremental.movements import add_movements
+from tillage.models.identity import farmer_identity_resolution
 from tillage.operators import joins, sizing
 from tillage.operators.uuids import with_packed_uuids
 from tillage.plans import bronze, silver
@@ -121,3 +122,14 @@ def test_the_preview_does_not_shuffle_rows_that_no_feed_names(spark_at_scale, tm
     with measured(spark_at_scale) as costs:
         assert_as_defined(change_feed_preview(spark_at_scale, source_dir), "change_feed_preview", source_dir)
     assert 0 < costs.shuffled_rows < len(entries) / 4
+
+
+def test_spellings_are_dealt_to_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    shelf, names = {ACCOUNT: "shop", "product_id": "seed"}, [f"asha {each[:8]}" for each in random_ids(150)]
+    known = [shelf | {"id": name, "farmer_name": name, MOBILE: str(9 * 10**9 + n)} for n, name in enumerate(names)]
+    source_dir = write_tables(tmp_path, draw_entries=[*known, shelf | {"id": "slip", "farmer_name": f"a{names[7]}"}])
+    with measured(spark) as costs:
+        slip = farmer_identity_resolution(spark, source_dir).where("id = 'slip'")
+    assert values(slip, "farmer_id", "matched_by") == [("9000000007", "name_variant")]
+    assert costs.most_tasks >= 2 * len("".join(names)) / sizing.TASK_ROWS
