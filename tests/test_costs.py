@@ -21,6 +21,7 @@ from tillage.operators import joins, sizing
 from tillage.operators.uuids import with_packed_uuids
 from tillage.plans import bronze, silver
 from tillage.quality.feeds import change_feed_preview
+from tillage.sources.csv_exports import file_records
 from tillage.sources.folder import SourceFolder
 from tillage.sources.lake import Lake
 
@@ -133,3 +134,13 @@ def test_spellings_are_dealt_to_as_many_tasks_as_they_need(spark, tmp_path, monk
         slip = farmer_identity_resolution(spark, source_dir).where("id = 'slip'")
     assert values(slip, "farmer_id", "matched_by") == [("9000000007", "name_variant")]
     assert costs.most_tasks >= 2 * len("".join(names)) / sizing.TASK_ROWS
+
+
+def test_a_few_line_breaks_do_not_shuffle_a_whole_csv_file(any_spark, tmp_path):
+    records = [f"{number},plain" for number in range(5000)]
+    records[14], records[2000] = '14,"two\nlines"', '2000,"' + "many\n" * 70 + '"'
+    (tmp_path / "notes.csv").write_text("\n".join(['id,"long\nheader"', *records]) + "\n")
+    with measured(any_spark) as costs:
+        found = file_records(any_spark, str(tmp_path / "notes.csv")).collect()
+    assert sorted(text for (text,) in found) == sorted(records)
+    assert 0 < costs.shuffled_rows < len(records) / 2

@@ -20,13 +20,15 @@ from pyspark.sql.types import StructField, StructType
 from tillage import schemas
 from tillage.operators import timelines
 from tillage.operators.frames import named, summed, union_all
-from tillage.operators.joins import lookup_join
+from tillage.operators.joins import screen, sparse_join
 from tillage.operators.scratch import materialize
-from tillage.operators.sizing import HotKeys
 from tillage.schemas import NUMBER, TIME, holds_uuid
 
 HEADER_RECORD = 1
 
+# Quotes are counted over runs of this many lines first, and line by line only where that is not enough.
+RUN_LINES = 16
+
 # The accepted spellings of any field, of a uuid and of a number.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
@@ -89,14 +91,15 @@ class CsvFolder:
 def file_records(spark: SparkSession, path: str) -> DataFrame:
     """The ``record_text`` of all records after the header in the CSV files at ``path``.
 
-    A line with an odd number of quotes opens or closes a record that spans lines. Only if there is such a
-    line are the lines shuffled, to count those before each.
+    A line with an odd number of quotes opens or closes a record that spans lines. Only the runs of lines
+    that such a record touches are shuffled, to count the odd lines before each.
     """
     text = F.col("value")
     odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
     origin = named(file=F.col("_metadata.file_path"), block=F.col("_metadata.file_block_start"))
     lines = spark.read.text(path, lineSep="\n")
-    lines = materialize(lines.select(text, *origin, *named(line=F.monotonically_increasing_id(), odd=odd)))
+    lines = lines.select(text, *origin, *named(line=F.monotonically_increasing_id(), odd=odd))
+    lines = materialize(lines, codec="zstd")
     files = materialize(lines.groupBy("file").agg(F.min(F.struct("block", "line")).alias("header"), *summed("odd")))
     spanning, unclosed = files.selectExpr("count_if(odd > 0)", "min(IF(odd % 2 = 1, file, NULL))").first()
     if unclosed:
@@ -104,18 +107,27 @@ def file_records(spark: SparkSession, path: str) -> DataFrame:
 
     records = lines
     if spanning:
-        counted = timelines.along_timeline(lines, ["file"], ["block", "line"], seen=timelines.running_sum(F.col("odd")))
-        counted, is_part = materialize(counted), F.expr("odd = 1 OR seen % 2 = 1")
+        in_runs, is_part = lines.withColumn("run", F.expr(f"line DIV {RUN_LINES}")), F.expr("odd > 0 OR seen % 2 = 1")
+        runs = _count_odd_lines(in_runs.groupBy("file", "block", "run").agg(*summed("odd")), "run")
+        doubtful, plain = screen(in_runs, runs.where(is_part), ["run"])
+        counted = _count_odd_lines(doubtful, "line")
         parts = F.sort_array(F.collect_list(F.struct("block", "line", text)))
         joined = counted.where(is_part).groupBy("file", F.expr("(seen + 1) DIV 2").alias("span"))
         whole = named(block=parts[0]["block"], line=parts[0]["line"], value=F.array_join(parts["value"], "\n"))
-        records = union_all([counted.where(~is_part), joined.agg(*whole)])
+        records = union_all([plain, counted.where(~is_part), joined.agg(*whole)])
     headers = files.select("header.line")
-    bodies = lookup_join(records.select("line", text), headers, ["line"], "left_anti", hot_keys=HotKeys(lines))
+    bodies = sparse_join(records.select("line", text), headers, ["line"], "left_anti")
     without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return bodies.select(without_line_end.alias("record_text"))
 
 
+def _count_odd_lines(rows: DataFrame, place: str) -> DataFrame:
+    """Add how many odd lines have been ``seen`` in the file, up to and including each line or run."""
+    seen = timelines.running_sum(F.col("odd"))
+    counted = timelines.along_timeline(materialize(rows, codec="zstd"), ["file"], ["block", place], seen=seen)
+    return materialize(counted, codec="zstd")
+
+
 def _fits(schema: StructType) -> Column:
     return F.col("record_text").rlike(_whole(",".join(map(_field_pattern, schema))))
 
