@@ -17,6 +17,7 @@ from tests.test_tables import SALES
 from tillage.campaign import ACCOUNT, MOBILE
 from tillage.incremental.movements import add_movements
 from tillage.models.identity import farmer_identity_resolution
+from tillage.models.recommendations import suggest_products
 from tillage.operators import joins, sizing
 from tillage.operators.uuids import with_packed_uuids
 from tillage.plans import bronze, silver
@@ -144,3 +145,12 @@ def test_a_few_line_breaks_do_not_shuffle_a_whole_csv_file(any_spark, tmp_path):
         found = file_records(any_spark, str(tmp_path / "notes.csv")).collect()
     assert sorted(text for (text,) in found) == sorted(records)
     assert 0 < costs.shuffled_rows < len(records) / 2
+
+
+def test_votes_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    bought = [(f"m{farmer}", f"p{item}") for farmer in range(60) for item in range(10) if item != farmer % 10]
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    with measured(spark) as costs:
+        found = values(suggest_products(stored(spark, bought, [MOBILE, "product_id"])), MOBILE, "product_id")
+    assert found == sorted((f"m{farmer}", f"p{farmer % 10}") for farmer in range(60))
+    assert costs.most_tasks >= 9 * len(bought) / sizing.TASK_ROWS

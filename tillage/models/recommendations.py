@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillage.campaign import MOBILE, has_farmer, read_tickets
 from tillage.jobs import job
 from tillage.operators import timelines
-from tillage.operators.frames import named, not_null, scalar, union_all
+from tillage.operators.frames import named, not_null, scalar, sum_or_zero, union_all
 from tillage.operators.joins import lookup_join
 from tillage.operators.overlaps import both_ways, overlapping_sets
 from tillage.operators.scratch import materialize
-from tillage.operators.sizing import HotKeys
+from tillage.operators.sizing import HotKeys, spread
 
 # Imaginary buyers of nothing else, which temper what a rarely bought product suggests.
 PRIOR_BUYERS = 5
@@ -29,15 +29,17 @@ def suggest_products(purchases: DataFrame, suggestions: int = 3) -> DataFrame:
     owned = materialize(purchases.select(MOBILE, "product_id").distinct())
     related = both_ways(overlapping_sets(owned, "product_id", MOBILE, min_shared=2))
     vote = F.col("shared") / (F.col("size_a") + PRIOR_BUYERS)
-    votes = related.select(*named(product_id=F.col("set_a"), offer=F.col("set_b"), score=vote))
+    votes = materialize(related.select("size_a", *named(product_id=F.col("set_a"), offer=F.col("set_b"), score=vote)))
+    most_offers = votes.agg(sum_or_zero("size_a")).first()[0] + owned.count() * (2 + suggestions)
 
     # Partitioned by farmer first, the votes add up where they are cast instead of being shuffled.
-    by_farmer = owned.repartition(MOBILE)
+    by_farmer = spread(owned, most_offers, MOBILE)
+    cast = lookup_join(by_farmer, votes.drop("size_a"), ["product_id"], "inner", hot_keys=HotKeys(owned))
     offers = union_all(
         [
-            lookup_join(by_farmer, votes, ["product_id"], "inner", hot_keys=HotKeys(owned)).drop("product_id"),
-            _popular_offers(owned, suggestions),
-            owned.select(MOBILE, *named(offer=F.col("product_id"), is_owned=F.lit(True))),
+            cast.drop("product_id"),
+            _popular_offers(owned, by_farmer, suggestions),
+            by_farmer.select(MOBILE, *named(offer=F.col("product_id"), is_owned=F.lit(True))),
         ]
     )
     scored = offers.groupBy(MOBILE, F.col("offer").alias("product_id"))
@@ -47,11 +49,11 @@ def suggest_products(purchases: DataFrame, suggestions: int = 3) -> DataFrame:
     return ranked.where(F.col("suggestion_rank") <= suggestions)
 
 
-def _popular_offers(owned: DataFrame, suggestions: int) -> DataFrame:
+def _popular_offers(owned: DataFrame, by_farmer: DataFrame, suggestions: int) -> DataFrame:
     """Enough best sellers to fill each farmer's list even if they own the very best."""
     products = owned.groupBy(F.col("product_id").alias("offer")).agg((-F.count("*")).alias("rarity"))
     chart = timelines.along_timeline(materialize(products), [], ["rarity", "offer"], place=timelines.position())
-    places = owned.groupBy(MOBILE).count()
+    places = by_farmer.groupBy(MOBILE).count()
     places = places.select(MOBILE, F.explode(F.sequence(F.lit(1), F.col("count") + suggestions)).alias("place"))
     offered = lookup_join(places, chart, ["place"], "inner")
     return offered.select(MOBILE, "offer", (POPULARITY_WEIGHT / F.col("place")).alias("score"))
